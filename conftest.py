@@ -1,0 +1,80 @@
+"""Fixtures for all tests."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from pathlib import Path
+
+import pytest
+from hypothesis import HealthCheck, settings
+from pyspark.sql import SparkSession
+
+from fleetspan.runtime import CHECKPOINT_SETTING, build_session
+from tests import awkward
+
+settings.register_profile(
+    "spark",
+    max_examples=6,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.log.level": "OFF",
+            "spark.ui.showConsoleProgress": "false",
+            # No result may depend on the session's time zone, so the tests use an unusual one.
+            "spark.sql.session.timeZone": "Australia/Lord_Howe",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
+        }
+    )
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Changes a session setting until the end of the test."""
+    with ExitStack() as undo:
+
+        def change(key: str, value: object) -> None:
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+        yield change
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data folder full of edge cases."""
+    return awkward.write_folder(tmp_path_factory.mktemp("awkward"), awkward.tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return awkward.write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["realistic", "awkward", "empty"])
+def data_dir(request: pytest.FixtureRequest, data_root: Path, awkward_dir: str, empty_dir: str) -> str:
+    """Each kind of data folder in turn."""
+    folders = {"realistic": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,16 @@ def computed_once(**columns: Column) -> Column:
     each line several times. Filters do not move through a generator.
     """
     return emit([columns])
+
+
+def fail_where(
+    rows: DataFrame, is_faulty: Column, message: Column, guarded: Sequence[str]
+) -> DataFrame:
+    """The same rows, unless a faulty one fails the job with ``message``.
+
+    The check is a filter, so it runs even if no column is read. The ``guarded`` columns then pass
+    through a generator, or a later filter on them could drop the faulty row before it is checked.
+    """
+    checked = rows.where(F.when(is_faulty, F.raise_error(message)).otherwise(True))
+    others = [name for name in rows.columns if name not in guarded]
+    return checked.select(*others, computed_once(**{name: F.col(name) for name in guarded}))

@@ -107,6 +107,8 @@ def noisy_machines(intervals: DataFrame, min_share: float = 0.001) -> DataFrame:
         .select("node_id", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(sketch("accumulate", "node_id", counters), F.count("*").alias("total_rows"))
+        # Combining fails on a task without sketches, which a grouped aggregate never asks of it.
+        .groupBy(F.lit(True))
         .agg(sketch("combine", "sketch", counters), F.sum("total_rows").alias("total_rows"))
         .select(sketch("estimate", "sketch", most_machines), "total_rows")
         .select(F.inline("sketch").alias("node_id", "estimated_rows"), "total_rows")

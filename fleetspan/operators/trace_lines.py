@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspan.functions.numbers import parse_decimal, parse_integer, within
-from fleetspan.functions.rows import computed_once
+from fleetspan.functions.rows import computed_once, fail_where
 from fleetspan.operators.intervals import ACTIVE, TIME_LIMIT, only_active
 from fleetspan.stats.running import with_running_total
 
@@ -85,9 +85,9 @@ def parse_lenient(lines: DataFrame) -> DataFrame:
 def parse_strict(lines: DataFrame) -> DataFrame:
     """The active intervals in ``lines``. One with a malformed number fails the whole job."""
     typed = _with_numbers(only_active(split_fields(lines)))
-    error = F.raise_error(F.format_string("malformed active line (%s): %s", "reason", "line"))
-    # In a filter the check runs even when nothing downstream reads the malformed column.
-    return _as_intervals(typed.where(F.when(F.col("reason").isNull(), True).otherwise(error)))
+    message = F.format_string("malformed active line (%s): %s", "reason", "line")
+    numbers = ["node_id", "start_time", "end_time"]
+    return _as_intervals(fail_where(typed, F.col("reason").isNotNull(), message, numbers))
 
 
 def triage_lines(lines: DataFrame) -> DataFrame:

@@ -205,7 +205,8 @@ SELECT *, machines / sum(machines) OVER () AS fleet_share,
 FROM (
     SELECT try_cast(floor(active_span_days / 30) AS BIGINT) AS span_bin,
            try_cast(floor(avg_hours_per_day) AS BIGINT) AS hours_bin, count(*) AS machines
-    FROM saved_profiles WHERE abs(active_span_days) <= 1e9 AND abs(avg_hours_per_day) <= 1e9
+    FROM saved_profiles WHERE isfinite(active_span_days + avg_hours_per_day)
+        AND greatest(abs(active_span_days), abs(avg_hours_per_day)) <= 1e9
     GROUP BY ALL
 )"""
 

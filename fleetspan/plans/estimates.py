@@ -41,7 +41,7 @@ def approx_noisy_machines(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_qualification(
     spark: SparkSession, data_dir: str, joined_before: int = EARLY_JOINERS_BEFORE
 ) -> DataFrame:
-    """Each machine's chance of qualifying, judged from its first 30 days."""
+    """Each machine's chance of qualifying, predicted from its first 30 days."""
     trace = _trace(spark, data_dir)
     return early_qualification.predict_qualification(trace, joined_before).predictions
 
@@ -49,7 +49,7 @@ def predict_qualification(
 def predict_next_day_activity(
     spark: SparkSession, data_dir: str, test_dates: tuple[date, date] = LAST_MONTH
 ) -> DataFrame:
-    """Each machine's chance of being up an hour on each test date, judged the night before."""
+    """Each machine's chance of being up an hour on each test date, as of the night before."""
     days = machine_days(session_pieces(_trace(spark, data_dir)))
     return next_day.predict_next_day(days, *test_dates).predictions
 

@@ -1,10 +1,12 @@
 """Common table expressions that the SQL statements of the analyses share."""
 
-USABLE_ROWS = """
+# Parquet statistics ignore NaN, and DuckDB drops a range test that they seem to settle.
+USABLE_TIMES = "isfinite(start_time + end_time) AND greatest(abs(start_time), abs(end_time)) <= 1e10"
+
+USABLE_ROWS = f"""
 usable AS (
     SELECT *, try_cast(trunc(start_time) AS BIGINT) AS s, try_cast(trunc(end_time) AS BIGINT) AS e
-    FROM trace
-    WHERE node_id IS NOT NULL AND abs(start_time) <= 1e10 AND abs(end_time) <= 1e10
+    FROM trace WHERE node_id IS NOT NULL AND {USABLE_TIMES}
 ),
 active AS (SELECT * FROM usable WHERE event_type = '1')"""
 

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,11 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative fits and micro-batches repeat the same plans. These keep their generated code
+    # reusable, and make building a plan in Python cheaper.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -75,9 +81,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of work that is heavy for its size in bytes.
 
-    Adaptive execution sizes tasks by bytes and would pack such work into too few of them.
+    Adaptive execution sizes tasks by bytes and would pack such work into too few of them. The keys
+    are hashed first, or the shuffle would be dropped as redundant after an aggregate on them.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
 def task_count(spark: SparkSession) -> int:

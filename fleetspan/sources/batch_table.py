@@ -28,7 +28,7 @@ class BatchTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = 16
     ) -> None:
-        self._spark, self._path, self._schema, self._keys = spark, path, schema, list(keys)
+        self._spark, self.path, self._schema, self._keys = spark, path, schema, list(keys)
         self._fold_every = fold_every
         self._own = files.OwnFolders(spark)
 
@@ -69,16 +69,16 @@ class BatchTable:
         """
         previous = self._layers(before=batch)
         self._write(rows, batch, _SNAPSHOT, remove=False)
-        for name in files.list_names(self._spark, self._path):
+        for name in files.list_names(self._spark, self.path):
             if previous and name < previous[-1]:
-                self._own.discard(f"{self._path}/{name}")
+                self._own.discard(f"{self.path}/{name}")
 
     def _layers(self, before: int | None = None) -> list[str]:
         """The finished folders that make up the table, newest first."""
         layers = []
-        for name in reversed(files.list_names(self._spark, self._path)):
+        for name in reversed(files.list_names(self._spark, self.path)):
             is_due = before is None or _batch_of(name) < before
-            if is_due and files.is_complete(self._spark, f"{self._path}/{name}"):
+            if is_due and files.is_complete(self._spark, f"{self.path}/{name}"):
                 layers.append(name)
                 if name.endswith(_SNAPSHOT):
                     break
@@ -86,7 +86,7 @@ class BatchTable:
 
     def _scan(self, layers: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _batch bigint, _removed boolean")
-        return reader.parquet(*(f"{self._path}/{name}" for name in layers))
+        return reader.parquet(*(f"{self.path}/{name}" for name in layers))
 
     def _write(self, rows: DataFrame, batch: int, kind: str, remove: Column | bool) -> None:
         stored = rows.select(
@@ -95,7 +95,7 @@ class BatchTable:
             F.lit(remove).alias("_removed"),
         )
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._own.claim(f"{self._path}/{_name(batch, kind)}"), mode="overwrite")
+        writer.parquet(self._own.claim(f"{self.path}/{_name(batch, kind)}"), mode="overwrite")
 
 
 def _name(batch: int, kind: str) -> str:

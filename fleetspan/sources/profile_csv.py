@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspan.functions.numbers import finite, parse_decimal, parse_integer
-from fleetspan.functions.rows import computed_once
+from fleetspan.functions.rows import computed_once, fail_where
 from fleetspan.sources import files
 from fleetspan.sources.shards import by_machine
 from fleetspan.sources.tables import PROFILE_COLUMNS, PROFILE_TYPES
@@ -54,12 +54,10 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A missing path is an error at once, and an unreadable line is one when the rows are computed.
     """
-    error = F.raise_error(F.format_string("unreadable profile line in %s: %s", "file_name", "line"))
-    return (
-        parse_profile_lines(read_lines(spark, path))
-        .where(F.when(F.col("unreadable"), error).otherwise(True))
-        .select("file_name", *PROFILE_COLUMNS)
-    )
+    parsed = parse_profile_lines(read_lines(spark, path))
+    message = F.format_string("unreadable profile line in %s: %s", "file_name", "line")
+    checked = fail_where(parsed, F.col("unreadable"), message, PROFILE_COLUMNS)
+    return checked.select("file_name", *PROFILE_COLUMNS)
 
 
 def _with_fixed_decimals(profiles: DataFrame) -> DataFrame:

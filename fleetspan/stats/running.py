@@ -21,8 +21,10 @@ def _with_slice(rows: DataFrame, order: str) -> DataFrame:
     slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MAX_SLICES)
     cuts = rows.approxQuantile(order, [i / slices for i in range(1, slices)], 0.5 / slices)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    sliced = Bucketizer(splits=splits, inputCol=order, outputCol="_slice").transform(rows)
-    return sliced.withColumn("_slice", F.col("_slice").cast("int"))
+    # Adding zero turns -0.0, which the bucketizer would put before 0.0, into 0.0.
+    keyed = rows.withColumn("_order", F.col(order) + 0.0)
+    sliced = Bucketizer(splits=splits, inputCol="_order", outputCol="_slice").transform(keyed)
+    return sliced.select(*rows.columns, F.col("_slice").cast("int"))
 
 
 def _accumulate(
