@@ -7,8 +7,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetspan.functions.numbers import clamp
-
 HOUR = 3_600
 DAY = 86_400
 WEEK = 7 * DAY
@@ -40,13 +38,15 @@ def seconds_in_period(start: Column, end: Column, period: Column, length: int) -
     return overlap(start, end, period * length, (period + 1) * length)
 
 
-def seconds_in_hour_of_day(start: Column, end: Column, hour: int) -> Column:
-    """The seconds of [start, end) that fall in the given hour of any day."""
-
-    def up_to(second: Column) -> Column:
-        return period_of(second, DAY) * HOUR + clamp(F.pmod(second, DAY) - hour * HOUR, 0, HOUR)
-
-    return up_to(end) - up_to(start)
+def seconds_by_hour_of_day(start: Column, end: Column) -> Column:
+    """Aggregate: an array of the ranges' seconds in each of the day's 24 hours."""
+    midnights = F.sum(period_of(end, DAY) - period_of(start, DAY))
+    start_clock, end_clock = F.pmod(start, DAY), F.pmod(end, DAY)
+    # Each midnight crossed stands for a whole day, which the two clock times then correct.
+    marks = map(F.lit, range(0, DAY + 1, HOUR))
+    corrections = [F.sum(F.least(end_clock, mark) - F.least(start_clock, mark)) for mark in marks]
+    earlier, later = F.array(*corrections[:-1]), F.array(*corrections[1:])
+    return F.zip_with(earlier, later, lambda before, after: midnights * HOUR + after - before)
 
 
 def date_of_day(day: Column) -> Column:

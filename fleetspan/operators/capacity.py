@@ -20,7 +20,6 @@ from fleetspan.functions.epochs import (
     weekday_of_day,
 )
 from fleetspan.functions.rows import emit
-from fleetspan.operators.sessions import in_week_order
 
 
 def hourly_availability(pieces: DataFrame) -> DataFrame:
@@ -28,18 +27,13 @@ def hourly_availability(pieces: DataFrame) -> DataFrame:
     start, hour_epoch = F.col("start_s"), F.col("hour") * HOUR
     # An hour's machines are those up in its first second, plus those that first come up within it.
     into_hour = F.pmod(start, HOUR)
-    was_seen = F.lag("end_s").over(in_week_order()) > start - into_hour
+    was_seen = (into_hour == 0) | (F.col("previous_end") > start - into_hour)
+    up_and_down = [
+        {"second": start, "step": 1, "joined": F.when(was_seen, 0).otherwise(1)},
+        {"second": F.col("end_s"), "step": -1, "joined": 0},
+    ]
     steps = (
-        pieces.withColumn("joins", F.when((into_hour == 0) | was_seen, 0).otherwise(1))
-        .select(
-            "week",
-            emit(
-                [
-                    {"second": start, "step": 1, "joined": F.col("joins")},
-                    {"second": F.col("end_s"), "step": -1, "joined": 0},
-                ]
-            ),
-        )
+        pieces.select("week", emit(up_and_down))
         .groupBy("week", "second")
         .agg(F.sum("step").alias("step"), F.sum("joined").alias("joined"))
     )
@@ -48,7 +42,8 @@ def hourly_availability(pieces: DataFrame) -> DataFrame:
     arrivals = F.when(second <= hour_epoch, up).otherwise(F.col("joined"))
     seconds = F.sum(up * seconds_in_period(second, until, F.col("hour"), HOUR))
     return (
-        steps.withColumns({"up": F.sum("step").over(in_order), "until": F.lead(second).over(in_order)})
+        steps.withColumn("up", F.sum("step").over(in_order))
+        .withColumn("until", F.lead(second).over(in_order))
         .where(up > 0)
         .withColumn("hour", F.explode(periods_of(second, until, HOUR)))
         .groupBy("week", hour_epoch.alias("hour_epoch"))
@@ -75,16 +70,12 @@ def hourly_totals(pieces: DataFrame, trace_close: int | None = None) -> DataFram
     if trace_close is not None:
         is_lost &= end < trace_close
     step, offset, flag = F.col("step"), F.col("second") - F.col("hour") * HOUR, F.col("flag")
+    up_and_down = [
+        {"hour": first_hour, "second": start, "step": 1, "flag": F.col("opens")},
+        {"hour": last_hour, "second": end, "step": -1, "flag": is_lost},
+    ]
     changes = (
-        pieces.select(
-            "week",
-            emit(
-                [
-                    {"hour": first_hour, "second": start, "step": 1, "flag": F.col("opens")},
-                    {"hour": last_hour, "second": end, "step": -1, "flag": is_lost},
-                ]
-            ),
-        )
+        pieces.select("week", emit(up_and_down))
         .groupBy("week", "hour")
         .agg(
             F.sum(step).alias("net_step"),

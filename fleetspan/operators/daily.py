@@ -6,7 +6,7 @@ machine but hold one row per day, so the calendar bounds them, not the size of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspan.functions.epochs import DAY, HOUR, date_of_day, periods_of
@@ -18,6 +18,12 @@ def _in_day_order() -> Window:
     return Window.partitionBy("node_id").orderBy("day")
 
 
+def _best_per_machine(rows: DataFrame, *merits: Column) -> DataFrame:
+    """Each machine's row with the greatest ``merits``. After a window this needs no new sort."""
+    best = F.max_by(F.struct(*rows.drop("node_id").columns), F.struct(*merits))
+    return rows.groupBy("node_id").agg(best.alias("best")).select("node_id", "best.*")
+
+
 def machine_days(pieces: DataFrame) -> DataFrame:
     """One row per machine and ``day`` (counted from 1970) with session time. Needs no shuffle."""
     midnight = F.col("day") * DAY
@@ -65,45 +71,41 @@ def best_window(days: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     to_end = _in_day_order().rangeBetween(Window.unboundedPreceding, rule.min_days - 1)
     before = _in_day_order().rowsBetween(Window.unboundedPreceding, -1)
     seconds, count = F.sum("active_seconds"), F.count("*")
-    best_first = Window.partitionBy("node_id").orderBy(F.desc("active_seconds"), "window_start")
-    needed = rule.min_days * rule.min_seconds_per_day
-    return (
-        days.select(
-            "node_id",
-            date_of_day(F.col("day")).alias("window_start"),
-            (seconds.over(to_end) - F.zeroifnull(seconds.over(before))).alias("active_seconds"),
-            (count.over(to_end) - count.over(before)).alias("active_days"),
-        )
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
-        .drop("place")
-        .withColumn("meets_average", F.col("active_seconds") >= needed)
+    windows = days.select(
+        "node_id",
+        "day",
+        (seconds.over(to_end) - F.zeroifnull(seconds.over(before))).alias("active_seconds"),
+        (count.over(to_end) - count.over(before)).alias("active_days"),
+    )
+    total, needed = F.col("active_seconds"), rule.min_days * rule.min_seconds_per_day
+    return _best_per_machine(windows, total, -F.col("day")).select(
+        "node_id",
+        date_of_day(F.col("day")).alias("window_start"),
+        total,
+        "active_days",
+        (total >= needed).alias("meets_average"),
     )
 
 
 def longest_streak(days: DataFrame, min_seconds: int = HOUR) -> DataFrame:
     """Each machine's longest run of days with ``min_seconds`` on every one, the earliest on ties."""
-    machine = Window.partitionBy("node_id")
-    longest_first = machine.orderBy(F.desc("streak_days"), "first_day")
-    every_streak = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    streak = F.struct(
+        F.col("length").alias("streak_days"),
+        date_of_day(F.col("start")).alias("first_day"),
+        date_of_day(F.col("start") + F.col("length") - 1).alias("last_day"),
+    )
     return (
         days.where(F.col("active_seconds") >= min_seconds)
         .withColumn("streak", F.col("day") - F.row_number().over(_in_day_order()))
         .groupBy("node_id", "streak")
+        .agg(F.count("*").alias("length"), F.min("day").alias("start"))
+        .groupBy("node_id")
         .agg(
-            F.count("*").alias("streak_days"),
-            date_of_day(F.min("day")).alias("first_day"),
-            date_of_day(F.max("day")).alias("last_day"),
+            F.sum("length").alias("good_days"),
+            F.count("*").alias("streak_count"),
+            F.max_by(streak, F.struct("length", -F.col("start"))).alias("longest"),
         )
-        .withColumns(
-            {
-                "good_days": F.sum("streak_days").over(every_streak),
-                "streak_count": F.count("*").over(every_streak),
-                "place": F.row_number().over(longest_first),
-            }
-        )
-        .where(F.col("place") == 1)
-        .select("node_id", "good_days", "streak_count", "streak_days", "first_day", "last_day")
+        .select("node_id", "good_days", "streak_count", "longest.*")
     )
 
 
@@ -138,12 +140,12 @@ def availability_shift(
     contrast = F.abs(before * length - total * cut)
     sizes = cut * (length - cut)
     exact = contrast.cast("decimal(18, 0)")
-    best_first = Window.partitionBy("node_id").orderBy(F.desc(exact * exact / sizes), cut)
+    cuts = series.where(F.col("next_active_day").isNotNull() & (earliest <= latest)).withColumn(
+        "cut", F.explode(F.when(earliest < latest, F.array(earliest, latest)).otherwise(F.array(latest)))
+    )
     return (
-        series.where(F.col("next_active_day").isNotNull() & (earliest <= latest))
-        .withColumn("cut", F.explode(F.array_distinct(F.array(earliest, latest))))
-        .withColumn("place", F.row_number().over(best_first))
-        .where((F.col("place") == 1) & (contrast >= min_change_seconds * sizes))
+        _best_per_machine(cuts.withColumn("gain", exact * exact / sizes), F.col("gain"), -cut)
+        .where(contrast >= min_change_seconds * sizes)
         .select(
             "node_id",
             date_of_day(F.col("first_day") + cut).alias("shift_date"),

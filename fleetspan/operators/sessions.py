@@ -26,11 +26,6 @@ def _week_bounds() -> tuple[Column, Column]:
     return F.col("week") * WEEK, (F.col("week") + 1) * WEEK
 
 
-def in_week_order() -> Window:
-    """A machine's rows of one week in time order. Pieces need no shuffle to use this window."""
-    return Window.partitionBy(WEEK_KEYS).orderBy("start_s")
-
-
 def cut_by_week(ranges: DataFrame) -> DataFrame:
     """A copy of each range for every week that it crosses or touches.
 
@@ -50,25 +45,33 @@ def cut_by_week(ranges: DataFrame) -> DataFrame:
 
 
 def merge_within_weeks(cuts: DataFrame) -> DataFrame:
-    """Merge the overlapping and touching rows of ``cut_by_week``, keeping their shape.
+    """Merge the overlapping and touching rows of ``cut_by_week``.
 
-    Merged rows can be merged again with further ones, which is how a stream keeps them current.
+    ``ordinal`` counts the sessions that have opened in the week so far, and ``previous_end`` is the
+    end of the week's previous row. Merged rows can be merged again with further cuts, which is how
+    a stream keeps them current.
     """
-    start = F.col("start_s")
+    start, (week_start, _) = F.col("start_s"), _week_bounds()
     measures = [
         F.max("end_s").alias("end_s"),
         F.sum("row_count").alias("row_count"),
         F.sum("reported_seconds").alias("reported_seconds"),
     ]
-    reach = F.max("end_s").over(in_week_order().rowsBetween(Window.unboundedPreceding, -1))
-    so_far = in_week_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(WEEK_KEYS).orderBy(start)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = start > F.coalesce("reach", week_start - 1)
     return (
-        cuts.groupBy(*WEEK_KEYS, "start_s")
-        .agg(*measures)
-        .withColumn("fresh_start", F.when(start <= reach, None).otherwise(start))
-        .withColumn("merged_start", F.max("fresh_start").over(so_far))
-        .groupBy(*WEEK_KEYS, F.col("merged_start").alias("start_s"))
+        cuts.groupBy(*WEEK_KEYS, start)
         .agg(*measures)
+        .withColumn("reach", F.max("end_s").over(before))
+        .withColumn("ordinal", F.count_if(opens).over(so_far))
+        .groupBy(*WEEK_KEYS, "ordinal")
+        .agg(
+            F.max(F.when(opens, F.col("reach"))).alias("previous_end"),
+            F.min(start).alias("start_s"),
+            *measures,
+        )
     )
 
 
@@ -120,8 +123,8 @@ def _links_between_weeks(pieces: DataFrame) -> DataFrame:
     return (
         weeks.withColumns(
             {
-                "sessions_before": F.coalesce(F.sum("opened").over(before), F.lit(0)),
-                "previous_end": F.coalesce("carried_end", F.max("last_end").over(before)),
+                "sessions_before": F.zeroifnull(F.sum("opened").over(before)),
+                "end_before": F.max("last_end").over(before),
             }
         )
         .withColumns(
@@ -132,24 +135,24 @@ def _links_between_weeks(pieces: DataFrame) -> DataFrame:
         )
         .withColumns({name: F.lead(name).over(by_session) for name in ("tail_end", "tail_rows")})
         .where(F.col("opened") > 0)
-        .select(*WEEK_KEYS, "sessions_before", "previous_end", "tail_end", "tail_rows")
+        .select(*WEEK_KEYS, "sessions_before", "end_before", "tail_end", "tail_rows")
     )
 
 
 def join_pieces(pieces: DataFrame) -> DataFrame:
     """Whole sessions, numbered per machine from 1, with the downtime before each."""
-    closes = F.col("closes")
-    previous_end = F.coalesce(F.lag("end_s").over(in_week_order()), "previous_end")
+    closes, start = F.col("closes"), F.col("start_s")
+    later_rows = F.when(closes, 0).otherwise(F.col("tail_rows"))
     return (
         pieces.where("opens")
         .join(_links_between_weeks(pieces), WEEK_KEYS)
         .select(
             "node_id",
-            (F.col("sessions_before") + F.row_number().over(in_week_order())).alias("session_no"),
-            F.col("start_s").alias("start_epoch"),
+            (F.col("sessions_before") + F.col("ordinal")).alias("session_no"),
+            start.alias("start_epoch"),
             F.when(closes, F.col("end_s")).otherwise(F.col("tail_end")).alias("end_epoch"),
-            (F.col("row_count") + F.when(closes, 0).otherwise(F.col("tail_rows"))).alias("row_count"),
-            (F.col("start_s") - previous_end).alias("gap_seconds"),
+            (F.col("row_count") + later_rows).alias("row_count"),
+            (start - F.coalesce("previous_end", "end_before")).alias("gap_seconds"),
         )
     )
 

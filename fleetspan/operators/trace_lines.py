@@ -6,14 +6,18 @@ space. Leading white space counts as an empty row index, and tokens after the fi
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspan.functions.numbers import parse_decimal, parse_integer, within
 from fleetspan.functions.rows import computed_once, fail_where
-from fleetspan.operators.intervals import ACTIVE, TIME_LIMIT, only_active
+from fleetspan.operators.intervals import ACTIVE, TIME_LIMIT
 from fleetspan.stats.running import with_running_total
 
+_IRREGULAR_SEPARATORS = (" ", "\t\t", "\n", "\x0b", "\f", "\r")
 _TOKENS = ("node_token", "event_type", "start_token", "end_token")
 _TOKEN_AT_FAULT = {"bad_id": "node_token", "bad_start": "start_token", "bad_end": "end_token"}
 _LINE_CLASSES = ("comment", "blank", "short", "inactive", "bad_id", "bad_time", "active")
@@ -33,7 +37,10 @@ def _is_short() -> Column:
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
-    tokens = F.split("line", r"\s+", len(_TOKENS) + 2)
+    # Nearly all lines use single tabs, and splitting at a character takes half the time of a pattern.
+    line, limit = F.col("line"), len(_TOKENS) + 2
+    is_irregular = reduce(or_, map(line.contains, _IRREGULAR_SEPARATORS))
+    tokens = F.when(is_irregular, F.split(line, r"\s+", limit)).otherwise(F.split(line, "\t", limit))
     return (
         lines.select("*", computed_once(tokens=tokens))
         .withColumns({name: F.get("tokens", i) for i, name in enumerate(_TOKENS, start=1)})
@@ -61,6 +68,12 @@ def _with_numbers(fields: DataFrame) -> DataFrame:
     return fields.select("*", numbers).withColumn("reason", reason)
 
 
+def _typed_active_lines(lines: DataFrame) -> DataFrame:
+    """Looking at the state first spares the inactive half of a trace from being split at all."""
+    is_active = F.col("line").rlike(rf"\A\S*+\s++\S++\s++{ACTIVE}\s")
+    return _with_numbers(split_fields(lines.where(is_active)))
+
+
 def _as_intervals(typed: DataFrame) -> DataFrame:
     origin = [name for name in ("line_id", "file_name") if name in typed.columns]
     return typed.select(*origin, "node_id", "event_type", "start_time", "end_time")
@@ -78,13 +91,13 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 def parse_lenient(lines: DataFrame) -> DataFrame:
     """The active intervals in ``lines``, skipping any with a malformed number."""
-    typed = _with_numbers(only_active(split_fields(lines)))
+    typed = _typed_active_lines(lines)
     return _as_intervals(typed.where(F.col("reason").isNull()))
 
 
 def parse_strict(lines: DataFrame) -> DataFrame:
     """The active intervals in ``lines``. One with a malformed number fails the whole job."""
-    typed = _with_numbers(only_active(split_fields(lines)))
+    typed = _typed_active_lines(lines)
     message = F.format_string("malformed active line (%s): %s", "reason", "line")
     numbers = ["node_id", "start_time", "end_time"]
     return _as_intervals(fail_where(typed, F.col("reason").isNotNull(), message, numbers))
@@ -126,7 +139,7 @@ def malformed_active_lines(lines: DataFrame) -> DataFrame:
         *(F.when(F.col("reason") == reason, F.col(t)) for reason, t in _TOKEN_AT_FAULT.items())
     )
     faults = (
-        _with_numbers(only_active(split_fields(lines)))
+        _typed_active_lines(lines)
         .where(F.col("reason").isNotNull())
         .select("line_id", "reason", token.alias("token"))
     )

@@ -46,9 +46,9 @@ class BatchTable:
         if keys is not None:
             rows = rows.join(keys.select(self._keys), self._keys, "semi").select(rows.columns)
         if len(layers) > 1:
-            recency = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc("_batch")))
-            rows = rows.withColumn("_recency", recency).where(F.col("_recency") == 1)
-        return rows.where(~F.col("_removed")).drop("_batch", "_removed", "_recency")
+            latest = F.max("_batch").over(Window.partitionBy(self._keys))
+            rows = rows.withColumn("_latest", latest).where("_batch = _latest")
+        return rows.where("NOT _removed").drop("_batch", "_removed", "_latest")
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows that were passed to ``upsert`` for a batch, removals included."""

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspan.functions.numbers import finite, parse_decimal, parse_integer
+from fleetspan.functions.numbers import finite, is_finite, parse_decimal, parse_integer
 from fleetspan.functions.rows import computed_once, fail_where
 from fleetspan.sources import files
 from fleetspan.sources.shards import by_machine
@@ -23,8 +23,11 @@ _PARSERS = {"bigint": parse_integer, "double": parse_decimal}
 _WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+def _trimmed_cells(line: Column) -> Column:
+    """Trimming is slow, so it is left to the rare lines that hold white space."""
+    cells = F.split(line, ",", len(PROFILE_COLUMNS) + 1)
+    trimmed = (F.btrim(F.get(cells, i), F.lit(_WHITE_SPACE)) for i in range(len(PROFILE_COLUMNS) + 1))
+    return F.when(line.rlike(r"\A\S*+\z"), cells).otherwise(F.array(*trimmed))
 
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
@@ -35,13 +38,13 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
     line unreadable. Spark's CSV reader cannot tell these cases apart, hence the split by hand.
     """
     line = F.col("line")
-    data = lines.where((_trimmed(line) != "") & ~line.startswith(f"{PROFILE_COLUMNS[0]},"))
-    cell = {name: _trimmed(F.get("cells", i)) for i, name in enumerate(PROFILE_COLUMNS)}
+    data = lines.where(line.rlike(r"\S") & ~line.startswith(f"{PROFILE_COLUMNS[0]},"))
+    cell = {name: F.get("cells", i) for i, name in enumerate(PROFILE_COLUMNS)}
     values = {name: _PARSERS[kind](cell[name]) for name, kind in PROFILE_TYPES.items()}
     faults = [F.col(name).isNull() & ~cell[name].isin(_MISSING_CELLS) for name in PROFILE_COLUMNS]
-    unreadable = reduce(or_, faults, F.size("cells") > len(PROFILE_COLUMNS))
+    unreadable = reduce(or_, faults, F.get("cells", len(PROFILE_COLUMNS)).isNotNull())
     return (
-        data.select("*", computed_once(cells=F.split(line, ",", len(PROFILE_COLUMNS) + 1)))
+        data.select("*", computed_once(cells=_trimmed_cells(line)))
         .select("*", computed_once(**values))
         .withColumns({name: finite(F.col(name)) for name in _DECIMAL_PLACES})
         .withColumn("unreadable", F.coalesce(unreadable, F.lit(False)))
@@ -63,7 +66,7 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
 def _with_fixed_decimals(profiles: DataFrame) -> DataFrame:
     return profiles.select(PROFILE_COLUMNS).withColumns(
         {
-            name: F.when(finite(F.col(name)).isNotNull(), F.format_string(f"%.{places}f", name))
+            name: F.when(is_finite(F.col(name)), F.format_string(f"%.{places}f", name))
             for name, places in _DECIMAL_PLACES.items()
         }
     )

@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspan.functions.numbers import finite
-from fleetspan.functions.rows import emit
+from fleetspan.functions.numbers import is_finite
+from fleetspan.runtime import small_table
 
 _BINS = 1024
 
@@ -47,18 +47,14 @@ def exact_quantiles(
     Null, NaN and infinite values are left out, and a series without values has no entry. To
     describe a few groups at once, pass one ``when(group, value)`` column for each.
     """
-    names = list(series)
-    values = rows.select(
-        *(finite(series[name].cast("double")).alias(f"v{i}") for i, name in enumerate(names))
-    )
-    extents = values.agg(*(F.struct(F.count(c), F.min(c), F.max(c)) for c in values.columns))
-    spots = {}
-    wanted = {}
-    for index, (count, low, high) in enumerate(extents.first()):
-        if count:
-            spots[index] = [p * (count - 1) for p in probabilities]
-            for position in {side(s) for s in spots[index] for side in (math.floor, math.ceil)}:
-                wanted[index, position] = _Stretch(index, 0, count - 1, low, high)
+    names, value = list(series), F.col("value")
+    columns = F.array(*series.values()).cast("array<double>")
+    values = rows.select(F.posexplode(columns).alias("series", "value")).where(is_finite(value))
+    spots, wanted = {}, {}
+    for index, count, low, high in values.groupBy("series").agg(*_extent()).collect():
+        spots[index] = [p * (count - 1) for p in probabilities]
+        for position in {side(spot) for spot in spots[index] for side in (math.floor, math.ceil)}:
+            wanted[index, position] = _Stretch(index, 0, count - 1, low, high)
 
     while unsettled := {key: s for key, s in wanted.items() if s.value_at(key[1]) is None}:
         parts = _subdivide(values, list(dict.fromkeys(unsettled.values())))
@@ -78,21 +74,27 @@ def exact_median(rows: DataFrame, column: str) -> float | None:
     return exact_quantiles(rows, {column: F.col(column)}, [0.5]).get(column, [None])[0]
 
 
+def _extent() -> list[Column]:
+    return [F.count("*"), F.min("value"), F.max("value")]
+
+
 def _subdivide(values: DataFrame, stretches: list[_Stretch]) -> dict[_Stretch, list[_Stretch]]:
     """Cut every stretch into at most ``_BINS + 1`` consecutive ones, all in one pass."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
     # Halving keeps the width of a stretch between two huge values from overflowing.
-    scale = F.when(high - low == math.inf, 0.5).otherwise(1.0)
-    fraction = (value * scale - low * scale) / (high * scale - low * scale)
-    candidates = emit(
-        {"stretch": i, "value": F.col(f"v{s.series}"), "low": s.low, "high": s.high}
-        for i, s in enumerate(stretches)
+    bounds = small_table(
+        values.sparkSession,
+        [
+            (index, s.series, s.low, s.high, 0.5 if math.isinf(s.high - s.low) else 1.0)
+            for index, s in enumerate(stretches)
+        ],
+        "stretch int, series int, low double, high double, scale double",
     )
+    value, low, high = (F.col(name) * F.col("scale") for name in ("value", "low", "high"))
     bins = (
-        values.select(candidates)
-        .where(value.between(low, high))
-        .groupBy("stretch", F.floor(fraction * _BINS))
-        .agg(F.count("*"), F.min(value), F.max(value))
+        values.join(F.broadcast(bounds), "series")
+        .where("value BETWEEN low AND high")
+        .groupBy("stretch", F.floor((value - low) / (high - low) * _BINS))
+        .agg(*_extent())
         .collect()
     )
     parts = defaultdict(list)

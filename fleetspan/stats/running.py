@@ -1,4 +1,8 @@
-"""Running totals and ranks that never sort a whole table, or a whole group, in one task."""
+"""Running totals and ranks that never sort a whole table, or a whole group, in one task.
+
+Estimated quantiles cut the order into even *slices*. Each slice is sorted on its own, and then
+shifted by the totals of the slices before it. The estimates affect only the balance, not the result.
+"""
 
 from __future__ import annotations
 
@@ -13,33 +17,43 @@ from fleetspan.runtime import task_count
 
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 16_384
-_SALTS = 256
 
 
-def _with_slice(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``_slice``, which never falls as ``order`` rises and cuts the rows into even parts."""
+def _find_splits(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
+    """Each column's slice bounds. A value common enough to be a cut gets a slice to itself."""
     slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MAX_SLICES)
-    cuts = rows.approxQuantile(order, [i / slices for i in range(1, slices)], 0.5 / slices)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    probabilities = [i / slices for i in range(1, slices)]
+    return [
+        sorted({-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
+        for cuts in rows.approxQuantile(list(columns), probabilities, 0.5 / slices)
+    ]
+
+
+def _with_slice(rows: DataFrame, order: str, splits: list[float]) -> DataFrame:
     # Adding zero turns -0.0, which the bucketizer would put before 0.0, into 0.0.
     keyed = rows.withColumn("_order", F.col(order) + 0.0)
     sliced = Bucketizer(splits=splits, inputCol="_order", outputCol="_slice").transform(keyed)
     return sliced.select(*rows.columns, F.col("_slice").cast("int"))
 
 
+def _slice_totals(sliced: DataFrame, order: str, weight: Column, by: Sequence[str]) -> DataFrame:
+    """Per group and slice: its weight, that of earlier slices, and whether it is all one value."""
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy(*by, "_slice")
+        .agg(F.sum(weight).alias("_total"), (F.min(order) == F.max(order)).alias("_is_tied"))
+        .withColumn("_offset", F.zeroifnull(F.sum("_total").over(earlier)))
+    )
+
+
 def _accumulate(
     sliced: DataFrame, name: str, order: str, weight: Column, by: Sequence[str]
 ) -> DataFrame:
-    """Sum within each slice in parallel, then add the totals of the slices before it."""
     keys = [*by, "_slice"]
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(keys)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*keys, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    )
     total = F.col("_offset") + F.sum(weight).over(Window.partitionBy(keys).orderBy(order))
-    return sliced.join(offsets, keys).select(*sliced.drop("_slice").columns, total.alias(name))
+    return sliced.join(_slice_totals(sliced, order, weight, by), keys).select(
+        *sliced.drop("_slice").columns, total.alias(name)
+    )
 
 
 def with_running_total(
@@ -50,12 +64,13 @@ def with_running_total(
     With the default weight and a unique order this numbers the rows from 1. ``order`` is numeric,
     and neither it nor the ``by`` columns may be null.
     """
-    return _accumulate(_with_slice(rows, order), name, order, F.lit(weight), by)
+    sliced = _with_slice(rows, order, *_find_splits(rows, [order]))
+    return _accumulate(sliced, name, order, F.lit(weight), by)
 
 
 def cumulative_counts(rows: DataFrame, column: str) -> DataFrame:
     """Per distinct non-null value: ``count``, and ``cumulative``, the rows at or below it."""
-    values = _with_slice(rows.select(column).dropna(), column)
+    values = _with_slice(rows.select(column).dropna(), column, *_find_splits(rows, [column]))
     counts = values.groupBy(column, "_slice").count()
     return _accumulate(counts, "cumulative", column, F.col("count"), by=())
 
@@ -63,15 +78,21 @@ def cumulative_counts(rows: DataFrame, column: str) -> DataFrame:
 def with_mean_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_rank`` for each non-null column. Tied values share the mean of their ranks.
 
-    Ranks are joined back by value and a salt, so a value that many rows share is spread out.
+    A slice that is all one value needs no sorting, so its rows are spread out however many they are.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), _SALTS))
-    ranked = salted
-    for column in columns:
-        equal = Window.partitionBy("_slice").orderBy(column).rangeBetween(0, 0)
-        counts = _with_slice(salted, column).groupBy(column, "_slice", "_salt").count()
-        counts = counts.withColumn("ties", F.sum("count").over(equal))
-        totals = _accumulate(counts, "cumulative", column, F.col("count"), by=())
-        rank = (F.col("cumulative") - (F.col("ties") - 1) / 2).alias(f"{column}_rank")
-        ranked = ranked.join(totals.select(column, "_salt", rank), [column, "_salt"])
-    return ranked.drop("_salt")
+    ranked = rows
+    for column, splits in zip(columns, _find_splits(rows, columns)):
+        totals = _slice_totals(_with_slice(rows, column, splits), column, F.lit(1), by=())
+        salt = F.when(F.col("_is_tied"), F.xxhash64(*rows.columns))
+        in_slice = Window.partitionBy("_slice", "_salt").orderBy(column)
+        first_plus_last = F.when(F.col("_is_tied"), 1 + F.col("_total")).otherwise(
+            F.rank().over(in_slice) + F.count("*").over(in_slice)
+        )
+        rank = (F.col("_offset") + first_plus_last / 2).alias(f"{column}_rank")
+        ranked = (
+            _with_slice(ranked, column, splits)
+            .join(F.broadcast(totals), "_slice")
+            .withColumn("_salt", salt)
+            .select(*ranked.columns, rank)
+        )
+    return ranked

@@ -131,8 +131,8 @@ class UsablePeriods(UpsertView):
         self._weeks = BatchTable(
             spark,
             f"{folder}/periods",
-            "node_id bigint, week bigint, start_s bigint, end_s bigint, "
-            "row_count bigint, reported_seconds bigint",
+            "node_id bigint, week bigint, ordinal bigint, previous_end bigint, "
+            "start_s bigint, end_s bigint, row_count bigint, reported_seconds bigint",
             sessions.WEEK_KEYS,
         )
 
@@ -143,7 +143,8 @@ class UsablePeriods(UpsertView):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         held = self._weeks.read(before=batch, keys=rows.select(sessions.WEEK_KEYS).distinct())
-        self._weeks.upsert(sessions.merge_within_weeks(held.unionByName(rows)), batch)
+        merged = sessions.merge_within_weeks(held.select(rows.columns).union(rows))
+        self._weeks.upsert(merged, batch)
 
     def read(self) -> DataFrame:
         periods = sessions.join_pieces(sessions.trim_to_pieces(self._weeks.read()))
