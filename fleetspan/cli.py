@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspan.jobs import loading, merging, report, trace_jobs
+from fleetspan.jobs import checking, loading, merging, report, trace_jobs
 from fleetspan.operators.qualification import STANDARD_RULE
 from fleetspan.plans.catalog import analyses
 from fleetspan.runtime import build_session
+from fleetspan.sources import files
 from fleetspan.sources.profile_csv import read_profile_csv
 from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
 from fleetspan.sources.text import read_lines
@@ -56,7 +57,8 @@ def _totals(spark: SparkSession, args: Namespace) -> None:
 
 def _qualified(spark: SparkSession, args: Namespace) -> None:
     """write the profiles of the machines that reach both thresholds"""
-    trace_jobs.run_qualified(spark, args.trace, args.output, args.min_days, args.min_seconds_per_day)
+    thresholds = args.min_days, args.min_seconds_per_day
+    trace_jobs.run_qualified(spark, args.trace, args.output, *thresholds)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -79,6 +81,16 @@ def _components(spark: SparkSession, args: Namespace) -> None:
     report.write_component_statistics(read_profile_csv(spark, args.profile_csv), args.output)
 
 
+def _check_trace(spark: SparkSession, args: Namespace) -> None:
+    """count the lines of each trace file by kind, and locate the malformed active ones"""
+    checking.check_trace(spark, args.trace, args.output)
+
+
+def _check_profiles(spark: SparkSession, args: Namespace) -> None:
+    """list the profile lines that are unreadable, incomplete, repeated or impossible"""
+    checking.check_profiles(spark, args.profile_csv, args.output)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """convert trace text to a Parquet table, setting unreadable lines aside"""
     loading.load_trace(read_lines(spark, args.trace), args.output)
@@ -86,12 +98,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _shard(spark: SparkSession, args: Namespace) -> None:
     """write an interval table as balanced, sorted shards of whole machines"""
+    files.require_apart(spark, args.intervals, args.output)
     intervals = _intervals(spark, args.intervals)
     loading.write_trace_shards(intervals, args.output, args.shards, args.replace)
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """replace the machine-by-date table of active time"""
+    files.require_apart(spark, args.intervals, args.output)
     loading.write_daily_activity(_intervals(spark, args.intervals), args.output)
 
 
@@ -147,6 +161,8 @@ def _parser() -> ArgumentParser:
     add("report", _report, "profile_csv", "output")
     add("trace-report", _trace_report, "trace", "output")
     add("components", _components, "profile_csv", "output")
+    add("check-trace", _check_trace, "trace", "output")
+    add("check-profiles", _check_profiles, "profile_csv", "output")
     add("load", _load, "trace", "output")
     shard = add("shard", _shard, "intervals", "output")
     shard.add_argument("--shards", type=int, default=loading.TRACE_SHARDS)

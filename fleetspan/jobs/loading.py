@@ -6,47 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspan.operators.daily import daily_activity, machine_days
-from fleetspan.operators.intervals import ACTIVE
+from fleetspan.operators.intervals import is_active
 from fleetspan.operators.sessions import session_pieces
-from fleetspan.operators.trace_lines import triage_lines
-from fleetspan.runtime import cached
+from fleetspan.operators.trace_lines import parse_every_state, unreadable_lines
+from fleetspan.sources import files
 from fleetspan.sources.shards import balanced_by_machine
 
 TRACE_SHARDS = 10
 
 
 def load_trace(lines: DataFrame, output: str) -> None:
-    """Parse trace lines once into ``output/intervals``, replacing what an earlier run left.
+    """Convert trace lines to the table ``output/intervals``, replacing that of an earlier run.
 
     Intervals of every state are kept, with untruncated times. Data lines that cannot be read go
     to ``output/set_aside`` unchanged, with their file and the reason.
     """
-    origin = lines.drop("line").columns
-    is_sound = F.col("reason").isNull()
-    with cached(triage_lines(lines).withColumn("line", F.when(~is_sound, F.col("line")))) as rows:
-        intervals = rows.where(is_sound).select(
-            *origin, "node_id", "event_type", "start_time", "end_time"
-        )
-        intervals.write.parquet(f"{output}/intervals", mode="overwrite")
-        set_aside = rows.where(~is_sound).select(*origin, "line", "reason")
-        set_aside.write.parquet(f"{output}/set_aside", mode="overwrite")
+    files.replace_table(unreadable_lines(lines), f"{output}/set_aside")
+    files.replace_table(parse_every_state(lines), f"{output}/intervals")
 
 
 def write_trace_shards(
     intervals: DataFrame, output: str, shards: int = TRACE_SHARDS, replace: bool = False
 ) -> None:
     """Write all rows unchanged into at most ``shards`` files of whole machines, sorted by id."""
+    mode = files.replacing_mode(intervals.sparkSession, output) if replace else "errorifexists"
     writer = balanced_by_machine(intervals, shards).write.option("maxRecordsPerFile", 0)
-    writer.parquet(output, mode="overwrite" if replace else "errorifexists")
+    writer.parquet(output, mode=mode)
 
 
 def shard_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per machine in written shards: its shard, how many files hold it, and its rows."""
-    file = F.col("_metadata.file_name").alias("file")
     return (
         spark.read.parquet(folder)
-        .groupBy("node_id", file)
-        .agg(F.count("*").alias("rows"), F.count_if(F.col("event_type") == ACTIVE).alias("active"))
+        .groupBy("node_id", F.col("_metadata.file_name").alias("file"))
+        .agg(F.count("*").alias("rows"), F.count_if(is_active()).alias("active"))
         .groupBy("node_id")
         .agg(
             F.min(F.regexp_extract("file", r"^part-(\d+)", 1).cast("int")).alias("shard"),
@@ -59,4 +52,4 @@ def shard_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_daily_activity(intervals: DataFrame, output: str) -> None:
     """Create or replace the machine-by-date table of real active time."""
-    daily_activity(machine_days(session_pieces(intervals))).write.parquet(output, mode="overwrite")
+    files.replace_table(daily_activity(machine_days(session_pieces(intervals))), output)

@@ -33,7 +33,7 @@ class TraceStore:
 
     def merge(self, messages: DataFrame) -> None:
         """Merge a batch of messages. Batches can come in any order, and more than once."""
-        self._trace.apply(messages, self._trace.winners.next_batch())
+        self._trace.apply(messages, self._trace.next_batch())
 
     def read(self) -> DataFrame:
         """The merged trace, with the ``message_id`` behind each added or corrected row."""

@@ -40,11 +40,11 @@ _COMPLETE = "complete"
 
 def _headline(profiles: DataFrame) -> Tables:
     count = F.lit(profiles.count()).cast("bigint")
-    median = F.lit(distributions.median_utilization(profiles)).cast("double")
-    median = median.alias("median_utilization")
-    line = trend.lifespan_trend(profiles)
+    middle = distributions.median_utilization(profiles)
+    median = F.lit(middle).cast("double").alias("median_utilization")
+    line, leaders = trend.lifespan_trend(profiles), top_by_utilization(profiles)
     yield "summary", line.select(count.alias("machines"), median, "slope", "intercept")
-    yield "top_machines", top_by_utilization(profiles).select("*", count.alias("profile_rows"), median)
+    yield "top_machines", leaders.select("*", count.alias("profile_rows"), median)
 
 
 def _distribution(profiles: DataFrame) -> Tables:
@@ -114,7 +114,7 @@ class Report:
         self._set_status(_COMPLETE)
 
     def _replace(self, name: str, table: DataFrame) -> str:
-        table.write.parquet(f"{self._folder}/{name}", mode="overwrite")
+        files.replace_table(table, f"{self._folder}/{name}")
         return name
 
     def _empty(self, name: str) -> None:

@@ -68,6 +68,6 @@ def run_export(spark: SparkSession, trace: str, output: str, shards: int = EXPOR
     folder, file = f"{output}/shards", f"{output}/profiles.csv"
     files.require_apart(spark, trace, folder, file)
     profiles = availability_profile(_readable_intervals(spark, trace))
-    write_profile_csv(profiles, folder, shards, mode="overwrite")
+    write_profile_csv(profiles, folder, shards, mode=files.replacing_mode(spark, folder))
     export_profile_csv(read_profile_csv(spark, folder), file)
     return Export(folder, file, files.first_lines(spark, file, 1 + TOP_PLACES))

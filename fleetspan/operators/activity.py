@@ -12,7 +12,19 @@ from pyspark.sql import functions as F
 
 from fleetspan.functions.epochs import DAY
 from fleetspan.functions.numbers import rounded_ratio
-from fleetspan.operators.intervals import active_durations
+from fleetspan.operators.intervals import active_durations, duration_columns, is_active, is_usable
+
+
+def _summarize(durations: DataFrame) -> DataFrame:
+    activity = durations.groupBy("node_id").agg(
+        F.count("start_s").alias("interval_count"),
+        F.count_if(F.col("signed_seconds") < 0).alias("reversed_count"),
+        F.sum("signed_seconds").alias("total_seconds"),
+        F.sum("active_seconds").alias("active_seconds"),
+        F.min("start_s").alias("start_epoch"),
+        F.max("end_s").alias("end_epoch"),
+    )
+    return with_span(activity)
 
 
 def machine_activity(intervals: DataFrame) -> DataFrame:
@@ -21,19 +33,14 @@ def machine_activity(intervals: DataFrame) -> DataFrame:
     A reversed interval subtracts from ``total_seconds``, adds nothing to ``active_seconds`` and
     still moves the bounds. Measures that a caller does not select are never computed.
     """
-    activity = (
-        active_durations(intervals)
-        .groupBy("node_id")
-        .agg(
-            F.count("*").alias("interval_count"),
-            F.count_if(F.col("signed_seconds") < 0).alias("reversed_count"),
-            F.sum("signed_seconds").alias("total_seconds"),
-            F.sum("active_seconds").alias("active_seconds"),
-            F.min("start_s").alias("start_epoch"),
-            F.max("end_s").alias("end_epoch"),
-        )
-    )
-    return with_span(activity)
+    return _summarize(active_durations(intervals))
+
+
+def activity_of_all_machines(intervals: DataFrame) -> DataFrame:
+    """``machine_activity``, plus null measures for the machines without a usable active row."""
+    counts = is_active() & is_usable()
+    masked = {name: F.when(counts, value) for name, value in duration_columns().items()}
+    return _summarize(intervals.where(F.col("node_id").isNotNull()).withColumns(masked))
 
 
 def with_span(rows: DataFrame) -> DataFrame:

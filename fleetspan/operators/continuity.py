@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspan.functions.epochs import HOUR, period_of
+from fleetspan.functions.frames import earlier_rows
 from fleetspan.operators.intervals import is_usable
 from fleetspan.operators.sketches import noisy_machines
 
@@ -27,9 +28,7 @@ def continuity_audit(intervals: DataFrame, busy_share: float = 0.001) -> DataFra
     is_busy = F.col("node_id").isin([m.node_id for m in noisy_machines(rows, busy_share).collect()])
     rows = rows.withColumn("block", F.when(is_busy, period_of(start, HOUR)).otherwise(0))
 
-    earlier_blocks = (
-        Window.partitionBy("node_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_blocks = earlier_rows(Window.partitionBy("node_id").orderBy("block"))
     inherited = (
         rows.where(is_busy)
         .groupBy(keys)
@@ -37,7 +36,7 @@ def continuity_audit(intervals: DataFrame, busy_share: float = 0.001) -> DataFra
         .select(*keys, F.max("reach").over(earlier_blocks).alias("inherited_reach"))
     )
 
-    earlier = Window.partitionBy(keys).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_rows(Window.partitionBy(keys).orderBy(start, end))
     reach = F.greatest(F.max(forward_end).over(earlier), "inherited_reach")
     lead = F.col("lead_seconds")
     return (

@@ -6,26 +6,37 @@ newest message wins, by ``logged_at`` and then ``message_id``, whatever it holds
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspan.operators.intervals import active_durations
 from fleetspan.sources.tables import PROFILE_COLUMNS
 
+ROW_CONTENT = ("node_id", "event_type", "start_time", "end_time")
 
-def newest_messages(messages: DataFrame, *tie_breakers: str) -> DataFrame:
+
+def _recency() -> Column:
+    return F.struct("logged_at", "message_id")
+
+
+def newest_messages(messages: DataFrame) -> DataFrame:
     """The winning message of each ``seq``."""
-    recency = F.struct("logged_at", "message_id", *tie_breakers)
-    content = F.struct(*messages.drop("seq").columns)
-    return messages.groupBy("seq").agg(F.max_by(content, recency).alias("m")).select("seq", "m.*")
+    newest = F.max_by(F.struct(*messages.drop("seq").columns), _recency())
+    return messages.groupBy("seq").agg(newest.alias("message")).select("seq", "message.*")
 
 
 def superseding_messages(messages: DataFrame, held: DataFrame) -> DataFrame:
-    """The winners among ``messages`` that are strictly newer than the ones already ``held``."""
-    contenders = messages.withColumn("is_held", F.lit(False)).unionByName(
-        held.withColumn("is_held", F.lit(True))
+    """The winners among ``messages`` that are strictly newer than the ones already ``held``.
+
+    ``replaces`` has the content of the held message, and is null if the ``seq`` had none.
+    """
+    earlier = held.select("seq", _recency().alias("held"), F.struct(*ROW_CONTENT).alias("replaces"))
+    return (
+        newest_messages(messages)
+        .join(earlier, "seq", "left")
+        .where(F.col("held").isNull() | (_recency() > F.col("held")))
+        .drop("held")
     )
-    return newest_messages(contenders, "is_held").where(~F.col("is_held")).drop("is_held")
 
 
 def apply_corrections(stored: DataFrame, winners: DataFrame) -> DataFrame:

@@ -6,15 +6,16 @@ machine but hold one row per day, so the calendar bounds them, not the size of t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetspan.functions.epochs import DAY, HOUR, date_of_day, periods_of
+from fleetspan.functions.frames import all_rows, earlier_rows
 from fleetspan.operators.qualification import STANDARD_RULE, Rule
 from fleetspan.operators.sessions import WEEK_KEYS
 
 
-def _in_day_order() -> Window:
+def _in_day_order() -> WindowSpec:
     return Window.partitionBy("node_id").orderBy("day")
 
 
@@ -69,7 +70,7 @@ def best_window(days: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     """
     # Differences of running sums cost one step per day; a sliding frame would re-add its rows.
     to_end = _in_day_order().rangeBetween(Window.unboundedPreceding, rule.min_days - 1)
-    before = _in_day_order().rowsBetween(Window.unboundedPreceding, -1)
+    before = earlier_rows(_in_day_order())
     seconds, count = F.sum("active_seconds"), F.count("*")
     windows = days.select(
         "node_id",
@@ -88,7 +89,7 @@ def best_window(days: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
 
 
 def longest_streak(days: DataFrame, min_seconds: int = HOUR) -> DataFrame:
-    """Each machine's longest run of days with ``min_seconds`` on every one, the earliest on ties."""
+    """Each machine's longest run of days with ``min_seconds`` on each, the earliest on ties."""
     streak = F.struct(
         F.col("length").alias("streak_days"),
         date_of_day(F.col("start")).alias("first_day"),
@@ -118,7 +119,7 @@ def availability_shift(
     where two means fit it best, with at least ``min_days`` on each side and earliest on ties. The
     means must differ by ``min_change_seconds``.
     """
-    whole = _in_day_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = all_rows(_in_day_order())
     first_day = F.min("day").over(whole)
     series = days.select(
         "node_id",
@@ -134,15 +135,15 @@ def availability_shift(
     # Across idle days the squared error is concave, so only the two ends of a pause can be best.
     earliest = F.greatest("next_day", F.lit(min_days))
     latest = F.least("next_active_day", length - min_days)
+    ends = F.when(earliest < latest, F.array(earliest, latest)).otherwise(F.array(latest))
+    has_cut = F.col("next_active_day").isNotNull() & (earliest <= latest)
+    cuts = series.where(has_cut).withColumn("cut", F.explode(ends))
 
     # The means differ by contrast / sizes, and the error falls as contrast^2 / sizes rises. That is
     # worked out in decimals, where equally good cuts compare as equal.
     contrast = F.abs(before * length - total * cut)
     sizes = cut * (length - cut)
     exact = contrast.cast("decimal(18, 0)")
-    cuts = series.where(F.col("next_active_day").isNotNull() & (earliest <= latest)).withColumn(
-        "cut", F.explode(F.when(earliest < latest, F.array(earliest, latest)).otherwise(F.array(latest)))
-    )
     return (
         _best_per_machine(cuts.withColumn("gain", exact * exact / sizes), F.col("gain"), -cut)
         .where(contrast >= min_change_seconds * sizes)

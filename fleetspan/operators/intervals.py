@@ -25,26 +25,34 @@ def is_usable() -> Column:
     return F.col("node_id").isNotNull() & has_usable_times()
 
 
-def only_active(rows: DataFrame, active: str = ACTIVE) -> DataFrame:
-    """The rows whose state is exactly the active one."""
-    return rows.where(F.col("event_type") == active)
+def is_active() -> Column:
+    """Whether a row's state is exactly the active one."""
+    return F.col("event_type") == ACTIVE
 
 
-def with_durations(intervals: DataFrame) -> DataFrame:
-    """The usable rows with whole-second bounds and their length.
+def only_active(rows: DataFrame) -> DataFrame:
+    """The active rows, usable or not."""
+    return rows.where(is_active())
+
+
+def duration_columns() -> dict[str, Column]:
+    """A usable row's whole-second bounds and its length.
 
     Each bound is truncated toward zero before subtracting. ``signed_seconds`` is negative for a
     reversed interval, where ``active_seconds`` is 0.
     """
-    start, end = F.col("start_time").cast("bigint"), F.col("end_time").cast("bigint")
-    return intervals.where(is_usable()).withColumns(
-        {
-            "start_s": start,
-            "end_s": end,
-            "signed_seconds": end - start,
-            "active_seconds": F.greatest(end - start, F.lit(0)),
-        }
-    )
+    start, end = F.col("start_time").try_cast("bigint"), F.col("end_time").try_cast("bigint")
+    return {
+        "start_s": start,
+        "end_s": end,
+        "signed_seconds": end - start,
+        "active_seconds": F.greatest(end - start, F.lit(0)),
+    }
+
+
+def with_durations(intervals: DataFrame) -> DataFrame:
+    """The usable rows with the ``duration_columns``."""
+    return intervals.where(is_usable()).withColumns(duration_columns())
 
 
 def active_durations(intervals: DataFrame) -> DataFrame:

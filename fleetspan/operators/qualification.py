@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetspan.functions.epochs import DAY, HOUR
 from fleetspan.functions.numbers import quotient
 from fleetspan.functions.rows import emit
-from fleetspan.operators.activity import machine_activity, to_profiles
+from fleetspan.operators.activity import activity_of_all_machines, machine_activity, to_profiles
 from fleetspan.operators.enrichment import with_utilization
 from fleetspan.operators.ranking import TOP_PLACES, top_by_hours
 from fleetspan.runtime import materialize, small_table
@@ -71,25 +71,19 @@ def top_qualified(
 
 def qualification_funnel(intervals: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     """Account for every machine of the trace by the first test that it fails, if any."""
-    outcome = (
-        F.when(F.col("span_seconds") <= 0, "no_span")
-        .when(~rule.long_enough(), "short_span")
-        .when(~rule.active_enough(), "low_average")
-        .otherwise("qualified")
-    )
-    measured = ("no_span", "short_span", "low_average", "qualified")
-    counts = (
-        machine_activity(intervals)
-        .agg(F.count("*").alias("active"), *(F.count_if(outcome == o).alias(o) for o in measured))
-        .withColumn("fleet", intervals.agg(F.count_distinct("node_id")).scalar())
-        .withColumn("no_active_rows", F.col("fleet") - F.col("active"))
-    )
-    return counts.select(
-        emit(
-            {"outcome": name, "machines": F.col(name), "share": F.try_divide(name, "fleet")}
-            for name in ("no_active_rows", *measured)
-        )
+    tests = {
+        "no_active_rows": F.col("interval_count") == 0,
+        "no_span": F.col("span_seconds") <= 0,
+        "short_span": ~rule.long_enough(),
+        "low_average": ~rule.active_enough(),
+        "qualified": F.lit(True),
+    }
+    outcome = F.coalesce(*(F.when(applies, name) for name, applies in tests.items()))
+    counts = activity_of_all_machines(intervals).agg(
+        F.count("*").alias("fleet"), *(F.count_if(outcome == name).alias(name) for name in tests)
     )
+    rows = ({"outcome": o, "machines": F.col(o), "share": F.try_divide(o, "fleet")} for o in tests)
+    return counts.select(emit(rows))
 
 
 def threshold_sweep(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspan.functions.epochs import WEEK, period_of, seconds_in_period
+from fleetspan.functions.frames import earlier_rows, rows_so_far
 from fleetspan.operators.activity import with_span
 from fleetspan.operators.intervals import active_ranges
 from fleetspan.operators.qualification import STANDARD_RULE, Rule
@@ -58,14 +59,12 @@ def merge_within_weeks(cuts: DataFrame) -> DataFrame:
         F.sum("reported_seconds").alias("reported_seconds"),
     ]
     in_order = Window.partitionBy(WEEK_KEYS).orderBy(start)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens = start > F.coalesce("reach", week_start - 1)
     return (
         cuts.groupBy(*WEEK_KEYS, start)
         .agg(*measures)
-        .withColumn("reach", F.max("end_s").over(before))
-        .withColumn("ordinal", F.count_if(opens).over(so_far))
+        .withColumn("reach", F.max("end_s").over(earlier_rows(in_order)))
+        .withColumn("ordinal", F.count_if(opens).over(rows_so_far(in_order)))
         .groupBy(*WEEK_KEYS, "ordinal")
         .agg(
             F.max(F.when(opens, F.col("reach"))).alias("previous_end"),
@@ -116,7 +115,7 @@ def _links_between_weeks(pieces: DataFrame) -> DataFrame:
         F.max(F.when(is_carried, F.col("end_s"))).alias("carried_end"),
         F.sum(F.when(is_carried, F.col("row_count"))).alias("carried_rows"),
     )
-    before = Window.partitionBy("node_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    before = earlier_rows(Window.partitionBy("node_id").orderBy("week"))
     # The weeks that carry on one session are those with the same number of sessions before them.
     by_session = Window.partitionBy("node_id").orderBy("sessions_before", "week")
     same_session = Window.partitionBy("node_id", "sessions_before")

@@ -71,11 +71,12 @@ def active_machine_counts(
     There is one sketch per day, and longer periods are unions of those.
     """
     age = F.col("age")
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch"))))
-        .alias(f"machines_{days}d")
-        for days in trailing_days
-    )
+
+    def estimate(days: int) -> Column:
+        union = F.hll_union_agg(F.when(age < days, F.col("sketch")))
+        # Uniting a sketch with itself drops its running estimate, which depends on row order.
+        return F.hll_sketch_estimate(F.hll_union(union, union)).alias(f"machines_{days}d")
+
     return (
         active_ranges(intervals)
         .withColumn("day", F.explode(periods_of(F.col("start_s"), F.col("end_s"), DAY)))
@@ -83,7 +84,7 @@ def active_machine_counts(
         .agg(F.hll_sketch_agg("node_id", _REGISTER_BITS).alias("sketch"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(trailing_days) - 1))))
         .groupBy(date_of_day(F.col("day") + age).alias("activity_date"))
-        .agg(F.min(age).alias("age"), *estimates)
+        .agg(F.min(age).alias("age"), *map(estimate, trailing_days))
         .where(age == 0)
         .drop("age")
     )

@@ -17,6 +17,9 @@ from fleetspan.functions.rows import computed_once, fail_where
 from fleetspan.operators.intervals import ACTIVE, TIME_LIMIT
 from fleetspan.stats.running import with_running_total
 
+# The usual line, whose numbers have too few digits to be out of range.
+_PLAINLY_SOUND = r"\A\d++\t\d{1,18}+\t\d\t\d{1,10}+\.\d++\t\d{1,10}+\.\d++\z"
+
 _IRREGULAR_SEPARATORS = (" ", "\t\t", "\n", "\x0b", "\f", "\r")
 _TOKENS = ("node_token", "event_type", "start_token", "end_token")
 _TOKEN_AT_FAULT = {"bad_id": "node_token", "bad_start": "start_token", "bad_end": "end_token"}
@@ -37,10 +40,11 @@ def _is_short() -> Column:
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
-    # Nearly all lines use single tabs, and splitting at a character takes half the time of a pattern.
     line, limit = F.col("line"), len(_TOKENS) + 2
+    # Nearly all lines use single tabs, and splitting at those takes half the time.
+    at_tabs, at_any_space = F.split(line, "\t", limit), F.split(line, r"\s+", limit)
     is_irregular = reduce(or_, map(line.contains, _IRREGULAR_SEPARATORS))
-    tokens = F.when(is_irregular, F.split(line, r"\s+", limit)).otherwise(F.split(line, "\t", limit))
+    tokens = F.when(is_irregular, at_any_space).otherwise(at_tabs)
     return (
         lines.select("*", computed_once(tokens=tokens))
         .withColumns({name: F.get("tokens", i) for i, name in enumerate(_TOKENS, start=1)})
@@ -103,9 +107,16 @@ def parse_strict(lines: DataFrame) -> DataFrame:
     return _as_intervals(fail_where(typed, F.col("reason").isNotNull(), message, numbers))
 
 
-def triage_lines(lines: DataFrame) -> DataFrame:
-    """Every data line, in any state, with its typed values or the ``reason`` that it has none."""
-    return _with_numbers(_with_tokens(drop_comments(lines))).drop(*_TOKEN_AT_FAULT.values())
+def parse_every_state(lines: DataFrame) -> DataFrame:
+    """The intervals in ``lines``, active or not, skipping any with a malformed number."""
+    return _as_intervals(_with_numbers(split_fields(lines)).where(F.col("reason").isNull()))
+
+
+def unreadable_lines(lines: DataFrame) -> DataFrame:
+    """The data lines that ``parse_every_state`` skips, each with the ``reason``."""
+    doubtful = drop_comments(lines.where(~F.col("line").rlike(_PLAINLY_SOUND)))
+    typed = _with_numbers(_with_tokens(doubtful))
+    return typed.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
 def line_census(lines: DataFrame) -> DataFrame:

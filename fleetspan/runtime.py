@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A table that grows with the data is counted first, and broadcast only up to this many rows.
+MAX_BROADCAST_ROWS = 1_000_000
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

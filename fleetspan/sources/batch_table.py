@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,12 @@ from pyspark.sql.types import StructType
 from fleetspan.runtime import small_table
 from fleetspan.sources import files
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+class _Layer(NamedTuple):
+    """A folder with the net effect of the batches ``first`` to ``last``."""
+
+    first: int
+    last: int
 
 
 class BatchTable:
@@ -20,88 +27,96 @@ class BatchTable:
     A batch writes only the keys that it changes, and readers take each key's rows from the latest
     batch that has any. A folder counts once its job has succeeded, so a stopped write leaves the
     previous table readable, and writing a batch again takes the place of the earlier attempt.
-    Every ``fold_every`` batches the folders are folded into a snapshot to keep reads short.
 
-    There must be one writer at a time.
+    Every ``fold`` batches are folded into one folder, every ``fold`` of those again, and so on. So
+    both the folders to read and the rewrites of a row grow only with the logarithm of the batches.
+
+    Batches are numbered consecutively, and there must be one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = 16
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold: int = 8
     ) -> None:
-        self._spark, self.path, self._schema, self._keys = spark, path, schema, list(keys)
-        self._fold_every = fold_every
+        self.path = path
+        self._spark = spark
+        self._schema = schema
+        self._keys = list(keys)
+        self._fold = fold
         self._own = files.OwnFolders(spark)
 
     def next_batch(self) -> int:
         """The number after that of the latest finished batch; 0 for a new table."""
-        layers = self._layers()
-        return _batch_of(layers[0]) + 1 if layers else 0
+        layers = self._live_layers()
+        return layers[0].last + 1 if layers else 0
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it was ``before`` a batch and only for some ``keys``."""
-        layers = self._layers(before)
+        layers = self._live_layers(before)
         if not layers:
             return small_table(self._spark, [], self._schema)
-        rows = self._scan(layers)
-        if keys is not None:
-            rows = rows.join(keys.select(self._keys), self._keys, "semi").select(rows.columns)
-        if len(layers) > 1:
-            latest = F.max("_batch").over(Window.partitionBy(self._keys))
-            rows = rows.withColumn("_latest", latest).where("_batch = _latest")
-        return rows.where("NOT _removed").drop("_batch", "_removed", "_latest")
+        return self._latest_rows(layers, keys).where("NOT _removed").drop("_removed")
 
     def written_in(self, batch: int) -> DataFrame:
-        """The rows that were passed to ``upsert`` for a batch, removals included."""
-        return self._scan([_name(batch, _CHANGES)]).drop("_batch", "_removed")
+        """The rows that were passed to ``upsert`` for the latest batch, removals included."""
+        return self._spark.read.schema(self._schema).parquet(self._folder(_Layer(batch, batch)))
 
     def upsert(self, rows: DataFrame, batch: int, remove: Column | bool = False) -> None:
         """Let ``rows`` replace all stored rows with their keys; where ``remove`` holds, by none."""
-        layers = self._layers(before=batch)
-        if len(layers) >= self._fold_every:
-            self.replace(self.read(before=batch), _batch_of(layers[0]))
-        self._write(rows, batch, _CHANGES, remove)
+        self._fold_before(batch)
+        self._write(rows.withColumn("_removed", F.lit(remove)), _Layer(batch, batch))
 
     def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make ``rows`` the whole table as of a batch.
-
-        The previous snapshot and what followed it stay for running readers. Anything older is
-        removed if this run wrote it, and can otherwise be deleted at leisure.
-        """
-        previous = self._layers(before=batch)
-        self._write(rows, batch, _SNAPSHOT, remove=False)
-        for name in files.list_names(self._spark, self.path):
-            if previous and name < previous[-1]:
-                self._own.discard(f"{self.path}/{name}")
-
-    def _layers(self, before: int | None = None) -> list[str]:
-        """The finished folders that make up the table, newest first."""
-        layers = []
-        for name in reversed(files.list_names(self._spark, self.path)):
-            is_due = before is None or _batch_of(name) < before
-            if is_due and files.is_complete(self._spark, f"{self.path}/{name}"):
-                layers.append(name)
-                if name.endswith(_SNAPSHOT):
-                    break
-        return layers
-
-    def _scan(self, layers: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _batch bigint, _removed boolean")
-        return reader.parquet(*(f"{self.path}/{name}" for name in layers))
-
-    def _write(self, rows: DataFrame, batch: int, kind: str, remove: Column | bool) -> None:
+        """Make ``rows`` the whole table as of a batch."""
+        self._discard_superseded()
+        self._write(rows.withColumn("_removed", F.lit(False)), _Layer(0, batch))
+
+    def _fold_before(self, batch: int) -> None:
+        """The current batch is left out, because it may yet be written again."""
+        span = 1
+        while batch and batch % (span * self._fold) == 0:
+            span *= self._fold
+        layers = [layer for layer in self._live_layers(batch) if layer.last >= batch - span]
+        if len(layers) > 1:
+            self._discard_superseded()
+            self._write(self._latest_rows(layers), _Layer(layers[-1].first, batch - 1))
+
+    def _discard_superseded(self) -> None:
+        """Remove the folders that readers stopped using at an earlier fold, if this run made them."""
+        for layer in set(self._all_layers()) - set(self._live_layers()):
+            self._own.discard(self._folder(layer))
+
+    def _folder(self, layer: _Layer) -> str:
+        return f"{self.path}/{layer.first:010d}-{layer.last:010d}"
+
+    def _all_layers(self) -> list[_Layer]:
+        names = files.list_names(self._spark, self.path)
+        return [_Layer(*map(int, name.split("-"))) for name in names]
+
+    def _live_layers(self, before: int | None = None) -> list[_Layer]:
+        """The fewest finished folders that make up the table, newest first."""
+        live, horizon = [], math.inf if before is None else before
+        for layer in sorted(self._all_layers(), key=lambda layer: (-layer.last, layer.first)):
+            if layer.last < horizon and files.is_complete(self._spark, self._folder(layer)):
+                live.append(layer)
+                horizon = layer.first
+        return live
+
+    def _latest_rows(self, layers: Sequence[_Layer], keys: DataFrame | None = None) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, _removed boolean, _batch bigint")
+        rows = reader.parquet(*map(self._folder, layers))
+        if keys is not None:
+            rows = rows.join(keys.select(self._keys), self._keys, "semi").select(rows.columns)
+        if len(layers) > 1:
+            latest = F.max("_batch").over(Window.partitionBy(self._keys))
+            rows = rows.withColumn("_latest", latest).where("_batch = _latest")
+        return rows.drop("_batch", "_latest")
+
+    def _write(self, rows: DataFrame, layer: _Layer) -> None:
         stored = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._schema)),
-            F.lit(batch).cast("bigint").alias("_batch"),
-            F.lit(remove).alias("_removed"),
+            "_removed",
+            F.lit(layer.last).cast("bigint").alias("_batch"),
         )
+        folder = self._own.claim(self._folder(layer))
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._own.claim(f"{self.path}/{_name(batch, kind)}"), mode="overwrite")
-
-
-def _name(batch: int, kind: str) -> str:
-    """Names sort by batch, and a snapshot after the changes that it includes."""
-    return f"{batch:012d}-{kind}"
-
-
-def _batch_of(name: str) -> int:
-    return int(name.partition("-")[0])
+        writer.parquet(folder, mode=files.replacing_mode(self._spark, folder))

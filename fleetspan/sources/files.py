@@ -8,7 +8,7 @@ from contextlib import closing, contextmanager
 from itertools import islice
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 _COPY_BUFFER_BYTES = 1 << 20
@@ -80,6 +80,23 @@ def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
             raise ValueError(f"replacing {output} would destroy the input {source}")
 
 
+def replacing_mode(spark: SparkSession, folder: str) -> str:
+    """The save mode with which a rerun replaces its earlier output.
+
+    Raises:
+        FileExistsError: if the folder holds anything but Spark's part files, as a mistyped path
+            would.
+    """
+    if foreign := [name for name in list_names(spark, folder) if not name.startswith("part-")]:
+        raise FileExistsError(f"{folder} is not the output of an earlier run: it has {foreign[0]}")
+    return "overwrite"
+
+
+def replace_table(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` as Parquet, in the place of an earlier run's."""
+    rows.write.parquet(folder, mode=replacing_mode(rows.sparkSession, folder))
+
+
 class OwnFolders:
     """Folders that this run creates. They are the only ones that it can remove again."""
 

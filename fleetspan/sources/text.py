@@ -1,43 +1,49 @@
-"""Text files as rows of lines."""
+"""Text files as rows of lines. A path is a file, a folder tree or a glob, and must exist."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetspan.runtime import MAX_BROADCAST_ROWS, materialize
+
 # Only a line feed ends a line. The carriage return of a CRLF file stays as trailing white space,
 # which both line formats ignore.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line`` for every line under a file, folder or glob, which must exist."""
-    return with_file_name(spark.read.options(**TEXT_OPTIONS).text(str(path)))
-
-
-def with_file_name(text: DataFrame) -> DataFrame:
-    """Turn a batch or streaming text scan into ``file_name`` (without folders) and ``line``."""
+def line_columns() -> list[Column]:
+    """``file_name`` (without folders) and ``line``, to select from a text scan or stream."""
     # Spark reports the name percent-encoded, but leaves plus signs as they are.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(F.url_decode(encoded).alias("file_name"), F.col("value").alias("line"))
+    return [F.url_decode(encoded).alias("file_name"), F.col("value").alias("line")]
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``line`` for every line."""
+    return spark.read.options(**TEXT_OPTIONS).text(str(path)).select(line_columns())
 
 
-def read_numbered_lines(spark: SparkSession, file: str) -> DataFrame:
-    """``line_no``, counted from 1, and ``line`` for a single file, which is read in parallel.
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` with a ``line_id`` that counts from 1 through the files in order of path.
 
-    Row ids run consecutively through each block of the file, so a line's number is its place in its
-    block plus the lines of the blocks before. Only one row per block is shuffled.
+    Row ids run consecutively through each block of a file, so a line's number is its place in its
+    block plus the lines of the blocks before. This scans the text twice, but does not shuffle it.
     """
-    lines = spark.read.options(**TEXT_OPTIONS).text(str(file)).select(
-        F.col("_metadata.file_block_start").alias("block"),
+    block = ["file_path", "file_block_start"]
+    text = spark.read.options(**TEXT_OPTIONS).text(str(path))
+    lines = text.select(
+        *(f"_metadata.{name}" for name in block),
         F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
+        *line_columns(),
     )
-    last_line_no = F.sum("lines").over(Window.orderBy("block"))
-    shifts = (
-        lines.groupBy("block")
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select("block", (last_line_no - F.col("last_id")).alias("shift"))
+    last_line_id = F.sum("lines").over(Window.orderBy(block))
+    shifts = materialize(
+        lines.groupBy(block)
+        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"))
+        .select(*block, (last_line_id - F.col("last_row_id")).alias("shift"))
     )
-    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, "block").select(line_no, "line")
+    if shifts.count() <= MAX_BROADCAST_ROWS:
+        shifts = F.broadcast(shifts)
+    line_id = (F.col("row_id") + F.col("shift")).alias("line_id")
+    return lines.join(shifts, block).select(line_id, "file_name", "line")

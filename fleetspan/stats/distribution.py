@@ -62,7 +62,7 @@ def histogram(rows: DataFrame, column: str, extent: Extent, bins: int) -> DataFr
 
     # Division can put a value that lies on an edge one bin off, so the edges have the last word.
     value = F.col(column)
-    guess = clamp(F.floor((value - low) / step), 0, bins - 1)
+    guess = clamp(F.floor(F.try_divide(value - low, F.lit(step))), 0, bins - 1)
     nudge = F.when(value < edge(guess), -1).when(value >= edge(guess + 1), 1).otherwise(0)
     hits = rows.where(value.isNotNull()).select(F.least(guess + nudge, F.lit(bins - 1)), F.lit(1))
     index = F.col("bin")

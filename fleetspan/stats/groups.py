@@ -34,4 +34,4 @@ def with_group_value(
         .withColumn(name, combine(F.col(name)).over(Window.partitionBy("_key")))
     )
     is_own_part = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_part"))
-    return salted.join(parts, is_own_part).select(*rows.columns, name)
+    return salted.join(parts.hint("merge"), is_own_part).select(*rows.columns, name)

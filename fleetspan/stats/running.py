@@ -1,7 +1,7 @@
 """Running totals and ranks that never sort a whole table, or a whole group, in one task.
 
 Estimated quantiles cut the order into even *slices*. Each slice is sorted on its own, and then
-shifted by the totals of the slices before it. The estimates affect only the balance, not the result.
+shifted by the totals of the slices before it. The estimates affect only the balance.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspan.functions.frames import earlier_rows
 from fleetspan.runtime import task_count
 
 _SLICES_PER_TASK = 4
@@ -38,7 +39,7 @@ def _with_slice(rows: DataFrame, order: str, splits: list[float]) -> DataFrame:
 
 def _slice_totals(sliced: DataFrame, order: str, weight: Column, by: Sequence[str]) -> DataFrame:
     """Per group and slice: its weight, that of earlier slices, and whether it is all one value."""
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_rows(Window.partitionBy(*by).orderBy("_slice"))
     return (
         sliced.groupBy(*by, "_slice")
         .agg(F.sum(weight).alias("_total"), (F.min(order) == F.max(order)).alias("_is_tied"))
@@ -78,7 +79,7 @@ def cumulative_counts(rows: DataFrame, column: str) -> DataFrame:
 def with_mean_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_rank`` for each non-null column. Tied values share the mean of their ranks.
 
-    A slice that is all one value needs no sorting, so its rows are spread out however many they are.
+    A slice that is all one value needs no sorting, so its rows are spread over all tasks.
     """
     ranked = rows
     for column, splits in zip(columns, _find_splits(rows, columns)):

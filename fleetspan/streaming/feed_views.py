@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +21,13 @@ from fleetspan.streaming.ledger import ActivityLedger, CorrectedTrace
 from fleetspan.streaming.view import LiveView, UpsertView
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep a storm of redeliveries from reaching one task; streaming deduplication would let it."""
+    for batch in batches:
+        _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
+
+
 class FeedIngest(LiveView):
     """Each message exactly once: usable ones in the landing table, the others in quarantine.
 
@@ -32,7 +43,8 @@ class FeedIngest(LiveView):
         )
         table = F.when(F.col("status") == "accepted", "landing").otherwise("quarantine")
         return (
-            stream.dropDuplicates(["message_id"])
+            stream.mapInArrow(_drop_nearby_copies, stream.schema)
+            .dropDuplicates(["message_id"])
             .withColumn("status", status)
             .withColumn("table", table)
             .writeStream.format("parquet")
@@ -49,8 +61,8 @@ class FeedIngest(LiveView):
         return self._table("quarantine")
 
     def read(self) -> DataFrame:
-        messages = self.landing().union(self.quarantine())
-        return messages.select("message_id", "status", *messages.drop("message_id", "status").columns)
+        messages, leading = self.landing().union(self.quarantine()), ["message_id", "status"]
+        return messages.select(*leading, *messages.drop(*leading).columns)
 
     def _table(self, name: str) -> DataFrame:
         path, schema = f"{self.folder}/messages", f"{FEED_SCHEMA}, status string"

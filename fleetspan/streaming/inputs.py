@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
-from fleetspan.sources.text import TEXT_OPTIONS, with_file_name
+from fleetspan.sources.text import TEXT_OPTIONS, line_columns
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -17,7 +17,8 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of trace text files."""
-    return with_file_name(_reader(spark, files_per_batch).options(**TEXT_OPTIONS).text(folder))
+    text = _reader(spark, files_per_batch).options(**TEXT_OPTIONS).text(folder)
+    return text.select(line_columns())
 
 
 def stream_intervals(

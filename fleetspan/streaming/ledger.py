@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 from fleetspan.operators.activity import machine_activity, with_span
 from fleetspan.operators.corrections import (
+    ROW_CONTENT,
     activity_changes,
     adjust_activity,
     apply_corrections,
     superseding_messages,
 )
-from fleetspan.runtime import cached
+from fleetspan.runtime import MAX_BROADCAST_ROWS, cached
 from fleetspan.sources.batch_table import BatchTable
 from fleetspan.sources.tables import FEED_SCHEMA
 
 _ACTIVITY_COLUMNS = ["node_id", "interval_count", "active_seconds", "start_epoch", "end_epoch"]
-
-# The most machine ids that are sent to every executor; about 30 MB as a hash table.
-MAX_BROADCAST_MACHINES = 1_000_000
+_WINNER_SCHEMA = (
+    f"{FEED_SCHEMA}, "
+    "replaces struct<node_id bigint, event_type string, start_time double, end_time double>"
+)
 
 
 class CorrectedTrace:
@@ -31,16 +33,22 @@ class CorrectedTrace:
 
     def __init__(self, stored: DataFrame, folder: str) -> None:
         self._stored = stored
-        self.winners = BatchTable(stored.sparkSession, f"{folder}/corrections", FEED_SCHEMA, ["seq"])
+        self._winners = BatchTable(
+            stored.sparkSession, f"{folder}/corrections", _WINNER_SCHEMA, ["seq"]
+        )
+
+    def next_batch(self) -> int:
+        """The number after that of the latest finished batch."""
+        return self._winners.next_batch()
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         """Record the messages that win. Older ones and redeliveries change nothing."""
-        held = self.winners.read(before=batch, keys=messages)
-        self.winners.upsert(superseding_messages(messages, held), batch)
+        held = self._winners.read(before=batch, keys=messages.select("seq").distinct())
+        self._winners.upsert(superseding_messages(messages, held), batch)
 
     def rows(self, before: int | None = None, machines: DataFrame | None = None) -> DataFrame:
         """The corrected trace, optionally as it was before a batch and for some machines only."""
-        stored, winners = self._stored, self.winners.read(before)
+        stored, winners = self._stored, self._winners.read(before)
         if machines is None:
             return apply_corrections(stored, winners)
         # A winner that names another machine still replaces its row, so filter on both sides.
@@ -49,12 +57,12 @@ class CorrectedTrace:
 
     def changes_in(self, batch: int) -> DataFrame:
         """What an applied batch did to each machine; see ``corrections.activity_changes``."""
-        added = self.winners.written_in(batch)
-        outdated = self.winners.read(before=batch, keys=added)
-        replaced = self._stored.join(added.join(outdated, "seq", "anti"), "seq", "semi")
-        columns = replaced.columns
-        removed = replaced.union(outdated.select(columns)).withColumn("sign", F.lit(-1))
-        return activity_changes(removed.union(added.select(*columns, F.lit(1))))
+        winners, is_first = self._winners.written_in(batch), F.col("replaces").isNull()
+        outdated_messages = winners.where(~is_first).select("replaces.*")
+        outdated_rows = self._stored.join(winners.where(is_first), "seq", "semi")
+        removed = outdated_rows.select(*ROW_CONTENT).union(outdated_messages)
+        added = winners.select(*ROW_CONTENT).withColumn("sign", F.lit(1))
+        return activity_changes(added.union(removed.withColumn("sign", F.lit(-1))))
 
 
 class ActivityLedger:
@@ -87,7 +95,7 @@ class ActivityLedger:
 
     def _rescan(self, machines: DataFrame, count: int, batch: int) -> DataFrame:
         """Either way the trace is aggregated before it is shuffled by machine."""
-        if count <= MAX_BROADCAST_MACHINES:
+        if count <= MAX_BROADCAST_ROWS:
             activity = machine_activity(self._trace.rows(batch + 1, F.broadcast(machines)))
         else:
             activity = machine_activity(self._trace.rows(batch + 1)).join(machines, "node_id")

@@ -40,6 +40,18 @@ def test_loaded_trace_feeds_the_table_jobs(run, spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/daily"), "active_seconds") == [(86_400,)] * 2
 
 
+def test_checks_point_to_the_file_and_line(run, spark, tmp_path):
+    # The faulty lines are made up for the test.
+    (tmp_path / "trace" / "b.txt").write_text("# note\n0 7 1 0 x\n")
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{PROFILE}\n{PROFILE}\n")
+    run("check-trace ./trace ./checked")
+    run("check-profiles ./a.csv ./audit")
+    census, malformed = (spark.read.parquet(f"{tmp_path}/checked/{t}") for t in ("census", "faults"))
+    assert rows_of(census, "file_name", "all_lines") == [("a.txt", 1), ("b.txt", 2)]
+    assert rows_of(malformed.drop("line_id")) == [("b.txt", 2, "bad_end", "x")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/audit")) == [(3, "repeated_id", "a.csv", 7)]
+
+
 def test_follow_catches_up_and_stops(run, spark, tmp_path):
     run("follow profiles ./trace ./view")
     assert rows_of(LiveProfiles(spark, f"{tmp_path}/view").read(), "node_id") == [(7,)]

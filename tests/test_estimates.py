@@ -79,12 +79,11 @@ def test_distinct_machine_counts(trace):
         assert counts == approx(exact, rel=0.03, abs=1)
 
 
-def test_distinct_counts_stay_close_beyond_the_exact_range_of_the_sketch(spark):
-    trace = spark.range(200_000).selectExpr(
-        "id AS node_id", "'1' AS event_type", "id % 2 * 86400d AS start_time", "start_time + 1 end_time"
-    )
-    counts = rows_of(sketches.active_machine_counts(trace))[-1][1:]
-    assert counts == approx((100_000, 200_000, 200_000), rel=0.03)
+def test_large_distinct_counts_are_close_and_ignore_order_and_repeats(spark):
+    trace = trace_of(spark, {n: [(n % 2 * DAY, n % 2 * DAY + 1)] for n in range(40_000)})
+    counts = rows_of(sketches.active_machine_counts(trace.coalesce(1)))
+    assert counts[-1][1:] == approx((20_000, 40_000, 40_000), rel=0.03)
+    assert rows_of(sketches.active_machine_counts(trace.union(trace).repartition(40))) == counts
 
 
 @pytest.mark.parametrize("coalesce", [True, False])

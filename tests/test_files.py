@@ -32,7 +32,7 @@ def test_line_numbers_run_on_across_the_blocks_of_a_file(spark, tmp_path, set_co
     (tmp_path / "long.txt").write_text("".join(f"{line}\n" for line in lines))
     set_conf("spark.sql.files.maxPartitionBytes", 1000)
     numbered = read_numbered_lines(spark, tmp_path / "long.txt")
-    assert rows_of(numbered) == list(enumerate(lines, start=1))
+    assert rows_of(numbered, "line_id", "line") == list(enumerate(lines, start=1))
 
 
 def test_profile_cells_are_trimmed_and_may_be_missing(spark, tmp_path):
@@ -77,6 +77,12 @@ def test_a_failed_block_leaves_no_output_behind(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_folder_with_foreign_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        files.replace_table(spark.range(1), str(tmp_path))
+
+
 def test_only_folders_made_in_this_run_can_be_discarded(spark, tmp_path):
     (tmp_path / "earlier").mkdir()
     own = files.OwnFolders(spark)

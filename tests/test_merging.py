@@ -55,13 +55,19 @@ def test_a_stopped_batch_is_invisible_until_it_is_written_again(spark, tmp_path)
 
 
 def test_folding_keeps_the_rows_and_spares_the_folders_of_earlier_runs(spark, tmp_path):
-    BatchTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(small_table(spark, [(9, "z")], SCHEMA), 0)
-    table = BatchTable(spark, str(tmp_path), SCHEMA, ["key"], fold_every=3)
-    for batch in range(1, 10):
-        table.upsert(small_table(spark, [(batch % 3, str(batch))], SCHEMA), batch)
-    assert rows_of(table.read()) == [(0, "9"), (1, "7"), (2, "8"), (9, "z")]
-    assert rows_of(table.read(before=9)) == [(0, "6"), (1, "7"), (2, "8"), (9, "z")]
-    assert sorted(int(path.name[:12]) for path in tmp_path.iterdir()) == [0, 6, 7, 8, 8, 9]
+    expected = {key: "first" for key in range(12)}
+    earlier_run = BatchTable(spark, str(tmp_path), SCHEMA, ["key"])
+    earlier_run.upsert(small_table(spark, expected.items(), SCHEMA), 0)
+    table = BatchTable(spark, str(tmp_path), SCHEMA, ["key"], fold=2)
+    for batch in range(1, 11):
+        changes = small_table(spark, [(0, str(batch)), (batch, None)], SCHEMA)
+        table.upsert(changes, batch, remove=F.col("value").isNull())
+        assert dict(rows_of(table.read(before=batch))) == expected
+        expected[0] = str(batch)
+        del expected[batch]
+    assert dict(rows_of(table.read())) == expected
+    layers = sorted(tuple(map(int, path.name.split("-"))) for path in tmp_path.iterdir())
+    assert layers == [(0, 0), (0, 7), (8, 8), (8, 9), (9, 9), (10, 10)]
 
 
 def test_trace_store_ends_the_same_whatever_the_batches(spark, stored, feed, awkward_dir, tmp_path):
@@ -104,7 +110,7 @@ def test_refresh_resumes_with_the_unfinished_month(stored, feed, awkward_dir, tm
 def test_refresh_picks_up_a_month_that_grew_even_if_too_large_to_broadcast(
     stored, feed, awkward_dir, tmp_path, monkeypatch, set_conf
 ):
-    monkeypatch.setattr(ledger, "MAX_BROADCAST_MACHINES", 0)
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     profiles = IncrementalProfiles(stored, str(tmp_path))
     profiles.refresh(feed.where("logged_at < '2023-07-15'"))
