@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspan.jobs import checking, loading, merging, report, trace_jobs
 from fleetspan.operators.qualification import STANDARD_RULE
 from fleetspan.plans.catalog import analyses
-from fleetspan.runtime import build_session
+from fleetspan.runtime import build_session, scratch_scope
 from fleetspan.sources import files
 from fleetspan.sources.profile_csv import read_profile_csv
 from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
@@ -190,4 +190,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fleetspan").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        args.run(spark, args)

@@ -19,7 +19,7 @@ def epoch_of(day: date) -> int:
 
 
 def period_of(second: Column, length: int) -> Column:
-    """The number of the period of ``length`` seconds that holds ``second``; negative before 1970."""
+    """Which period of ``length`` seconds holds ``second``; negative before 1970."""
     return F.floor(second / length)
 
 

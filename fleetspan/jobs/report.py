@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetspan.jobs.trace_jobs import run_export
 from fleetspan.operators import clusters, distributions, features, trend
 from fleetspan.operators.ranking import top_by_utilization
-from fleetspan.runtime import materialize
+from fleetspan.runtime import materialize, scratch_scope
 from fleetspan.sources import files
 from fleetspan.sources.profile_csv import read_profile_csv
 
@@ -97,8 +97,10 @@ class Report:
         return self._spark.read.parquet(f"{self._folder}/{name}")
 
     def write(self, profiles: DataFrame) -> None:
-        """Replace the report. Without any profile it ends after the headline."""
-        profiles = materialize(profiles)
+        """Replace the report.
+
+        ``profiles`` are read many times. If there are none, the report ends after the headline.
+        """
         sections = (_headline,) if profiles.isEmpty() else _SECTIONS
 
         @inheritable_thread_target(self._spark)
@@ -132,7 +134,9 @@ def run_report(spark: SparkSession, profile_csv: str, output: str) -> Report:
     """Report on profile CSV files. Missing input, an unreadable line or equal quartiles fail it."""
     files.require_apart(spark, profile_csv, *(f"{output}/{name}" for name in REPORT_TABLES))
     report = Report(spark, output)
-    report.write(read_profile_csv(spark, profile_csv).drop("file_name", "end_epoch"))
+    with scratch_scope(spark):
+        profiles = read_profile_csv(spark, profile_csv).drop("file_name", "end_epoch")
+        report.write(materialize(profiles))
     return report
 
 

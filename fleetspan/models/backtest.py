@@ -1,4 +1,4 @@
-"""Judging predictions on data that the model has not seen."""
+"""Testing predictions on data that the model has not seen."""
 
 from __future__ import annotations
 
@@ -27,11 +27,17 @@ class Backtest:
     baseline_error: float | None
 
 
-def measure_errors(
-    subject: str, tested: DataFrame, metric: str, actual: Column, predicted: Column, naive: Column
-) -> tuple[str, int, float | None, float | None]:
-    """Compute and log the fields of a ``Backtest`` that follow its predictions."""
-    misses = (guess.cast("double") - actual.cast("double") for guess in (predicted, naive))
-    count, *errors = tested.agg(F.count("*"), *(F.avg(_LOSSES[metric](m)) for m in misses)).first()
-    _log.info("%s: %s %s against %s for the baseline, on %d rows", subject, metric, *errors, count)
-    return metric, count, *errors
+def backtest(
+    predictions: DataFrame,
+    metric: str,
+    actual: str,
+    predicted: str,
+    baseline: Column,
+    is_tested: Column | bool = True,
+) -> Backtest:
+    """Measure and log how far the ``predicted`` column, and the baseline, lie from ``actual``."""
+    truth, loss = F.col(actual).cast("double"), _LOSSES[metric]
+    means = (F.avg(loss(guess.cast("double") - truth)) for guess in (F.col(predicted), baseline))
+    count, *errors = predictions.where(F.lit(is_tested)).agg(F.count("*"), *means).first()
+    _log.info("%s on %d test rows: %s, against %s for the baseline", metric, count, *errors)
+    return Backtest(predictions, metric, count, *errors)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspan.functions.epochs import HOUR, HOURS_PER_WEEK, WEEK
-from fleetspan.models.backtest import ABSOLUTE_ERROR, Backtest, measure_errors
+from fleetspan.models.backtest import ABSOLUTE_ERROR, Backtest, backtest
 from fleetspan.operators.capacity import hourly_totals
 from fleetspan.runtime import small_table
 
@@ -70,5 +70,4 @@ def forecast_capacity(
         zip(range(start, end, HOUR), actual, baseline, forecast),
         "hour_epoch bigint, actual double, baseline double, forecast double",
     )
-    compared = map(F.col, ("actual", "forecast", "baseline"))
-    return Backtest(table, *measure_errors("fleet capacity", table, ABSOLUTE_ERROR, *compared))
+    return backtest(table, ABSOLUTE_ERROR, "actual", "forecast", F.col("baseline"))

@@ -55,12 +55,13 @@ class ClusterModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClusterModel:
         """Read a model that ``save`` wrote."""
-        saved = {row.feature: row for row in spark.read.schema(_MODEL_SCHEMA).parquet(path).collect()}
+        table = spark.read.schema(_MODEL_SCHEMA).parquet(path)
+        saved = {row.feature: row for row in table.collect()}
         _, means, deviations, centers = map(np.array, zip(*(saved[name] for name in _FEATURES)))
         return cls(Scaling(_FEATURES, means, deviations), centers.T)
 
     def assign(self, profiles: DataFrame) -> DataFrame:
-        """Add z-scores, the nearest ``cluster`` and its center to the profiles with all features."""
+        """Add z-scores, the nearest ``cluster`` and its center to each complete profile."""
         rows = _with_features(profiles).withColumns(dict(zip(Z_SCORES, self.scaling.z_scores())))
         centers = self.centers
         if not len(centers):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspan.functions.epochs import DAY, WEEK, period_of, periods_of
-from fleetspan.models.backtest import SQUARED_ERROR, Backtest, measure_errors
+from fleetspan.models.backtest import SQUARED_ERROR, Backtest, backtest
 from fleetspan.models.logistic import fit_probability
 from fleetspan.operators.activity import machine_activity
 from fleetspan.operators.daily import machine_days
@@ -68,7 +68,8 @@ def predict_qualification(
             "start_epoch",
         )
     )
-    behaviour = early_behaviour(intervals, machines, observed_days)
+    early_rows = intervals.where(F.col("start_time") < joined_before + observed_days * DAY)
+    behaviour = early_behaviour(early_rows, machines, observed_days)
     examples = materialize(machines.join(behaviour, "node_id", "left").fillna(0))
 
     daily_seconds = F.col("seconds") / observed_days
@@ -86,9 +87,5 @@ def predict_qualification(
     training, qualified = examples.where(~F.col("held_out")), F.col("qualified")
     probability = fit_probability(training, features, qualified)
     share = F.lit(training.agg(F.avg(qualified.cast("double"))).first()[0])
-    return Backtest(
-        examples.select("node_id", "held_out", qualified, probability.alias("probability")),
-        *measure_errors(
-            "qualification", examples.where("held_out"), SQUARED_ERROR, qualified, probability, share
-        ),
-    )
+    rows = examples.select("node_id", "held_out", qualified, probability.alias("probability"))
+    return backtest(rows, SQUARED_ERROR, "qualified", "probability", share, F.col("held_out"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetspan.functions.bits import only_bits, shift_left, shift_right, single_bit
 from fleetspan.functions.epochs import DAY, HOUR, date_of_day, weekday_of_day
-from fleetspan.models.backtest import SQUARED_ERROR, Backtest, measure_errors
+from fleetspan.models.backtest import SQUARED_ERROR, Backtest, backtest
 from fleetspan.models.logistic import fit_probability
 from fleetspan.operators.sessions import WEEK_KEYS
 from fleetspan.runtime import materialize
@@ -32,9 +33,11 @@ def _weekly_masks(days: DataFrame, min_seconds: int) -> DataFrame:
     }
     bit = single_bit(F.col("day") - 7 * F.col("week"))
     offset = 7 * (_HISTORY_WEEKS - F.col("ahead"))
+    masks = (F.bit_or(F.when(test, bit).otherwise(0)).alias(name) for name, test in tests.items())
     return (
         days.groupBy(WEEK_KEYS)
-        .agg(*(F.bit_or(F.when(test, bit).otherwise(0)).alias(name) for name, test in tests.items()))
+        .agg(*masks)
+        .repartition("node_id")
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(_HISTORY_WEEKS))))
         .groupBy("node_id", (F.col("week") + F.col("ahead")).alias("week"))
         .agg(*(F.bit_or(shift_left(F.col(name), offset)).alias(name) for name in tests))
@@ -56,7 +59,7 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _examples(masks: DataFrame) -> DataFrame:
+def _examples(masks: DataFrame, traits: dict[str, Column]) -> DataFrame:
     """One row per date and machine with session time in the 28 days before it."""
     position = F.col("position")
     aligned = {name: shift_right(F.col(name), position) for name in masks.drop(*WEEK_KEYS).columns}
@@ -68,7 +71,7 @@ def _examples(masks: DataFrame) -> DataFrame:
             "node_id",
             date_of_day(F.col("day")).alias("target_date"),
             (F.bit_get("active", F.lit(_HISTORY_DAYS)) == 1).alias("was_active"),
-            *(trait.alias(name) for name, trait in _traits().items()),
+            *(trait.alias(name) for name, trait in traits.items()),
         )
     )
 
@@ -97,12 +100,12 @@ def predict_next_day(
     first counted by their traits, so MLlib iterates over a table of bounded size. The baseline
     repeats the previous day's outcome.
     """
-    examples = _examples(materialize(_weekly_masks(days, min_seconds)))
+    traits = _traits()
+    examples = _examples(materialize(_weekly_masks(days, min_seconds)), traits)
     target, outcome = F.col("target_date"), F.col("was_active")
-    training = examples.where(target < test_from).groupBy(outcome, *_traits()).count()
+    training = examples.where(target < test_from).groupBy(outcome, *traits).count()
     probability = fit_probability(training, _features(), outcome, weight=F.col("count"))
     tested = examples.where((target >= test_from) & (target < test_until))
-    return Backtest(
-        tested.select("node_id", target, outcome, probability.alias("probability")),
-        *measure_errors("next day", tested, SQUARED_ERROR, outcome, probability, F.col("yesterday")),
-    )
+    rows = tested.withColumn("probability", probability)
+    result = backtest(rows, SQUARED_ERROR, "was_active", "probability", F.col("yesterday"))
+    return replace(result, predictions=rows.drop(*traits))

@@ -22,6 +22,7 @@ from fleetspan.functions.numbers import quotient
 from fleetspan.functions.rows import emit
 from fleetspan.runtime import materialize
 from fleetspan.stats.components import connected_components
+from fleetspan.stats.groups import ROW_COUNT, with_group_values
 
 _KINDS_PER_TILE = 1024
 
@@ -40,14 +41,15 @@ def co_failure_groups(
     """
     is_stop = F.col("closes") & (F.col("end_s") < trace_close)
     stops = materialize(pieces.where(is_stop).select("node_id", F.col("end_s").alias("second")))
-    crowds = stops.groupBy("second").count().where(F.col("count") > 1)
-    is_crowded = (F.col("count") > quiet_crowd).alias("is_crowded")
-    shared = materialize(stops.join(crowds, "second").select("node_id", "second", is_crowded))
+    shared = materialize(
+        with_group_values(stops, ["second"], split_by="node_id", crowd=ROW_COUNT)
+        .where(F.col("crowd") > 1)
+        .select("node_id", "second", (F.col("crowd") > quiet_crowd).alias("is_crowded"))
+    )
     machines = materialize(_linkable_machines(stops, shared, min_shared, min_shared_pct))
     crowded = shared.where("is_crowded").drop("is_crowded")
 
-    links = _quiet_links(shared.where(~F.col("is_crowded")), crowded, machines)
-    edges = materialize(links)
+    edges = materialize(_quiet_links(shared.where(~F.col("is_crowded")), crowded, machines))
     degrees = edges.select(emit({"node_id": F.col(end), "links": 1} for end in ("a", "b")))
     in_crowds = machines.where(F.col("crowded") >= F.col("needed"))
     if not in_crowds.isEmpty():
@@ -56,7 +58,7 @@ def co_failure_groups(
 
     members = connected_components(edges).toDF("node_id", "group_id")
     return (
-        members.join(members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
+        with_group_values(members, ["group_id"], split_by="node_id", group_size=ROW_COUNT)
         .join(degrees.groupBy("node_id").agg(F.sum("links").alias("link_count")), "node_id")
         .select("node_id", "group_id", "group_size", "link_count")
     )
@@ -124,25 +126,29 @@ def _quiet_links(quiet: DataFrame, crowded: DataFrame, machines: DataFrame) -> D
 def _crowd_links(
     machines: DataFrame, crowded: DataFrame, min_shared: int
 ) -> tuple[DataFrame, DataFrame]:
-    """For links by crowded seconds alone: enough edges to connect them, and each machine's count."""
+    """The links by crowded seconds alone: edges that connect them, and each machine's count."""
     likeness = ["print_high", "print_low", "crowded", "needed"]
-    kinds = materialize(
-        machines.groupBy(likeness).agg(F.min("node_id").alias("kind"), F.count("*").alias("size"))
+    members = materialize(
+        with_group_values(
+            machines, likeness, split_by="node_id", kind=(F.min, F.col("node_id")), size=ROW_COUNT
+        )
     )
+    kinds = members.where(F.col("node_id") == F.col("kind"))
     pairs = _kinds_that_meet(kinds, crowded, min_shared).withColumn("quiet", F.lit(0))
     links = materialize(_weigh_pairs(pairs, crowded, machines).select("a", "b"))
 
-    both_ways = emit({"kind": F.col(a), "other": F.col(b)} for a, b in ("ab", "ba"))
-    links_per_kind = (
-        links.select(both_ways)
-        .join(kinds.select(F.col("kind").alias("other"), "size"), "other")
-        .select("kind", "size")
-        .union(kinds.select("kind", F.col("size") - 1))
-        .groupBy("kind")
-        .agg(F.sum("size").alias("links"))
+    # A machine is linked to all others of its own kind and to all of each linked kind.
+    linked_kinds = (
+        links.union(links.select("b", "a"))
+        .join(kinds.select(F.col("kind").alias("b"), "size"), "b")
+        .select(F.col("a").alias("kind"), F.col("b").alias("node_id"), "size", F.lit(False))
+    )
+    own_kind = members.selectExpr("kind", "node_id", "1 AS size", "true AS is_own")
+    reach = with_group_values(
+        own_kind.union(linked_kinds), ["kind"], split_by="node_id", reach=(F.sum, F.col("size"))
     )
-    members = machines.join(kinds, likeness).select("node_id", "kind")
-    return links.union(members), members.join(links_per_kind, "kind").select("node_id", "links")
+    degrees = reach.where("is_own").select("node_id", (F.col("reach") - 1).alias("links"))
+    return links.union(members.select("node_id", "kind")), degrees
 
 
 def _kinds_that_meet(kinds: DataFrame, crowded: DataFrame, times: int) -> DataFrame:
@@ -157,8 +163,8 @@ def _kinds_that_meet(kinds: DataFrame, crowded: DataFrame, times: int) -> DataFr
     )
     found = []
     for depth in range(1, times + 1):
-        sizes = arrivals.groupBy("gathering").count().where(F.col("count") > 1)
-        members = materialize(arrivals.join(sizes, "gathering"))
+        sized = with_group_values(arrivals, ["gathering"], split_by="kind", count=ROW_COUNT)
+        members = materialize(sized.where(F.col("count") > 1))
         pairs_now = F.lit(depth == times) | (F.col("count") <= F.col("crowded"))
         found.append(_pair_up(members.where(pairs_now), members))
         arrivals = (
@@ -176,9 +182,10 @@ def _pair_up(seekers: DataFrame, members: DataFrame) -> DataFrame:
     tiles = F.ceil(F.col("count") / _KINDS_PER_TILE)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
     own_tile = F.pmod(F.xxhash64("kind"), tiles).alias("tile")
+    others = members.select("gathering", own_tile, F.col("kind").alias("b"))
     return (
         seekers.select("gathering", every_tile, F.col("kind").alias("a"))
-        .join(members.select("gathering", own_tile, F.col("kind").alias("b")), ["gathering", "tile"])
+        .join(others, ["gathering", "tile"])
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )

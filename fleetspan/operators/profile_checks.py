@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fleetspan.functions.epochs import DAY
 from fleetspan.functions.numbers import finite
 from fleetspan.functions.rows import emit
+from fleetspan.runtime import materialize
 from fleetspan.sources.profile_csv import parse_profile_lines
 from fleetspan.sources.tables import PROFILE_COLUMNS
-from fleetspan.stats.groups import with_group_value
+from fleetspan.stats.groups import with_group_values
 
 # The span is written with two decimals, so it may differ this much from its bounds.
 SPAN_TOLERANCE_DAYS = 0.01
@@ -33,8 +34,9 @@ def audit_profile_lines(lines: DataFrame) -> DataFrame:
     findings.append({"problem": "unreadable", "found": ~is_readable})
 
     rows = parse_profile_lines(lines).withColumn("node_id", F.when(is_readable, F.col("node_id")))
+    rows = materialize(rows.drop("line"))
     return (
-        with_group_value(rows, "first_line", F.min, F.col("line_id"), "node_id", salt="line_id")
+        with_group_values(rows, ["node_id"], "line_id", first_line=(F.min, F.col("line_id")))
         .select("line_id", emit(findings), "file_name", "node_id")
         .where("found")
         .drop("found")

@@ -1,4 +1,4 @@
-"""Ordering and top-k reports. Each task keeps only its own best rows, so nothing is fully sorted."""
+"""Ordering and top-k reports. For a top-k, each task passes on only its own best rows."""
 
 from __future__ import annotations
 

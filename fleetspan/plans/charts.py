@@ -29,7 +29,8 @@ curves AS (
 
 _BOXED = f"""{ENRICHED},
 boxed AS (
-    SELECT *, utilization_pct NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS is_outlier
+    SELECT *,
+        utilization_pct NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS is_outlier
     FROM enriched JOIN (
         SELECT lifespan_quartile, quantile_cont(utilization_pct, 0.25) AS q1,
                median(utilization_pct) AS median, quantile_cont(utilization_pct, 0.75) AS q3
@@ -133,7 +134,8 @@ def utilization_kde(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UTILIZATION_KDE_SQL = f"""WITH {_AXES}
-SELECT i, x, density, density * n * r / 30 AS scaled FROM curves WHERE feature = 'utilization_pct'"""
+SELECT i, x, density, density * n * r / 30 AS scaled
+FROM curves WHERE feature = 'utilization_pct'"""
 
 
 def utilization_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Common table expressions that the SQL statements of the analyses share."""
 
 # Parquet statistics ignore NaN, and DuckDB drops a range test that they seem to settle.
-USABLE_TIMES = "isfinite(start_time + end_time) AND greatest(abs(start_time), abs(end_time)) <= 1e10"
+USABLE_TIMES = (
+    "isfinite(start_time + end_time) AND abs(start_time) <= 1e10 AND abs(end_time) <= 1e10"
+)
 
 USABLE_ROWS = f"""
 usable AS (
@@ -62,7 +64,8 @@ SESSION_HOURS = f"""{SESSIONS},
 hours AS (
     SELECT *, least(e, hour_epoch + 3600) - greatest(s, hour_epoch) AS seconds
     FROM (
-        SELECT *, 3600 * unnest(range(floor(s / 3600)::BIGINT, ceil(e / 3600)::BIGINT)) AS hour_epoch
+        SELECT *, 3600 * unnest(range(floor(s / 3600)::BIGINT, ceil(e / 3600)::BIGINT))
+            AS hour_epoch
         FROM sessions
     )
 )"""
@@ -73,7 +76,8 @@ _SPACE = r"[ \t\n\v\f\r]"
 
 TOKENS_OF_LINES = f"""
 tokens AS (
-    SELECT *, starts_with(line, '#') AS is_comment, regexp_full_match(line, '{_SPACE}*') AS is_blank,
+    SELECT *, starts_with(line, '#') AS is_comment,
+           regexp_full_match(line, '{_SPACE}*') AS is_blank,
            regexp_split_to_array(regexp_replace(line, '{_SPACE}+$', ''), '{_SPACE}+') AS t
     FROM lines
 ),
@@ -97,7 +101,8 @@ VETTED_TRACE = f"lines AS (SELECT * FROM vetted_lines), {TOKENS_OF_LINES}"
 PROFILE_CELLS = f"""
 cells AS (
     SELECT line_id, file_name,
-           [regexp_replace(x, '^{_SPACE}+|{_SPACE}+$', '', 'g') FOR x IN string_split(line, ',')] AS c
+           [regexp_replace(x, '^{_SPACE}+|{_SPACE}+$', '', 'g')
+            FOR x IN string_split(line, ',')] AS c
     FROM profile_lines
     WHERE NOT regexp_full_match(line, '{_SPACE}*') AND NOT starts_with(line, 'node_id,')
 ),

@@ -37,7 +37,8 @@ def overlap_free_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OVERLAP_FREE_PROFILE_SQL = f"""WITH {SESSIONS}
 SELECT node_id, sum(e - s)::BIGINT AS covered_seconds,
-       sum(reported - (e - s))::BIGINT AS surplus_seconds, min(s) AS start_epoch, max(e) AS end_epoch,
+       sum(reported - (e - s))::BIGINT AS surplus_seconds,
+       min(s) AS start_epoch, max(e) AS end_epoch,
        24 * sum(e - s) / (max(e) - min(s)) AS avg_hours_per_day,
        max(e) - min(s) >= 25920000 AND 24 * sum(e - s) >= max(e) - min(s) AS qualified
 FROM sessions GROUP BY node_id"""
@@ -115,9 +116,11 @@ series AS (
     LEFT JOIN days USING (node_id, day)
 ),
 cuts AS (
-    SELECT node_id, day + 1 AS later_day, count(*) OVER so_far AS n1, sum(seconds) OVER so_far AS s1,
+    SELECT node_id, day + 1 AS later_day,
+           count(*) OVER so_far AS n1, sum(seconds) OVER so_far AS s1,
            count(*) OVER whole - n1 AS n2, sum(seconds) OVER whole - s1 AS s2
-    FROM series WINDOW whole AS (PARTITION BY node_id), so_far AS (PARTITION BY node_id ORDER BY day)
+    FROM series
+    WINDOW whole AS (PARTITION BY node_id), so_far AS (PARTITION BY node_id ORDER BY day)
 ),
 best AS (
     SELECT *, abs(s1 * n2 - s2 * n1) AS contrast FROM cuts WHERE n1 >= 14 AND n2 >= 14

@@ -8,6 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetspan.sources.files import OwnFolders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A table that grows with the data is counted first, and broadcast only up to this many rows.
@@ -24,7 +28,6 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative fits and micro-batches repeat the same plans. These keep their generated code
     # reusable, and make building a plan in Python cheaper.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -32,6 +35,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_owner: ContextVar[OwnFolders | None] = ContextVar("scratch_owner", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
@@ -45,27 +50,50 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster names it in ``spark.checkpoint.dir``. Only a single-machine session may leave it
     unset, and then gets a temporary folder that lasts until the process exits.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="fleetspan-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return named
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="fleetspan-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/fleetspan-{name}-{uuid.uuid4().hex}"
+    owner = _scratch_owner.get()
+    return owner.claim(path) if owner else path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made inside the block when it ends.
+
+    A result may still read such data, so use it or write it out inside the block.
+    """
+    owner = OwnFolders(spark)
+    token = _scratch_owner.set(owner)
+    try:
+        yield
+    finally:
+        _scratch_owner.reset(token)
+        owner.discard_all()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a scratch table, which survives the loss of any executor.
+
+    Unlike ``checkpoint``, a table tells the planner its true size and can be read by column.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

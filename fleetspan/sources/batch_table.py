@@ -81,7 +81,7 @@ class BatchTable:
             self._write(self._latest_rows(layers), _Layer(layers[-1].first, batch - 1))
 
     def _discard_superseded(self) -> None:
-        """Remove the folders that readers stopped using at an earlier fold, if this run made them."""
+        """Remove the folders of this run that readers stopped using at an earlier fold."""
         for layer in set(self._all_layers()) - set(self._live_layers()):
             self._own.discard(self._folder(layer))
 

@@ -117,6 +117,11 @@ class OwnFolders:
             system.delete(location, True)
             self._paths.remove(path)
 
+    def discard_all(self) -> None:
+        """Remove every folder that this run created."""
+        for path in list(self._paths):
+            self.discard(path)
+
 
 @contextmanager
 def workspace(spark: SparkSession, beside: str) -> Iterator[str]:

@@ -25,8 +25,9 @@ _WHITE_SPACE = " \t\n\x0b\f\r"
 
 def _trimmed_cells(line: Column) -> Column:
     """Trimming is slow, so it is left to the rare lines that hold white space."""
-    cells = F.split(line, ",", len(PROFILE_COLUMNS) + 1)
-    trimmed = (F.btrim(F.get(cells, i), F.lit(_WHITE_SPACE)) for i in range(len(PROFILE_COLUMNS) + 1))
+    limit = len(PROFILE_COLUMNS) + 1
+    cells = F.split(line, ",", limit)
+    trimmed = (F.btrim(F.get(cells, i), F.lit(_WHITE_SPACE)) for i in range(limit))
     return F.when(line.rlike(r"\A\S*+\z"), cells).otherwise(F.array(*trimmed))
 
 

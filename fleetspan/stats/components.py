@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetspan.functions.rows import emit
 from fleetspan.runtime import materialize
+from fleetspan.stats.groups import with_group_values
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,46 +19,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Loops are ignored, so a vertex appears only if it has an edge to another one.
     """
-    links = edges.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
-    )
-    links = materialize(links)
+    links = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
     while True:
         links = materialize(_small_star(_large_star(links)))
-        if _are_stars(links):
-            break
-    members = emit({"vertex": F.col(end), "component": F.col("low")} for end in ("high", "low"))
-    return links.select(members).distinct()
+        vertices = _neighbourhoods(links)
+        # Only stars are left once every vertex with a lesser neighbour has no other.
+        if vertices.where((F.col("component") < F.col("vertex")) & (F.col("degree") > 1)).isEmpty():
+            return vertices.drop("degree")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select(emit({"a": F.col(a), "b": F.col(b)} for a, b in (("a", "b"), ("b", "a"))))
+
+
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    return (
+        _both_ways(links)
+        .groupBy(F.col("a").alias("vertex"))
+        .agg(F.min(F.least("a", "b")).alias("component"), F.count("*").alias("degree"))
+    )
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+def _with_least(links: DataFrame) -> DataFrame:
+    """Add the ``least`` of each ``a`` and all its ``b``."""
+    return with_group_values(links, ["a"], split_by="b", least=(F.min, F.least("a", "b")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Reattach each vertex's greater neighbours to its least neighbour."""
-    return links.join(
-        _least_neighbours(links).withColumnRenamed("high", "low"), "low", "left"
-    ).select("high", F.coalesce("least", "low").alias("low"))
+    """Attach each vertex's greater neighbours to its least one. Afterwards ``a`` exceeds ``b``."""
+    greater = _with_least(_both_ways(links)).where(F.col("b") > F.col("a"))
+    return greater.select("b", "least").toDF("a", "b").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each vertex and its lesser neighbours to the least of them."""
-    high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return (
-        links.join(_least_neighbours(links), "high")
-        .select(high.alias("high"), F.col("least").alias("low"))
-        .distinct()
-    )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every vertex is either a hub, or a leaf of exactly one hub."""
-    roles = emit([{"vertex": F.col("high"), "leaf": 1}, {"vertex": F.col("low"), "leaf": 0}])
-    return (
-        links.select(roles)
-        .groupBy("vertex")
-        .agg(((F.max("leaf") == 1) & (F.count("*") > 1)).alias("is_unsettled"))
-        .where("is_unsettled")
-        .isEmpty()
-    )
+    moved = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
+    return _with_least(links).select(moved, "least").toDF("a", "b").distinct()

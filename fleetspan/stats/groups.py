@@ -1,8 +1,8 @@
-"""Attaching a group's aggregate to its rows, however large the group is."""
+"""Attaching a group's aggregates to its rows, however large the group is."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,27 +11,30 @@ from fleetspan.runtime import task_count
 
 _SALTS_PER_TASK = 4
 
+Measure = tuple[Callable[[Column], Column], Column | int]
 
-def with_group_value(
-    rows: DataFrame,
-    name: str,
-    combine: Callable[[Column], Column],
-    value: Column,
-    key: str,
-    salt: str,
+ROW_COUNT: Measure = (F.sum, 1)
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], split_by: str, **measures: Measure
 ) -> DataFrame:
-    """Add ``name``, the same as ``combine(value).over(Window.partitionBy(key))``.
+    """Add ``aggregate(value).over(Window.partitionBy(keys))`` for each ``(aggregate, value)``.
 
-    That window would put each group in one task. Here a group is split by a hash of the ``salt``
-    column, and only the parts' aggregates meet. ``combine`` must therefore be able to merge its
-    own results, as ``sum``, ``min`` and ``max`` do.
+    That window would put each group in one task, and so would a join with the grouped rows: Spark
+    cannot split a skewed join that directly follows an aggregate on its key. Here a group is split
+    by a hash of the column ``split_by``, and only the parts' aggregates meet. An aggregate must
+    therefore be able to merge its own results, as ``sum``, ``min`` and ``max`` do.
     """
-    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), salts))
+    salt = F.pmod(F.xxhash64(split_by), _SALTS_PER_TASK * task_count(rows.sparkSession))
+    salted = rows.withColumn("_salt", salt)
+    part_keys = {key: f"_part_{key}" for key in (*keys, "_salt")}
+    whole_group = Window.partitionBy(*keys)
     parts = (
-        salted.groupBy(F.col(key).alias("_key"), F.col("_salt").alias("_part"))
-        .agg(combine(value).alias(name))
-        .withColumn(name, combine(F.col(name)).over(Window.partitionBy("_key")))
+        salted.groupBy(*part_keys)
+        .agg(*(merge(F.lit(value)).alias(name) for name, (merge, value) in measures.items()))
+        .withColumns({name: merge(name).over(whole_group) for name, (merge, _) in measures.items()})
+        .withColumnsRenamed(part_keys)
     )
-    is_own_part = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_part"))
-    return salted.join(parts.hint("merge"), is_own_part).select(*rows.columns, name)
+    is_own_part = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in part_keys.items()]
+    return salted.join(parts, is_own_part).select(*rows.columns, *measures)

@@ -95,7 +95,7 @@ class DailyFleetActivity(UpsertView):
         self._dates.upsert(revised, batch)
 
     def _newcomers(self, days: DataFrame, batch: int) -> DataFrame:
-        """Remember the batch's machine days, and return a ``day`` for each that was not yet known."""
+        """Remember the batch's machine days, and return a ``day`` for each new one."""
         day = F.col("day")
         masks = days.groupBy("node_id", period_of(day, _DAYS_PER_MASK).alias("block")).agg(
             F.bit_or(single_bit(F.pmod(day, _DAYS_PER_MASK))).alias("arrived")

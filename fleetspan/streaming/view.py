@@ -33,7 +33,7 @@ class LiveView(ABC):
         """The result as of the latest finished batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume with a batch ``every`` so often, or else stop once the input is used up."""
+        """Start or resume. Without ``every``, such as "1 minute", stop when the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query copies the session's settings as it starts. Those of the caller take precedence.

@@ -25,7 +25,7 @@ _IDS = [-(2**63), -5, 0, 2**63 - 1, *range(1, 25)]
 _ODD_STATES = [None, "", "01", "1.0", " 1", "１", "UP"]
 _ODD_TIMES = [None, math.nan, math.inf, -math.inf, 1e300, 1e10 + 1]
 _ODD_NUMBERS = ["NaN", "Infinity", "1d", "0x10", "１２", "1e999", "1,5", "10:20", ".", "7.0", "+007"]
-_ODD_NUMBERS += ["-.5", "5.", "1E3", "9223372036854775808", "12\u0085", "12 ", "1e10"]
+_ODD_NUMBERS += ["-.5", "5.", "1E3", "9223372036854775808", "12\u0085", "12\u2028", "1e10"]
 
 
 def _moment(random: Random, around: int) -> float:
@@ -66,7 +66,8 @@ def feed(random: Random) -> list[tuple]:
 
 
 def trace_lines(random: Random, is_vetted: bool) -> list[tuple]:
-    lines = ["", " \t", "# note", " # 7 1 10 20", "0 7 1 10 ", "0,7,1,10,20", "0\xa07\xa01\xa01\xa02"]
+    lines = ["", " \t", "# note", " # 7 1 10 20", "0 7 1 10 "]
+    lines += [separator.join("07112") for separator in (",", "\xa0")]
     for index, machine, state, *times in intervals(random):
         tokens = [str(value) for value in (index, machine, state or "?", *times)]
         is_damaged = random.random() < 0.15
@@ -86,7 +87,8 @@ def profiles(random: Random) -> list[tuple]:
     for machine in [*_IDS[:20], *range(100, 250)]:
         start, seconds = random.randrange(-DAY, 400 * DAY), random.randrange(1, 700 * DAY)
         hours = random.choice([24.0, 0.0, 1.6, 48.0, *(round(random.uniform(0, 24), 4),) * 8])
-        values = [hours, random.choice([round(seconds / DAY, 2)] * 9 + [30.0]), start, start + seconds]
+        span = random.choice([round(seconds / DAY, 2)] * 9 + [30.0])
+        values = [hours, span, start, start + seconds]
         if random.random() < 0.1:
             values[random.randrange(2)] = random.choice([math.nan, math.inf, -math.inf, -1.0])
         if random.random() < 0.1:

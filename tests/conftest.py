@@ -31,6 +31,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            # Plans over tiny tables are done long before the optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests use an unusual one.
@@ -74,7 +79,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(params=["realistic", "awkward", "empty"])
-def data_dir(request: pytest.FixtureRequest, data_root: Path, awkward_dir: str, empty_dir: str) -> str:
+def data_dir(
+    request: pytest.FixtureRequest, data_root: Path, awkward_dir: str, empty_dir: str
+) -> str:
     """Each kind of data folder in turn."""
     folders = {"realistic": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
     return folders[request.param]

@@ -46,9 +46,9 @@ def test_checks_point_to_the_file_and_line(run, spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{PROFILE}\n{PROFILE}\n")
     run("check-trace ./trace ./checked")
     run("check-profiles ./a.csv ./audit")
-    census, malformed = (spark.read.parquet(f"{tmp_path}/checked/{t}") for t in ("census", "faults"))
+    census, faults = (spark.read.parquet(f"{tmp_path}/checked/{t}") for t in ("census", "faults"))
     assert rows_of(census, "file_name", "all_lines") == [("a.txt", 1), ("b.txt", 2)]
-    assert rows_of(malformed.drop("line_id")) == [("b.txt", 2, "bad_end", "x")]
+    assert rows_of(faults.drop("line_id")) == [("b.txt", 2, "bad_end", "x")]
     assert rows_of(spark.read.parquet(f"{tmp_path}/audit")) == [(3, "repeated_id", "a.csv", 7)]
 
 

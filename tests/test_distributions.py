@@ -15,7 +15,7 @@ from fleetspan.operators.enrichment import QUARTILE_LABELS, with_lifespan_quarti
 from fleetspan.runtime import small_table
 from fleetspan.stats.boxplot import box_summary, with_boxes
 from fleetspan.stats.distribution import automatic_bins, histogram, kernel_density, measure_extents
-from fleetspan.stats.groups import with_group_value
+from fleetspan.stats.groups import with_group_values
 from fleetspan.stats.quantiles import exact_quantiles
 from fleetspan.stats.running import with_mean_ranks, with_running_total
 from tests.building import profiles_of, rows_of
@@ -55,7 +55,7 @@ def tied(spark):
 def test_running_totals_include_ties(tied):
     frame, rows = tied
     found = with_running_total(rows, "total", order="v", weight=F.col("id"), by=["key"])
-    expected = [frame.id[(frame.key == k) & (frame.v <= v)].sum() for k, v in zip(frame.key, frame.v)]
+    expected = [frame.id[(frame.key == k) & (frame.v <= v)].sum() for _, k, v in frame.values]
     assert rows_of(found, "id", "total") == list(enumerate(expected))
 
 
@@ -67,7 +67,7 @@ def test_tied_values_share_their_mean_rank(tied):
 
 def test_group_values_reach_every_row(tied):
     frame, rows = tied
-    found = with_group_value(rows, "total", F.sum, F.col("id"), key="key", salt="id")
+    found = with_group_values(rows, ["key"], split_by="id", total=(F.sum, F.col("id")))
     expected = frame.groupby("key").id.transform("sum")
     assert rows_of(found, "id", "total") == list(enumerate(expected))
 
@@ -79,7 +79,8 @@ def test_values_on_bin_edges_fall_as_in_numpy(spark, values):
     rows = column_of(spark, values)
     (extent,) = measure_extents(rows, "v")
     counts, edges = np.histogram(values, 30)
-    assert rows_of(histogram(rows, "v", extent, 30)) == list(zip(range(30), edges, edges[1:], counts))
+    expected = list(zip(range(30), edges, edges[1:], counts))
+    assert rows_of(histogram(rows, "v", extent, 30)) == expected
     spread = np.subtract(*np.quantile(values, [0.75, 0.25]))
     assert automatic_bins(extent, spread) == len(np.histogram_bin_edges(values, "auto")) - 1
 

@@ -104,7 +104,8 @@ def test_first_month_predicts_qualification_better_than_the_base_rate(large_trac
     tested, trained = rows[rows.held_out], rows[~rows.held_out]
     assert (rows.held_out == (rows.node_id % 5 == 0)).all() and rows.probability.between(0, 1).all()
     assert backtest.error == approx(((tested.probability - tested.qualified) ** 2).mean())
-    assert backtest.baseline_error == approx(((trained.qualified.mean() - tested.qualified) ** 2).mean())
+    base_rate = trained.qualified.mean()
+    assert backtest.baseline_error == approx(((base_rate - tested.qualified) ** 2).mean())
     assert backtest.test_rows >= 100 and backtest.error < 0.8 * backtest.baseline_error
     early = qualified_machines(large_trace).where(F.col("start_epoch") < EARLY_JOINERS_BEFORE)
     assert rows_of(early, "node_id") == sorted(zip(rows.node_id[rows.qualified]))
@@ -152,10 +153,10 @@ def test_forecast_beats_repeating_last_week(large_trace):
     backtest = forecast_capacity(pieces, LAST_FORTNIGHT)
     assert backtest.error < backtest.baseline_error
     capacity = dict(rows_of(hourly_availability(pieces), "hour_epoch", "mean_up"))
-    assert rows_of(backtest.predictions.drop("forecast")) == [
-        (LAST_FORTNIGHT + s, capacity[LAST_FORTNIGHT + s], capacity[LAST_FORTNIGHT + s % WEEK - WEEK])
-        for s in range(0, 2 * WEEK, HOUR)
-    ]
+    hours = range(LAST_FORTNIGHT, LAST_FORTNIGHT + 2 * WEEK, HOUR)
+    last_week = [capacity[hour - WEEK] for hour in hours[:168]]
+    expected = zip(hours, map(capacity.get, hours), last_week * 2)
+    assert rows_of(backtest.predictions.drop("forecast")) == list(expected)
 
 
 @pytest.mark.parametrize("end", [0, 10 * WEEK])

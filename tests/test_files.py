@@ -47,7 +47,9 @@ def test_profile_cells_are_trimmed_and_may_be_missing(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("line", ["1,2,3,4,5,", "1.0,2,3,4,5", "1,inf,3,4,5", "1,1e999", "1,2,3,4.0"])
+@pytest.mark.parametrize(
+    "line", ["1,2,3,4,5,", "1, 2,3,4,5, ", "1.0,2,3,4,5", "1,inf,3,4,5", "1,1e999", "1,2,3,4.0"]
+)
 def test_an_unreadable_profile_line_is_an_error(spark, tmp_path, line):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n1,2,3,4,5\n{line}\n")
     with pytest.raises(PySparkException, match="unreadable profile line in a.csv"):

@@ -36,7 +36,7 @@ def groups_of_stops(spark, stops, **settings):
 
 def test_components_follow_long_chains(spark):
     random = Random(0)
-    chain = random.sample(range(-150, 150), 300)
+    chain = [*range(-2000, -500), *random.sample(range(-500, 100), 600)]
     edges = [*zip(chain, chain[1:]), *(random.sample(range(200, 300), 2) for _ in range(50))]
     found = rows_of(connected_components(small_table(spark, edges, "a bigint, b bigint")))
     assert found == sorted((v, min(group)) for v, group in components_by_hand(edges).items())

@@ -29,7 +29,8 @@ def feed(spark, awkward_dir):
 
 def failing(rows):
     """The same rows, except that computing them fails inside a task."""
-    return rows.repartition(2).where(F.when(F.rand() >= 0, F.raise_error("stopped")).cast("boolean"))
+    error = F.when(F.rand() >= 0, F.raise_error("stopped"))
+    return rows.repartition(2).where(error.cast("boolean"))
 
 
 def test_a_batch_replaces_or_removes_all_rows_of_its_keys(spark, tmp_path):

@@ -15,6 +15,11 @@ from fleetspan.stats.kmeans import fit_kmeans
 from tests.building import THREE_GROUPS, profiles_of, rows_of, trace_of
 
 
+def matrix_of(table):
+    """The columns after ``node_id``, with rows in the order of that id."""
+    return np.array([row[1:] for row in rows_of(table)])
+
+
 def squared_distances(points, centers):
     return ((points[:, None] - centers) ** 2).sum(axis=2)
 
@@ -40,7 +45,7 @@ def fleet(request, spark, data_root, awkward_dir):
     """A feature space, and its standardized matrix in the order of machine ids."""
     folder = data_root / "sf0.01" if request.param == "realistic" else awkward_dir
     space = features.feature_space(read_table(spark, str(folder), "saved_profiles"))
-    raw = np.array([row[1:] for row in rows_of(space.rows)])
+    raw = matrix_of(space.rows)
     return space, (raw - raw.mean(axis=0)) / raw.std(axis=0)
 
 
@@ -54,7 +59,7 @@ def test_components_match_a_singular_value_decomposition(fleet):
         assert row[2:] == approx((axes[c, f], eigenvalues[c], ratios[c], ratios[: c + 1].sum()))
 
     scores = z @ axes.T
-    assert np.array([row[1:] for row in rows_of(features.component_scores(space))]) == approx(scores)
+    assert matrix_of(features.component_scores(space)) == approx(scores)
     scale = 0.8 * np.abs(scores).max()
     for row in features.biplot_vectors(space).collect():
         assert row[1:] == approx((*axes[:, features.FEATURES.index(row.feature)] * scale, scale))
@@ -69,7 +74,7 @@ def test_outliers_are_beyond_the_mahalanobis_level(fleet):
 
 def test_clusters_are_converged_near_the_best_and_repeatable(fleet):
     space, z = fleet
-    found = np.array([row[1:] for row in rows_of(clusters.machine_clusters(space))])
+    found = matrix_of(clusters.machine_clusters(space))
     labels = found[:, 0].astype(int)
     distances = squared_distances(z, np.array([z[labels == i].mean(axis=0) for i in range(3)]))
     assert found[:, 1] ** 2 == approx(distances[np.arange(len(z)), labels])
@@ -78,8 +83,7 @@ def test_clusters_are_converged_near_the_best_and_repeatable(fleet):
     assert (found[:, 1] ** 2).sum() <= 1.01 * best_cost(z, 3)
 
     shuffled = features.FeatureSpace(space.rows.repartition(5), space.moments)
-    again = [row[1:] for row in rows_of(clusters.machine_clusters(shuffled))]
-    assert np.array(again) == approx(found, rel=1e-12)
+    assert matrix_of(clusters.machine_clusters(shuffled)) == approx(found, rel=1e-12)
 
 
 def test_every_cluster_count_is_near_its_best(fleet):
@@ -111,7 +115,8 @@ def test_constant_features_become_zero_and_leave_no_outliers(spark):
 
 def test_identical_machines_explain_no_variance_and_share_a_cluster(spark):
     space = features.feature_space(profiles_of(spark, [(0.1, 3, 7)] * 6))
-    assert rows_of(features.component_table(space), "eigenvalue", "variance_ratio") == [(0, None)] * 6
+    components = features.component_table(space)
+    assert rows_of(components, "eigenvalue", "variance_ratio") == [(0, None)] * 6
     assert rows_of(clusters.machine_clusters(space).drop("node_id")) == [(0, 0, 6)] * 6
 
 
@@ -130,7 +135,8 @@ def test_rhythms_separate_office_night_and_all_day_machines(spark):
         node: [(d * DAY + start * HOUR + node, d * DAY + end * HOUR) for d in range(-20, 20)]
         for node, (start, end) in enumerate(habits * 3, start=1)
     }
-    found = rows_of(clusters.rhythm_clusters(session_pieces(trace_of(spark, {**ranges, 0: [(0, 9)]}))))
+    pieces = session_pieces(trace_of(spark, {**ranges, 0: [(0, 9)]}))
+    found = rows_of(clusters.rhythm_clusters(pieces))
     assert [row[:2] for row in found] == list(enumerate([10, 0, 1] * 3, start=1))
     assert found[0][2] == approx(HOUR / (8 * HOUR - 1))
     labels = [cluster for *_, cluster in found]

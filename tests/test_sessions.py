@@ -39,7 +39,8 @@ def merge_by_hand(ranges):
 @example([[(-(10**10), 10**10), (5, 6)], [(0, 5 * WEEK), (2 * WEEK + 5, 2 * WEEK + 6)]])
 def test_sessions_do_not_depend_on_where_weeks_are_cut(spark, machines):
     found = rows_of(active_sessions(trace_of(spark, dict(enumerate(machines)))))
-    assert found == [(n, *row) for n, ranges in enumerate(machines) for row in merge_by_hand(ranges)]
+    expected = enumerate(map(merge_by_hand, machines))
+    assert found == [(node, *session) for node, sessions in expected for session in sessions]
 
 
 @pytest.mark.parametrize("busy_share", [0.1, 1.0])

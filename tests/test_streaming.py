@@ -66,7 +66,8 @@ def test_profiles_follow_arriving_files(two_batches):
     # The malformed line is made up for the test.
     first = [f"0 1 1 0 {100 * DAY}", "1 2 1 5 5", "2 1 1 x 9"]
     second = [f"3 1 1 {250 * DAY} {300 * DAY}", "4 2 1 9 10"]
-    assert two_batches(trace_views.LiveProfiles, inputs.stream_lines, "profiles", first, second) == (
+    view = trace_views.LiveProfiles
+    assert two_batches(view, inputs.stream_lines, "profiles", first, second) == (
         [(1, 24.0, 100.0, 0, 100 * DAY, False)],
         [(1, 12.0, 300.0, 0, 300 * DAY, True), (2, 4.8, 0.0, 5, 10, False)],
     )

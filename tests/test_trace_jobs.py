@@ -139,10 +139,9 @@ def test_trace_shards_keep_every_row_and_isolate_a_huge_machine(spark, awkward_d
     assert all(ids == sorted(ids, key=lambda node: (node is not None, node)) for ids in shards)
     *others, largest = sorted(map(len, shards))
     assert largest < 1550 and max(others) < 1.1 * min(others)
-    assert rows_of(loading.shard_inventory(spark, str(output)).drop("active_rows")) == sorted(
-        ((node, shard, 1, ids.count(node)) for shard, ids in enumerate(shards) for node in set(ids)),
-        key=lambda row: (row[0] is not None, row[0]),
-    )
+    inventory = rows_of(loading.shard_inventory(spark, str(output)).drop("active_rows"))
+    expected = [(n, shard, 1, ids.count(n)) for shard, ids in enumerate(shards) for n in set(ids)]
+    assert len(inventory) == len(expected) and set(inventory) == set(expected)
 
 
 def test_trace_shards_are_replaced_only_on_request(spark, output):

@@ -37,7 +37,7 @@ MALFORMED = {
     "0 7 1 10d 20": ("bad_start", "10d"),
     "0 7 1 -1e999 20": ("bad_start", "-1e999"),
     "0\t7\t1\t10\t10000000000.1": ("bad_end", "10000000000.1"),
-    "0 7 1 10 20 ": ("bad_end", "20 "),
+    "0 7 1 10 20\u2028": ("bad_end", "20\u2028"),
 }
 
 
