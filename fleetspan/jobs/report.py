@@ -67,11 +67,11 @@ def _marginals(profiles: DataFrame) -> Tables:
 
 
 def _multivariate(profiles: DataFrame) -> Tables:
+    """With fewer than five complete profiles nothing is fitted, and these tables are empty."""
     space = features.feature_space(profiles)
-    if not space.is_empty:
-        yield "components", features.component_table(space)
-        yield "biplot_vectors", features.biplot_vectors(space)
-        yield "biplot_points", clusters.biplot_points(space)
+    yield "components", features.component_table(space)
+    yield "biplot_vectors", features.biplot_vectors(space)
+    yield "biplot_points", clusters.biplot_points(space)
 
 
 _SECTIONS = (_headline, _distribution, _boxes, _trend, _marginals, _multivariate)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetspan.functions.numbers import clamp
 from fleetspan.runtime import small_table, spread
+from fleetspan.stats.moments import safe_unit
 from fleetspan.stats.running import cumulative_counts
 
 DENSITY_POINTS = 200
@@ -31,9 +32,14 @@ class Extent:
 
 
 def measure_extents(rows: DataFrame, *columns: str) -> list[Extent]:
-    """The extent of each column, in one pass."""
+    """The extent of each column: in one pass, unless values are too large to square."""
     summaries = (F.struct(F.count(c), F.min(c), F.max(c), F.stddev_samp(c)) for c in columns)
-    return [Extent(*summary) for summary in rows.agg(*summaries).first()]
+    extents = []
+    for column, (count, low, high, deviation) in zip(columns, rows.agg(*summaries).first()):
+        if (unit := safe_unit(low, high)) > 1:
+            deviation = rows.agg(F.stddev_samp(F.col(column) / unit) * unit).first()[0]
+        extents.append(Extent(count, low, high, deviation))
+    return extents
 
 
 def automatic_bins(extent: Extent, interquartile_range: float) -> int:

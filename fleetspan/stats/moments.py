@@ -11,6 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SINGULAR_EIGENVALUE = 1e-12
+_SAFE_TO_SQUARE = 1e100
+
+
+def safe_unit(low: float | None, high: float | None) -> float:
+    """What to divide values between these bounds by so that their squares cannot overflow."""
+    magnitude = max(abs(low or 0.0), abs(high or 0.0))
+    return magnitude if magnitude > _SAFE_TO_SQUARE else 1.0
 
 
 def dot(weights: Sequence[float], columns: Sequence[Column]) -> Column:
@@ -49,9 +56,10 @@ class Components:
 
 @dataclass(frozen=True)
 class Moments:
-    """The row count, the scaling, and the sample covariance of the standardized columns."""
+    """Row count, each column's bounds and scaling, and the z-scores' sample covariance."""
 
     count: int
+    bounds: list[tuple[float, float]]
     scaling: Scaling
     covariance: np.ndarray
 
@@ -82,19 +90,25 @@ class Moments:
 
 def measure_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of finite, non-null columns. With fewer than two rows all count as constant."""
-    size = len(columns)
-    count, means, varies, products = rows.agg(
+    count, bounds, means, products = rows.agg(
         F.count("*"),
-        F.array(*(F.coalesce(F.avg(c), F.lit(0.0)) for c in columns)),
-        F.array(*(F.min(c) < F.max(c) for c in columns)),
+        F.array(*(F.array(F.min(c), F.max(c)) for c in columns)),
+        F.array(*(F.zeroifnull(F.avg(c)) for c in columns)),
         F.array(*(F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2))),
     ).first()
 
-    population = np.zeros((size, size))
-    for (i, j), value in zip(combinations_with_replacement(range(size), 2), products):
-        if varies[i] and varies[j]:
-            population[i, j] = population[j, i] = value
-    deviations = np.sqrt(np.diag(population))
-    units = np.where(deviations > 0, deviations, 1.0)
-    covariance = population / np.outer(units, units) * count / max(count - 1, 1)
-    return Moments(count, Scaling(tuple(columns), np.array(means), deviations), covariance)
+    units = np.array([safe_unit(low, high) for low, high in bounds])
+    if units.max() > 1:
+        shrunk = {name: F.col(name) / unit for name, unit in zip(columns, units.tolist())}
+        moments = measure_moments(rows.withColumns(shrunk), columns)
+        means, deviations = moments.scaling.means * units, moments.scaling.deviations * units
+        covariance = moments.covariance
+    else:
+        population = np.zeros((len(columns), len(columns)))
+        for (i, j), value in zip(combinations_with_replacement(range(len(columns)), 2), products):
+            if all(low != high for low, high in (bounds[i], bounds[j])):
+                population[i, j] = population[j, i] = value
+        deviations = np.sqrt(np.diag(population))
+        divisors = np.where(deviations > 0, deviations, 1.0)
+        covariance = population / np.outer(divisors, divisors) * count / max(count - 1, 1)
+    return Moments(count, bounds, Scaling(tuple(columns), np.array(means), deviations), covariance)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetspan.functions.numbers import clamp
 from fleetspan.functions.rows import emit
+from fleetspan.stats.moments import measure_moments
 
 _MAX_HUBER_PASSES = 200
 _HUBER_TOLERANCE = 1e-11
@@ -65,10 +66,12 @@ class Trend:
 
 def fit_trend(points: DataFrame) -> Trend | None:
     """The least-squares line, or None with fewer than two distinct ``x``."""
-    measures = points.agg(
-        slope_of("x", "y"), F.avg("x"), F.avg("y"), F.stddev_pop("x"), F.min("x"), F.max("x")
-    ).first()
-    return None if measures[0] is None else Trend(*measures)
+    moments = measure_moments(points, ["x", "y"])
+    deviation_x, deviation_y = moments.scaling.deviations.tolist()
+    if not deviation_x:
+        return None
+    slope = float(moments.covariance[0, 1] / moments.covariance[0, 0]) * deviation_y / deviation_x
+    return Trend(slope, *moments.scaling.means.tolist(), deviation_x, *moments.bounds[0])
 
 
 def _huber_loss(residual: Column, threshold: float) -> Column:

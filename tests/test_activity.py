@@ -27,6 +27,17 @@ ARITHMETIC = {
     8: ([(200, 100)], -100, None),
     9: ([(0, 10_800)], 10_800, (24.0, 0.13, 0, 10_800)),
     10: ([(0, 12_528)], 12_528, (24.0, 0.15, 0, 12_528)),
+    11: (
+        [
+            (1211524407.906, 1211524417.922),
+            (1211524440.312, 1211615915.156),
+            (1211616057.031, 1211837707.998),
+            (1211837740.186, 1211849805.748),
+            (1211867762.312, 1212269739.859),
+        ],
+        727_177,
+        (23.4154, 8.63, 1211524407, 1212269739),
+    ),
 }
 
 ON_THE_THRESHOLDS = {

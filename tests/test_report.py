@@ -89,6 +89,17 @@ def test_a_rerun_leaves_nothing_of_the_earlier_report(spark, tmp_path):
         empty.table("summary")
 
 
+@pytest.mark.parametrize("hours", ["", "1e300"], ids=["no hours", "absurd hours"])
+def test_degenerate_profiles_still_get_a_report(spark, tmp_path, hours):
+    lines = [f"{n},{hours if n else hours and 1},{n},{n * n},99" for n in range(8)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    written = report.run_report(spark, str(tmp_path / "a.csv"), str(tmp_path / "report"))
+    assert rows_of(written.table("summary"), "machines") == [(8,)]
+    for name in ("density", "trend_band", "biplot_points"):
+        table = written.table(name).toPandas()
+        assert table.empty == (not hours) and not table.isna().any(axis=None)
+
+
 def test_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         report.run_report(spark, str(tmp_path / "absent.csv"), str(tmp_path / "report"))
