@@ -1,4 +1,4 @@
-"""Sets of up to 64 days, held as the bits of one integer."""
+"""Sets of positions from 0 to 63, such as days, held as the bits of one integer."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MASK_BITS = 64
+
 
 def shift_left(mask: Column, places: Column) -> Column:
     """``F.shiftleft`` by a number of places that differs from row to row."""

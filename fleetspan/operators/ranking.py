@@ -12,6 +12,7 @@ TOP_PLACES = 5
 
 
 def _leaders(rows: DataFrame, order: list[Column], places: int) -> DataFrame:
+    """The window comes after the limit, so it only ever sees ``places`` rows."""
     place = F.row_number().over(Window.orderBy(order))
     return rows.orderBy(order).limit(places).select(place.alias("place"), "*")
 

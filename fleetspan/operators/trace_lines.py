@@ -12,9 +12,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetspan.functions.bits import MASK_BITS, shift_right, single_bit
 from fleetspan.functions.numbers import parse_decimal, parse_integer, within
 from fleetspan.functions.rows import computed_once, fail_where
 from fleetspan.operators.intervals import ACTIVE, TIME_LIMIT
+from fleetspan.runtime import materialize
 from fleetspan.stats.running import with_running_total
 
 # The usual line, whose numbers have too few digits to be out of range.
@@ -95,8 +97,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 def parse_lenient(lines: DataFrame) -> DataFrame:
     """The active intervals in ``lines``, skipping any with a malformed number."""
-    typed = _typed_active_lines(lines)
-    return _as_intervals(typed.where(F.col("reason").isNull()))
+    return _as_intervals(_typed_active_lines(lines).where(F.col("reason").isNull()))
 
 
 def parse_strict(lines: DataFrame) -> DataFrame:
@@ -144,17 +145,21 @@ def line_census(lines: DataFrame) -> DataFrame:
 def malformed_active_lines(lines: DataFrame) -> DataFrame:
     """Locate each line that ``parse_strict`` fails on and ``parse_lenient`` skips.
 
-    ``line_no`` counts from 1 within the file, in the order of ``line_id``.
+    ``line_no`` counts from 1 within the file, in the order of ``line_id``. The sound lines take
+    part in that count only as bits, so 64 neighbouring ids are shuffled as one row.
     """
-    token = F.coalesce(
-        *(F.when(F.col("reason") == reason, F.col(t)) for reason, t in _TOKEN_AT_FAULT.items())
+    position = F.pmod("line_id", MASK_BITS)
+    first_id = (F.col("line_id") - position).alias("first_id")
+    masks = lines.groupBy("file_name", first_id).agg(F.bit_or(single_bit(position)).alias("ids"))
+    counted = with_running_total(
+        materialize(masks), "last_no", order="first_id", weight=F.bit_count("ids"), by=["file_name"]
     )
-    faults = (
+    line_no = F.col("last_no") + 1 - F.bit_count(shift_right(F.col("ids"), position))
+    tokens = (F.when(F.col("reason") == reason, F.col(t)) for reason, t in _TOKEN_AT_FAULT.items())
+    return (
         _typed_active_lines(lines)
         .where(F.col("reason").isNotNull())
-        .select("line_id", "reason", token.alias("token"))
-    )
-    positions = with_running_total(
-        lines.select("line_id", "file_name"), "line_no", order="line_id", by=["file_name"]
+        .select("line_id", "file_name", first_id, "reason", F.coalesce(*tokens).alias("token"))
+        .join(counted, ["file_name", "first_id"])
+        .select("line_id", "file_name", line_no.alias("line_no"), "reason", "token")
     )
-    return positions.join(faults, "line_id")

@@ -151,30 +151,39 @@ def new_output(spark: SparkSession, folder: str) -> Iterator[str]:
 
 @contextmanager
 def joined_file(spark: SparkSession, path: str, header: str = "") -> Iterator[str]:
-    """A folder for text parts that afterwards replace the file ``path``, joined in name order.
+    """A folder for text parts that afterwards replace the file ``path``, joined in task order.
 
     Tasks sort and format the parts in parallel. Only the joining is serial: a metadata operation
     on HDFS, and a buffered byte copy elsewhere. Readers never see a half-written file.
     """
-    hadoop = _hadoop(spark)
     with workspace(spark, path) as pending:
-        yield f"{pending}/parts"
-        names = list_names(spark, f"{pending}/parts")
-        system, whole = _locate(spark, f"{pending}/parts/whole")
-        parts = [hadoop.fs.Path(whole.getParent(), name) for name in names]
-        parts = [part for part in parts if system.getFileStatus(part).getLen() > 0]
-        can_concat = system.hasPathCapability(whole, "fs.capability.paths.concat")
-        with closing(system.create(whole, True)) as target:
-            target.write(header.encode())
-            for part in [] if can_concat else parts:
-                with closing(system.open(part)) as source:
-                    hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
-        if can_concat and parts:
-            system.concat(whole, _java_array(spark, hadoop.fs.Path, parts))
-        option = getattr(hadoop.fs, "Options$Rename")
-        hadoop.fs.FileContext.getFileContext(whole.toUri(), system.getConf()).rename(
-            whole, _locate(spark, path)[1], _java_array(spark, option, [option.OVERWRITE])
-        )
+        parts = f"{pending}/parts"
+        yield parts
+        names = sorted(list_names(spark, parts), key=lambda name: (len(name), name))
+        write_text(spark, f"{parts}/header", header)
+        _concatenate(spark, [f"{parts}/{name}" for name in ("header", *names)], f"{parts}/whole")
+        _move_over(spark, f"{parts}/whole", path)
+
+
+def _concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    hadoop, (system, whole) = _hadoop(spark), _locate(spark, target)
+    parts = [part for part in map(hadoop.fs.Path, sources) if system.getFileStatus(part).getLen()]
+    if parts and system.hasPathCapability(whole, "fs.capability.paths.concat"):
+        write_text(spark, target)
+        system.concat(whole, _java_array(spark, hadoop.fs.Path, parts))
+        return
+    with closing(system.create(whole)) as output:
+        for part in parts:
+            with closing(system.open(part)) as stream:
+                hadoop.io.IOUtils.copyBytes(stream, output, _COPY_BUFFER_BYTES)
+
+
+def _move_over(spark: SparkSession, source: str, target: str) -> None:
+    fs, (system, location) = _hadoop(spark).fs, _locate(spark, target)
+    option = getattr(fs, "Options$Rename")
+    fs.FileContext.getFileContext(location.toUri(), system.getConf()).rename(
+        _locate(spark, source)[1], location, _java_array(spark, option, [option.OVERWRITE])
+    )
 
 
 def _java_array(spark: SparkSession, java_class, items: Sequence[JavaObject]) -> JavaObject:

@@ -28,7 +28,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``read_lines`` with a ``line_id`` that counts from 1 through the files in order of path.
 
     Row ids run consecutively through each block of a file, so a line's number is its place in its
-    block plus the lines of the blocks before. This scans the text twice, but does not shuffle it.
+    block plus the lines of the blocks before. This scans the text twice, but does not shuffle it:
+    the one unpartitioned window has a row per block.
     """
     block = ["file_path", "file_block_start"]
     text = spark.read.options(**TEXT_OPTIONS).text(str(path))

@@ -22,6 +22,7 @@ def with_boxes(
     """
     value, q1, q3 = F.col(column), F.col("q1"), F.col("q3")
     series = {group: F.when(F.col(by) == group, value) for group in groups}
+    # One row per listed group, so it is safe to broadcast.
     boxes = small_table(
         rows.sparkSession,
         [(group, *box) for group, box in exact_quantiles(rows, series, [0.25, 0.5, 0.75]).items()],

@@ -79,7 +79,10 @@ def _extent() -> list[Column]:
 
 
 def _subdivide(values: DataFrame, stretches: list[_Stretch]) -> dict[_Stretch, list[_Stretch]]:
-    """Cut every stretch into at most ``_BINS + 1`` consecutive ones, all in one pass."""
+    """Cut every stretch into at most ``_BINS + 1`` consecutive ones, all in one pass.
+
+    There are at most two stretches per series and probability, so their bounds are broadcast.
+    """
     # Halving keeps the width of a stretch between two huge values from overflowing.
     bounds = small_table(
         values.sparkSession,

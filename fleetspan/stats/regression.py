@@ -15,6 +15,7 @@ from fleetspan.stats.moments import measure_moments
 
 _MAX_HUBER_PASSES = 200
 _HUBER_TOLERANCE = 1e-11
+_BLENDS = (0.0, 0.001, 0.03, 0.25, 1.0)
 
 
 def _varies(column: str) -> Column:
@@ -93,17 +94,11 @@ class _Trial:
         """Lines worth trying next.
 
         Newton's step lands on the optimum once the right points are within the threshold, but can
-        overshoot before that. The reweighted least-squares step is slow but always descends.
+        overshoot before that. The reweighted least-squares step is slow but always descends. The
+        blends run from the one to the other.
         """
-        newton, safe = (
-            np.linalg.lstsq(matrix, self.descent, rcond=1e-12)[0]
-            for matrix in (self.curvature, self.reweighted)
-        )
-        damped = (
-            np.linalg.lstsq(self.curvature + share * self.reweighted, self.descent, rcond=None)[0]
-            for share in (0.25, 0.03, 0.001)
-        )
-        return [self.line + step for step in (newton, safe, *damped)]
+        blends = ((1 - share) * self.curvature + share * self.reweighted for share in _BLENDS)
+        return [self.line + np.linalg.lstsq(m, self.descent, rcond=1e-12)[0] for m in blends]
 
 
 def _try_lines(scaled: DataFrame, lines: list[np.ndarray], threshold: float) -> list[_Trial]:
@@ -136,31 +131,39 @@ def _try_lines(scaled: DataFrame, lines: list[np.ndarray], threshold: float) ->
     return [_Trial(lines[i], loss, *map(np.array, sums)) for i, loss, *sums in sorted(results)]
 
 
-def _minimize_huber(points: DataFrame, trend: Trend, threshold: float) -> tuple[float, float]:
-    scaled = points.select(trend.standardize(F.col("x")).alias("x"), "y")
-    lines = [np.array([trend.mean_y, trend.slope * trend.deviation_x])]
-    line, loss = lines[0], math.inf
+def _minimize_huber(scaled: DataFrame, start: np.ndarray, threshold: float) -> np.ndarray:
+    """Descend from ``start`` until the loss is flat, or can fall no further in double precision."""
+    lines, line, loss = [start], start, math.inf
     for _ in range(_MAX_HUBER_PASSES):
-        trials = _try_lines(scaled, lines, threshold)
-        flat = [t for t in trials if np.abs(t.descent).max() <= _HUBER_TOLERANCE * threshold]
-        best = min(flat or trials, key=lambda trial: trial.loss)
-        if flat or not best.loss < loss:
-            level, slope = best.line if flat else line
-            slope /= trend.deviation_x
-            return float(slope), float(level - slope * trend.mean_x)
-        line, loss, lines = best.line, best.loss, best.successors()
+        trials = sorted(_try_lines(scaled, lines, threshold), key=lambda trial: trial.loss)
+        for trial in trials:
+            if np.abs(trial.descent).max() <= _HUBER_TOLERANCE * threshold:
+                return trial.line
+        if not trials[0].loss < loss:
+            return line
+        lines, line, loss = trials[0].successors(), trials[0].line, trials[0].loss
     raise ArithmeticError(f"the Huber fit did not converge in {_MAX_HUBER_PASSES} passes")
 
 
+def _fit_huber(points: DataFrame, threshold: float) -> tuple[float | None, float | None]:
+    """The slope and intercept, found by starting from the least-squares line."""
+    trend = fit_trend(points)
+    if trend is None:
+        return None, None
+    scaled = points.select(trend.standardize(F.col("x")).alias("x"), "y")
+    start = np.array([trend.mean_y, trend.slope * trend.deviation_x])
+    level, rise = _minimize_huber(scaled, start, threshold).tolist()
+    slope = rise / trend.deviation_x
+    return slope, level - slope * trend.mean_x
+
+
 def huber_line(points: DataFrame, threshold: float) -> DataFrame:
     """One row: ``count``, and the ``slope``, ``intercept`` and ``mean_loss`` of the Huber line.
 
     Residuals count squared up to ``threshold`` and linearly beyond. MLlib's Huber regression
     estimates that threshold itself, so it solves a different problem.
     """
-    trend = fit_trend(points)
-    line = _minimize_huber(points, trend, threshold) if trend else (None, None)
-    slope, intercept = (F.lit(value).cast("double") for value in line)
+    slope, intercept = (F.lit(value).cast("double") for value in _fit_huber(points, threshold))
     residual = F.col("y") - (intercept + slope * F.col("x"))
     return points.agg(
         F.count("*").alias("count"),

@@ -79,7 +79,8 @@ def cumulative_counts(rows: DataFrame, column: str) -> DataFrame:
 def with_mean_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_rank`` for each non-null column. Tied values share the mean of their ranks.
 
-    A slice that is all one value needs no sorting, so its rows are spread over all tasks.
+    A slice that is all one value needs no sorting, so its rows are spread over all tasks. The
+    broadcast totals have one row per slice, and ``_MAX_SLICES`` bounds their number.
     """
     ranked = rows
     for column, splits in zip(columns, _find_splits(rows, columns)):

@@ -6,14 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetspan.functions.epochs import DAY, HOUR
 from fleetspan.operators.intervals import ACTIVE, active_durations, has_usable_times, is_usable
 from fleetspan.operators.qualification import STANDARD_RULE, Rule
-from fleetspan.runtime import cached, small_table
+from fleetspan.runtime import materialize, scratch_scope, small_table
 from fleetspan.sources import files
 from fleetspan.sources.batch_table import BatchTable
 from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
@@ -22,7 +22,7 @@ from fleetspan.streaming.view import LiveView, UpsertView
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep a storm of redeliveries from reaching one task; streaming deduplication would let it."""
+    """Thin out redeliveries before the shuffle, which would send all copies to one task."""
     for batch in batches:
         _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
         yield batch.take(firsts)
@@ -84,7 +84,8 @@ class CorrectedTotals(UpsertView):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._trace.apply(rows, batch)
-        with cached(self._trace.changes_in(batch)) as changes:
+        with scratch_scope(self.spark):
+            changes = materialize(self._trace.changes_in(batch))
             previous = self._totals.read(before=batch, keys=changes)
             totals = changes.join(previous, "node_id", "left").withColumns(
                 {
@@ -209,11 +210,7 @@ class StatusBoard(UpsertView):
         self._status.upsert(rows, batch)
 
     def read(self) -> DataFrame:
-        status = self._status.read()
-        return status.where(F.col("node_id").isNotNull()).withColumn(
-            "is_silent", self._is_silent(status)
-        )
-
-    def _is_silent(self, status: DataFrame) -> Column:
-        heard = F.unix_micros("last_heard")
-        return status.agg(F.max(heard)).scalar() - heard > self._silent_days * DAY * 1_000_000
+        status, heard = self._status.read(), F.unix_micros("last_heard")
+        silence = status.agg(F.max(heard)).scalar() - heard
+        is_silent = silence > self._silent_days * DAY * 1_000_000
+        return status.where(F.col("node_id").isNotNull()).withColumn("is_silent", is_silent)

@@ -1,7 +1,7 @@
 """A stored trace and its per-machine activity, kept current under batches of feed messages.
 
-Both the streaming views and the scheduled merge jobs build on these. The stored trace is only ever
-read, and what a batch writes is proportional to the batch.
+Both the streaming views and the scheduled merge jobs build on these. The stored trace is read in
+place and must stay the same from run to run. What a batch writes is proportional to the batch.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from fleetspan.operators.corrections import (
     apply_corrections,
     superseding_messages,
 )
-from fleetspan.runtime import MAX_BROADCAST_ROWS, cached
+from fleetspan.runtime import MAX_BROADCAST_ROWS, materialize, scratch_scope
 from fleetspan.sources.batch_table import BatchTable
 from fleetspan.sources.tables import FEED_SCHEMA
 
@@ -84,14 +84,15 @@ class ActivityLedger:
         A machine that lost all its rows is among them, with null measures.
         """
         self._trace.apply(messages, batch)
-        with cached(self._trace.changes_in(batch)) as changes:
+        with scratch_scope(self._stored.sparkSession):
+            changes = materialize(self._trace.changes_in(batch))
             previous = self._table.read(before=batch, keys=changes)
-            with cached(adjust_activity(previous, changes)) as adjusted:
-                activity = adjusted.where(~F.col("needs_rescan")).select(_ACTIVITY_COLUMNS)
-                unsure = adjusted.where("needs_rescan").select("node_id")
-                if count := unsure.count():
-                    activity = activity.union(self._rescan(unsure, count, batch))
-                return self._commit(activity, batch)
+            adjusted = materialize(adjust_activity(previous, changes))
+            activity = adjusted.where(~F.col("needs_rescan")).select(_ACTIVITY_COLUMNS)
+            unsure = adjusted.where("needs_rescan").select("node_id")
+            if count := unsure.count():
+                activity = activity.union(self._rescan(unsure, count, batch))
+            return self._commit(activity, batch)
 
     def _rescan(self, machines: DataFrame, count: int, batch: int) -> DataFrame:
         """Either way the trace is aggregated before it is shuffled by machine."""

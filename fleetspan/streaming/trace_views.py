@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspan.functions.bits import single_bit
+from fleetspan.functions.bits import MASK_BITS, single_bit
 from fleetspan.functions.epochs import (
     DAY,
     HOUR,
@@ -23,8 +23,6 @@ from fleetspan.sources.batch_table import BatchTable
 from fleetspan.sources.tables import PROFILE_SCHEMA
 from fleetspan.streaming.view import UpsertView
 
-_DAYS_PER_MASK = 64
-
 
 class LiveProfiles(UpsertView):
     """Each machine's profile and whether it qualifies, from a stream of trace lines."""
@@ -97,8 +95,8 @@ class DailyFleetActivity(UpsertView):
     def _newcomers(self, days: DataFrame, batch: int) -> DataFrame:
         """Remember the batch's machine days, and return a ``day`` for each new one."""
         day = F.col("day")
-        masks = days.groupBy("node_id", period_of(day, _DAYS_PER_MASK).alias("block")).agg(
-            F.bit_or(single_bit(F.pmod(day, _DAYS_PER_MASK))).alias("arrived")
+        masks = days.groupBy("node_id", period_of(day, MASK_BITS).alias("block")).agg(
+            F.bit_or(single_bit(F.pmod(day, MASK_BITS))).alias("arrived")
         )
         known, arrived = F.zeroifnull("days"), F.col("arrived")
         updated = (
@@ -109,9 +107,9 @@ class DailyFleetActivity(UpsertView):
         self._counted.upsert(updated.where(F.col("new_days") != 0), batch)
         return (
             self._counted.written_in(batch)
-            .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
+            .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))))
             .where(F.bit_get("new_days", "bit") == 1)
-            .select((F.col("block") * _DAYS_PER_MASK + F.col("bit")).alias("day"))
+            .select((F.col("block") * MASK_BITS + F.col("bit")).alias("day"))
         )
 
     def read(self) -> DataFrame:

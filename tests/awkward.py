@@ -108,7 +108,7 @@ def profile_lines(random: Random) -> list[tuple]:
 
 
 def _in_files(random: Random, lines: list[str], names: list[str]) -> list[tuple]:
-    ids = random.sample(range(-(10**6), 10**12), len(lines))
+    ids = [-(2**63), 2**63 - 1, *random.sample(range(-700, 700), len(lines) - 2)]
     return [(line_id, random.choice(names), line) for line_id, line in zip(ids, lines)]
 
 

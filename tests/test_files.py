@@ -61,6 +61,18 @@ def test_a_missing_profile_path_is_an_error(spark, tmp_path):
         read_profile_csv(spark, tmp_path / "absent.csv")
 
 
+@pytest.fixture(params=["LocalFileSystem", "RawLocalFileSystem"], ids=["copying", "concatenating"])
+def file_system(request, spark):
+    """The second of these joins files by itself, as HDFS does."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.file.impl", f"org.apache.hadoop.fs.{request.param}")
+    conf.set("fs.file.impl.disable.cache", "true")
+    yield
+    conf.unset("fs.file.impl")
+    conf.unset("fs.file.impl.disable.cache")
+
+
+@pytest.mark.usefixtures("file_system")
 def test_export_joins_many_parts_in_order_and_replaces_the_file(spark, tmp_path, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     path = tmp_path / "all machines.csv"
