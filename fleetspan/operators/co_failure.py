@@ -6,9 +6,10 @@ would be quadratic in a fleet-wide outage, so seconds are treated by the size of
 * A *quiet* second has few machines and yields a bounded number of pairs for each stop.
 * Links that rest on *crowded* seconds alone are found between *kinds*: machines with the same
   crowded stops and the same threshold, which are all linked to each other and can be counted
-  without being paired. A crowd of kinds is split by further stops until it is small.
+  without being paired. A crowd of kinds is split by further stops until it is small, or until all
+  its members do share several stops.
 
-Every candidate is then checked against all its stops, so the result is exact.
+Every candidate is checked against all its stops, so the result is exact.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspan.functions.numbers import quotient
-from fleetspan.functions.rows import emit
-from fleetspan.runtime import materialize
+from fleetspan.functions.rows import computed_once, emit
+from fleetspan.runtime import materialize, task_count
 from fleetspan.stats.components import connected_components
 from fleetspan.stats.groups import ROW_COUNT, with_group_values
 
-_KINDS_PER_TILE = 1024
+_KINDS_PER_TILE = 256
+
+# A kind with at most this many crowded stops carries them in its row, and is compared on the spot.
+_MAX_LISTED_STOPS = 64
 
 
 def co_failure_groups(
@@ -32,7 +36,7 @@ def co_failure_groups(
     trace_close: int,
     min_shared: int = 3,
     min_shared_pct: int = 5,
-    quiet_crowd: int = 32,
+    quiet_crowd: int = 16,
 ) -> DataFrame:
     """Each linked machine's group, named by its least id, and its number of direct links.
 
@@ -82,10 +86,10 @@ def _linkable_machines(
     )
 
 
-def _weigh_pairs(pairs: DataFrame, crowded: DataFrame, machines: DataFrame) -> DataFrame:
+def _linked_pairs(pairs: DataFrame, crowded: DataFrame, machines: DataFrame) -> DataFrame:
     """Of pairs that share ``quiet`` seconds, the linked ones, with their crowded ``overlap``."""
+    facts = machines.select("node_id", "needed", "crowded")
     for end in ("a", "b"):
-        facts = machines.select("node_id", "needed", "crowded")
         pairs = pairs.join(facts.toDF(end, f"needed_{end}", f"crowded_{end}"), end)
     a_has_fewer = F.col("crowded_a") <= F.col("crowded_b")
     possible = pairs.select(
@@ -119,7 +123,7 @@ def _quiet_links(quiet: DataFrame, crowded: DataFrame, machines: DataFrame) -> D
         .groupBy("a", "b")
         .agg(F.count("*").alias("quiet"))
     )
-    links = _weigh_pairs(pairs, crowded, machines)
+    links = _linked_pairs(pairs, crowded, machines)
     return links.where(F.col("overlap") < F.col("needed")).select("a", "b")
 
 
@@ -134,58 +138,90 @@ def _crowd_links(
         )
     )
     kinds = members.where(F.col("node_id") == F.col("kind"))
-    pairs = _kinds_that_meet(kinds, crowded, min_shared).withColumn("quiet", F.lit(0))
-    links = materialize(_weigh_pairs(pairs, crowded, machines).select("a", "b"))
+    links = _links_between_kinds(kinds, crowded, min_shared)
 
     # A machine is linked to all others of its own kind and to all of each linked kind.
-    linked_kinds = (
+    in_linked_kinds = (
         links.union(links.select("b", "a"))
         .join(kinds.select(F.col("kind").alias("b"), "size"), "b")
-        .select(F.col("a").alias("kind"), F.col("b").alias("node_id"), "size", F.lit(False))
+        .groupBy(F.col("a").alias("kind"))
+        .agg(F.sum("size").alias("size"))
     )
-    own_kind = members.selectExpr("kind", "node_id", "1 AS size", "true AS is_own")
-    reach = with_group_values(
-        own_kind.union(linked_kinds), ["kind"], split_by="node_id", reach=(F.sum, F.col("size"))
+    in_own_kind = members.select("kind", "node_id", F.lit(1).alias("size"))
+    tally = in_own_kind.unionByName(in_linked_kinds, allowMissingColumns=True)
+    degrees = (
+        with_group_values(tally, ["kind"], split_by="node_id", reach=(F.sum, F.col("size")))
+        .dropna(subset="node_id")
+        .select("node_id", (F.col("reach") - 1).alias("links"))
     )
-    degrees = reach.where("is_own").select("node_id", (F.col("reach") - 1).alias("links"))
     return links.union(members.select("node_id", "kind")), degrees
 
 
-def _kinds_that_meet(kinds: DataFrame, crowded: DataFrame, times: int) -> DataFrame:
-    """Pairs of kinds, among them every pair that shares ``times`` crowded seconds.
-
-    A *gathering* is the kinds that share some given seconds. Each member takes the cheaper of two
-    ways: pair up with the others now, or move on to one smaller gathering per later stop.
-    """
+def _links_between_kinds(kinds: DataFrame, crowded: DataFrame, min_shared: int) -> DataFrame:
     stops = crowded.toDF("kind", "second")
-    arrivals = kinds.join(stops, "kind").select(
-        "kind", "crowded", F.col("second").alias("gathering"), F.col("second").alias("latest")
+    listings = (
+        kinds.where(F.col("crowded") <= _MAX_LISTED_STOPS)
+        .join(stops, "kind")
+        .groupBy("kind", "needed")
+        .agg(F.sort_array(F.collect_list("second")).alias("listed"))
     )
-    found = []
-    for depth in range(1, times + 1):
-        sized = with_group_values(arrivals, ["gathering"], split_by="kind", count=ROW_COUNT)
-        members = materialize(sized.where(F.col("count") > 1))
-        pairs_now = F.lit(depth == times) | (F.col("count") <= F.col("crowded"))
-        found.append(_pair_up(members.where(pairs_now), members))
+    attendance = _gatherings(kinds, stops, min_shared).join(listings, "kind", "left")
+    met = materialize(_meetings(attendance))
+    unchecked = met.where(~F.col("is_checked")).distinct().withColumn("quiet", F.lit(0))
+    checked = materialize(_linked_pairs(unchecked, crowded, kinds).select("a", "b"))
+    return met.where("is_checked").select("a", "b").union(checked)
+
+
+def _gatherings(kinds: DataFrame, stops: DataFrame, depth: int) -> DataFrame:
+    """One row per ``gathering``, up to ``depth`` seconds that several kinds share, and member.
+
+    Each member takes the cheaper of two ways. It ``seeks`` its partners among the others at once,
+    or it moves on to one smaller gathering for each of its later stops.
+    """
+    arrivals = kinds.join(stops, "kind").select("kind", "crowded", F.array("second"))
+    levels = []
+    for level in range(1, depth + 1):
+        arrivals = arrivals.toDF("kind", "crowded", "gathering")
+        members = materialize(
+            with_group_values(arrivals, ["gathering"], split_by="kind", present=ROW_COUNT)
+            .where(F.col("present") > 1)
+            .withColumn("seeks", F.lit(level == depth) | (F.col("present") <= F.col("crowded")))
+        )
+        levels.append(members)
         arrivals = (
-            members.where(~pairs_now)
+            members.where(~F.col("seeks"))
             .join(stops, "kind")
-            .where(F.col("second") > F.col("latest"))
-            .select("kind", "crowded", F.xxhash64("gathering", "second"), "second")
-            .toDF(*arrivals.columns)
+            .where(F.col("second") > F.array_max("gathering"))
+            .select("kind", "crowded", F.array_append("gathering", F.col("second")))
         )
-    return reduce(DataFrame.union, found).distinct()
+    return reduce(DataFrame.union, levels)
+
 
+def _meetings(attendance: DataFrame) -> DataFrame:
+    """The seekers' possible partners, worked out in tiles so that a large gathering spreads out.
 
-def _pair_up(seekers: DataFrame, members: DataFrame) -> DataFrame:
-    """Seekers with the others of their gathering, in tiles so that a large one spreads out."""
-    tiles = F.ceil(F.col("count") / _KINDS_PER_TILE)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    own_tile = F.pmod(F.xxhash64("kind"), tiles).alias("tile")
-    others = members.select("gathering", own_tile, F.col("kind").alias("b"))
+    Two kinds with ``listed`` stops are checked here, and kept only in the gathering of their first
+    common stops, so each such link appears once. Other pairs can repeat and are yet to be checked.
+    """
+    keys, tiles = ["gathering", "tile"], F.ceil(F.col("present") / _KINDS_PER_TILE)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    seekers = attendance.where("seeks").withColumn("tile", every_tile)
+    others = attendance.withColumn("tile", F.pmod(F.xxhash64("kind"), tiles))
+    common, gathering = F.col("common"), F.col("gathering")
+    is_first_meeting = F.slice(common, 1, F.size(gathering)) == gathering
+    is_link = (F.size(common) >= F.col("needed")) & is_first_meeting
     return (
-        seekers.select("gathering", every_tile, F.col("kind").alias("a"))
-        .join(others, ["gathering", "tile"])
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        seekers.repartition(task_count(attendance.sparkSession), *keys)
+        .alias("a")
+        .join(others.alias("b"), keys)
+        .where(~F.col("b.seeks") | (F.col("a.kind") < F.col("b.kind")))
+        .select(
+            F.least("a.kind", "b.kind").alias("a"),
+            F.greatest("a.kind", "b.kind").alias("b"),
+            F.greatest("a.needed", "b.needed").alias("needed"),
+            gathering,
+            computed_once(common=F.array_intersect("a.listed", "b.listed")),
+        )
+        .where(common.isNull() | is_link)
+        .select("a", "b", common.isNotNull().alias("is_checked"))
     )

@@ -7,13 +7,21 @@ for the widest usable span. That bounds the state per machine however often it f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspan.functions.epochs import DAY, period_of
+from fleetspan.functions.epochs import DAY, HOUR, period_of
+from fleetspan.functions.rows import emit
+from fleetspan.operators.capacity import mass_outages
 from fleetspan.operators.intervals import active_ranges
+from fleetspan.operators.sessions import join_pieces
 from fleetspan.stats.weibull import weibull_fit
 
+JOB_HOURS = (1, 4, 8, 24, 72, 168)
+RECOVERY_HOURS = (1, 6, 24)
+
 
 def failure_repair_stats(sessions: DataFrame) -> DataFrame:
     """Per machine: how often it fails, how long it stays up and how long it takes to come back.
@@ -54,6 +62,56 @@ def uptime_weibull(sessions: DataFrame, trace_close: int, min_sessions: int = 20
     )
 
 
+def job_completion_odds(
+    sessions: DataFrame, trace_close: int, job_hours: Sequence[int] = JOB_HOURS
+) -> DataFrame:
+    """The chance that a job of each length finishes, if started at a random second of up time.
+
+    Starts so late that the trace closes before the job would end are left out.
+    """
+    start, end = F.col("start_epoch"), F.least("end_epoch", F.lit(trace_close))
+    rest_of_job = F.col("job_hours") * HOUR - 1
+    starts = F.sum(F.greatest(F.least(end, trace_close - rest_of_job) - start, F.lit(0)))
+    completions = F.sum(F.greatest(end - rest_of_job - start, F.lit(0)))
+    return (
+        sessions.withColumn("job_hours", F.explode(F.lit(list(job_hours))))
+        .groupBy("job_hours")
+        .agg(
+            starts.alias("start_seconds"),
+            completions.alias("completing_seconds"),
+            F.try_divide(completions, starts).alias("completion_odds"),
+        )
+    )
+
+
+def outage_recovery(
+    pieces: DataFrame, trace_close: int, within_hours: Sequence[int] = RECOVERY_HOURS
+) -> DataFrame:
+    """For each hour of ``capacity.mass_outages``, how many of the lost machines were back how soon.
+
+    A session's end meets the gap before the next session at the same machine and second, so no
+    machine's sessions have to be put in order.
+    """
+    start, end, gap = F.col("start_epoch"), F.col("end_epoch"), F.col("gap_seconds")
+    last_hour = period_of(end - 1, HOUR) * HOUR
+    stop_and_return = [
+        {"stop": end, "hour_epoch": F.when(start <= last_hour, last_hour), "downtime": None},
+        {"stop": start - gap, "hour_epoch": None, "downtime": gap},
+    ]
+    back = (F.count_if(F.col("downtime") <= h * HOUR).alias(f"back_in_{h}h") for h in within_hours)
+    returns = (
+        join_pieces(pieces)
+        .select("node_id", emit(stop_and_return))
+        .where(F.col("stop") < trace_close)
+        .groupBy("node_id", "stop")
+        .agg(F.max("hour_epoch").alias("hour_epoch"), F.max("downtime").alias("downtime"))
+        .groupBy("hour_epoch")
+        .agg(*back, F.count_if(F.col("downtime").isNull()).alias("never_back"))
+    )
+    outages = mass_outages(pieces, trace_close)
+    return outages.select("hour_epoch", "machines_lost").join(returns, "hour_epoch")
+
+
 def machine_survival(intervals: DataFrame, trace_close: int, grace_days: int = 30) -> DataFrame:
     """The Kaplan-Meier estimate of staying in the fleet beyond each lifetime, in whole days.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspan.operators import capacity, clusters, co_failure, monthly, reliability
 from fleetspan.operators.complementary import complementary_groups
-from fleetspan.operators.sessions import session_pieces
+from fleetspan.operators.sessions import join_pieces, session_pieces
 from fleetspan.plans.dates import LAST_FORTNIGHT, TRACE_CLOSE
 from fleetspan.plans.sql_parts import SESSION_DAYS, SESSION_HOURS, SESSIONS
 from fleetspan.sources.tables import read_table
@@ -77,6 +77,48 @@ FROM hours WHERE s <= hour_epoch GROUP BY hour_epoch
 HAVING machines_lost >= 3 AND 5 * machines_lost >= machines_up"""
 
 
+def outage_recovery(
+    spark: SparkSession, data_dir: str, trace_close: int = TRACE_CLOSE
+) -> DataFrame:
+    """For each mass outage, how many of the lost machines were back within 1, 6 and 24 hours."""
+    return reliability.outage_recovery(_pieces(spark, data_dir), trace_close)
+
+
+OUTAGE_RECOVERY_SQL = f"""WITH {SESSION_HOURS},
+running AS (
+    SELECT hour_epoch, later.gap AS downtime,
+           hours.e <= hour_epoch + 3600 AND hours.e < {TRACE_CLOSE} AS lost
+    FROM hours LEFT JOIN sessions AS later
+        ON later.node_id = hours.node_id AND later.session_no = hours.session_no + 1
+    WHERE hours.s <= hour_epoch
+)
+SELECT hour_epoch, count(*) FILTER (lost) AS machines_lost,
+       count(*) FILTER (lost AND downtime <= 3600) AS back_in_1h,
+       count(*) FILTER (lost AND downtime <= 21600) AS back_in_6h,
+       count(*) FILTER (lost AND downtime <= 86400) AS back_in_24h,
+       count(*) FILTER (lost AND downtime IS NULL) AS never_back
+FROM running GROUP BY hour_epoch HAVING machines_lost >= 3 AND 5 * machines_lost >= count(*)"""
+
+
+def job_completion_odds(
+    spark: SparkSession, data_dir: str, trace_close: int = TRACE_CLOSE
+) -> DataFrame:
+    """The chance that a job of 1 to 168 hours finishes before its machine goes down."""
+    return reliability.job_completion_odds(join_pieces(_pieces(spark, data_dir)), trace_close)
+
+
+JOB_COMPLETION_ODDS_SQL = f"""WITH {SESSIONS},
+trials AS (
+    SELECT *, least(e - 1, {TRACE_CLOSE} - 3600 * job_hours) AS last_start
+    FROM (SELECT s, e, unnest([1, 4, 8, 24, 72, 168]) AS job_hours FROM sessions)
+)
+SELECT job_hours, sum(greatest(last_start - s + 1, 0))::BIGINT AS start_seconds,
+       sum(greatest(least(last_start, e - 3600 * job_hours) - s + 1, 0))::BIGINT
+           AS completing_seconds,
+       completing_seconds / nullif(start_seconds, 0) AS completion_odds
+FROM trials GROUP BY job_hours"""
+
+
 def monthly_top_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most available machines of every month."""
     return monthly.monthly_leaders(monthly.machine_months(_pieces(spark, data_dir)))

@@ -17,9 +17,10 @@ from fleetspan.stats.groups import with_group_values
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``component``, its least vertex, for the edges between ``a`` and ``b``.
 
-    Loops are ignored, so a vertex appears only if it has an edge to another one.
+    Loops are ignored, so a vertex appears only if it has an edge to another one. ``edges`` are read
+    twice, so they should be cheap to compute.
     """
-    links = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
+    links = edges.where(F.col("a") != F.col("b"))
     while True:
         links = materialize(_small_star(_large_star(links)))
         vertices = _neighbourhoods(links)

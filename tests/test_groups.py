@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from fleetspan.functions.epochs import DAY, HOUR, WEEK
-from fleetspan.operators.co_failure import co_failure_groups
+from fleetspan.operators import co_failure
 from fleetspan.operators.complementary import GroupingPolicy, complementary_groups
 from fleetspan.operators.intervals import active_ranges
 from fleetspan.operators.sessions import session_pieces
@@ -31,7 +31,8 @@ def components_by_hand(edges):
 
 def groups_of_stops(spark, stops, **settings):
     ranges = {node: [(second - 1, second) for second in seconds] for node, seconds in stops.items()}
-    return rows_of(co_failure_groups(session_pieces(trace_of(spark, ranges)), CLOSE, **settings))
+    pieces = session_pieces(trace_of(spark, ranges))
+    return rows_of(co_failure.co_failure_groups(pieces, CLOSE, **settings))
 
 
 def test_components_follow_long_chains(spark):
@@ -42,8 +43,10 @@ def test_components_follow_long_chains(spark):
     assert found == sorted((v, min(group)) for v, group in components_by_hand(edges).items())
 
 
-@pytest.mark.parametrize("quiet_crowd", [1, 12, 1000])
-def test_links_are_exact_however_seconds_are_split_into_quiet_and_crowded(spark, quiet_crowd):
+@pytest.mark.parametrize("quiet_crowd, listed_stops", [(1, 4), (12, 64), (1000, 64)])
+def test_links_are_exact_however_they_are_found(spark, monkeypatch, quiet_crowd, listed_stops):
+    monkeypatch.setattr(co_failure, "_MAX_LISTED_STOPS", listed_stops)
+    monkeypatch.setattr(co_failure, "_KINDS_PER_TILE", 3)
     random = Random(0)
     stops = {}
     for node in range(120):
