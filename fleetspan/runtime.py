@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from fleetspan.sources.files import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # A table that grows with the data is counted first, and broadcast only up to this many rows.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -41,7 +42,14 @@ _scratch_owner: ContextVar[OwnFolders | None] = ContextVar("scratch_owner", defa
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
     options = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("fleetspan").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("fleetspan").config(map=options).getOrCreate()
+    if _is_single_machine(spark) and not spark.conf.get(_PARTITIONS_SETTING, None):
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _single_machine_folder()
 
@@ -120,7 +128,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(_PARTITIONS_SETTING))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 

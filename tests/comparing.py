@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetspan.sources.tables import SCHEMAS
 
@@ -44,3 +47,26 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             np.testing.assert_array_equal(found, wanted, err_msg=name)
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No join that pairs all rows, and no Python function that takes one row at a time."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
+def assert_agrees_with_sql(
+    spark: SparkSession,
+    analysis: Callable[[SparkSession, str], DataFrame],
+    sql: str,
+    data_dirs: Sequence[str],
+) -> None:
+    """Compare an analysis with its SQL on each data folder. The folders run side by side."""
+
+    def check(data_dir: str) -> None:
+        result = analysis(spark, data_dir)
+        assert_same_rows(result, run_sql(sql, data_dir))
+        assert_scalable_plan(result)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, data_dirs))

@@ -78,10 +78,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["realistic", "awkward", "empty"])
-def data_dir(
-    request: pytest.FixtureRequest, data_root: Path, awkward_dir: str, empty_dir: str
-) -> str:
-    """Each kind of data folder in turn."""
-    folders = {"realistic": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
-    return folders[request.param]
+@pytest.fixture(scope="session")
+def data_dirs(data_root: Path, awkward_dir: str, empty_dir: str) -> list[str]:
+    """A realistic, an awkward and an empty data folder."""
+    return [str(data_root / "sf0.001"), awkward_dir, empty_dir]

@@ -1,12 +1,11 @@
 """Every analysis against its SQL, on realistic, awkward and empty tables."""
 
 import inspect
-import re
 
 import pytest
 
 from fleetspan.plans.catalog import analyses
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_agrees_with_sql, assert_scalable_plan
 
 
 def sql_of(name):
@@ -20,16 +19,9 @@ WITHOUT_SQL = [name for name in analyses() if not sql_of(name)]
 FIXED_ROWS = {"robust_trend": 1, "forecast_fleet_capacity": 336}
 
 
-def assert_scalable_plan(result):
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_agrees_with_its_sql(spark, name, data_dir):
-    result = analyses()[name](spark, data_dir)
-    assert_same_rows(result, run_sql(sql_of(name), data_dir))
-    assert_scalable_plan(result)
+def test_agrees_with_its_sql(spark, name, data_dirs):
+    assert_agrees_with_sql(spark, analyses()[name], sql_of(name), data_dirs)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
