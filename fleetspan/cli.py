@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspan.jobs import checking, loading, merging, report, trace_jobs
@@ -191,5 +192,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fleetspan").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    with scratch_scope(spark):
-        args.run(spark, args)
+    try:
+        with scratch_scope(spark):
+            args.run(spark, args)
+    except (FileExistsError, PySparkException, ValueError) as error:
+        raise SystemExit(f"fleetspan {args.command}: {error}") from error

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspan.functions.epochs import HOUR, period_of
 from fleetspan.functions.frames import earlier_rows
 from fleetspan.operators.intervals import is_usable
 from fleetspan.operators.sketches import noisy_machines
+from fleetspan.stats.slices import find_splits, with_slice
 
 
 def continuity_audit(intervals: DataFrame, busy_share: float = 0.001) -> DataFrame:
@@ -17,8 +17,8 @@ def continuity_audit(intervals: DataFrame, busy_share: float = 0.001) -> DataFra
     Rows of every state take part, with untruncated times. Rows with equal bounds are one interval.
     In time order, a start after the greatest earlier end is a gap, and one before it an overlap.
 
-    The few machines with ``busy_share`` of all rows are sorted an hour at a time, and each hour is
-    told how far the earlier ones reach. So no task sorts more than that share for one machine.
+    The few machines with ``busy_share`` of all rows are sorted in even blocks of time, and each
+    block is told how far the earlier ones reach. Any other machine is a single block.
     """
     start, end = F.col("start_time"), F.col("end_time")
     forward_end = F.when(end > start, end)
@@ -26,7 +26,9 @@ def continuity_audit(intervals: DataFrame, busy_share: float = 0.001) -> DataFra
 
     rows = intervals.where(is_usable())
     is_busy = F.col("node_id").isin([m.node_id for m in noisy_machines(rows, busy_share).collect()])
-    rows = rows.withColumn("block", F.when(is_busy, period_of(start, HOUR)).otherwise(0))
+    (splits,) = find_splits(rows.where(is_busy), ["start_time"])
+    block = F.when(is_busy, F.col("_slice")).otherwise(0)
+    rows = with_slice(rows, "start_time", splits).withColumn("block", block)
 
     earlier_blocks = earlier_rows(Window.partitionBy("node_id").orderBy("block"))
     inherited = (

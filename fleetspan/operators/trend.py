@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from fleetspan.operators.enrichment import with_utilization
 from fleetspan.stats.bootstrap import confidence_band
-from fleetspan.stats.regression import huber_line, least_squares
+from fleetspan.stats.huber import huber_line
+from fleetspan.stats.regression import least_squares
 
 
 def _points(profiles: DataFrame) -> DataFrame:

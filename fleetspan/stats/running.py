@@ -1,40 +1,17 @@
 """Running totals and ranks that never sort a whole table, or a whole group, in one task.
 
-Estimated quantiles cut the order into even *slices*. Each slice is sorted on its own, and then
-shifted by the totals of the slices before it. The estimates affect only the balance.
+Each slice of the order is sorted on its own, and then shifted by the totals of the slices before.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspan.functions.frames import earlier_rows
-from fleetspan.runtime import task_count
-
-_SLICES_PER_TASK = 4
-_MAX_SLICES = 16_384
-
-
-def _find_splits(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
-    """Each column's slice bounds. A value common enough to be a cut gets a slice to itself."""
-    slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MAX_SLICES)
-    probabilities = [i / slices for i in range(1, slices)]
-    return [
-        sorted({-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-        for cuts in rows.approxQuantile(list(columns), probabilities, 0.5 / slices)
-    ]
-
-
-def _with_slice(rows: DataFrame, order: str, splits: list[float]) -> DataFrame:
-    # Adding zero turns -0.0, which the bucketizer would put before 0.0, into 0.0.
-    keyed = rows.withColumn("_order", F.col(order) + 0.0)
-    sliced = Bucketizer(splits=splits, inputCol="_order", outputCol="_slice").transform(keyed)
-    return sliced.select(*rows.columns, F.col("_slice").cast("int"))
+from fleetspan.stats.slices import find_splits, with_slice
 
 
 def _slice_totals(sliced: DataFrame, order: str, weight: Column, by: Sequence[str]) -> DataFrame:
@@ -65,13 +42,13 @@ def with_running_total(
     With the default weight and a unique order this numbers the rows from 1. ``order`` is numeric,
     and neither it nor the ``by`` columns may be null.
     """
-    sliced = _with_slice(rows, order, *_find_splits(rows, [order]))
+    sliced = with_slice(rows, order, *find_splits(rows, [order]))
     return _accumulate(sliced, name, order, F.lit(weight), by)
 
 
 def cumulative_counts(rows: DataFrame, column: str) -> DataFrame:
     """Per distinct non-null value: ``count``, and ``cumulative``, the rows at or below it."""
-    values = _with_slice(rows.select(column).dropna(), column, *_find_splits(rows, [column]))
+    values = with_slice(rows.select(column).dropna(), column, *find_splits(rows, [column]))
     counts = values.groupBy(column, "_slice").count()
     return _accumulate(counts, "cumulative", column, F.col("count"), by=())
 
@@ -80,11 +57,11 @@ def with_mean_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_rank`` for each non-null column. Tied values share the mean of their ranks.
 
     A slice that is all one value needs no sorting, so its rows are spread over all tasks. The
-    broadcast totals have one row per slice, and ``_MAX_SLICES`` bounds their number.
+    broadcast totals have one row per slice, and ``slices.MAX_CUTS`` bounds their number.
     """
     ranked = rows
-    for column, splits in zip(columns, _find_splits(rows, columns)):
-        totals = _slice_totals(_with_slice(rows, column, splits), column, F.lit(1), by=())
+    for column, splits in zip(columns, find_splits(rows, columns)):
+        totals = _slice_totals(with_slice(rows, column, splits), column, F.lit(1), by=())
         salt = F.when(F.col("_is_tied"), F.xxhash64(*rows.columns))
         in_slice = Window.partitionBy("_slice", "_salt").orderBy(column)
         first_plus_last = F.when(F.col("_is_tied"), 1 + F.col("_total")).otherwise(
@@ -92,7 +69,7 @@ def with_mean_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         rank = (F.col("_offset") + first_plus_last / 2).alias(f"{column}_rank")
         ranked = (
-            _with_slice(ranked, column, splits)
+            with_slice(ranked, column, splits)
             .join(F.broadcast(totals), "_slice")
             .withColumn("_salt", salt)
             .select(*ranked.columns, rank)

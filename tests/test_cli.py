@@ -1,10 +1,17 @@
 """The command line reaches the jobs with the right arguments."""
 
+from datetime import datetime, timezone
+
 import pytest
 
 from fleetspan.cli import main
+from fleetspan.functions.epochs import DAY
+from fleetspan.jobs.merging import IncrementalProfiles
 from fleetspan.sources.profile_csv import HEADER
+from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
+from fleetspan.streaming.feed_views import QualificationChanges
 from fleetspan.streaming.trace_views import LiveProfiles
+from tests.awkward import write_rows
 from tests.building import data_files, rows_of
 
 PROFILE = "7,24.0000,2.00,0,172800"
@@ -26,6 +33,15 @@ def test_trace_jobs(run, tmp_path, command, text):
     assert "".join(file.read_text() for file in data_files(tmp_path / "out")) == text + "\n"
 
 
+@pytest.mark.parametrize(
+    "command, message",
+    [("profile ./trace ./trace", "already exists"), ("totals ./absent ./out", "PATH_NOT_FOUND")],
+)
+def test_a_refused_job_exits_with_its_reason(run, command, message):
+    with pytest.raises(SystemExit, match=message):
+        run(command)
+
+
 def test_export_prints_a_preview_and_feeds_the_report(run, capsys):
     run("export ./trace ./out")
     assert capsys.readouterr().out.splitlines() == [HEADER, PROFILE]
@@ -57,6 +73,19 @@ def test_follow_catches_up_and_stops(run, spark, tmp_path):
     assert rows_of(LiveProfiles(spark, f"{tmp_path}/view").read(), "node_id") == [(7,)]
 
 
+def test_feed_commands_build_on_a_stored_trace(run, spark, tmp_path):
+    logged_at = datetime(2023, 7, 1, tzinfo=timezone.utc)
+    write_rows(tmp_path / "stored" / "a", [(1, 7, "1", 0, 100)], INTERVAL_SCHEMA)
+    write_rows(tmp_path / "feed" / "a", [(1, logged_at, 1, 7, "1", 0, 300 * DAY)], FEED_SCHEMA)
+    run("refresh ./stored ./feed ./profiles")
+    run("follow-qualification ./stored ./feed ./view")
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    profiles = IncrementalProfiles(stored, f"{tmp_path}/profiles").read()
+    assert rows_of(profiles, "active_span_days") == [(300.0,)]
+    changes = QualificationChanges(stored, f"{tmp_path}/view").read()
+    assert rows_of(changes, "direction") == [("gained",)]
+
+
 def test_analyses_are_listed_and_run_by_name(run, spark, tmp_path, capsys, empty_dir):
     run("list")
     assert "profile_count: The number of machines" in capsys.readouterr().out

@@ -6,7 +6,8 @@ from pytest import approx
 
 from fleetspan.runtime import small_table
 from fleetspan.stats.bootstrap import confidence_band
-from fleetspan.stats.regression import huber_line, least_squares
+from fleetspan.stats.huber import huber_line
+from fleetspan.stats.regression import least_squares
 from tests.building import rows_of
 
 
