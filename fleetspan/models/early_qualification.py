@@ -22,12 +22,14 @@ HOLD_OUT_EVERY = 5
 def early_behaviour(intervals: DataFrame, machines: DataFrame, days: int) -> DataFrame:
     """How each machine behaved in the ``days`` after its ``start_epoch``, blind to later time."""
     birth, horizon = F.col("start_epoch"), days * DAY
-    # Joining on the week as well spreads a busy machine, and drops its later rows unpaired.
+    # With equal starts combined and the week in its key, the join spreads even a busy machine.
     first_weeks = machines.select(
         "node_id", birth, F.explode(periods_of(birth, birth + horizon, WEEK)).alias("week")
     )
     since_birth = (
         active_ranges(intervals)
+        .groupBy("node_id", "start_s")
+        .agg(F.max("end_s").alias("end_s"))
         .withColumn("week", period_of(F.col("start_s"), WEEK))
         .join(first_weeks, ["node_id", "week"])
         .select(

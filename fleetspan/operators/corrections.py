@@ -39,16 +39,6 @@ def superseding_messages(messages: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The trace in which each winner replaces all rows with its ``seq``, or is added.
-
-    ``message_id`` is the winner's, and null for the rows that stay as they were.
-    """
-    untouched = stored.join(winners, "seq", "anti")
-    corrected = winners.select(*untouched.columns, "message_id")
-    return untouched.unionByName(corrected, allowMissingColumns=True)
-
-
 def activity_changes(signed_rows: DataFrame) -> DataFrame:
     """What the rows that enter (``sign`` 1) and leave (``sign`` -1) a trace do to each machine."""
     sign = F.col("sign")

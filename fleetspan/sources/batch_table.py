@@ -51,14 +51,16 @@ class BatchTable:
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it was ``before`` a batch and only for some ``keys``."""
-        layers = self._live_layers(before)
-        if not layers:
-            return small_table(self._spark, [], self._schema)
-        return self._latest_rows(layers, keys).where("NOT _removed").drop("_removed")
+        rows = self._latest_rows(self._live_layers(before), keys)
+        return rows.where("NOT _removed").drop("_removed")
+
+    def touched_keys(self, before: int | None = None) -> DataFrame:
+        """The keys that any batch wrote, with repeats. Unlike ``read`` this needs no shuffle."""
+        return self._scan(self._live_layers(before)).select(self._keys)
 
     def written_in(self, batch: int) -> DataFrame:
         """The rows that were passed to ``upsert`` for the latest batch, removals included."""
-        return self._spark.read.schema(self._schema).parquet(self._folder(_Layer(batch, batch)))
+        return self._scan([_Layer(batch, batch)]).drop("_removed", "_batch")
 
     def upsert(self, rows: DataFrame, batch: int, remove: Column | bool = False) -> None:
         """Let ``rows`` replace all stored rows with their keys; where ``remove`` holds, by none."""
@@ -101,9 +103,14 @@ class BatchTable:
                 horizon = layer.first
         return live
 
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        schema = f"{self._schema}, _removed boolean, _batch bigint"
+        if not layers:
+            return small_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*map(self._folder, layers))
+
     def _latest_rows(self, layers: Sequence[_Layer], keys: DataFrame | None = None) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _removed boolean, _batch bigint")
-        rows = reader.parquet(*map(self._folder, layers))
+        rows = self._scan(layers)
         if keys is not None:
             rows = rows.join(keys.select(self._keys), self._keys, "semi").select(rows.columns)
         if len(layers) > 1:

@@ -14,7 +14,6 @@ from fleetspan.operators.corrections import (
     ROW_CONTENT,
     activity_changes,
     adjust_activity,
-    apply_corrections,
     superseding_messages,
 )
 from fleetspan.runtime import MAX_BROADCAST_ROWS, materialize, scratch_scope
@@ -47,13 +46,18 @@ class CorrectedTrace:
         self._winners.upsert(superseding_messages(messages, held), batch)
 
     def rows(self, before: int | None = None, machines: DataFrame | None = None) -> DataFrame:
-        """The corrected trace, optionally as it was before a batch and for some machines only."""
+        """The corrected trace, optionally as it was before a batch and for some machines only.
+
+        Each winner replaces all stored rows with its ``seq``, or is added. ``message_id`` is the
+        winner's, and null for the rows that stay as they were.
+        """
         stored, winners = self._stored, self._winners.read(before)
-        if machines is None:
-            return apply_corrections(stored, winners)
-        # A winner that names another machine still replaces its row, so filter on both sides.
-        corrected = apply_corrections(stored.join(machines, "node_id", "semi"), winners)
-        return corrected.join(machines, "node_id", "semi")
+        if machines is not None:
+            stored, winners = (rows.join(machines, "node_id", "semi") for rows in (stored, winners))
+        # Between two plain scans, adaptive execution can split the rows of a very common seq.
+        untouched = stored.join(self._winners.touched_keys(before), "seq", "anti")
+        corrected = winners.select(*untouched.columns, "message_id")
+        return untouched.unionByName(corrected, allowMissingColumns=True)
 
     def changes_in(self, batch: int) -> DataFrame:
         """What an applied batch did to each machine; see ``corrections.activity_changes``."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetspan import runtime
 from fleetspan.functions.epochs import WEEK
+from fleetspan.jobs.merging import TraceStore
 from fleetspan.operators import daily, sessions
 from fleetspan.operators.activity import availability_profile
 from fleetspan.operators.trace_lines import parse_lenient
@@ -78,6 +79,21 @@ def test_a_key_with_half_the_rows_spreads_over_tasks(spark, cluster_like, operat
     assert largest_task_share(operator(rows).where("result > 0")) < 0.3
 
 
+def test_the_rows_of_a_very_common_seq_can_be_split(spark, awkward_dir, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    stored = spark.range(20_000, numPartitions=4).selectExpr(
+        "greatest(id, 15000) seq", "id node_id", "'1' event_type", "0d start_time", "1d end_time"
+    )
+    store = TraceStore.create(stored, str(tmp_path))
+    for _ in range(2):
+        store.merge(read_table(spark, awkward_dir, "interval_feed"))
+    merged = store.read()
+    merged.collect()
+    assert "skew=true" in plan_of(merged)
+
+
 def test_scratch_tables_go_to_the_named_folder_and_end_with_their_scope(spark):
     shared = Path(spark.conf.get(runtime.CHECKPOINT_SETTING))
     kept = runtime.materialize(spark.range(3))
