@@ -120,14 +120,14 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     """start or resume a live view over a folder of arriving files"""
     view, open_stream = _VIEWS[args.view]
     stream = open_stream(spark, args.arrivals, args.files_per_batch)
-    view(spark, args.output).start(stream, args.every).awaitTermination()
+    view(spark, args.output).start(stream, args.every, args.partitions).awaitTermination()
 
 
 def _follow_qualification(spark: SparkSession, args: Namespace) -> None:
     """keep a list of the machines that the arriving feed qualifies or disqualifies"""
     view = feed_views.QualificationChanges(_intervals(spark, args.intervals), args.output)
     stream = inputs.stream_feed(spark, args.arrivals, args.files_per_batch)
-    view.start(stream, args.every).awaitTermination()
+    view.start(stream, args.every, args.partitions).awaitTermination()
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
@@ -176,6 +176,7 @@ def _parser() -> ArgumentParser:
     ):
         follow.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
         follow.add_argument("--files-per-batch", type=int)
+        follow.add_argument("--partitions", type=int, help="fixed once a view has state")
     analyze = add("analyze", _analyze, "data_dir", analysis=list(analyses()))
     analyze.add_argument("--output", help="write Parquet here instead of showing the first rows")
     commands.add_parser("list", help="list the analyses")

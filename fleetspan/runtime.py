@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from fleetspan.sources.files import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # A table that grows with the data is counted first, and broadcast only up to this many rows.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -43,8 +43,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
     options = {**SESSION_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("fleetspan").config(map=options).getOrCreate()
-    if _is_single_machine(spark) and not spark.conf.get(_PARTITIONS_SETTING, None):
-        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    spark.conf.set(PARTITIONS_SETTING, shuffle_partitions(spark))
     return spark
 
 
@@ -126,10 +125,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's setting. If it has none, a single machine gets one per core instead of 200."""
+    if _is_single_machine(spark) and not spark.conf.get(PARTITIONS_SETTING, None):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have."""
-    shuffle_partitions = int(spark.conf.get(_PARTITIONS_SETTING))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

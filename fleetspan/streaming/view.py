@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# State is never evicted, so it belongs on disk rather than on the executors' heaps.
+from fleetspan.runtime import PARTITIONS_SETTING, shuffle_partitions
+
+# State is never evicted, so it belongs on disk rather than on the executors' heaps. A session's own
+# choices take precedence.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,6 +22,25 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = Lock()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings for a moment. A query that starts meanwhile keeps its own copy of them."""
+    with _settings_lock:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
 
 class LiveView(ABC):
     """A result that follows a stream and lives in ``folder``, which all executors must share."""
@@ -32,24 +57,24 @@ class LiveView(ABC):
     def read(self) -> DataFrame:
         """The result as of the latest finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Without ``every``, such as "1 minute", stop when the input runs out."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume. Without ``every``, such as "1 minute", stop when the input runs out.
+
+        ``partitions`` defaults to the session's shuffle partitions. Each costs some time in every
+        batch, and a view with state keeps the number that it first started with.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A query copies the session's settings as it starts. Those of the caller take precedence.
-        conf = self.spark.conf
-        defaults = {key: value for key, value in _STATE_SETTINGS.items() if not conf.get(key, None)}
-        try:
-            for key, value in defaults.items():
-                conf.set(key, value)
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        settings[PARTITIONS_SETTING] = partitions or shuffle_partitions(self.spark)
+        with _session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
-        finally:
-            for key in defaults:
-                conf.unset(key)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.read()
 
 
