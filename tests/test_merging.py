@@ -1,6 +1,7 @@
 """Stored tables under batches that come twice, out of order, or are stopped half-way."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ def failing(rows):
     return rows.repartition(2).where(error.cast("boolean"))
 
 
+def expect_stop():
+    """Spark wraps the error in a generic one if two stages hit it at the same moment."""
+    return pytest.raises((PySparkException, Py4JJavaError), match="stopped")
+
+
 def test_a_batch_replaces_or_removes_all_rows_of_its_keys(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA, ["key"])
     assert table.read().isEmpty() and table.next_batch() == 0
@@ -48,7 +54,7 @@ def test_a_batch_replaces_or_removes_all_rows_of_its_keys(spark, tmp_path):
 def test_a_stopped_batch_is_invisible_until_it_is_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(small_table(spark, [(1, "a")], SCHEMA), 0)
-    with pytest.raises(PySparkException):
+    with expect_stop():
         table.upsert(failing(small_table(spark, [(1, "b")], SCHEMA)), 1)
     assert rows_of(table.read()) == [(1, "a")] and table.next_batch() == 1
     table.upsert(small_table(spark, [(2, "c")], SCHEMA), 1)
@@ -76,7 +82,7 @@ def test_trace_store_ends_the_same_whatever_the_batches(spark, stored, feed, awk
     for part in (2, 0, 1, 0):
         TraceStore(spark, str(tmp_path)).merge(feed.where(F.col("message_id") % 3 == part))
     store = TraceStore(spark, str(tmp_path))
-    with pytest.raises(PySparkException):
+    with expect_stop():
         store.merge(failing(feed))
     assert_same_rows(store.read(), run_sql(storage.UPSERT_INTERVAL_FEED_SQL, awkward_dir))
     with pytest.raises(FileExistsError):
@@ -92,7 +98,7 @@ def test_profile_store_is_unchanged_by_a_repeated_or_stopped_merge(spark, tmp_pa
     assert rows_of(store.read(), "node_id", "avg_hours_per_day", "outcome") == outcomes
     merged = rows_of(store.read().drop("outcome"))
     store.merge(new)
-    with pytest.raises(PySparkException):
+    with expect_stop():
         store.merge(failing(saved))
     assert rows_of(ProfileStore(spark, str(tmp_path)).read().drop("outcome")) == merged
 
