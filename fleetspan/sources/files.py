@@ -24,6 +24,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return system, system.makeQualified(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute, percent-encoded URI that Spark takes ``path`` for."""
+    return _locate(spark, path)[1].toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
