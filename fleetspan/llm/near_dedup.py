@@ -5,8 +5,8 @@ probability Jaccard reaches the threshold, and a class is a connected set of lin
 listed. Texts meet in *tiles* of bounded size, and a tile reports only which labels it united:
 
 1. Texts with the same shingles are represented by one of them.
-2. Each text follows the least id in any of its buckets, and the followers of one id are compared in
-   tiles that form a tree. That connects a family of near copies, however large, in linear work.
+2. Each text follows the most central one in any of its buckets, and is compared with that leader and
+   some fellow followers. That connects a family of near copies, however large, in linear work.
 3. Buckets that still hold several classes are compared in full, but for pairs within their largest
    class. No pair that shares a bucket is therefore left undecided.
 """
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -75,7 +75,7 @@ def _sketches(docs: DataFrame, settings: Similarity) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, with the least of them as ``leader``."""
+    """The members of the buckets that have several, with their number as ``size``."""
     entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
     members = in_groups(
         entries,
@@ -83,34 +83,40 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         salt_by="node",
         having=F.col("size") > 1,
         size=F.count("*"),
-        leader=F.min("node"),
         members=F.bit_xor(F.xxhash64("node")),
     )
     # Near copies share many buckets. Naming each by its members leaves one of those that are equal.
-    return members.select(F.col("members").alias("bucket"), "node", "load", "leader").distinct()
-
-
-def _blocks(load: Column | str, settings: Similarity) -> Column:
-    return F.ceil(F.sum(load) / settings.block_load)
+    return members.select(F.col("members").alias("bucket"), "node", "load", "size").distinct()
 
 
 def _follower_tiles(members: DataFrame, settings: Similarity) -> DataFrame:
-    """Per node: its ``tile`` among its leader's followers, and that tile's ``parent`` if any."""
-    followers = members.groupBy("node").agg(
-        F.min("leader").alias("leader"), F.max("load").alias("load")
+    """Per node: its ``leader``, and its ``tile`` among that leader's followers.
+
+    The text that others were edited from keeps the most company in its buckets, and so leads.
+    """
+    company = F.sum("size").over(Window.partitionBy("node"))
+    ranked = members.withColumn("rank", F.struct(-company, "node"))
+    followers = (
+        in_groups(ranked, "bucket", salt_by="node", best=F.min("rank"))
+        .groupBy("node")
+        .agg(F.min("best")["node"].alias("leader"), F.max("load").alias("load"))
     )
-    sized = in_groups(followers, "leader", salt_by="node", blocks=_blocks("load", settings))
-    block = F.pmod(F.xxhash64("leader", "node"), F.col("blocks"))
-    parent = F.when(block > 0, F.xxhash64("leader", F.shiftright(block, 3)))
-    return sized.select("node", F.xxhash64("leader", block).alias("tile"), parent.alias("parent"))
+    blocks = F.ceil(F.sum("load") / settings.block_load)
+    tile = F.xxhash64("leader", F.pmod(F.xxhash64("leader", "node"), F.col("blocks")))
+    sized = in_groups(followers, "leader", salt_by="node", blocks=blocks)
+    return sized.select("node", "leader", tile.alias("tile"))
 
 
 def _follower_seats(texts: DataFrame) -> DataFrame:
-    """Each text in its own tile, and the first of each tile also in the parent."""
-    is_envoy = F.col("node") == F.min("node").over(Window.partitionBy("tile"))
-    envoys = texts.where(F.col("parent").isNotNull()).withColumn("envoy", is_envoy).where("envoy")
-    seats = texts.select("tile", "node", "text").union(envoys.select("parent", "node", "text"))
-    return seats.withColumnRenamed("node", "label")
+    """Each text in its own tile, and each leader in all the tiles of its followers."""
+    visits = (
+        texts.groupBy("tile", "leader")
+        .agg(F.bool_or(F.col("node") == F.col("leader")).alias("is_home"))
+        .where(~F.col("is_home"))
+        .select("tile", F.col("leader").alias("node"))
+    )
+    guests = salted_lookup(visits, texts.select("node", "text"), ["node"], salt_by="tile")
+    return guests.union(texts.select(guests.columns)).withColumnRenamed("node", "label")
 
 
 def _open_buckets(members: DataFrame, settings: Similarity) -> DataFrame:
@@ -166,7 +172,7 @@ def _verified(seats: DataFrame, settings: Similarity) -> DataFrame:
         return pa.table({"a": before[before != after], "b": after[before != after]})
 
     tiles = seats.repartition(task_count(seats.sparkSession), "tile").groupBy("tile")
-    edges = materialize(tiles.applyInArrow(links, "a bigint, b bigint"))
+    edges = materialize(tiles.applyInArrow(links, "a bigint, b bigint").distinct())
     components = edges if edges.isEmpty() else connected_components(edges)
     return components.toDF("label", "united")
 
