@@ -105,6 +105,17 @@ def test_a_few_far_points_among_many_get_their_own_cluster(spark):
     assert (fit.sizes[-1], fit.means[-1, 0]) == (2, 5000.5)
 
 
+def test_centers_are_the_means_of_all_their_rows(spark):
+    chance = np.random.default_rng(0)
+    values = chance.normal(size=(60_000, 2)) + 12 * chance.integers(3, size=(60_000, 1))
+    rows = small_table(spark, values.tolist(), "x double, y double")
+    for k, fit in fit_kmeans(rows, [F.col("x"), F.col("y")], [3, 4]).items():
+        labels = squared_distances(values, fit.centers).argmin(axis=1)
+        means = np.array([values[labels == i].mean(axis=0) for i in range(k)])
+        assert fit.sizes.tolist() == np.bincount(labels).tolist()
+        assert fit.centers == approx(means, abs=1e-6 if k == 3 else 0.005)
+
+
 def test_constant_features_become_zero_and_leave_no_outliers(spark):
     space = features.feature_space(profiles_of(spark, [(0.1, 3, 7)] * 40 + [(0.1, 900, 7)]))
     assert rows_of(features.standardized(space), "z_utilization", "z_offset") == [(0, 0)] * 41
@@ -141,3 +152,19 @@ def test_rhythms_separate_office_night_and_all_day_machines(spark):
     assert found[0][2] == approx(HOUR / (8 * HOUR - 1))
     labels = [cluster for *_, cluster in found]
     assert sorted(labels[:3]) == [0, 1, 2] and labels == labels[:3] * 3
+
+
+def test_rhythm_clusters_are_near_the_best(spark, data_root):
+    pieces = session_pieces(read_table(spark, str(data_root / "sf0.01"), "state_intervals"))
+    labels = dict(rows_of(clusters.rhythm_clusters(pieces), "node_id", "cluster"))
+
+    def seconds_until(moment):
+        return moment // DAY * HOUR + np.clip(moment % DAY - np.arange(24) * HOUR, 0, HOUR)
+
+    seconds = {node: np.zeros(24) for node in labels}
+    for node, start, end in rows_of(pieces, "node_id", "start_s", "end_s"):
+        if node in seconds:
+            seconds[node] += seconds_until(end) - seconds_until(start)
+    shares = np.array([own / own.sum() for own in seconds.values()])
+    members = [shares[np.array(list(labels.values())) == cluster] for cluster in range(3)]
+    assert sum(len(rows) * rows.var(axis=0).sum() for rows in members) <= 1.05 * best_cost(shares, 3)
