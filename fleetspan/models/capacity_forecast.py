@@ -1,7 +1,7 @@
 """Forecasting the number of machines up in each hour of the coming weeks.
 
-Spark reduces the trace to one number per hour. The model sees a year of those, 8,736 values
-whatever the size of the fleet.
+Spark reduces the trace to one number per hour, so the model's input grows with the trace's years
+and not with the size of the fleet.
 """
 
 from __future__ import annotations
@@ -32,36 +32,37 @@ def _project(weeks: np.ndarray, memory: int, level_share: float) -> np.ndarray:
 
 def _forecast_week(history: np.ndarray, horizon: int) -> np.ndarray:
     """Project with the settings that would have done best from every earlier week."""
-    history = history[history.any(axis=1).argmax() :]
+    # After a long idle time, as between unset clocks and the real trace, all settings project 0.
+    was_up = np.convolve(history.any(axis=1), np.ones(max(_MEMORY_WEEKS)))
+    origins = 1 + np.flatnonzero(was_up[: len(history) - 1])
 
     def past_error(settings: tuple[int, float]) -> float:
         return sum(
             np.abs(history[origin : origin + horizon] - _project(history[:origin], *settings)).sum()
-            for origin in range(1, len(history))
+            for origin in origins
         )
 
     return _project(history, *min(product(_MEMORY_WEEKS, _LEVEL_SHARES), key=past_error))
 
 
-def forecast_capacity(
-    pieces: DataFrame, start: int, weeks: int = 2, history_weeks: int = 52
-) -> Backtest:
+def forecast_capacity(pieces: DataFrame, start: int, weeks: int = 2) -> Backtest:
     """``actual``, ``baseline`` and ``forecast`` mean machines up, per hour from epoch ``start`` on.
 
-    The model is fitted to earlier time alone. The baseline repeats the last week before ``start``.
+    The model is fitted to all earlier time and no other. The baseline repeats the week before.
     """
     if start % HOUR:
         raise ValueError(f"a forecast must start on a full hour, not at {start}")
-    first, end = start - history_weeks * WEEK, start + weeks * WEEK
+    end = start + weeks * WEEK
     hours = (
-        hourly_totals(pieces.where(F.col("week").between(first // WEEK, end // WEEK)))
-        .where(F.col("hour_epoch").between(first, end - HOUR))
+        hourly_totals(pieces)
+        .where(F.col("hour_epoch") < end)
         .select("hour_epoch", "active_seconds")
         .toArrow()
     )
+    slots = (hours["hour_epoch"].to_numpy() - start) // HOUR
+    history_weeks = -(slots.min(initial=-1) // HOURS_PER_WEEK)
     capacity = np.zeros((history_weeks + weeks, HOURS_PER_WEEK))
-    slots = (hours["hour_epoch"].to_numpy() - first) // HOUR
-    capacity.flat[slots] = hours["active_seconds"].to_numpy() / HOUR
+    capacity.flat[slots + history_weeks * HOURS_PER_WEEK] = hours["active_seconds"].to_numpy() / HOUR
 
     history, actual = capacity[:history_weeks], capacity[history_weeks:].ravel()
     baseline, forecast = np.tile([history[-1], _forecast_week(history, weeks)], weeks)

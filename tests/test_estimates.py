@@ -164,3 +164,12 @@ def test_forecast_repeats_neither_an_outage_nor_the_future(spark, end):
     ranges = [(-9 * WEEK, -5 * WEEK - DAY), (-5 * WEEK, -3 * DAY), (-2 * DAY, end)]
     backtest = forecast_capacity(session_pieces(trace_of(spark, {1: ranges})), start=0)
     assert rows_of(backtest.predictions, "forecast") == [(1.0,)] * 336
+
+
+def test_forecast_learns_from_weeks_of_any_age(spark):
+    def forecast(old_ranges):
+        pieces = session_pieces(trace_of(spark, {1: [*old_ranges, (-WEEK, 0)]}))
+        return forecast_capacity(pieces, start=0).predictions.first().forecast
+
+    brief_visits = [(week * WEEK, (week + 1) * WEEK) for week in range(-300, -100, 20)]
+    assert (forecast(brief_visits), forecast([(-300 * WEEK, -100 * WEEK)])) == (0, 1)
