@@ -105,3 +105,11 @@ def test_only_folders_made_in_this_run_can_be_discarded(spark, tmp_path):
     for path in [*paths, str(tmp_path)]:
         own.discard(path)
     assert [path.name for path in tmp_path.iterdir()] == ["earlier"]
+
+
+def test_line_numbers_survive_a_change_of_split_size(spark, tmp_path, set_conf):
+    (tmp_path / "a.txt").write_text("".join(f"{n}\n" for n in range(1, 5001)))
+    set_conf("spark.sql.files.maxPartitionBytes", 3000)
+    numbered = read_numbered_lines(spark, tmp_path / "a.txt")
+    set_conf("spark.sql.files.maxPartitionBytes", 4700)
+    assert rows_of(numbered, "line_id", "line") == [(n, str(n)) for n in range(1, 5001)]
