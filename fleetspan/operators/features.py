@@ -65,10 +65,10 @@ def correlations(space: FeatureSpace) -> DataFrame:
             F.lit(a).alias("feature_a"),
             F.lit(b).alias("feature_b"),
             F.count("*").alias("machines"),
-            correlation_of(a, b).alias("pearson"),
+            F.lit(space.moments.correlation(i, j)).cast("double").alias("pearson"),
             correlation_of(f"{a}_rank", f"{b}_rank").alias("spearman"),
         )
-        for a, b in combinations(FEATURES, 2)
+        for (i, a), (j, b) in combinations(enumerate(FEATURES), 2)
     ]
     return (
         with_mean_ranks(space.rows, FEATURES)

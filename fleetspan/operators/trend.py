@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from fleetspan.operators.enrichment import with_utilization
 from fleetspan.stats.bootstrap import confidence_band
 from fleetspan.stats.huber import huber_line
-from fleetspan.stats.regression import least_squares
+from fleetspan.stats.moments import Moments
+from fleetspan.stats.regression import least_squares, measure_points
 
 
 def _points(profiles: DataFrame) -> DataFrame:
@@ -15,14 +16,21 @@ def _points(profiles: DataFrame) -> DataFrame:
     return points.toDF("x", "y").dropna()
 
 
-def lifespan_trend(profiles: DataFrame) -> DataFrame:
+def lifespan_moments(profiles: DataFrame) -> Moments:
+    """The ``moments`` that the trend and its band measure for themselves unless they are given."""
+    return measure_points(_points(profiles))
+
+
+def lifespan_trend(profiles: DataFrame, moments: Moments | None = None) -> DataFrame:
     """The least-squares line of utilization on span, and their correlation."""
-    return least_squares(_points(profiles)).withColumnRenamed("count", "machines")
+    return least_squares(_points(profiles), moments).withColumnRenamed("count", "machines")
 
 
-def lifespan_trend_band(profiles: DataFrame, resamples: int = 1000, seed: int = 42) -> DataFrame:
+def lifespan_trend_band(
+    profiles: DataFrame, resamples: int = 1000, seed: int = 42, moments: Moments | None = None
+) -> DataFrame:
     """The trend line at 100 spans, with its 95% bootstrap confidence band."""
-    return confidence_band(_points(profiles), resamples=resamples, seed=seed)
+    return confidence_band(_points(profiles), resamples=resamples, seed=seed, moments=moments)
 
 
 def robust_lifespan_trend(profiles: DataFrame, threshold_pct: float = 10.0) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetspan.runtime import small_table, spread
 from fleetspan.stats.blocks import sum_over_blocks
+from fleetspan.stats.moments import Moments
 from fleetspan.stats.regression import fit_trend
 
 BAND_SCHEMA = "i int, x double, fit double, band_lo double, band_hi double"
@@ -61,14 +62,19 @@ def _resampled_sums(block: np.ndarray, resamples: int) -> np.ndarray:
 
 
 def confidence_band(
-    points: DataFrame, resamples: int = 1000, level: float = 0.95, steps: int = 100, seed: int = 42
+    points: DataFrame,
+    resamples: int = 1000,
+    level: float = 0.95,
+    steps: int = 100,
+    seed: int = 42,
+    moments: Moments | None = None,
 ) -> DataFrame:
     """The line through ``points`` and its percentile band, at even steps from least to greatest x.
 
     Resamples that hold a single ``x`` have no line and are skipped. With fewer than two distinct
     ``x`` there are no rows.
     """
-    trend = fit_trend(points)
+    trend = fit_trend(points, moments)
     if trend is None:
         return small_table(points.sparkSession, [], BAND_SCHEMA)
 

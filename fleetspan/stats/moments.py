@@ -63,6 +63,11 @@ class Moments:
     scaling: Scaling
     covariance: np.ndarray
 
+    def correlation(self, i: int, j: int) -> float | None:
+        """Pearson's correlation of two columns, however large their values; None unless both vary."""
+        spread = np.sqrt(self.covariance[i, i] * self.covariance[j, j])
+        return float(self.covariance[i, j] / spread) if spread else None
+
     def components(self, count: int) -> Components:
         """The leading components, each signed so that its largest loading is positive."""
         eigenvalues, vectors = np.linalg.eigh(self.covariance)

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspan.stats.moments import measure_moments
+from fleetspan.runtime import small_table
+from fleetspan.stats.moments import Moments, measure_moments
 
 
 def _varies(column: str) -> Column:
@@ -21,22 +22,11 @@ def slope_of(x: str, y: str) -> Column:
 
 
 def correlation_of(x: str, y: str) -> Column:
-    """Aggregate: Pearson's correlation, null unless both columns vary."""
+    """Aggregate: Pearson's correlation of values that are safe to square, null unless both vary."""
     ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(_varies(x) & _varies(y), ratio)
 
 
-def least_squares(points: DataFrame) -> DataFrame:
-    """One row: ``count``, ``slope``, ``intercept`` and the correlation ``r``."""
-    slope = slope_of("x", "y")
-    return points.agg(
-        F.count("*").alias("count"),
-        slope.alias("slope"),
-        (F.avg("y") - slope * F.avg("x")).alias("intercept"),
-        correlation_of("x", "y").alias("r"),
-    )
-
-
 @dataclass(frozen=True)
 class Trend:
     """A least-squares line, with the location and spread of the points behind it."""
@@ -57,11 +47,26 @@ class Trend:
         return (x - self.mean_x) / self.deviation_x
 
 
-def fit_trend(points: DataFrame) -> Trend | None:
+def measure_points(points: DataFrame) -> Moments:
+    """The ``moments`` behind the line and the correlation. Passing them on saves a pass."""
+    return measure_moments(points, ["x", "y"])
+
+
+def fit_trend(points: DataFrame, moments: Moments | None = None) -> Trend | None:
     """The least-squares line, or None with fewer than two distinct ``x``."""
-    moments = measure_moments(points, ["x", "y"])
+    moments = moments or measure_points(points)
     deviation_x, deviation_y = moments.scaling.deviations.tolist()
     if not deviation_x:
         return None
-    slope = float(moments.covariance[0, 1] / moments.covariance[0, 0]) * deviation_y / deviation_x
+    slope = (moments.correlation(0, 1) or 0.0) * deviation_y / deviation_x
     return Trend(slope, *moments.scaling.means.tolist(), deviation_x, *moments.bounds[0])
+
+
+def least_squares(points: DataFrame, moments: Moments | None = None) -> DataFrame:
+    """One row: ``count``, ``slope``, ``intercept`` and the correlation ``r``."""
+    moments = moments or measure_points(points)
+    trend = fit_trend(points, moments)
+    line = (trend.slope, trend.at(0.0)) if trend else (None, None)
+    row = (moments.count, *line, moments.correlation(0, 1))
+    schema = "count bigint, slope double, intercept double, r double"
+    return small_table(points.sparkSession, [row], schema)

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from fleetspan.operators import features, trend
 from fleetspan.runtime import small_table
 from fleetspan.stats.bootstrap import confidence_band
 from fleetspan.stats.huber import huber_line
 from fleetspan.stats.regression import least_squares
-from tests.building import rows_of
+from tests.building import THREE_GROUPS, profiles_of, rows_of
 
 
 def points_of(spark, x, y):
@@ -65,3 +66,13 @@ def test_huber_line_is_where_reweighting_ends_up(spark, count, noise):
         line = np.polyfit(x, y, 1, w=np.sqrt(10 / np.maximum(size, 10)))
     loss = np.where(size <= 10, size**2 / 2, 10 * (size - 5)).mean()
     assert rows_of(huber_line(points_of(spark, x, y), 10.0)) == [approx((count, *line, loss), 1e-8)]
+
+
+def test_a_huge_value_does_not_overflow_the_correlation(spark):
+    machines = [*THREE_GROUPS, (1e200, 350, 7)]
+    hours, spans, _ = np.array(machines).T
+    r, slope = np.corrcoef(spans, hours / 1e200)[0, 1], np.polyfit(spans, hours / 1e200, 1)[0]
+    profiles = profiles_of(spark, machines)
+    line = trend.lifespan_trend(profiles).first()
+    assert (line.r, line.slope) == approx((r, slope * 1e200 / 24 * 100))
+    assert features.correlations(features.feature_space(profiles)).first().pearson == approx(r)
