@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetspan.jobs.trace_jobs import run_export
 from fleetspan.operators import clusters, distributions, features, trend
 from fleetspan.operators.ranking import top_by_utilization
-from fleetspan.runtime import materialize, scratch_scope
+from fleetspan.runtime import materialize, scratch_scope, small_table
 from fleetspan.sources import files
 from fleetspan.sources.profile_csv import read_profile_csv
 
@@ -38,35 +38,59 @@ _STATUS_FILE = "_STATUS"
 _COMPLETE = "complete"
 
 
-def _headline(profiles: DataFrame) -> Tables:
+class _Statistics:
+    """What several sections need. Each is computed once, while other sections get on."""
+
+    def __init__(self, profiles: DataFrame, pool: ThreadPoolExecutor) -> None:
+        spark = profiles.sparkSession
+
+        def start(measure: Callable[[DataFrame], object]) -> Future:
+            return pool.submit(inheritable_thread_target(spark)(measure), profiles)
+
+        def density(rows: DataFrame) -> DataFrame:
+            extent = self.extents.result()["utilization_pct"]
+            curve = distributions.utilization_density(rows, extent=extent)
+            return small_table(spark, curve.collect(), curve.schema.toDDL())
+
+        self.quartiles = start(distributions.axis_quartiles)
+        self.extents = start(distributions.axis_extents)
+        self.moments = start(trend.lifespan_moments)
+        self.density = start(density)
+
+
+def _headline(profiles: DataFrame, shared: _Statistics) -> Tables:
     count = F.lit(profiles.count()).cast("bigint")
-    middle = distributions.median_utilization(profiles)
-    median = F.lit(middle).cast("double").alias("median_utilization")
-    line, leaders = trend.lifespan_trend(profiles), top_by_utilization(profiles)
+    quartiles = shared.quartiles.result()["utilization_pct"]
+    median = F.lit(quartiles[2] if quartiles else None).cast("double").alias("median_utilization")
+    line = trend.lifespan_trend(profiles, shared.moments.result())
     yield "summary", line.select(count.alias("machines"), median, "slope", "intercept")
+    leaders = top_by_utilization(profiles)
     yield "top_machines", leaders.select("*", count.alias("profile_rows"), median)
 
 
-def _distribution(profiles: DataFrame) -> Tables:
-    yield "histogram", distributions.utilization_histogram(profiles)
-    yield "density", distributions.utilization_density(profiles)
+def _distribution(profiles: DataFrame, shared: _Statistics) -> Tables:
     yield "cumulative_distribution", distributions.utilization_ecdf(profiles)
+    extent = shared.extents.result()["utilization_pct"]
+    yield "histogram", distributions.utilization_histogram(profiles, extent=extent)
+    yield "density", shared.density.result()
 
 
-def _boxes(profiles: DataFrame) -> Tables:
-    yield from zip(("box_statistics", "box_points"), distributions.lifespan_boxes(profiles))
+def _boxes(profiles: DataFrame, shared: _Statistics) -> Tables:
+    boxes = distributions.lifespan_boxes(profiles, shared.quartiles.result()["active_span_days"])
+    yield from zip(("box_statistics", "box_points"), boxes)
 
 
-def _trend(profiles: DataFrame) -> Tables:
-    yield "trend", trend.lifespan_trend(profiles)
-    yield "trend_band", trend.lifespan_trend_band(profiles)
+def _trend(profiles: DataFrame, shared: _Statistics) -> Tables:
+    yield "trend", trend.lifespan_trend(profiles, shared.moments.result())
+    yield "trend_band", trend.lifespan_trend_band(profiles, moments=shared.moments.result())
 
 
-def _marginals(profiles: DataFrame) -> Tables:
-    yield "marginals", distributions.marginal_distributions(profiles)
+def _marginals(profiles: DataFrame, shared: _Statistics) -> Tables:
+    known = shared.extents.result(), shared.quartiles.result(), shared.density.result()
+    yield "marginals", distributions.marginal_distributions(profiles, *known)
 
 
-def _multivariate(profiles: DataFrame) -> Tables:
+def _multivariate(profiles: DataFrame, shared: _Statistics) -> Tables:
     """With fewer than five complete profiles nothing is fitted, and these tables are empty."""
     space = features.feature_space(profiles)
     yield "components", features.component_table(space)
@@ -104,12 +128,13 @@ class Report:
         sections = (_headline,) if profiles.isEmpty() else _SECTIONS
 
         @inheritable_thread_target(self._spark)
-        def write_section(section: Callable[[DataFrame], Tables]) -> list[str]:
-            return [self._replace(name, table) for name, table in section(profiles)]
+        def write_section(section: Callable[[DataFrame, _Statistics], Tables]) -> list[str]:
+            return [self._replace(name, table) for name, table in section(profiles, shared)]
 
         self._set_status("incomplete")
         # Sections are chains of short jobs, which keep a cluster busy only side by side.
-        with ThreadPoolExecutor(len(sections)) as pool:
+        with ThreadPoolExecutor(2 * len(_SECTIONS)) as pool:
+            shared = _Statistics(profiles, pool)
             written = {name for names in pool.map(write_section, sections) for name in names}
         for name in set(REPORT_TABLES) - written:
             self._empty(name)

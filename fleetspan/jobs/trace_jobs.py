@@ -10,6 +10,7 @@ from fleetspan.operators.activity import availability_profile, total_active_time
 from fleetspan.operators.qualification import STANDARD_RULE, Rule, qualified_machines
 from fleetspan.operators.ranking import TOP_PLACES
 from fleetspan.operators.trace_lines import parse_lenient, parse_strict
+from fleetspan.runtime import cached
 from fleetspan.sources import files
 from fleetspan.sources.profile_csv import export_profile_csv, read_profile_csv, write_profile_csv
 from fleetspan.sources.text import read_lines
@@ -60,14 +61,15 @@ class Export:
 
 
 def run_export(spark: SparkSession, trace: str, output: str, shards: int = EXPORT_SHARDS) -> Export:
-    """Profile the trace into ``output/shards``, and export those as ``output/profiles.csv``.
+    """Profile the trace into ``output/shards``, and export it as ``output/profiles.csv``.
 
     Both are replaced if an earlier run, finished or not, left them. Nothing else in ``output`` is
     touched.
     """
     folder, file = f"{output}/shards", f"{output}/profiles.csv"
     files.require_apart(spark, trace, folder, file)
-    profiles = availability_profile(_readable_intervals(spark, trace))
-    write_profile_csv(profiles, folder, shards, mode=files.replacing_mode(spark, folder))
-    export_profile_csv(read_profile_csv(spark, folder), file)
+    mode = files.replacing_mode(spark, folder)
+    with cached(availability_profile(_readable_intervals(spark, trace))) as profiles:
+        write_profile_csv(profiles, folder, shards, mode=mode)
+        export_profile_csv(profiles, file)
     return Export(folder, file, files.first_lines(spark, file, 1 + TOP_PLACES))

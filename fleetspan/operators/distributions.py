@@ -1,4 +1,8 @@
-"""The numbers behind the report's distribution charts. All operators take profiles."""
+"""The numbers behind the report's distribution charts.
+
+All operators take profiles. Statistics that several charts need can be passed in once they are
+known, and are measured otherwise.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetspan.functions.numbers import within
 from fleetspan.operators.enrichment import (
+    QUARTILE_EDGES,
     QUARTILE_LABELS,
     WHOLE_FLEET_LABEL,
     with_lifespan_quartile,
@@ -16,6 +21,7 @@ from fleetspan.operators.enrichment import (
 )
 from fleetspan.stats.boxplot import box_summary, with_boxes
 from fleetspan.stats.distribution import (
+    Extent,
     automatic_bins,
     cumulative_distribution,
     histogram,
@@ -36,17 +42,33 @@ def median_utilization(profiles: DataFrame) -> float | None:
     return exact_median(with_utilization(profiles), "utilization_pct")
 
 
-def utilization_histogram(profiles: DataFrame, bins: int = UTILIZATION_BINS) -> DataFrame:
+def axis_extents(profiles: DataFrame) -> dict[str, Extent]:
+    """The extent of each of the ``CHART_AXES``."""
+    return dict(zip(CHART_AXES, measure_extents(with_utilization(profiles), *CHART_AXES)))
+
+
+def axis_quartiles(profiles: DataFrame) -> dict[str, list[float]]:
+    """Each axis's values at ``QUARTILE_EDGES``, or none if it has no values."""
+    series = {axis: F.col(axis) for axis in CHART_AXES}
+    found = exact_quantiles(with_utilization(profiles), series, QUARTILE_EDGES)
+    return {axis: found.get(axis, []) for axis in CHART_AXES}
+
+
+def utilization_histogram(
+    profiles: DataFrame, bins: int = UTILIZATION_BINS, extent: Extent | None = None
+) -> DataFrame:
     """Machines per equal bin of utilization."""
     rows = with_utilization(profiles)
-    (extent,) = measure_extents(rows, "utilization_pct")
+    extent = extent or measure_extents(rows, "utilization_pct")[0]
     return histogram(rows, "utilization_pct", extent, bins).withColumnRenamed("count", "machines")
 
 
-def utilization_density(profiles: DataFrame, bins: int = UTILIZATION_BINS) -> DataFrame:
+def utilization_density(
+    profiles: DataFrame, bins: int = UTILIZATION_BINS, extent: Extent | None = None
+) -> DataFrame:
     """The smooth curve to draw over ``utilization_histogram``."""
     rows = with_utilization(profiles)
-    (extent,) = measure_extents(rows, "utilization_pct")
+    extent = extent or measure_extents(rows, "utilization_pct")[0]
     return kernel_density(rows, "utilization_pct", extent, bins)
 
 
@@ -56,10 +78,12 @@ def utilization_ecdf(profiles: DataFrame) -> DataFrame:
     return steps.withColumnsRenamed({"count": "machines", "cumulative": "cumulative_machines"})
 
 
-def lifespan_boxes(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+def lifespan_boxes(
+    profiles: DataFrame, span_quartiles: list[float] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Box plots of utilization per lifespan quartile: the boxes, and every machine as a point."""
     boxed = with_boxes(
-        with_lifespan_quartile(with_utilization(profiles)),
+        with_lifespan_quartile(with_utilization(profiles), span_quartiles),
         by="lifespan_quartile",
         groups=[*QUARTILE_LABELS, WHOLE_FLEET_LABEL],
         column="utilization_pct",
@@ -69,16 +93,26 @@ def lifespan_boxes(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return boxes.withColumnRenamed("count", "machines"), points
 
 
-def marginal_distributions(profiles: DataFrame) -> DataFrame:
-    """For span and utilization each: a histogram with automatic bins, and its density curve."""
-    rows = with_utilization(profiles)
-    quartiles = exact_quantiles(rows, {axis: F.col(axis) for axis in CHART_AXES}, [0.25, 0.75])
+def marginal_distributions(
+    profiles: DataFrame,
+    extents: dict[str, Extent] | None = None,
+    quartiles: dict[str, list[float]] | None = None,
+    density: DataFrame | None = None,
+) -> DataFrame:
+    """For span and utilization each: a histogram with automatic bins, and its density curve.
+
+    ``density`` is ``utilization_density`` with its default bins.
+    """
+    rows, quartiles = with_utilization(profiles), quartiles or axis_quartiles(profiles)
     parts = []
-    for axis, extent in zip(CHART_AXES, measure_extents(rows, *CHART_AXES)):
-        q1, q3 = quartiles.get(axis, (0.0, 0.0))
+    for axis, extent in (extents or axis_extents(profiles)).items():
+        q1, q3 = quartiles[axis][1::2] or (0.0, 0.0)
         bins = automatic_bins(extent, q3 - q1)
         bars = histogram(rows, axis, extent, bins)
-        curve = kernel_density(rows, axis, extent, bins)
+        if axis == "utilization_pct" and density is not None:
+            curve = density.withColumn("scaled", F.col("scaled") * UTILIZATION_BINS / bins)
+        else:
+            curve = kernel_density(rows, axis, extent, bins)
         parts.append(bars.select(F.lit(axis), F.lit("histogram"), "bin", "bin_lo", "count"))
         parts.append(curve.select(F.lit(axis), F.lit("density"), "i", "x", "scaled"))
     return reduce(DataFrame.union, parts).toDF("feature", "kind", "i", "x", "y")

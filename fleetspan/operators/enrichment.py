@@ -5,6 +5,8 @@ NaN and infinite values count as missing: they become null, as does all that is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from fleetspan.stats.quantiles import exact_quantiles
 QUARTILE_LABELS = ("Q1 (Curto)", "Q2 (Médio)", "Q3 (Longo)", "Q4 (Muito Longo)")
 WHOLE_FLEET_LABEL = "Geral"
 
+QUARTILE_EDGES = (0.0, 0.25, 0.5, 0.75, 1.0)
+
 
 def with_utilization(profiles: DataFrame) -> DataFrame:
     """Add ``utilization_pct``, the share of the day that a machine is active. It is not capped."""
@@ -34,10 +38,11 @@ def with_start_offset(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("start_day_offset", (start - F.lit(earliest)) / DAY)
 
 
-def with_lifespan_quartile(profiles: DataFrame) -> DataFrame:
+def with_lifespan_quartile(profiles: DataFrame, edges: Sequence[float] | None = None) -> DataFrame:
     """Add ``lifespan_quartile``, which cuts the fleet at the exact quartiles of its spans.
 
-    Bins are closed on the right, so equal spans share a label and groups can be uneven.
+    Bins are closed on the right, so equal spans share a label and groups can be uneven. ``edges``
+    are the spans at ``QUARTILE_EDGES``, if those are known already.
 
     Raises:
         ValueError: if so many spans are equal that two bin edges coincide.
@@ -47,8 +52,8 @@ def with_lifespan_quartile(profiles: DataFrame) -> DataFrame:
         return profiles.withColumn("lifespan_quartile", F.lit(WHOLE_FLEET_LABEL))
 
     span = finite(F.col("active_span_days"))
-    probabilities = [i / groups for i in range(groups + 1)]
-    edges = exact_quantiles(profiles, {"span": span}, probabilities).get("span", [])
+    if edges is None:
+        edges = exact_quantiles(profiles, {"span": span}, QUARTILE_EDGES).get("span", [])
     if len(set(edges)) < len(edges):
         raise ValueError(f"lifespan quartile edges must all differ, but they are {edges}")
     labels = [F.when(span <= edge, label) for edge, label in zip(edges[1:], QUARTILE_LABELS)]

@@ -4,11 +4,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pytest import approx
 
+from fleetspan.functions.epochs import DAY
 from fleetspan.jobs import report
 from fleetspan.operators.enrichment import QUARTILE_LABELS, WHOLE_FLEET_LABEL
 from fleetspan.operators.features import FEATURES
+from fleetspan.sources import files
 from fleetspan.sources.profile_csv import HEADER
 from tests.building import THREE_GROUPS, profile_rows, profiles_of, rows_of
+from tests.stopping import Stopped
 
 
 def near(*values):
@@ -112,3 +115,24 @@ def test_statistics_file_is_replaced(spark, tmp_path):
         report.write_component_statistics(profiles_of(spark, machines), str(path))
         assert len(path.read_text().splitlines()) == 1 + rows
         assert report.read_component_statistics(spark, str(path)).count() == rows
+
+
+def test_a_stopped_trace_report_is_completed_by_a_rerun(spark, tmp_path, monkeypatch):
+    # Three machines, up for one day out of one, two and four.
+    halves = [(n, start) for n in (1, 2, 4) for start in (0, n * DAY - DAY // 2)]
+    (tmp_path / "trace.txt").write_text("".join(f"0 {n} 1 {s} {s + DAY // 2}\n" for n, s in halves))
+    paths, replace_table = (str(tmp_path / "trace.txt"), str(tmp_path / "out")), files.replace_table
+
+    def stop_at_trend(rows, folder):
+        if folder.endswith("/trend"):
+            raise Stopped
+        replace_table(rows, folder)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(files, "replace_table", stop_at_trend)
+        report.run_trace_report(spark, *paths)
+    assert not report.Report(spark, f"{paths[1]}/report").is_complete()
+    written = report.run_trace_report(spark, *paths)
+    assert rows_of(written.table("summary")) == [near(3, 50, -325 / 14, 112.5)]
+    assert (written.table("trend").count(), written.table("box_points").count()) == (1, 3)
+    assert len((tmp_path / "out" / "profiles.csv").read_text().splitlines()) == 4
