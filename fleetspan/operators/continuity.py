@@ -5,47 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspan.functions.epochs import WEEK, period_of
 from fleetspan.functions.frames import earlier_rows
 from fleetspan.operators.intervals import is_usable
-from fleetspan.operators.sketches import noisy_machines
-from fleetspan.stats.slices import find_splits, with_slice
+from fleetspan.operators.sessions import WEEK_KEYS
 
 
-def continuity_audit(intervals: DataFrame, busy_share: float = 0.001) -> DataFrame:
-    """Count each machine's repeated, reversed and empty intervals, and its gaps and overlaps.
-
-    Rows of every state take part, with untruncated times. Rows with equal bounds are one interval.
-    In time order, a start after the greatest earlier end is a gap, and one before it an overlap.
+def interval_leads(intervals: DataFrame) -> DataFrame:
+    """Each machine's distinct intervals, with the ``count`` of their rows and ``lead_seconds``.
 
-    The few machines with ``busy_share`` of all rows are sorted in even blocks of time, and each
-    block is told how far the earlier ones reach. Any other machine is a single block.
+    That is how far a forward interval starts after the greatest end of the forward ones before it.
+    Every machine is sorted week by week, and each week is told how far the earlier ones reach.
     """
     start, end = F.col("start_time"), F.col("end_time")
     forward_end = F.when(end > start, end)
-    keys = ["node_id", "block"]
+    rows = intervals.where(is_usable()).withColumn("week", period_of(start, WEEK))
 
-    rows = intervals.where(is_usable())
-    is_busy = F.col("node_id").isin([m.node_id for m in noisy_machines(rows, busy_share).collect()])
-    (splits,) = find_splits(rows.where(is_busy), ["start_time"])
-    block = F.when(is_busy, F.col("_slice")).otherwise(0)
-    rows = with_slice(rows, "start_time", splits).withColumn("block", block)
-
-    earlier_blocks = earlier_rows(Window.partitionBy("node_id").orderBy("block"))
+    earlier_weeks = earlier_rows(Window.partitionBy("node_id").orderBy("week"))
     inherited = (
-        rows.where(is_busy)
-        .groupBy(keys)
+        rows.groupBy(WEEK_KEYS)
         .agg(F.max(forward_end).alias("reach"))
-        .select(*keys, F.max("reach").over(earlier_blocks).alias("inherited_reach"))
+        .select(*WEEK_KEYS, F.max("reach").over(earlier_weeks).alias("inherited_reach"))
     )
-
-    earlier = earlier_rows(Window.partitionBy(keys).orderBy(start, end))
+    earlier = earlier_rows(Window.partitionBy(WEEK_KEYS).orderBy(start, end))
     reach = F.greatest(F.max(forward_end).over(earlier), "inherited_reach")
-    lead = F.col("lead_seconds")
     return (
-        rows.groupBy(*keys, start, end)
+        rows.groupBy(*WEEK_KEYS, start, end)
         .count()
-        .join(inherited, keys, "left")
+        .join(inherited, WEEK_KEYS)
         .withColumn("lead_seconds", F.when(end > start, start - reach))
+        .select("node_id", start, end, "count", "lead_seconds")
+    )
+
+
+def continuity_audit(intervals: DataFrame) -> DataFrame:
+    """Count each machine's repeated, reversed and empty intervals, and its gaps and overlaps.
+
+    Rows of every state take part, with untruncated times. Rows with equal bounds are one interval.
+    In time order, a start after the greatest earlier end is a gap, and one before it an overlap.
+    """
+    start, end, lead = F.col("start_time"), F.col("end_time"), F.col("lead_seconds")
+    return (
+        interval_leads(intervals)
         .groupBy("node_id")
         .agg(
             F.sum("count").alias("row_count"),
