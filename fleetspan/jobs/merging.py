@@ -10,58 +10,77 @@ from pyspark.sql import functions as F
 
 from fleetspan.functions.epochs import month_bounds, month_of
 from fleetspan.operators.activity import to_profiles
-from fleetspan.operators.corrections import merge_profiles
+from fleetspan.operators.corrections import superseding_messages
+from fleetspan.runtime import materialize, scratch_scope
 from fleetspan.sources import files
-from fleetspan.sources.batch_table import BatchTable
-from fleetspan.sources.tables import INTERVAL_SCHEMA, PROFILE_SCHEMA
-from fleetspan.streaming.ledger import ActivityLedger, CorrectedTrace
+from fleetspan.sources.batch_table import BatchTable, RewrittenTable, by_hash
+from fleetspan.sources.tables import INTERVAL_SCHEMA, PROFILE_COLUMNS, PROFILE_SCHEMA
+from fleetspan.streaming.ledger import ActivityLedger, seq_range, with_replaced
+
+
+def _start_table(table: BatchTable, rows: DataFrame, *empty_columns: str) -> None:
+    if table.next_batch():
+        raise FileExistsError(f"{table.path} already holds a table")
+    table.replace(rows.withColumns(dict.fromkeys(empty_columns, F.lit(None))), batch=0)
 
 
 class TraceStore:
-    """A trace table that feed messages are merged into, without rewriting its untouched rows."""
+    """A trace table that feed messages are merged into. A merge rewrites the ranges it changes."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        stored = spark.read.schema(INTERVAL_SCHEMA).parquet(f"{folder}/intervals")
-        self._trace = CorrectedTrace(stored, folder)
+        schema = f"{INTERVAL_SCHEMA}, message_id bigint, logged_at timestamp"
+        self.table = RewrittenTable(spark, folder, schema, ["seq"], seq_range())
 
     @classmethod
     def create(cls, intervals: DataFrame, folder: str) -> TraceStore:
         """Start a new store from a copy of ``intervals``."""
-        with files.new_output(intervals.sparkSession, f"{folder}/intervals") as path:
-            intervals.write.parquet(path)
-        return cls(intervals.sparkSession, folder)
+        store = cls(intervals.sparkSession, folder)
+        _start_table(store.table, intervals, "message_id", "logged_at")
+        return store
 
     def merge(self, messages: DataFrame) -> None:
         """Merge a batch of messages. Batches can come in any order, and more than once."""
-        self._trace.apply(messages, self._trace.next_batch())
+        table = self.table
+        with scratch_scope(messages.sparkSession):
+            held = table.read_partitions(table.partitions_of(messages)).dropna(subset="message_id")
+            winners = materialize(superseding_messages(messages, held).select(held.columns))
+            rows = with_replaced(table.read_partitions(table.partitions_of(winners)), winners)
+            merged = rows.where("NOT is_replaced").select(held.columns).union(winners)
+            table.upsert(merged, table.next_batch())
 
     def read(self) -> DataFrame:
         """The merged trace, with the ``message_id`` behind each added or corrected row."""
-        return self._trace.rows()
+        return self.table.read().drop("logged_at")
 
 
 class ProfileStore:
-    """The latest profile of every machine ever profiled, with what the last merge did to it."""
+    """The latest profile of every machine ever profiled. A merge writes only its own machines."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = BatchTable(spark, folder, f"{PROFILE_SCHEMA}, outcome string", ["node_id"])
+        schema = f"{PROFILE_SCHEMA}, merge_no bigint, was_known boolean"
+        self.table = BatchTable(spark, folder, schema, ["node_id"], by_hash("node_id"))
 
     @classmethod
     def create(cls, saved: DataFrame, folder: str) -> ProfileStore:
         """Start a new store from a copy of ``saved``, which has one row per machine."""
         store = cls(saved.sparkSession, folder)
-        if store._table.next_batch():
-            raise FileExistsError(f"{folder} already holds profiles")
-        store._table.replace(saved.withColumn("outcome", F.lit("kept")), batch=0)
+        _start_table(store.table, saved, "merge_no", "was_known")
         return store
 
     def merge(self, profiles: DataFrame) -> None:
         """Let each of ``profiles`` replace its machine's row whole, or add it."""
-        self._table.replace(merge_profiles(self.read(), profiles), self._table.next_batch())
+        with scratch_scope(profiles.sparkSession):
+            new, batch = materialize(profiles.select(PROFILE_COLUMNS)), self.table.next_batch()
+            known = self.table.read(keys=new).select("node_id", F.lit(True).alias("was_known"))
+            rows = new.join(known, "node_id", "left").withColumn("merge_no", F.lit(batch))
+            self.table.upsert(rows, batch)
 
     def read(self) -> DataFrame:
-        """The merged profiles."""
-        return self._table.read()
+        """The profiles, and the last merge's ``outcome``: ``inserted``, ``updated`` or ``kept``."""
+        next_batch = self.table.next_batch()
+        change = F.when(F.col("was_known"), "updated").otherwise("inserted")
+        outcome = F.when(F.col("merge_no") == next_batch - 1, change).otherwise("kept")
+        return self.table.read(next_batch).select(*PROFILE_COLUMNS, outcome.alias("outcome"))
 
 
 class IncrementalProfiles:
@@ -73,11 +92,15 @@ class IncrementalProfiles:
         self._profiles = BatchTable(self._spark, f"{folder}/profiles", PROFILE_SCHEMA, ["node_id"])
 
     def refresh(self, feed: DataFrame) -> None:
-        """Apply each UTC month of ``logged_at`` that is unfinished or has grown since it was."""
+        """Apply each UTC month of ``logged_at``, unless these very messages have been applied.
+
+        A month's receipt is named by an order-free hash of its messages' whole content.
+        """
         self._load_once()
-        logged = F.col("logged_at")
-        for month, size in sorted(feed.groupBy(month_of(F.unix_seconds(logged))).count().collect()):
-            receipt = f"{self._folder}/applied/{month:%Y-%m}-{size}-messages"
+        logged, content = F.col("logged_at"), F.xxhash64(*sorted(feed.columns)).cast("decimal(20)")
+        months = feed.groupBy(month_of(F.unix_seconds(logged))).agg(F.count("*"), F.sum(content))
+        for month, size, digest in sorted(months.collect()):
+            receipt = f"{self._folder}/applied/{month:%Y-%m}-{size}-{int(digest) % 2**64:016x}"
             if not files.exists(self._spark, receipt):
                 start, end = map(F.timestamp_seconds, month_bounds(F.lit(month)))
                 self.apply(feed.where((logged >= start) & (logged < end)))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspan.operators.intervals import active_durations
-from fleetspan.sources.tables import PROFILE_COLUMNS
 
 ROW_CONTENT = ("node_id", "event_type", "start_time", "end_time")
 
@@ -61,7 +60,7 @@ def adjust_activity(previous: DataFrame, changes: DataFrame) -> DataFrame:
     """The new sums and bounds of the machines in ``changes``.
 
     Sums can always be adjusted, but a bound cannot once the row that set it is gone. Such machines
-    have ``needs_rescan`` set, and their bounds must be taken from their rows again.
+    have ``lost_bound`` set, and their bounds must be looked up anew.
     """
     start, end = F.col("start_epoch"), F.col("end_epoch")
     count = F.zeroifnull("interval_count") + F.col("count_change")
@@ -73,21 +72,5 @@ def adjust_activity(previous: DataFrame, changes: DataFrame) -> DataFrame:
         (F.zeroifnull("active_seconds") + F.col("active_change")).alias("active_seconds"),
         F.least(start, "added_start").alias("start_epoch"),
         F.greatest(end, "added_end").alias("end_epoch"),
-        F.when(keeps_start & keeps_end, False).otherwise(count > 0).alias("needs_rescan"),
-    )
-
-
-def merge_profiles(saved: DataFrame, new: DataFrame) -> DataFrame:
-    """Every machine of either table, with the ``outcome`` ``inserted``, ``updated`` or ``kept``."""
-    values = F.struct(*PROFILE_COLUMNS[1:])
-    outcome = (
-        F.when(F.col("saved").isNull(), "inserted")
-        .when(F.col("new").isNull(), "kept")
-        .otherwise("updated")
-    )
-    return (
-        saved.select("node_id", values.alias("saved"))
-        .join(new.select("node_id", values.alias("new")), "node_id", "full")
-        .withColumn("merged", F.coalesce("new", "saved"))
-        .select("node_id", "merged.*", outcome.alias("outcome"))
+        F.when(keeps_start & keeps_end, False).otherwise(count > 0).alias("lost_bound"),
     )

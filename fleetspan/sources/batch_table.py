@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Collection, Iterable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +15,19 @@ from pyspark.sql.types import StructType
 from fleetspan.runtime import small_table
 from fleetspan.sources import files
 
+_MAX_PARTITIONS = 1 << 16
+_PARTITION = "partition_no"
+
+
+def by_range(key: str, width: int) -> Column:
+    """Partitions of ``width`` consecutive keys. Their numbers wrap around, so they are bounded."""
+    return F.pmod(F.floor(F.col(key) / width), F.lit(_MAX_PARTITIONS))
+
+
+def by_hash(key: str, partitions: int = 16) -> Column:
+    """Partitions for integer keys that have no useful order."""
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(partitions))
+
 
 class _Layer(NamedTuple):
     """A folder with the net effect of the batches ``first`` to ``last``."""
@@ -31,16 +46,26 @@ class BatchTable:
     Every ``fold`` batches are folded into one folder, every ``fold`` of those again, and so on. So
     both the folders to read and the rewrites of a row grow only with the logarithm of the batches.
 
+    With ``partition_by``, an expression of the keys, each folder is partitioned, and a read for
+    some keys opens only their partitions.
+
     Batches are numbered consecutively, and there must be one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: Column | None = None,
+        fold: int = 8,
     ) -> None:
         self.path = path
         self._spark = spark
         self._schema = schema
         self._keys = list(keys)
+        self._partition = None if partition_by is None else F.zeroifnull(partition_by)
         self._fold = fold
         self._own = files.OwnFolders(spark)
 
@@ -50,17 +75,42 @@ class BatchTable:
         return layers[0].last + 1 if layers else 0
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table, optionally as it was ``before`` a batch and only for some ``keys``."""
-        rows = self._latest_rows(self._live_layers(before), keys)
+        """The table, optionally as it was ``before`` a batch and only for some ``keys``.
+
+        ``keys`` has some or all of the key columns. If the table is partitioned it is read twice.
+        """
+        partitions = None if keys is None else self.partitions_of(keys)
+        return self.read_partitions(partitions, before, keys)
+
+    def partitions_of(self, keys: DataFrame) -> list[int] | None:
+        """The partitions that ``keys`` belong to, or None for a table that has none."""
+        if self._partition is None:
+            return None
+        return [number for (number,) in keys.select(self._partition).distinct().collect()]
+
+    def read_partitions(
+        self,
+        partitions: Collection[int] | None,
+        before: int | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """``read`` within some partitions. None stands for all."""
+        rows = self._latest_rows(self._live_layers(before), partitions, keys)
         return rows.where("NOT _removed").drop("_removed")
 
-    def touched_keys(self, before: int | None = None) -> DataFrame:
-        """The keys that any batch wrote, with repeats. Unlike ``read`` this needs no shuffle."""
-        return self._scan(self._live_layers(before)).select(self._keys)
-
     def written_in(self, batch: int) -> DataFrame:
         """The rows that were passed to ``upsert`` for the latest batch, removals included."""
-        return self._scan([_Layer(batch, batch)]).drop("_removed", "_batch")
+        return self._scan([self._folder(_Layer(batch, batch))]).drop("_removed", "_batch")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that new readers no longer use.
+
+        A run removes only those that it wrote itself. The others can be deleted once no earlier
+        reader is left.
+        """
+        live = self._live_layers()
+        covered = (layer for layer in self._all_layers() if live and layer.last <= live[0].last)
+        return [self._folder(layer) for layer in covered if layer not in live]
 
     def upsert(self, rows: DataFrame, batch: int, remove: Column | bool = False) -> None:
         """Let ``rows`` replace all stored rows with their keys; where ``remove`` holds, by none."""
@@ -84,8 +134,8 @@ class BatchTable:
 
     def _discard_superseded(self) -> None:
         """Remove the folders of this run that readers stopped using at an earlier fold."""
-        for layer in set(self._all_layers()) - set(self._live_layers()):
-            self._own.discard(self._folder(layer))
+        for folder in self.superseded_folders():
+            self._own.discard(folder)
 
     def _folder(self, layer: _Layer) -> str:
         return f"{self.path}/{layer.first:010d}-{layer.last:010d}"
@@ -103,16 +153,34 @@ class BatchTable:
                 horizon = layer.first
         return live
 
-    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+    def _partition_folders(self, layer: _Layer, wanted: Collection[int] | None) -> dict[str, str]:
+        folder = self._folder(layer)
+        names = set(files.list_names(self._spark, folder))
+        if wanted is not None:
+            names &= {f"{_PARTITION}={number}" for number in wanted}
+        return {name: f"{folder}/{name}" for name in sorted(names)}
+
+    def _scan(self, folders: Iterable[str], keys: DataFrame | None = None) -> DataFrame:
         schema = f"{self._schema}, _removed boolean, _batch bigint"
-        if not layers:
+        if not (paths := list(folders)):
             return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*map(self._folder, layers))
-
-    def _latest_rows(self, layers: Sequence[_Layer], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(layers)
-        if keys is not None:
-            rows = rows.join(keys.select(self._keys), self._keys, "semi").select(rows.columns)
+        rows = self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if keys is None:
+            return rows
+        given = [key for key in self._keys if key in keys.columns]
+        return rows.join(keys.select(given), given, "semi").select(rows.columns)
+
+    def _latest_rows(
+        self,
+        layers: Sequence[_Layer],
+        partitions: Collection[int] | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        folders = map(self._folder, layers)
+        if partitions is not None:
+            found = (self._partition_folders(layer, partitions).values() for layer in layers)
+            folders = chain.from_iterable(found)
+        rows = self._scan(folders, keys)
         if len(layers) > 1:
             latest = F.max("_batch").over(Window.partitionBy(self._keys))
             rows = rows.withColumn("_latest", latest).where("_batch = _latest")
@@ -124,6 +192,27 @@ class BatchTable:
             "_removed",
             F.lit(layer.last).cast("bigint").alias("_batch"),
         )
+        writer = stored.write
+        if self._partition is not None:
+            placed = stored.withColumn(_PARTITION, self._partition)
+            writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
         folder = self._own.claim(self._folder(layer))
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, mode=files.replacing_mode(self._spark, folder))
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode=files.replacing_mode(self._spark, folder, _PARTITION))
+
+
+class RewrittenTable(BatchTable):
+    """A partitioned ``BatchTable`` whose batches hold whole partitions, and replace them.
+
+    That makes a batch dearer, and a read a plain scan of each partition's latest folder.
+    """
+
+    def _latest_rows(
+        self,
+        layers: Sequence[_Layer],
+        partitions: Collection[int] | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        latest = ChainMap(*(self._partition_folders(layer, partitions) for layer in layers))
+        return self._scan(latest.values(), keys).drop("_batch")

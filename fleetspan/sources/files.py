@@ -85,14 +85,15 @@ def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
             raise ValueError(f"replacing {output} would destroy the input {source}")
 
 
-def replacing_mode(spark: SparkSession, folder: str) -> str:
+def replacing_mode(spark: SparkSession, folder: str, *partition_columns: str) -> str:
     """The save mode with which a rerun replaces its earlier output.
 
     Raises:
-        FileExistsError: if the folder holds anything but Spark's part files, as a mistyped path
-            would.
+        FileExistsError: if the folder holds anything but Spark's part files and partitions, as a
+            mistyped path would.
     """
-    if foreign := [name for name in list_names(spark, folder) if not name.startswith("part-")]:
+    own = ("part-", *(f"{column}=" for column in partition_columns))
+    if foreign := [name for name in list_names(spark, folder) if not name.startswith(own)]:
         raise FileExistsError(f"{folder} is not the output of an earlier run: it has {foreign[0]}")
     return "overwrite"
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetspan.functions.epochs import DAY, HOUR
+from fleetspan.operators.corrections import activity_changes
 from fleetspan.operators.intervals import ACTIVE, active_durations, has_usable_times, is_usable
 from fleetspan.operators.qualification import STANDARD_RULE, Rule
-from fleetspan.runtime import materialize, scratch_scope, small_table
+from fleetspan.runtime import cached, materialize, scratch_scope, small_table
 from fleetspan.sources import files
-from fleetspan.sources.batch_table import BatchTable
-from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
+from fleetspan.sources.batch_table import BatchTable, by_hash
+from fleetspan.sources.tables import FEED_SCHEMA
 from fleetspan.streaming.ledger import ActivityLedger, CorrectedTrace
 from fleetspan.streaming.view import LiveView, UpsertView
 
@@ -28,6 +29,11 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield batch.take(firsts)
 
 
+def _machine_table(spark: SparkSession, path: str, *columns: str) -> BatchTable:
+    schema = ", ".join(["node_id bigint", *columns])
+    return BatchTable(spark, path, schema, ["node_id"], by_hash("node_id"))
+
+
 class FeedIngest(LiveView):
     """Each message exactly once: usable ones in the landing table, the others in quarantine.
 
@@ -78,14 +84,15 @@ class CorrectedTotals(UpsertView):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._trace = CorrectedTrace(small_table(spark, [], INTERVAL_SCHEMA), folder)
-        schema = "node_id bigint, interval_count bigint, total_seconds bigint"
-        self._totals = BatchTable(spark, f"{folder}/totals", schema, ["node_id"])
+        self._trace = CorrectedTrace(spark, folder)
+        columns = "interval_count bigint, total_seconds bigint"
+        self._totals = _machine_table(spark, f"{folder}/totals", columns)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._trace.apply(rows, batch)
+        with cached(rows):
+            ranges = self._trace.apply(rows, batch)
         with scratch_scope(self.spark):
-            changes = materialize(self._trace.changes_in(batch))
+            changes = materialize(activity_changes(self._trace.signed_rows(ranges, batch)))
             previous = self._totals.read(before=batch, keys=changes)
             totals = changes.join(previous, "node_id", "left").withColumns(
                 {
@@ -106,7 +113,7 @@ class QualificationChanges(UpsertView):
         super().__init__(stored.sparkSession, folder)
         self._rule = rule
         self._ledger = ActivityLedger(stored, folder)
-        self._baseline = BatchTable(self.spark, f"{folder}/baseline", "node_id bigint", ["node_id"])
+        self._baseline = _machine_table(self.spark, f"{folder}/baseline")
         schema = "node_id bigint, direction string, active_seconds bigint, span_seconds bigint"
         self._changes = BatchTable(self.spark, f"{folder}/changes", schema, ["node_id"])
 
@@ -116,13 +123,12 @@ class QualificationChanges(UpsertView):
         return super().writer(stream)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        before = self._baseline.read().withColumn("was_qualified", F.lit(True))
+        with cached(rows):
+            activity = self._ledger.apply(rows, batch)
+        before = self._baseline.read(keys=activity).withColumn("was_qualified", F.lit(True))
         is_qualified = F.coalesce(self._rule.is_met(), F.lit(False))
-        touched = (
-            self._ledger.apply(rows, batch)
-            .join(before, "node_id", "left")
-            .withColumn("direction", F.when(is_qualified, "gained").otherwise("lost"))
-        )
+        direction = F.when(is_qualified, "gained").otherwise("lost")
+        touched = activity.join(before, "node_id", "left").withColumn("direction", direction)
         is_unchanged = is_qualified == F.col("was_qualified").isNotNull()
         self._changes.upsert(touched, batch, remove=is_unchanged)
 

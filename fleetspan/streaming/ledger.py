@@ -1,12 +1,12 @@
 """A stored trace and its per-machine activity, kept current under batches of feed messages.
 
-Both the streaming views and the scheduled merge jobs build on these. The stored trace is read in
-place and must stay the same from run to run. What a batch writes is proportional to the batch.
+Both the streaming views and the scheduled merge jobs build on these. The trace is kept in ranges of
+``seq``. A batch reads only the ranges that it touches, and writes in proportion to its own size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspan.operators.activity import machine_activity, with_span
@@ -16,96 +16,140 @@ from fleetspan.operators.corrections import (
     adjust_activity,
     superseding_messages,
 )
+from fleetspan.operators.intervals import active_durations
 from fleetspan.runtime import MAX_BROADCAST_ROWS, materialize, scratch_scope
-from fleetspan.sources.batch_table import BatchTable
-from fleetspan.sources.tables import FEED_SCHEMA
+from fleetspan.sources.batch_table import BatchTable, by_hash, by_range
+from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
+from fleetspan.stats.groups import with_group_values
 
+# Part of the layout of every stored trace, which a change would make unreadable.
+SEQS_PER_RANGE = 1 << 20
+
+_ROW_COLUMNS = ["seq", *ROW_CONTENT]
 _ACTIVITY_COLUMNS = ["node_id", "interval_count", "active_seconds", "start_epoch", "end_epoch"]
+_RANGE_KEYS = ["node_id", "seq_range"]
 _WINNER_SCHEMA = (
     f"{FEED_SCHEMA}, "
     "replaces struct<node_id bigint, event_type string, start_time double, end_time double>"
 )
 
 
+def seq_range() -> Column:
+    """The range that a trace row or message belongs to."""
+    return by_range("seq", SEQS_PER_RANGE)
+
+
+def with_replaced(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add ``is_replaced``: whether one of ``winners``, which differ in ``seq``, has the row's.
+
+    However many rows share a ``seq``, they are either not shuffled or spread over all tasks.
+    """
+    seqs = winners.select("seq", F.lit(True).alias("wins"))
+    if seqs.count() <= MAX_BROADCAST_ROWS:
+        marked = rows.join(F.broadcast(seqs.toDF("seq", "has_winner")), "seq", "left")
+    else:
+        both = rows.withColumn("content", F.xxhash64(*ROW_CONTENT)).unionByName(seqs, True)
+        marked = with_group_values(both, ["seq"], "content", has_winner=(F.max, F.col("wins")))
+        marked = marked.where(F.col("wins").isNull())
+    return marked.select(*rows.columns, F.col("has_winner").isNotNull().alias("is_replaced"))
+
+
 class CorrectedTrace:
-    """A stored trace with a table of the winning message per ``seq`` laid over it."""
+    """A stored trace, empty unless loaded, with the winning message per ``seq`` laid over it."""
 
-    def __init__(self, stored: DataFrame, folder: str) -> None:
-        self._stored = stored
-        self._winners = BatchTable(
-            stored.sparkSession, f"{folder}/corrections", _WINNER_SCHEMA, ["seq"]
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._stored, self._winners = (
+            BatchTable(spark, f"{folder}/{name}", schema, ["seq"], seq_range())
+            for name, schema in (("stored", INTERVAL_SCHEMA), ("corrections", _WINNER_SCHEMA))
         )
 
-    def next_batch(self) -> int:
-        """The number after that of the latest finished batch."""
-        return self._winners.next_batch()
+    def load(self, intervals: DataFrame) -> DataFrame:
+        """Store a copy of ``intervals`` in ranges, and return it."""
+        self._stored.replace(intervals, batch=0)
+        return self._stored.read()
+
+    def apply(self, messages: DataFrame, batch: int) -> list[int]:
+        """Record the messages that win, and return the ranges that the batch touches.
 
-    def apply(self, messages: DataFrame, batch: int) -> None:
-        """Record the messages that win. Older ones and redeliveries change nothing."""
-        held = self._winners.read(before=batch, keys=messages.select("seq").distinct())
+        Older messages and redeliveries change nothing.
+        """
+        ranges = self._winners.partitions_of(messages)
+        held = self._winners.read_partitions(ranges, batch, messages.select("seq").distinct())
         self._winners.upsert(superseding_messages(messages, held), batch)
+        return ranges
 
-    def rows(self, before: int | None = None, machines: DataFrame | None = None) -> DataFrame:
-        """The corrected trace, optionally as it was before a batch and for some machines only.
+    def rows(self, ranges: list[int], batch: int) -> DataFrame:
+        """Some ranges as a batch left them. A winner replaces all stored rows with its ``seq``."""
+        winners = self._winners.read_partitions(ranges, before=batch + 1)
+        stored = with_replaced(self._stored.read_partitions(ranges), winners)
+        return stored.where("NOT is_replaced").select(_ROW_COLUMNS).union(winners.select(_ROW_COLUMNS))
 
-        Each winner replaces all stored rows with its ``seq``, or is added. ``message_id`` is the
-        winner's, and null for the rows that stay as they were.
-        """
-        stored, winners = self._stored, self._winners.read(before)
-        if machines is not None:
-            stored, winners = (rows.join(machines, "node_id", "semi") for rows in (stored, winners))
-        # Between two plain scans, adaptive execution can split the rows of a very common seq.
-        untouched = stored.join(self._winners.touched_keys(before), "seq", "anti")
-        corrected = winners.select(*untouched.columns, "message_id")
-        return untouched.unionByName(corrected, allowMissingColumns=True)
-
-    def changes_in(self, batch: int) -> DataFrame:
-        """What an applied batch did to each machine; see ``corrections.activity_changes``."""
+    def signed_rows(self, ranges: list[int], batch: int) -> DataFrame:
+        """The rows that an applied batch added, with ``sign`` 1, and removed, with ``sign`` -1."""
         winners, is_first = self._winners.written_in(batch), F.col("replaces").isNull()
-        outdated_messages = winners.where(~is_first).select("replaces.*")
-        outdated_rows = self._stored.join(winners.where(is_first), "seq", "semi")
-        removed = outdated_rows.select(*ROW_CONTENT).union(outdated_messages)
-        added = winners.select(*ROW_CONTENT).withColumn("sign", F.lit(1))
-        return activity_changes(added.union(removed.withColumn("sign", F.lit(-1))))
+        removed = winners.where(~is_first).select("seq", "replaces.*")
+        if self._stored.next_batch():
+            stored = with_replaced(self._stored.read_partitions(ranges), winners.where(is_first))
+            removed = removed.union(stored.where("is_replaced").select(_ROW_COLUMNS))
+        added = winners.select(_ROW_COLUMNS).withColumn("sign", F.lit(1))
+        return added.union(removed.withColumn("sign", F.lit(-1)))
+
+
+def _range_bounds(rows: DataFrame) -> DataFrame:
+    return (
+        active_durations(rows)
+        .groupBy("node_id", seq_range().alias("seq_range"))
+        .agg(F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"))
+    )
 
 
 class ActivityLedger:
-    """Each machine's sums and bounds over a ``CorrectedTrace``. Batch 0 is the stored trace."""
+    """Each machine's sums and bounds over a ``CorrectedTrace``. Batch 0 is the stored trace.
+
+    Bounds are also kept per machine and range. When a correction takes a machine's first or last
+    row away, the next one is found among those, without reading the rest of the trace.
+    """
 
     def __init__(self, stored: DataFrame, folder: str) -> None:
-        self._stored = stored
-        self._trace = CorrectedTrace(stored, folder)
-        schema = ", ".join(f"{name} bigint" for name in _ACTIVITY_COLUMNS)
-        self._table = BatchTable(stored.sparkSession, f"{folder}/activity", schema, ["node_id"])
+        def table(name: str, columns: list[str], keys: list[str]) -> BatchTable:
+            schema = ", ".join(f"{column} bigint" for column in columns)
+            return BatchTable(self._spark, f"{folder}/{name}", schema, keys, by_hash("node_id"))
+
+        self._spark, self._stored = stored.sparkSession, stored
+        self._trace = CorrectedTrace(self._spark, folder)
+        self._bounds = table("bounds", [*_RANGE_KEYS, "start_s", "end_s"], _RANGE_KEYS)
+        self._table = table("activity", _ACTIVITY_COLUMNS, ["node_id"])
 
     def load(self) -> DataFrame:
-        """Measure the stored trace, and return the activity of all its machines."""
-        return self._commit(machine_activity(self._stored), batch=0)
+        """Copy and measure the stored trace, and return the activity of all its machines."""
+        rows = self._trace.load(self._stored)
+        self._bounds.replace(_range_bounds(rows), batch=0)
+        return self._commit(machine_activity(rows), batch=0)
 
     def apply(self, messages: DataFrame, batch: int) -> DataFrame:
         """Apply a batch, and return the new activity of the machines that it touched.
 
         A machine that lost all its rows is among them, with null measures.
         """
-        self._trace.apply(messages, batch)
-        with scratch_scope(self._stored.sparkSession):
-            changes = materialize(self._trace.changes_in(batch))
-            previous = self._table.read(before=batch, keys=changes)
-            adjusted = materialize(adjust_activity(previous, changes))
-            activity = adjusted.where(~F.col("needs_rescan")).select(_ACTIVITY_COLUMNS)
-            unsure = adjusted.where("needs_rescan").select("node_id")
-            if count := unsure.count():
-                activity = activity.union(self._rescan(unsure, count, batch))
+        ranges = self._trace.apply(messages, batch)
+        with scratch_scope(self._spark):
+            signed = materialize(self._trace.signed_rows(ranges, batch))
+            touched = _range_bounds(signed).select(_RANGE_KEYS)
+            bounds = touched.join(_range_bounds(self._trace.rows(ranges, batch)), _RANGE_KEYS, "left")
+            self._bounds.upsert(bounds, batch, remove=F.col("start_s").isNull())
+
+            changes = activity_changes(signed)
+            adjusted = materialize(adjust_activity(self._table.read(batch, changes), changes))
+            restored = (
+                self._bounds.read(batch + 1, keys=adjusted.where("lost_bound"))
+                .groupBy("node_id")
+                .agg(F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"))
+            )
+            activity = adjusted.join(restored, "node_id", "left").withColumns(
+                {f"{side}_epoch": F.coalesce(f"{side}_s", f"{side}_epoch") for side in ("start", "end")}
+            )
             return self._commit(activity, batch)
 
-    def _rescan(self, machines: DataFrame, count: int, batch: int) -> DataFrame:
-        """Either way the trace is aggregated before it is shuffled by machine."""
-        if count <= MAX_BROADCAST_ROWS:
-            activity = machine_activity(self._trace.rows(batch + 1, F.broadcast(machines)))
-        else:
-            activity = machine_activity(self._trace.rows(batch + 1)).join(machines, "node_id")
-        return activity.select(_ACTIVITY_COLUMNS)
-
     def _commit(self, activity: DataFrame, batch: int) -> DataFrame:
         has_rows = F.col("interval_count") > 0
         self._table.upsert(activity, batch, remove=~has_rows)

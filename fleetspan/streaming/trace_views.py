@@ -19,7 +19,8 @@ from fleetspan.operators.activity import machine_activity, to_profiles
 from fleetspan.operators.intervals import active_ranges
 from fleetspan.operators.qualification import STANDARD_RULE, Rule
 from fleetspan.operators.trace_lines import parse_lenient
-from fleetspan.sources.batch_table import BatchTable
+from fleetspan.runtime import cached
+from fleetspan.sources.batch_table import BatchTable, by_range
 from fleetspan.sources.tables import PROFILE_SCHEMA
 from fleetspan.streaming.view import UpsertView
 
@@ -58,6 +59,7 @@ class DailyFleetActivity(UpsertView):
             f"{folder}/counted",
             "node_id bigint, block bigint, days bigint, new_days bigint",
             ["node_id", "block"],
+            by_range("block", 1),
         )
         self._dates = BatchTable(
             spark,
@@ -70,6 +72,10 @@ class DailyFleetActivity(UpsertView):
         return active_ranges(stream)
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            self._revise_dates(rows, batch)
+
+    def _revise_dates(self, rows: DataFrame, batch: int) -> None:
         start, end, day = F.col("start_s"), F.col("end_s"), F.col("day")
         days = rows.withColumn("day", F.explode(periods_of(start, end, DAY)))
         sums = [F.sum(name).alias(name) for name in ("machines", "active_seconds")]
@@ -132,6 +138,7 @@ class UsablePeriods(UpsertView):
             "node_id bigint, week bigint, ordinal bigint, previous_end bigint, "
             "start_s bigint, end_s bigint, row_count bigint, reported_seconds bigint",
             sessions.WEEK_KEYS,
+            by_range("week", 4),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -140,9 +147,10 @@ class UsablePeriods(UpsertView):
         return sessions.cut_by_week(ranges)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        held = self._weeks.read(before=batch, keys=rows.select(sessions.WEEK_KEYS).distinct())
-        merged = sessions.merge_within_weeks(held.select(rows.columns).union(rows))
-        self._weeks.upsert(merged, batch)
+        with cached(rows):
+            held = self._weeks.read(before=batch, keys=rows.select(sessions.WEEK_KEYS).distinct())
+            merged = sessions.merge_within_weeks(held.select(rows.columns).union(rows))
+            self._weeks.upsert(merged, batch)
 
     def read(self) -> DataFrame:
         periods = sessions.join_pieces(sessions.trim_to_pieces(self._weeks.read()))

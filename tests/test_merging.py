@@ -1,5 +1,7 @@
 """Stored tables under batches that come twice, out of order, or are stopped half-way."""
 
+from datetime import datetime, timezone
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,7 +11,7 @@ from fleetspan.jobs.merging import IncrementalProfiles, ProfileStore, TraceStore
 from fleetspan.plans import storage
 from fleetspan.runtime import small_table
 from fleetspan.sources.batch_table import BatchTable
-from fleetspan.sources.tables import read_table
+from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA, read_table
 from fleetspan.streaming import ledger
 from tests.building import THREE_GROUPS, profiles_of, rows_of
 from tests.comparing import assert_same_rows, run_sql
@@ -75,6 +77,7 @@ def test_folding_keeps_the_rows_and_spares_the_folders_of_earlier_runs(spark, tm
     assert dict(rows_of(table.read())) == expected
     layers = sorted(tuple(map(int, path.name.split("-"))) for path in tmp_path.iterdir())
     assert layers == [(0, 0), (0, 7), (8, 8), (8, 9), (9, 9), (10, 10)]
+    assert [int(folder[-10:]) for folder in table.superseded_folders()] == [0, 8, 9]
 
 
 def test_trace_store_ends_the_same_whatever_the_batches(spark, stored, feed, awkward_dir, tmp_path):
@@ -123,3 +126,45 @@ def test_refresh_picks_up_a_month_that_grew_even_if_too_large_to_broadcast(
     profiles.refresh(feed.where("logged_at < '2023-07-15'"))
     profiles.refresh(feed)
     assert_same_rows(profiles.read(), run_sql(storage.INCREMENTAL_PROFILE_REFRESH_SQL, awkward_dir))
+
+
+def one_message(spark, message_id, seq, node, start, end):
+    logged_at = datetime(2023, 7, 9, tzinfo=timezone.utc)
+    return small_table(spark, [(message_id, logged_at, seq, node, "1", start, end)], FEED_SCHEMA)
+
+
+def three_ranges(spark):
+    """One machine, up for ten seconds in each of three ranges of ``seq``."""
+    rows = [(n * ledger.SEQS_PER_RANGE, 1, "1", 100.0 * n, 100.0 * n + 10) for n in range(3)]
+    return small_table(spark, rows, INTERVAL_SCHEMA)
+
+
+def test_refresh_tells_feeds_of_equal_size_apart_and_reads_only_their_ranges(spark, tmp_path):
+    profiles = IncrementalProfiles(three_ranges(spark), str(tmp_path))
+    profiles.refresh(one_message(spark, 1, 5, 2, 0, 50))
+    # Deliberately corrupted, so that any read of the other two ranges fails.
+    untouched = list(tmp_path.glob("stored/*/*=[12]/part-*"))
+    assert len(untouched) == 2
+    for file in untouched:
+        file.write_text("no Parquet")
+    profiles.refresh(one_message(spark, 2, 0, 3, 0, 60))
+    bounds = rows_of(profiles.read(), "node_id", "start_epoch", "end_epoch")
+    assert bounds == [(1, 100, 210), (2, 0, 50), (3, 0, 60)]
+
+
+def test_a_trace_merge_rewrites_one_range_and_is_read_by_a_plain_scan(spark, tmp_path):
+    store = TraceStore.create(three_ranges(spark), str(tmp_path))
+    store.merge(one_message(spark, 7, ledger.SEQS_PER_RANGE, 2, 0, 50))
+    merged = store.read()
+    assert rows_of(merged, "node_id", "message_id") == [(1, None), (1, None), (2, 7)]
+    assert len(list(tmp_path.glob("*1/*/part-*"))) == 1
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_a_profile_merge_writes_only_its_own_rows(spark, tmp_path):
+    store = ProfileStore.create(profiles_of(spark, THREE_GROUPS), str(tmp_path))
+    for node in (1, 2):
+        store.merge(profiles_of(spark, THREE_GROUPS).where(F.col("node_id") == node))
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 12 + 2
+    assert rows_of(store.read().where("outcome != 'kept'"), "node_id") == [(2,)]

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from fleetspan import runtime
 from fleetspan.functions.epochs import WEEK
-from fleetspan.jobs.merging import TraceStore
 from fleetspan.operators import daily, sessions
 from fleetspan.operators.activity import availability_profile
+from fleetspan.operators.continuity import interval_leads
 from fleetspan.operators.trace_lines import parse_lenient
 from fleetspan.plans import charts, fleet, machines
 from fleetspan.sources.shards import by_machine
 from fleetspan.sources.tables import read_table
 from fleetspan.stats.groups import ROW_COUNT, with_group_values
 from fleetspan.stats.running import with_mean_ranks, with_running_total
+from fleetspan.streaming import ledger
 
 
 def plan_of(rows):
@@ -65,6 +66,12 @@ def test_the_sessions_of_a_single_machine_spread_over_tasks(spark, cluster_like)
     assert largest_task_share(sessions.join_pieces(sessions.pieces_of_ranges(ranges))) < 0.3
 
 
+def test_the_audit_of_a_single_machine_spreads_over_tasks(spark, awkward_dir, cluster_like):
+    rows = spark.range(0, 80 * WEEK, 1000).selectExpr("7L node_id", "id start_time", "id + 9 end_time")
+    assert largest_task_share(interval_leads(rows).where("lead_seconds = 991")) < 0.3
+    assert plan_of(machines.trace_continuity_audit(spark, awkward_dir)).count("FileScan") == 2
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -79,19 +86,14 @@ def test_a_key_with_half_the_rows_spreads_over_tasks(spark, cluster_like, operat
     assert largest_task_share(operator(rows).where("result > 0")) < 0.3
 
 
-def test_the_rows_of_a_very_common_seq_can_be_split(spark, awkward_dir, tmp_path, set_conf):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_the_rows_of_a_very_common_seq_are_split(spark, cluster_like, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", broadcast_rows)
     stored = spark.range(20_000, numPartitions=4).selectExpr(
         "greatest(id, 15000) seq", "id node_id", "'1' event_type", "0d start_time", "1d end_time"
     )
-    store = TraceStore.create(stored, str(tmp_path))
-    for _ in range(2):
-        store.merge(read_table(spark, awkward_dir, "interval_feed"))
-    merged = store.read()
-    merged.collect()
-    assert "skew=true" in plan_of(merged)
+    replaced = ledger.with_replaced(stored, spark.range(15_002).toDF("seq")).where("is_replaced")
+    assert replaced.count() == 15_002 and largest_task_share(replaced) < 0.3
 
 
 def test_scratch_tables_go_to_the_named_folder_and_end_with_their_scope(spark):
