@@ -6,29 +6,31 @@ would be quadratic in a fleet-wide outage, so seconds are treated by the size of
 * A *quiet* second has few machines and yields a bounded number of pairs for each stop.
 * Links that rest on *crowded* seconds alone are found between *kinds*: machines with the same
   crowded stops and the same threshold, which are all linked to each other and can be counted
-  without being paired. A crowd of kinds is split by further stops until it is small, or until all
-  its members do share several stops.
+  without being paired. Two kinds are compared at their rarest common stop, in tiles that report
+  only each kind's number of links and a spanning forest. The links themselves are never listed.
 
 Every candidate is checked against all its stops, so the result is exact.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspan.functions.numbers import quotient
-from fleetspan.functions.rows import computed_once, emit
+from fleetspan.functions.rows import emit
 from fleetspan.runtime import materialize, task_count
 from fleetspan.stats.components import connected_components
 from fleetspan.stats.groups import ROW_COUNT, with_group_values
 
-_KINDS_PER_TILE = 256
+_KINDS_PER_TILE = 1024
+_STOPS_PER_PRODUCT = 4096
 
 # A kind with at most this many crowded stops carries them in its row, and is compared on the spot.
-_MAX_LISTED_STOPS = 64
+_MAX_LISTED_STOPS = 1024
 
 
 def co_failure_groups(
@@ -48,7 +50,7 @@ def co_failure_groups(
     shared = materialize(
         with_group_values(stops, ["second"], split_by="node_id", crowd=ROW_COUNT)
         .where(F.col("crowd") > 1)
-        .select("node_id", "second", (F.col("crowd") > quiet_crowd).alias("is_crowded"))
+        .withColumn("is_crowded", F.col("crowd") > quiet_crowd)
     )
     machines = materialize(_linkable_machines(stops, shared, min_shared, min_shared_pct))
     crowded = shared.where("is_crowded").drop("is_crowded")
@@ -57,7 +59,7 @@ def co_failure_groups(
     degrees = edges.select(emit({"node_id": F.col(end), "links": 1} for end in ("a", "b")))
     in_crowds = machines.where(F.col("crowded") >= F.col("needed"))
     if not in_crowds.isEmpty():
-        crowd_edges, crowd_degrees = _crowd_links(in_crowds, crowded, min_shared)
+        crowd_edges, crowd_degrees = _crowd_links(in_crowds, crowded)
         edges, degrees = edges.unionByName(crowd_edges), degrees.unionByName(crowd_degrees)
 
     members = connected_components(edges).toDF("node_id", "group_id")
@@ -99,9 +101,10 @@ def _linked_pairs(pairs: DataFrame, crowded: DataFrame, machines: DataFrame) ->
         F.greatest("needed_a", "needed_b").alias("needed"),
         "quiet",
     ).where(F.col("quiet") + F.col("most_overlap") >= F.col("needed"))
+    stops = crowded.select("node_id", "second")
     overlaps = (
-        possible.join(crowded.toDF("a", "second"), "a")
-        .join(crowded.toDF("b", "second"), ["b", "second"], "semi")
+        possible.join(stops.toDF("a", "second"), "a")
+        .join(stops.toDF("b", "second"), ["b", "second"], "semi")
         .groupBy("a", "b")
         .agg(F.count("*").alias("overlap"))
     )
@@ -127,9 +130,7 @@ def _quiet_links(quiet: DataFrame, crowded: DataFrame, machines: DataFrame) -> D
     return links.where(F.col("overlap") < F.col("needed")).select("a", "b")
 
 
-def _crowd_links(
-    machines: DataFrame, crowded: DataFrame, min_shared: int
-) -> tuple[DataFrame, DataFrame]:
+def _crowd_links(machines: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links by crowded seconds alone: edges that connect them, and each machine's count."""
     likeness = ["print_high", "print_low", "crowded", "needed"]
     members = materialize(
@@ -138,15 +139,9 @@ def _crowd_links(
         )
     )
     kinds = members.where(F.col("node_id") == F.col("kind"))
-    links = _links_between_kinds(kinds, crowded, min_shared)
+    edges, in_linked_kinds = _links_between_kinds(kinds, crowded)
 
     # A machine is linked to all others of its own kind and to all of each linked kind.
-    in_linked_kinds = (
-        links.union(links.select("b", "a"))
-        .join(kinds.select(F.col("kind").alias("b"), "size"), "b")
-        .groupBy(F.col("a").alias("kind"))
-        .agg(F.sum("size").alias("size"))
-    )
     in_own_kind = members.select("kind", "node_id", F.lit(1).alias("size"))
     tally = in_own_kind.unionByName(in_linked_kinds, allowMissingColumns=True)
     degrees = (
@@ -154,74 +149,117 @@ def _crowd_links(
         .dropna(subset="node_id")
         .select("node_id", (F.col("reach") - 1).alias("links"))
     )
-    return links.union(members.select("node_id", "kind")), degrees
+    return edges.union(members.select("node_id", "kind")), degrees
 
 
-def _links_between_kinds(kinds: DataFrame, crowded: DataFrame, min_shared: int) -> DataFrame:
-    stops = crowded.toDF("kind", "second")
-    listings = (
-        kinds.where(F.col("crowded") <= _MAX_LISTED_STOPS)
-        .join(stops, "kind")
-        .groupBy("kind", "needed")
-        .agg(F.sort_array(F.collect_list("second")).alias("listed"))
+def _links_between_kinds(kinds: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges that connect linked kinds, and rows that add up the ``size`` of each one's partners."""
+    tile = ["second", "low", "high"]
+    met = materialize(
+        _seats(kinds, crowded)
+        .repartition(task_count(kinds.sparkSession), *tile)
+        .groupBy(tile)
+        .applyInArrow(_compare_tile, "a bigint, b bigint, size bigint")
+        .groupBy("a", "b", F.col("size").isNotNull().alias("is_checked"))
+        .agg(F.sum("size").alias("size"))
     )
-    attendance = _gatherings(kinds, stops, min_shared).join(listings, "kind", "left")
-    met = materialize(_meetings(attendance))
-    unchecked = met.where(~F.col("is_checked")).distinct().withColumn("quiet", F.lit(0))
-    checked = materialize(_linked_pairs(unchecked, crowded, kinds).select("a", "b"))
-    return met.where("is_checked").select("a", "b").union(checked)
+    found, unchecked = met.where("is_checked").drop("is_checked"), met.where("NOT is_checked")
+    if not unchecked.isEmpty():
+        links = _linked_pairs(unchecked.withColumn("quiet", F.lit(0)), crowded, kinds)
+        both_ways = links.select(emit({"a": F.col(a), "b": F.col(b)} for a, b in ("ab", "ba")))
+        sizes = kinds.select(F.col("kind").alias("b"), "size")
+        found = found.unionByName(materialize(both_ways.join(sizes, "b")))
+    return found.select("a", "b"), found.select(F.col("a").alias("kind"), "size")
 
 
-def _gatherings(kinds: DataFrame, stops: DataFrame, depth: int) -> DataFrame:
-    """One row per ``gathering``, up to ``depth`` seconds that several kinds share, and member.
+def _seats(kinds: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The kinds of each crowded second, in a tile for every two blocks of them.
 
-    Each member takes the cheaper of two ways. It ``seeks`` its partners among the others at once,
-    or it moves on to one smaller gathering for each of its later stops.
+    Linked kinds share ``needed`` stops, so their rarest common one is not among the last
+    ``needed - 1`` of either. A kind stays away from those, which are the largest outages.
     """
-    arrivals = kinds.join(stops, "kind").select("kind", "crowded", F.array("second"))
-    levels = []
-    for level in range(1, depth + 1):
-        arrivals = arrivals.toDF("kind", "crowded", "gathering")
-        members = materialize(
-            with_group_values(arrivals, ["gathering"], split_by="kind", present=ROW_COUNT)
-            .where(F.col("present") > 1)
-            .withColumn("seeks", F.lit(level == depth) | (F.col("present") <= F.col("crowded")))
-        )
-        levels.append(members)
-        arrivals = (
-            members.where(~F.col("seeks"))
-            .join(stops, "kind")
-            .where(F.col("second") > F.array_max("gathering"))
-            .select("kind", "crowded", F.array_append("gathering", F.col("second")))
-        )
-    return reduce(DataFrame.union, levels)
+    stop = F.struct("crowd", "second")
+    stops = kinds.select("node_id", "size", "needed", "crowded").join(crowded, "node_id")
+    facts, is_listed = stops.drop("crowd", "second").columns, F.col("crowded") <= _MAX_LISTED_STOPS
+    rare = F.slice("listed", 1, (F.col("crowded") - F.col("needed") + 1).cast("int"))
+    attendance = (
+        stops.where(is_listed)
+        .groupBy(facts)
+        .agg(F.sort_array(F.collect_list(stop)).alias("listed"))
+        .select(*facts, F.col("listed.second").alias("stops"), F.posexplode(rare).alias("place", "stop"))
+        .select(*facts, "stops", "place", "stop.*")
+        .unionByName(stops.where(~is_listed), allowMissingColumns=True)
+    )
+    blocks = F.ceil(F.col("present") / _KINDS_PER_TILE)
+    return (
+        with_group_values(attendance, ["second"], split_by="node_id", present=ROW_COUNT)
+        .where(F.col("present") > 1)
+        .withColumn("block", F.pmod(F.xxhash64("node_id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+
 
+def _common_stops(owners: np.ndarray, stops: np.ndarray, left: slice, right: slice) -> np.ndarray:
+    """How many stops each of the ``left`` owners shares with each other one on the ``right``."""
+    _, number, holders = np.unique(stops, return_inverse=True, return_counts=True)
+    is_shared = holders[number] > 1
+    part, column = np.divmod((np.cumsum(holders > 1) - 1)[number[is_shared]], _STOPS_PER_PRODUCT)
+    counts = np.zeros((left.stop, right.stop - right.start), np.float32)
+    for chosen in (part == index for index in np.unique(part)):
+        holds = np.zeros((right.stop, column[chosen].max() + 1), np.float32)
+        holds[owners[is_shared][chosen], column[chosen]] = 1
+        counts += holds[left] @ holds[right].T
+    return counts
 
-def _meetings(attendance: DataFrame) -> DataFrame:
-    """The seekers' possible partners, worked out in tiles so that a large gathering spreads out.
 
-    Two kinds with ``listed`` stops are checked here, and kept only in the gathering of their first
-    common stops, so each such link appears once. Other pairs can repeat and are yet to be checked.
+def _least_connected(is_link: np.ndarray, left: slice, right: slice) -> np.ndarray:
+    """For each row of a tile, the first row that links connect it with."""
+    roots, before = np.arange(right.stop, dtype=np.int32), None
+    while not np.array_equal(roots, before):
+        before = roots.copy()
+        for own, other, links in ((right, left, is_link.T), (left, right, is_link)):
+            least = np.where(links, roots[other], np.int32(right.stop)).min(axis=1)
+            roots[own] = np.minimum(roots[own], least)
+        roots = roots[roots]
+    return roots
+
+
+def _compare_tile(tile: pa.Table) -> pa.Table:
+    """Per linked kind ``a``: a kind ``b`` that it is connected to, and its partners' ``size``.
+
+    A link counts only in the tile of the pair's rarest common stop. A pair with a kind whose stops
+    are not listed is returned with a null size, and is yet to be checked.
     """
-    keys, tiles = ["gathering", "tile"], F.ceil(F.col("present") / _KINDS_PER_TILE)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    seekers = attendance.where("seeks").withColumn("tile", every_tile)
-    others = attendance.withColumn("tile", F.pmod(F.xxhash64("kind"), tiles))
-    common, gathering = F.col("common"), F.col("gathering")
-    is_first_meeting = F.slice(common, 1, F.size(gathering)) == gathering
-    is_link = (F.size(common) >= F.col("needed")) & is_first_meeting
-    return (
-        seekers.repartition(task_count(attendance.sparkSession), *keys)
-        .alias("a")
-        .join(others.alias("b"), keys)
-        .where(~F.col("b.seeks") | (F.col("a.kind") < F.col("b.kind")))
-        .select(
-            F.least("a.kind", "b.kind").alias("a"),
-            F.greatest("a.kind", "b.kind").alias("b"),
-            F.greatest("a.needed", "b.needed").alias("needed"),
-            gathering,
-            computed_once(common=F.array_intersect("a.listed", "b.listed")),
-        )
-        .where(common.isNull() | is_link)
-        .select("a", "b", common.isNotNull().alias("is_checked"))
-    )
+    tile = tile.sort_by([("block", "ascending"), ("node_id", "ascending")])
+    names = ("node_id", "size", "needed", "crowded", "block", "low", "high")
+    ids, sizes, needed, crowded, block, low, high = (tile[name].to_numpy() for name in names)
+    left, right = slice(0, np.sum(block == low)), slice(np.sum(block != high), len(ids))
+    if not (len(ids[left]) and len(ids[right])):
+        return pa.table(dict.fromkeys(("a", "b", "size"), ids[:0]))
+
+    listed = tile["stops"].combine_chunks()
+    owners, stops = pc.list_parent_indices(listed).to_numpy(), listed.flatten().to_numpy()
+    places = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    is_rarer = places < tile["place"].fill_null(0).to_numpy()[owners]
+    enough, differ = np.maximum.outer(needed[left], needed[right]), ids[left, None] != ids[right]
+    is_link = differ & (_common_stops(owners, stops, left, right) >= enough)
+    counts_here = is_link & (_common_stops(owners[is_rarer], stops[is_rarer], left, right) == 0)
+    partners = np.zeros_like(sizes)
+    partners[left], partners[right] = counts_here @ sizes[right], sizes[left] @ counts_here
+
+    # A kind points into its own block where it can, so that its edges in other tiles are the same.
+    roots = _least_connected(is_link, left, right)
+    _, firsts, group = np.unique(2 * roots + (block == high), return_index=True, return_inverse=True)
+    parents = firsts[group]
+    parents[firsts] = roots[firsts]
+    linked = pa.table({"a": ids, "b": ids[parents], "size": partners})
+    linked = linked.filter((partners > 0) | (ids != ids[parents]))
+    if not listed.null_count:
+        return linked
+
+    unlisted = listed.is_null().to_numpy(False)
+    could_link = differ & (np.minimum.outer(crowded[left], crowded[right]) >= enough)
+    a, b = np.nonzero(could_link & (unlisted[left, None] | unlisted[right]))
+    a, b = np.sort([ids[left][a], ids[right][b]], axis=0)
+    return pa.concat_tables([linked, pa.table([a, b, pa.nulls(len(a), pa.int64())], linked.column_names)])
