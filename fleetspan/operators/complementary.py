@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +14,13 @@ from fleetspan.functions.epochs import HOUR, HOURS_PER_WEEK, WEEK, period_of
 from fleetspan.functions.rows import emit
 from fleetspan.operators.intervals import active_ranges
 from fleetspan.operators.sessions import pieces_of_ranges
-from fleetspan.runtime import materialize, spread
+from fleetspan.runtime import materialize, small_table
+from fleetspan.stats.running import with_running_total
 
-_GROUP_SCHEMA = (
-    "node_id bigint, group_id bigint, group_size bigint, availability double, "
-    "expected_coverage double"
-)
+# A habit grades a machine's up time in each part of the day and on its quietest weekday. There are
+# at most 4 ** 7 of them, whatever the size of the fleet.
+_PARTS_OF_DAY = 6
+_GRADES = 4
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,6 @@ class GroupingPolicy:
     min_availability: float = 0.1
     max_availability: float = 0.9
     half_life_weeks: float = 4.0
-    pool_size: int = 512
 
 
 def complementary_groups(
@@ -46,18 +46,16 @@ def complementary_groups(
     ``observed_coverage`` is the share of the next ``trial_weeks`` in which a member really was up.
     Groups of leftovers that fall short of the target are kept, with ``meets_target`` false.
 
-    The best grouping is a set-cover problem, so this is a heuristic: machines are hashed into
-    pools that each mirror the fleet's mix of habits, and every pool is grouped greedily.
+    The best grouping is a set-cover problem, so this is a heuristic. It combines habits rather than
+    machines: a good combination is filled as often as the whole fleet allows, and the machines left
+    over go into the next ones.
     """
     relative = {name: F.col(name) - planned_at for name in ("start_s", "end_s")}
     pieces = pieces_of_ranges(active_ranges(intervals).withColumns(relative))
-    habits = materialize(_weekly_habits(pieces.where(F.col("week") < 0), policy))
-    pools = max(1, math.ceil(habits.count() / policy.pool_size))
-    groups = materialize(
-        spread(habits.withColumn("pool", F.pmod(F.xxhash64("node_id"), pools)), "pool")
-        .groupBy("pool")
-        .applyInPandas(lambda pool: _group_pool(pool, policy), _GROUP_SCHEMA)
-    )
+    weekly = _weekly_habits(pieces.where(F.col("week") < 0), policy)
+    schema = "node_id bigint, availability double, down array<double>, habit bigint"
+    machines = materialize(weekly.mapInPandas(_with_habits, schema))
+    groups = materialize(_fill_seats(machines, _plan_seats(machines, policy)))
 
     trial = pieces.where(F.col("week").between(0, trial_weeks - 1)).join(groups, "node_id")
     covered = (
@@ -108,15 +106,25 @@ def _weekly_habits(history: DataFrame, policy: GroupingPolicy) -> DataFrame:
     )
 
 
-def _chance_down(pool: pd.DataFrame) -> np.ndarray:
+def _chance_down(batch: pd.DataFrame) -> np.ndarray:
     """Machines by hours of the week. Rounding keeps the order of summation out of the choices."""
-    steps, missed = np.zeros((2, len(pool), HOURS_PER_WEEK + 1))
-    cells = np.repeat(np.arange(len(pool)), pool["hour"].map(len)), np.concatenate(pool["hour"])
-    steps[cells], missed[cells] = np.concatenate(pool["step"]), np.concatenate(pool["missed"])
-    up = (steps.cumsum(axis=1) - missed)[:, :-1] / pool[["exposure"]].to_numpy()
+    steps, missed = np.zeros((2, len(batch), HOURS_PER_WEEK + 1))
+    cells = np.repeat(np.arange(len(batch)), batch["hour"].map(len)), np.concatenate(batch["hour"])
+    steps[cells], missed[cells] = np.concatenate(batch["step"]), np.concatenate(batch["missed"])
+    up = (steps.cumsum(axis=1) - missed)[:, :-1] / batch[["exposure"]].to_numpy()
     return (1 - up).clip(0, 1).round(6)
 
 
+def _with_habits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        down = _chance_down(batch)
+        parts = down.reshape(len(batch), 7, _PARTS_OF_DAY, -1).mean(axis=3)
+        traits = np.column_stack([parts.mean(axis=1), parts.mean(axis=2).max(axis=1)])
+        grades = np.minimum(traits * _GRADES, _GRADES - 1).astype(int)
+        habit = grades @ _GRADES ** np.arange(traits.shape[1])
+        yield batch[["node_id", "availability"]].assign(down=list(down), habit=habit)
+
+
 def _next_member(gaps: np.ndarray, down: np.ndarray, seats: int, allowed: float) -> int:
     """The candidate whose up time fits the group's gaps best, among those that keep it on course.
 
@@ -130,20 +138,68 @@ def _next_member(gaps: np.ndarray, down: np.ndarray, seats: int, allowed: float)
     return np.where(on_course, fit, -np.inf).argmax()
 
 
-def _group_pool(pool: pd.DataFrame, policy: GroupingPolicy) -> pd.DataFrame:
-    pool = pool.sort_values(["availability", "node_id"], ascending=[False, True], ignore_index=True)
-    down, ids, allowed = _chance_down(pool), pool["node_id"].to_numpy(), 1 - policy.target_coverage
-    group_ids, sizes, coverage = ids.copy(), np.ones_like(ids), np.zeros(len(pool))
-    free = list(range(len(pool)))
-    while free:
-        members = [free.pop(0)]
-        gaps = down[members[0]]
-        while free and len(members) < policy.max_size and gaps.mean() > allowed:
-            choice = _next_member(gaps, down[free], policy.max_size - len(members), allowed)
-            members.append(free.pop(choice))
+def _combinations(
+    down: np.ndarray, counts: np.ndarray, policy: GroupingPolicy
+) -> Iterator[tuple[list[int], int]]:
+    """Lists of habits, each with the number of its groups, that use up all machines."""
+    left, allowed, weakness = counts.copy(), 1 - policy.target_coverage, down.mean(axis=1)
+    while left.any():
+        members, gaps, spare = [], np.ones(HOURS_PER_WEEK), left.copy()
+        while not members or spare.any() and len(members) < policy.max_size and gaps.mean() > allowed:
+            free, seats = np.flatnonzero(spare), policy.max_size - len(members)
+            choice = _next_member(gaps, down[free], seats, allowed) if members else weakness[free].argmin()
+            members.append(free[choice])
+            spare[members[-1]] -= 1
             gaps = gaps * down[members[-1]]
-        group_ids[members], sizes[members] = ids[members].min(), len(members)
-        coverage[members] = 1 - gaps.mean()
-    return pool[["node_id", "availability"]].assign(
-        group_id=group_ids, group_size=sizes, expected_coverage=coverage
+        copies = (left[members] // (left - spare)[members]).min()
+        left -= copies * (left - spare)
+        yield members, copies
+
+
+def _plan_seats(machines: DataFrame, policy: GroupingPolicy) -> DataFrame:
+    """Which ranks of each habit, ``first`` to ``last``, serve which ``combination``.
+
+    Each combination leaves one habit with less than a group needs, so the habits bound this table.
+    """
+    typical = (
+        machines.select("habit", F.posexplode("down").alias("hour", "down"))
+        .groupBy("habit", "hour")
+        .agg(F.avg(F.col("down").cast("decimal(7, 6)")).cast("double").alias("down"), F.count("*").alias("count"))
+        .toArrow()
+        .sort_by([("habit", "ascending"), ("hour", "ascending")])
+    )
+    habits, down, counts = (
+        typical[name].to_numpy().reshape(-1, HOURS_PER_WEEK) for name in ("habit", "down", "count")
+    )
+    seats, taken = [], np.zeros(len(habits), int)
+    for number, (members, copies) in enumerate(_combinations(down, counts[:, 0], policy)):
+        for member in members:
+            seats.append((habits[member, 0], number, taken[member] + 1, taken[member] + copies))
+            taken[member] += copies
+    schema = "habit bigint, combination bigint, first bigint, last bigint"
+    return small_table(machines.sparkSession, seats, schema)
+
+
+def _fill_seats(machines: DataFrame, seats: DataFrame) -> DataFrame:
+    """Deal the machines out. A group's coverage is that of its real members, not their habits'."""
+    all_down = F.aggregate(
+        "members.down",
+        F.array_repeat(F.lit(1.0), HOURS_PER_WEEK),
+        lambda gaps, down: F.zip_with(gaps, down, lambda a, b: a * b),
+    )
+    coverage = 1 - F.aggregate(all_down, F.lit(0.0), lambda a, b: a + b) / HOURS_PER_WEEK
+    member = F.struct("node_id", "availability", "down")
+    return (
+        with_running_total(machines, "rank", order="node_id", by=["habit"])
+        .join(F.broadcast(seats), "habit")
+        .where(F.col("rank").between(F.col("first"), F.col("last")))
+        .groupBy("combination", F.col("rank") - F.col("first"))
+        .agg(
+            F.min("node_id").alias("group_id"),
+            F.count("*").alias("group_size"),
+            F.sort_array(F.collect_list(member)).alias("members"),
+        )
+        .withColumn("expected_coverage", coverage)
+        .select("group_id", "group_size", "expected_coverage", F.inline("members"))
+        .select("node_id", "group_id", "group_size", "availability", "expected_coverage")
     )
