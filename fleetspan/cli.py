@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspan.jobs import checking, loading, merging, report, trace_jobs
+from fleetspan.jobs import checking, curating, loading, merging, report, trace_jobs
 from fleetspan.operators.qualification import STANDARD_RULE
 from fleetspan.plans.catalog import analyses
 from fleetspan.runtime import build_session, scratch_scope
@@ -116,6 +116,19 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     profiles.refresh(_feed(spark, args.feed))
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """replace the cleaned timeline, its trace text and the rows set aside"""
+    files.require_apart(spark, args.intervals, args.output)
+    curating.repair_trace(_intervals(spark, args.intervals), args.output)
+
+
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """replace the table of all versions of the trace's rows"""
+    for source in (args.intervals, args.feed):
+        files.require_apart(spark, source, args.output)
+    curating.write_history(_intervals(spark, args.intervals), _feed(spark, args.feed), args.output)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """start or resume a live view over a folder of arriving files"""
     view, open_stream = _VIEWS[args.view]
@@ -170,6 +183,8 @@ def _parser() -> ArgumentParser:
     shard.add_argument("--replace", action="store_true")
     add("daily", _daily, "intervals", "output")
     add("refresh", _refresh, "intervals", "feed", "output")
+    add("repair", _repair, "intervals", "output")
+    add("history", _history, "intervals", "feed", "output")
     for follow in (
         add("follow", _follow, "arrivals", "output", view=list(_VIEWS)),
         add("follow-qualification", _follow_qualification, "intervals", "arrivals", "output"),

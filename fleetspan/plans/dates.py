@@ -13,3 +13,6 @@ EARLY_JOINERS_BEFORE = epoch_of(date(2022, 9, 1))
 # Models are tested on the trace's last month or last two weeks.
 LAST_MONTH = (date(2023, 6, 1), date(2023, 7, 1))
 LAST_FORTNIGHT = epoch_of(date(2023, 6, 17))
+
+# The month starts with 300 days of trace before them and 30 after.
+BACKTEST_DATES = (date(2022, 11, 1), date(2022, 12, 1), *(date(2023, m, 1) for m in range(1, 7)))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetspan.jobs.curating import repair_trace, write_history
 from fleetspan.jobs.loading import TRACE_SHARDS, shard_inventory, write_trace_shards
 from fleetspan.jobs.merging import IncrementalProfiles, ProfileStore, TraceStore
 from fleetspan.plans import machines
-from fleetspan.plans.sql_parts import PROFILES_OF_TRACE, STORED_ACTIVITY
+from fleetspan.plans.sql_parts import PROFILES_OF_TRACE, STORED_ACTIVITY, USABLE_ROWS
 from fleetspan.runtime import scratch_path
 from fleetspan.sources.profile_csv import export_profile_csv, read_profile_csv, write_profile_csv
 from fleetspan.sources.tables import PROFILE_COLUMNS, read_table
@@ -101,3 +102,50 @@ SELECT * EXCLUDE (qualified),
        if(node_id IN (SELECT node_id FROM saved_profiles), 'updated', 'inserted') AS outcome
 FROM profiles
 UNION ALL SELECT *, 'kept' FROM saved_profiles ANTI JOIN profiles USING (node_id)"""
+
+
+def trace_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trace cleaned into one state per machine and second, with its holes marked."""
+    stored = read_table(spark, data_dir, "state_intervals")
+    return repair_trace(stored, scratch_path(spark, "repaired"))
+
+
+TRACE_REPAIR_JOB_SQL = f"""WITH trace AS (SELECT * FROM state_intervals), {USABLE_ROWS},
+claims AS (SELECT * FROM usable WHERE event_type IN ('0', '1') AND e > s),
+stretches AS (
+    SELECT node_id, t, lead(t) OVER (PARTITION BY node_id ORDER BY t) AS u
+    FROM (SELECT node_id, s AS t FROM claims UNION SELECT node_id, e FROM claims)
+    QUALIFY u IS NOT NULL
+),
+settled AS (
+    SELECT x.node_id, t, u, if(count(DISTINCT event_type) = 2, u - t, 0) AS disputed,
+           CASE first(event_type ORDER BY s DESC, seq DESC, event_type DESC)
+               WHEN '1' THEN 'up' WHEN '0' THEN 'down' ELSE 'unknown' END AS state
+    FROM stretches x LEFT JOIN claims c ON c.node_id = x.node_id AND s <= t AND e >= u
+    GROUP BY x.node_id, t, u
+),
+numbered AS (
+    SELECT *, count(*) FILTER (state IS DISTINCT FROM previous)
+        OVER (PARTITION BY node_id ORDER BY t) AS period_no
+    FROM (SELECT *, lag(state) OVER (PARTITION BY node_id ORDER BY t) AS previous FROM settled)
+)
+SELECT node_id, period_no, state, min(t) AS start_epoch, max(u) AS end_epoch,
+       sum(disputed)::BIGINT AS disputed_seconds
+FROM numbered GROUP BY ALL"""
+
+
+def trace_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every trace row, with the period in which it was current."""
+    tables = (read_table(spark, data_dir, name) for name in ("state_intervals", "interval_feed"))
+    return write_history(*tables, scratch_path(spark, "history"))
+
+
+TRACE_HISTORY_JOB_SQL = """
+SELECT seq, row_number() OVER w AS version_no, message_id, logged_at AS valid_from,
+       lead(logged_at) OVER w AS valid_to, node_id, event_type, start_time, end_time
+FROM (SELECT DISTINCT * FROM interval_feed)
+WINDOW w AS (PARTITION BY seq ORDER BY logged_at, message_id)
+UNION ALL
+SELECT seq, 0, NULL, NULL, replaced_at, node_id, event_type, start_time, end_time
+FROM state_intervals
+LEFT JOIN (SELECT seq, min(logged_at) AS replaced_at FROM interval_feed GROUP BY seq) USING (seq)"""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspan.jobs.loading import write_daily_activity
-from fleetspan.operators import daily, reliability, sessions
-from fleetspan.plans.dates import TRACE_CLOSE
+from fleetspan.operators import daily, hindsight, neighbours, reliability, sessions
+from fleetspan.plans.dates import BACKTEST_DATES, TRACE_CLOSE
 from fleetspan.plans.sql_parts import SESSION_DAYS, SESSIONS
 from fleetspan.runtime import scratch_path
 from fleetspan.sources.tables import read_table
@@ -151,3 +154,54 @@ def uptime_weibull_fit(
 ) -> DataFrame:
     """Whether each machine gets safer or riskier the longer it stays up, as a Weibull fit."""
     return reliability.uptime_weibull(active_sessions(spark, data_dir), trace_close)
+
+
+def qualification_backtest(
+    spark: SparkSession, data_dir: str, dates: Sequence[date] = BACKTEST_DATES
+) -> DataFrame:
+    """What the machines that did or did not qualify at past dates delivered in the next 30 days."""
+    return hindsight.qualification_backtest(read_table(spark, data_dir, "state_intervals"), dates)
+
+
+QUALIFICATION_BACKTEST_SQL = f"""WITH {SESSIONS},
+cutoffs AS (
+    SELECT day::DATE AS as_of, epoch(day)::BIGINT AS t
+    FROM generate_series(DATE '2022-11-01', DATE '2023-06-01', INTERVAL 1 MONTH) months(day)
+),
+past AS (
+    SELECT node_id, as_of, sum(greatest(least(e, t) - s, 0)) AS seconds,
+           max(least(e, t)) - min(s) AS span
+    FROM active JOIN cutoffs ON s < t GROUP BY ALL
+),
+deliveries AS (
+    SELECT node_id, as_of, sum(least(e, t + 2592000) - greatest(s, t)) AS delivered
+    FROM sessions JOIN cutoffs ON e > t AND s < t + 2592000 GROUP BY ALL
+)
+SELECT as_of, span >= 25920000 AND 24 * seconds >= span AS qualified, count(*) AS machines,
+       count(*) FILTER (delivered >= 108000) AS delivering_machines,
+       count(*) FILTER (delivered IS NULL) AS absent_machines,
+       coalesce(sum(delivered), 0)::BIGINT AS delivered_seconds
+FROM past LEFT JOIN deliveries USING (node_id, as_of) GROUP BY ALL"""
+
+
+def best_save_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often computations should save on each machine, and the gain over one fleet setting."""
+    return hindsight.best_save_interval(sessions.join_pieces(_pieces(spark, data_dir)))
+
+
+BEST_SAVE_INTERVAL_SQL = f"""WITH {SESSIONS},
+tried AS (
+    SELECT node_id, m, sum(e - s)::BIGINT AS up, sum((e - s) // (60 * m + 60))::BIGINT * 60 AS saves
+    FROM (SELECT *, unnest([5, 15, 30, 60, 120, 240, 480]) AS m FROM sessions) GROUP BY ALL
+),
+fleet AS (SELECT m FROM tried GROUP BY m ORDER BY sum(saves * m) DESC, m LIMIT 1)
+SELECT node_id, own.m AS best_minutes, own.saves * own.m AS kept_seconds,
+       own.saves AS saving_seconds, own.up - own.saves * (own.m + 1) AS lost_seconds,
+       common.m AS fleet_minutes, own.saves * own.m - common.saves * common.m AS gain_seconds
+FROM tried own JOIN (FROM tried JOIN fleet USING (m)) common USING (node_id)
+QUALIFY row_number() OVER (PARTITION BY node_id ORDER BY own.saves * own.m DESC, own.m) = 1"""
+
+
+def similar_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each machine with a week of up hours, five others that are up in nearly the same ones."""
+    return neighbours.similar_machines(_pieces(spark, data_dir))

@@ -11,9 +11,10 @@ from fleetspan.functions.epochs import DAY, HOUR, WEEK
 from fleetspan.operators import co_failure
 from fleetspan.operators.complementary import GroupingPolicy, complementary_groups
 from fleetspan.operators.intervals import active_ranges
-from fleetspan.operators.sessions import session_pieces
+from fleetspan.operators.neighbours import similar_machines
+from fleetspan.operators.sessions import active_sessions, session_pieces
 from fleetspan.plans.dates import LAST_FORTNIGHT
-from fleetspan.runtime import small_table
+from fleetspan.runtime import materialize, small_table
 from fleetspan.sources.tables import read_table
 from fleetspan.stats.components import connected_components
 from tests.building import rows_of, trace_of
@@ -75,6 +76,22 @@ def test_a_fleet_that_fails_as_one_is_counted_without_its_200_million_pairs(spar
     assert groups_of_stops(spark, stops) == [(node, 0, 20_000, 19_999) for node in machines]
 
 
+def test_overlapping_outages_write_a_few_rows_per_machine_and_not_their_links(spark, monkeypatch):
+    written = []
+
+    def counted(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(co_failure, "materialize", counted)
+    is_hit = np.random.default_rng(0).random((3000, 20)) < 0.4
+    is_link = (is_hit.astype(float) @ is_hit.T >= 3) & ~np.eye(len(is_hit), dtype=bool)
+    found = groups_of_stops(spark, {n: 10 * np.flatnonzero(hits) for n, hits in enumerate(is_hit)})
+    degrees = [(node, links) for node, links in enumerate(is_link.sum(axis=1)) if links]
+    assert found == [(node, degrees[0][0], len(degrees), links) for node, links in degrees]
+    assert max(table.count() for table in written) <= is_hit.sum() < is_link.sum() / 200
+
+
 def test_shifts_that_tile_the_day_are_put_together(spark):
     def shift(first_hour, hours, days=range(-28, 14)):
         return [(d * DAY + first_hour * HOUR, d * DAY + (first_hour + hours) * HOUR) for d in days]
@@ -90,7 +107,7 @@ def test_shifts_that_tile_the_day_are_put_together(spark):
 
 def test_planned_groups_beat_random_ones_on_time_they_have_not_seen(spark, data_root):
     trace = read_table(spark, str(data_root / "sf0.1"), "state_intervals")
-    policy = GroupingPolicy(pool_size=200)
+    policy = GroupingPolicy()
     groups = complementary_groups(trace, LAST_FORTNIGHT, policy=policy).toPandas()
     assert groups.node_id.is_unique and groups.group_size.max() <= policy.max_size
     groups = groups[groups.meets_target]
@@ -109,3 +126,24 @@ def test_planned_groups_beat_random_ones_on_time_they_have_not_seen(spark, data_
     observed = groups.groupby("group_id").observed_coverage.first()
     assert observed.tolist() == approx(planned.tolist(), abs=0.005)
     assert planned.mean() > 0.9 and 1 - planned.mean() < 0.75 * (1 - shuffled.mean())
+
+
+def test_neighbours_are_near_the_true_ones_even_from_small_blocks(spark, data_root):
+    trace = read_table(spark, str(data_root / "sf0.1"), "state_intervals")
+    up = {}
+    for node, own in active_sessions(trace).toPandas().groupby("node_id"):
+        times = np.sort(own[["start_epoch", "end_epoch"]].to_numpy(), axis=None)
+        elapsed = np.cumsum(np.diff(times, prepend=times[0]) * (np.arange(len(times)) % 2))
+        hours = np.arange(times[0] // HOUR, times[-1] // HOUR + 2)
+        up[node] = hours[:-1][np.diff(np.interp(hours * HOUR, times, elapsed)) >= HOUR / 2]
+    row = {node: i for i, node in enumerate(node for node in up if len(up[node]) >= 168)}
+    every_hour = np.unique(np.concatenate(list(up.values())))
+    is_up = np.array([np.isin(every_hour, up[node], kind="table") for node in row], np.float32)
+    shared, sizes = (is_up @ is_up.T).astype(float), is_up.sum(axis=1)
+    exact = shared / (sizes[:, None] + sizes - shared) - 2 * np.eye(len(row))
+
+    found = rows_of(similar_machines(session_pieces(trace), block_size=32))
+    assert [entry[:2] for entry in found] == [(node, place) for node in row for place in range(1, 6)]
+    assert all(value == exact[row[node], row[other]] for node, _, other, value in found)
+    best = -np.sort(-exact)[:, :5].ravel()
+    assert np.mean([entry[3] for entry in found] >= best - 0.05) >= 0.9
