@@ -57,7 +57,9 @@ def apply_sliced(function: Callable[[], ArrayFunction], values: Column, schema:
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from (function()(batch[part]) for part in slices(batch))
+            for part in slices(batch):
+                yield function()(batch[part])
+                pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into filters and running it twice.
     return F.arrow_udf(apply, schema).asNondeterministic()(values)

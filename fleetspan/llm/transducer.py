@@ -17,8 +17,7 @@ from os.path import commonprefix
 
 MAX_TRANSITIONS = 400_000
 
-# The tokens before a guessed boundary, and the bytes that have been read since.
-Guess = tuple[tuple[bytes, ...], bytes]
+_ID_BYTES = 4
 
 
 def apply_merges(data: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
@@ -34,12 +33,12 @@ def apply_merges(data: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
 
 
 class _State:
-    """``guesses`` end with the one that the input stops here, in which case ``final`` is emitted."""
+    """The bytes read but not yet emitted, and the ``final`` ids if the input ends with them."""
 
-    __slots__ = ("final", "guesses", "transitions")
+    __slots__ = ("final", "pending", "transitions")
 
-    def __init__(self, guesses: tuple[Guess, ...], final: bytes) -> None:
-        self.guesses = guesses
+    def __init__(self, pending: bytes, final: bytes) -> None:
+        self.pending = pending
         self.final = final
         self.transitions: dict[int, tuple[_State, bytes]] = {}
 
@@ -54,13 +53,13 @@ class Transducer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
-        self._ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        beginnings = (token[:end] for token in ranks for end in range(1, len(token) + 1))
-        self._beginnings = {beginning: beginning for beginning in beginnings}
+        self._ids = {token: rank.to_bytes(_ID_BYTES, "little") for token, rank in ranks.items()}
+        self._tokens = {packed: token for token, packed in self._ids.items()}
+        self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
         self._is_encoding = lru_cache(max_transitions // 4)(self._survives_merging)
         self._max_transitions = max_transitions
         self._transitions = 0
-        self._start = _State((((), b""),), b"")
+        self._start = _State(b"", b"")
         self._states = {b"": self._start}
 
     @property
@@ -81,32 +80,39 @@ class Transducer:
             ids += emitted
         ids += state.final
 
-    def _survives_merging(self, *tokens: bytes) -> bool:
-        return tuple(apply_merges(b"".join(tokens), self._ranks)) == tokens
+    def _spelled(self, ids: bytes) -> list[bytes]:
+        return [self._tokens[ids[at : at + _ID_BYTES]] for at in range(0, len(ids), _ID_BYTES)]
 
-    def _output(self, tokens: tuple[bytes, ...]) -> bytes:
-        return b"".join([self._ids[token] for token in tokens])
+    def _survives_merging(self, ids: bytes) -> bool:
+        tokens = self._spelled(ids)
+        return apply_merges(b"".join(tokens), self._ranks) == tokens
+
+    def _guesses(self, state: _State) -> list[bytes]:
+        """For each place in the pending bytes, the ids before it if a token begins there.
+
+        They follow from the pending bytes through shorter states, so no state has to store them.
+        """
+        guesses, shorter, ids = [b""], self._start, b""
+        for byte in state.pending:
+            shorter, emitted = shorter.transitions.get(byte) or self._determinise(shorter, byte)
+            ids += emitted
+            guesses.append(ids + shorter.final)
+        return guesses
 
     def _determinise(self, state: _State, byte: int) -> tuple[_State, bytes]:
-        read = bytes([byte])
-        alive = [
-            (before, beginning)
-            for before, since in state.guesses
-            if (beginning := self._beginnings.get(since + read))
-        ]
-        if_ended = next(
-            (*before, token)
-            for before, token in alive
-            if token in self._ids and self._is_encoding(*before[-1:], token)
-        )
-        agreed = len(commonprefix([before for before, _ in alive]))
-        # The bytes not yet emitted decide everything that follows, so they name the state.
-        pending = b"".join(if_ended[agreed:])
-        if pending not in self._states:
-            guesses = [(before[agreed:], since) for before, since in [*alive, (if_ended, b"")]]
-            self._states[pending] = _State(tuple(guesses), self._output(if_ended[agreed:]))
+        data, alive, if_ended = state.pending + bytes([byte]), [], b""
+        for place, before in enumerate(self._guesses(state)):
+            if (since := data[place:]) in self._beginnings:
+                alive.append(before)
+            if not if_ended and (token := self._ids.get(since)):
+                if self._is_encoding(before[-_ID_BYTES:] + token):
+                    if_ended = before + token
+        agreed = len(commonprefix([*alive, if_ended])) // _ID_BYTES * _ID_BYTES
+        emitted, final = if_ended[:agreed], if_ended[agreed:]
+        if final not in self._states:
+            self._states[final] = _State(b"".join(self._spelled(final)), final)
         self._transitions += 1
-        state.transitions[byte] = self._states[pending], self._output(if_ended[:agreed])
+        state.transitions[byte] = self._states[final], emitted
         return state.transitions[byte]
 
     def _forget(self) -> None:
