@@ -43,7 +43,8 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
 
 def _with_least(links: DataFrame) -> DataFrame:
     """Add the ``least`` of each ``a`` and all its ``b``."""
-    return with_group_values(links, ["a"], split_by="b", least=(F.min, F.least("a", "b")))
+    least = (F.min, F.least("a", "b"))
+    return with_group_values(links, ["a"], split_by="b", salts_per_task=1, least=least)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

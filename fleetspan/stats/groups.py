@@ -17,7 +17,11 @@ ROW_COUNT: Measure = (F.sum, 1)
 
 
 def with_group_values(
-    rows: DataFrame, keys: Sequence[str], split_by: str, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    split_by: str,
+    salts_per_task: int = _SALTS_PER_TASK,
+    **measures: Measure,
 ) -> DataFrame:
     """Add ``aggregate(value).over(Window.partitionBy(keys))`` for each ``(aggregate, value)``.
 
@@ -26,7 +30,7 @@ def with_group_values(
     by a hash of the column ``split_by``, and only the parts' aggregates meet. An aggregate must
     therefore be able to merge its own results, as ``sum``, ``min`` and ``max`` do.
     """
-    salt = F.pmod(F.xxhash64(split_by), _SALTS_PER_TASK * task_count(rows.sparkSession))
+    salt = F.pmod(F.xxhash64(split_by), salts_per_task * task_count(rows.sparkSession))
     salted = rows.withColumn("_salt", salt)
     part_keys = {key: f"_part_{key}" for key in (*keys, "_salt")}
     whole_group = Window.partitionBy(*keys)
