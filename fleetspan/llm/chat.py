@@ -83,7 +83,7 @@ def format_conversations(
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, digests of what a trainer would see, to be compared with the source.
 
-    From the texts and masks alone come ``n_turns``; ``turns_sha256``, over each role and text with a
+    From texts and masks alone come ``n_turns``; ``turns_sha256``, over each role and text with a
     line break after both; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask;
     and ``formatted_chars``. A digest is serial, so a conversation's rows stream through one task.
     """
@@ -102,7 +102,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                     masked = template.unescape(text[span["start"] : span["end"]])
                     trained.update(masked.encode())
                     loss_chars += len(masked)
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
+            loss = loss_chars, trained.hexdigest()
+            yield conv_id, n_turns, said.hexdigest(), *loss, formatted_chars
 
     ordered = (
         formatted.select("conv_id", "part", "piece", "formatted", "loss_spans")

@@ -80,7 +80,8 @@ class ChatTemplate:
             token = next(controls, None)
             if not token or token[1] != closing:
                 raise GrammarError(f"the content at {start} does not end with {closing}")
-            return self.unescape(formatted[start : token.start()]), (start, token.start()), token.end()
+            end = token.start()
+            return self.unescape(formatted[start:end]), (start, end), token.end()
 
         at = 0
         while at < len(formatted):

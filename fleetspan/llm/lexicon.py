@@ -102,7 +102,8 @@ class Matcher:
         excused_end = -1
         # Matches arrive by their end, and the longest first. An exception thus follows the terms
         # inside it, but for those that end with it.
-        for end, (index, length) in self._automaton.iter(self._fold(text)) if self._automaton else ():
+        matches = self._automaton.iter(self._fold(text)) if self._automaton else ()
+        for end, (index, length) in matches:
             start = end - length
             if index is None:
                 overlapping = []

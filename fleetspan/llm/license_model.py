@@ -1,8 +1,8 @@
 """Training the paragraph classifier of the licence scan.
 
 The model is a multinomial logistic regression on the presence of word unigrams and bigrams, made
-sparse by an L1 penalty. It is fitted on a bounded list of labelled paragraphs, by default variations
-of the templates, and its probabilities are calibrated on paragraphs that the fit has not seen.
+sparse by an L1 penalty. It is fitted on a bounded list of labelled paragraphs, by default varied
+templates, and its probabilities are calibrated on paragraphs that the fit has not seen.
 """
 
 from __future__ import annotations
@@ -107,7 +107,9 @@ def template_examples(per_family: int = 150, seed: int = 0) -> list[tuple[str, s
     for family, texts in by_family.items():
         # A reservation of rights often stands beside a grant, which then prevails.
         surroundings = (*_SURROUNDINGS, "All rights reserved")
-        examples += [(family, varied(texts[i % len(texts)], surroundings)) for i in range(per_family)]
+        examples += [
+            (family, varied(texts[i % len(texts)], surroundings)) for i in range(per_family)
+        ]
     return examples
 
 

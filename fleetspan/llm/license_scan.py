@@ -33,8 +33,9 @@ def _ngram_keys(docs: DataFrame) -> DataFrame:
     following = F.coalesce(F.get("words", F.col("at") + 1), F.lit(""))
     keys = F.stack(F.lit(2), F.xxhash64("word"), F.xxhash64("word", following))
     place = ["doc_id", "paragraph", "version"]
+    paragraphs = F.posexplode(F.split(text, PARAGRAPH_BREAK))
     return (
-        docs.select("doc_id", F.posexplode(F.split(text, PARAGRAPH_BREAK)).alias("paragraph", "body"))
+        docs.select("doc_id", paragraphs.alias("paragraph", "body"))
         .select("doc_id", "paragraph", F.xxhash64("body").alias("version"), words.alias("words"))
         .select(*place, "words", F.posexplode("words").alias("at", "word"))
         .select(*place, keys.alias("key"))
@@ -82,7 +83,9 @@ def classify_paragraphs(
         F.lit(model.biases.tolist()).cast("array<double>"),
         lambda sums, feature: F.zip_with(sums, feature["weights"], lambda a, b: a + b),
     )
-    odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
+    odds = F.aggregate(
+        "logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top"))
+    )
     likeliest = F.array_position("logits", F.col("top")).cast("int")
     confirmed = (F.col("probability") >= min_probability) & (
         F.col("template_share") >= min_template_share

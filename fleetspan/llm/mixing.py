@@ -49,7 +49,7 @@ class Mixture:
     def __post_init__(self) -> None:
         amounts = (*self.weights.values(), self.tokens or 0, self.share)
         if self.max_epochs < 1 or not all(0 <= amount < math.inf for amount in amounts):
-            raise ValueError("a mixture needs an epoch, and finite, non-negative weights and budget")
+            raise ValueError("a mixture needs an epoch, and finite, non-negative amounts")
 
 
 def _lookup(table: Mapping, key: Column) -> Column:

@@ -5,7 +5,7 @@ probability Jaccard reaches the threshold, and a class is a connected set of lin
 listed. Texts meet in *tiles* of bounded size, and a tile reports only which labels it united:
 
 1. Texts with the same shingles are represented by one of them.
-2. Each text follows the most central one in any of its buckets, and is compared with that leader and
+2. Each text follows the most central one in its buckets, and is compared with that leader and
    some fellow followers. That connects a family of near copies, however large, in linear work.
 3. Buckets that still hold several classes are compared in full, but for pairs within their largest
    class. No pair that shares a bucket is therefore left undecided.
@@ -221,7 +221,9 @@ def find_near_copies(docs: DataFrame, settings: Similarity = Similarity()) -> Da
         salted_lookup(sketches.select("doc_id", "fingerprint"), classes, ["fingerprint"], "doc_id")
         .groupBy("doc_id")
         .agg(F.min("class_id").alias("class_id"), F.count("*").alias("n_rows"))
-        .select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"), "n_rows")
+        .select(
+            "doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"), "n_rows"
+        )
     )
 
 

@@ -129,7 +129,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 SECRET_COUNTS_SQL = r"""
 SELECT doc_id,
        len(list_filter(regexp_extract_all(coalesce(text, ''),
-           '(?i)(password|passwd|secret|token|api_?key)["'']?\x20*[:=]\x20*["'']?([A-Za-z0-9+/_.=-]+)',
+           '(?i)(password|passwd|secret|token|api_?key)'
+               || '["'']?\x20*[:=]\x20*["'']?([A-Za-z0-9+/_.=-]+)',
            2), lambda value: length(value) >= 8)) AS n_assign,
        len(list_filter(regexp_extract_all(coalesce(text, ''), 'AKIA[A-Z0-9]+'),
            lambda value: length(value) >= 16)) AS n_access,

@@ -78,7 +78,8 @@ def write_token_files(
                 content = _until_full(chain([first], pending), tokens_per_file)
                 n_documents, n_tokens = write_shard(file, content, percentile)
             entry = {"task": task, "tokens_before": tokens_before, "file": name}
-            yield pa.RecordBatch.from_pylist([entry | {"n_documents": n_documents, "n_tokens": n_tokens}])
+            sizes = {"n_documents": n_documents, "n_tokens": n_tokens}
+            yield pa.RecordBatch.from_pylist([entry | sizes])
             tokens_before += n_tokens
 
     # Texts are sorted before they are encoded, or the sampling for the ranges would encode too.

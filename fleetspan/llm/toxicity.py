@@ -75,7 +75,8 @@ def _scorer(terms: dict[str, float], exceptions: list[str], bias: float) -> Arra
         hits, lengths = zip(*((match(text), len(text.split())) for text in texts.to_pylist()))
         per_word = 100 / (np.array(lengths) + SMOOTHING_WORDS)
         totals = np.array([weights[found].sum() if found else 0.0 for found in hits])
-        columns = [pa.array(hits, pa.list_(pa.int32())), per_word, _sigmoid(bias + totals * per_word)]
+        scores = _sigmoid(bias + totals * per_word)
+        columns = [pa.array(hits, pa.list_(pa.int32())), per_word, scores]
         return pa.StructArray.from_arrays(columns, ["hits", "per_word", "score"])
 
     return score
@@ -94,7 +95,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """
     record = F.transform(
         F.array(_findings(docs.sparkSession, lexicon)),
-        lambda found: F.struct(found["score"].alias("score"), F.size(found["hits"]).alias("n_terms")),
+        lambda found: F.struct(
+            found["score"].alias("score"), F.size(found["hits"]).alias("n_terms")
+        ),
     )
     return with_fields(docs, record[0])
 
@@ -186,5 +189,7 @@ def fit_lexicon(
     new = dict.fromkeys(_telling_words(examples, toxic_share, max_new_terms), 0.0)
     extended = replace(start, terms=new | known)
     found = with_fields(examples, _findings(docs.sparkSession, extended))
-    one_each = found.groupBy("doc_id").agg(F.max(F.struct("hits", "per_word", "toxic")).alias("row"))
+    one_each = found.groupBy("doc_id").agg(
+        F.max(F.struct("hits", "per_word", "toxic")).alias("row")
+    )
     return _fit_weights(one_each.select("doc_id", "row.*").toArrow().sort_by("doc_id"), extended)

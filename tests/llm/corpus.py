@@ -35,8 +35,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for results or along the way, and one that needs quoting.
 CLASHING = (
-    "row key content digest salt _salt kept score reason script n_words n_tokens draws epoch domain "
-    "node label tile version kind start paragraph token_ids decoded part class_id a.b"
+    "row key content digest salt _salt kept score reason script n_words n_tokens draws epoch "
+    "domain node label tile version kind start paragraph token_ids decoded part class_id a.b"
 ).split()
 
 

@@ -21,7 +21,9 @@ from tests.llm import corpus
 
 def library_encoder(name=BYTE_RANKS):
     ranks = parse_ranks(read_vocabulary(name))
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 
@@ -49,7 +51,9 @@ def test_lookahead_does_not_grow_with_the_input():
 @pytest.mark.parametrize("name", [BYTE_RANKS, "byte_bpe_50k.tiktoken"])
 def test_random_texts_encode_as_in_the_library(name):
     chance = random.Random(name)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000  'sé1²日©€\U0001f600", "'ll", "the", "ing"]
+    parts = [
+        *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000  'sé1²日©€\U0001f600", "'ll", "the", "ing"
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000)]
     codec, expected = Codec(read_vocabulary(name)), library_encoder(name)
     for part in (slice(0, 1500), slice(1500, None)):
@@ -67,7 +71,9 @@ def test_stream_decodes_alike_wherever_it_is_cut(chunks):
 
 def test_a_character_appears_with_its_last_byte():
     stream = Utf8Stream()
-    assert [stream.feed(bytes([b])) for b in "a日\U0001f600".encode()] == ["a", "", "", "日", "", "", "", "\U0001f600"]
+    assert [
+        stream.feed(bytes([b])) for b in "a日\U0001f600".encode()
+    ] == ["a", "", "", "日", "", "", "", "\U0001f600"]
 
 
 def test_odd_documents_survive_the_round_trip(spark):

@@ -13,7 +13,9 @@ from fleetspan.runtime import small_table
 from tests.llm import corpus
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = [*(m for pair in MARKERS.values() for m in pair), *OTHER_MARKERS, *"\\\\<[/s>#x\n", "##a"]
+FRAGMENTS = [
+    *(m for pair in MARKERS.values() for m in pair), *OTHER_MARKERS, *"\\\\<[/s>#x\n", "##a"
+]
 CONTENT = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 # The end of a text can join this template's closing marker to form an earlier one.
 STICKY = ChatTemplate({"user": ("[u]", "##"), "assistant": ("[a]", "##")})
@@ -26,7 +28,9 @@ def test_any_conversation_is_read_back_identically(turns):
         formatted, _, _ = template.render(turns)
         parsed = list(template.parse(formatted))
         assert [turn for turn, _, _ in parsed] == turns
-        assert all(template.unescape(formatted[slice(*span)]) == turn.text for turn, span, _ in parsed)
+        assert all(
+            template.unescape(formatted[slice(*span)]) == turn.text for turn, span, _ in parsed
+        )
 
 
 def test_only_conflicting_turns_are_escaped():
@@ -57,7 +61,9 @@ def test_odd_rows(spark):
         (1, 7, None, "who"),
         (1, None, "assistant", long),
     ]
-    turns = corpus.with_clashes(small_table(spark, [*reversed(ordered), (None, 0, "user", "")], TURNS))
+    turns = corpus.with_clashes(
+        small_table(spark, [*reversed(ordered), (None, 0, "user", "")], TURNS)
+    )
     found = corpus.by_id(read_back(format_conversations(turns, turns_per_row=2)))
     said = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in ordered)
     trained = "\U0001f600</s>\\" + long

@@ -49,14 +49,18 @@ def test_groups_equal_brute_force_even_if_digests_collide(spark, digest):
 
 
 def test_null_text_has_the_digest_of_the_empty_one(spark):
-    assert find_exact_copies(corpus.documents(spark, [None])).first().digest == hashlib.sha256().digest()
+    assert find_exact_copies(
+        corpus.documents(spark, [None])
+    ).first().digest == hashlib.sha256().digest()
 
 
 def test_a_huge_group_is_spread_over_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     text = F.when(F.col("id") % 3 > 0, "copy").otherwise(F.col("id").cast("string"))
-    found = find_exact_copies(spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    found = find_exact_copies(
+        spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    )
     tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("group_size")).collect()
     assert max(rows for _, rows, _ in tasks) < 2500
     assert max(size for _, _, size in tasks) == 4000

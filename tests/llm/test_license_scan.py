@@ -12,7 +12,7 @@ from tests.llm import corpus
 
 NOTICES = {
     "The code on this page is distributed under the MIT licence.": "MIT",
-    " * Copyright 2019 Nobody. All rights reserved. Licensed under the Apache\n * License, Version 2.0": "Apache",
+    " * 2019. All rights reserved. Licensed under the Apache\n * License, Version 2.0": "Apache",
     "# SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "You may share it under the terms of the GNU General Public License as published.": "GPL",
     "This library is released under the GNU Lesser General Public License.": "LGPL",
@@ -30,12 +30,16 @@ NOTICES = {
 
 def probabilities(paragraph):
     model, present = default_model(), ngrams_of(paragraph)
-    powers = np.exp(model.biases + np.array([ngram in present for ngram in model.ngrams]) @ model.weights)
+    powers = np.exp(
+        model.biases + np.array([ngram in present for ngram in model.ngrams]) @ model.weights
+    )
     return powers / powers.sum()
 
 
 def test_families_of_unseen_wordings(spark):
-    scanned = scan_licenses(corpus.documents(spark, [f"{corpus.PROSE}\n{text}" for text in NOTICES]))
+    scanned = scan_licenses(
+        corpus.documents(spark, [f"{corpus.PROSE}\n{text}" for text in NOTICES])
+    )
     assert "Python" not in corpus.plan_of(scanned)
     rows = corpus.by_id(scanned)
     assert {text: rows[i].license for i, text in enumerate(NOTICES)} == NOTICES
@@ -61,7 +65,7 @@ def test_spark_scores_equal_the_model(spark):
 
 
 def test_a_prediction_without_a_matching_template_stays_unconfirmed(spark):
-    text = "Our talk compares the GNU General Public License, that is the GNU GPL, with older ideas."
+    text = "We compare the GNU General Public License, that is the GNU GPL, with older ideas."
     row = classify_paragraphs(corpus.documents(spark, [text])).first()
     assert (row.family, row.confirmed) == ("GPL", False)
 
@@ -79,7 +83,13 @@ def test_odd_rows(spark):
 
 def test_query_finds_exactly_the_notices_of_the_corpus(spark, data_root):
     folder = str(data_root / "sf0.01")
-    names = {"Apache": "Apache", "BY-NC": "CC-BY-NC", "GNU": "GPL", "MIT L": "MIT", "reserved": "proprietary"}
+    names = {
+        "Apache": "Apache",
+        "BY-NC": "CC-BY-NC",
+        "GNU": "GPL",
+        "MIT L": "MIT",
+        "reserved": "proprietary",
+    }
     docs = queries.read_corpus_table(spark, folder)
     for row in queries.document_licenses(spark, folder).join(docs, "doc_id").collect():
         assert row.licenses == [family for name, family in names.items() if name in row.text]

@@ -36,12 +36,19 @@ def shared_by_hand(path, budget, leaves, mixture):
         if not (short := {child: room[child] for child in shares if shares[child] > room[child]}):
             break
         full |= short
-    parts = (shared_by_hand(child, share, leaves, mixture) for child, share in (shares | full).items())
+    parts = (
+        shared_by_hand(child, share, leaves, mixture) for child, share in (shares | full).items()
+    )
     return {leaf: share for part in parts for leaf, share in part.items()}
 
 
 def test_a_shortage_goes_to_siblings_before_ancestors(spark):
-    leaves = [("web", "en", "a", 10), ("web", "en", "b", 120), ("web", "de", "c", 900), ("books", "en", "d", 900)]
+    leaves = [
+        ("web", "en", "a", 10),
+        ("web", "en", "b", 120),
+        ("web", "de", "c", 900),
+        ("books", "en", "d", 900),
+    ]
     found = budgets(spark, leaves, Mixture(tokens=400, max_epochs=1))
     assert [found[leaf[:3]] for leaf in leaves] == [10, 90, 100, 200]
     found = budgets(spark, leaves, Mixture({"*/en": 3, "*/*/d": 0}, tokens=5000, max_epochs=2))
@@ -51,7 +58,9 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
 @pytest.mark.parametrize("tokens", [7, 300_001])
 def test_budgets_equal_brute_force_and_add_up(spark, tokens):
     chance = random.Random(tokens)
-    leaves = [(d, g, s, int(10 ** chance.uniform(1, 4.7))) for d in "abc" for g in "def" for s in "ghij"]
+    leaves = [
+        (d, g, s, int(10 ** chance.uniform(1, 4.7))) for d in "abc" for g in "def" for s in "ghij"
+    ]
     weights = {"/".join(leaf[:n]): chance.uniform(0.1, 3) for leaf in leaves for n in (1, 2, 3)}
     mixture = Mixture(weights, tokens=tokens, max_epochs=3)
     found = budgets(spark, leaves, mixture)
@@ -65,7 +74,9 @@ def test_draws_are_the_prefix_of_each_leafs_seeded_stream(spark, set_conf):
     mixture = Mixture(tokens=1800, max_epochs=4, seed=5)
     plan = corpus.by_id(plan_mix(docs, mixture, F.length("text")))
 
-    orders = [F.xxhash64(*(F.lit(n).cast("long") for n in (5, epoch)), "doc_id") for epoch in range(4)]
+    orders = [
+        F.xxhash64(*(F.lit(n).cast("long") for n in (5, epoch)), "doc_id") for epoch in range(4)
+    ]
     hashed = docs.select("doc_id", "source", F.posexplode(F.array(orders))).collect()
     spent, expected = Counter(), Counter()
     for doc_id, source, _, _ in sorted(hashed, key=lambda row: row[2:]):
@@ -81,7 +92,12 @@ def test_draws_are_the_prefix_of_each_leafs_seeded_stream(spark, set_conf):
 
 
 def test_mix_of_odd_rows(spark):
-    drawn = [(1, "a b", None, None), (1, "a b", None, None), (None, "c", "en", "s"), (2, corpus.PROSE * 2000, "en", None)]
+    drawn = [
+        (1, "a b", None, None),
+        (1, "a b", None, None),
+        (None, "c", "en", "s"),
+        (2, corpus.PROSE * 2000, "en", None),
+    ]
     docs = small_table(spark, [*drawn, (3, None, "en", "s"), (4, "", "de", "t")], DOCUMENTS)
     docs = corpus.with_clashes(docs.coalesce(1))
     mixed = mix(docs, Mixture(share=9, max_epochs=2))

@@ -31,7 +31,9 @@ def similarity_by_hand(x, y):
 
 
 def classes_by_hand(texts):
-    weights, classes = {i: weights_by_hand(text) for i, text in texts.items()}, {i: i for i in texts}
+    weights, classes = {
+        i: weights_by_hand(text) for i, text in texts.items()
+    }, {i: i for i in texts}
     for a, b in combinations(texts, 2):
         low, high = sorted((classes[a], classes[b]))
         if low != high and not weights[a].keys().isdisjoint(weights[b]):
@@ -85,14 +87,23 @@ def test_the_threshold_itself_is_enough():
 @pytest.mark.parametrize("block_load", [5_000, 60_000])
 def test_classes_equal_brute_force_however_small_the_tiles(spark, block_load):
     texts = tangled_corpus()
-    found = find_near_copies(corpus.with_ids(spark, texts.items()), Similarity(block_load=block_load))
+    found = find_near_copies(
+        corpus.with_ids(spark, texts.items()), Similarity(block_load=block_load)
+    )
     assert {i: row.class_id for i, row in corpus.by_id(found).items()} == classes_by_hand(texts)
 
 
 def test_one_row_of_each_class_stays(spark):
     long = corpus.words(1, 100_000)
     family = [(10 + i, " ".join([*long[:200], str(i)])) for i in range(600)]
-    rows = [(5, " ".join(long)), (4, " ".join(long[9:])), (1, "a b"), (1, "a b"), (2, "A b"), (None, "a b")]
+    rows = [
+        (5, " ".join(long)),
+        (4, " ".join(long[9:])),
+        (1, "a b"),
+        (1, "a b"),
+        (2, "A b"),
+        (None, "a b"),
+    ]
     docs = corpus.with_clashes(corpus.with_ids(spark, [*rows, (7, None), (8, ""), *family]))
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns

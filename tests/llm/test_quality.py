@@ -22,7 +22,10 @@ RUSSIAN = (
     "гонялись за чайками."
 )
 CHINESE = "清晨的港口很安静，等了一夜的人们走到岸边迎接第一批渔船。没有人谈起那场风暴，他们清点木箱，修补船帆，再把鱼送到市场。"
-HINDI = "सुबह बंदरगाह शांत था और रात भर इंतज़ार करने वाले लोग पहली नावों से मिलने किनारे पर आए। किसी ने तूफ़ान की बात नहीं की।"
+HINDI = (
+    "सुबह बंदरगाह शांत था और रात भर इंतज़ार करने वाले लोग पहली नावों से मिलने किनारे पर आए। "
+    "किसी ने तूफ़ान की बात नहीं की।"
+)
 
 
 def counted_by_hand(text):
@@ -82,7 +85,9 @@ def test_each_band_rejects_its_kind_of_junk(spark):
 
 
 def test_a_language_band_overrides_the_script_band(spark):
-    rows = [(CHINESE, None), (HINDI, "hi"), (RUSSIAN, "ru"), (CHINESE, "en"), (HINDI + "\u1200", "xx")]
+    rows = [
+        (CHINESE, None), (HINDI, "hi"), (RUSSIAN, "ru"), (CHINESE, "en"), (HINDI + "\u1200", "xx")
+    ]
     docs = small_table(spark, rows, "text string, lang string").coalesce(1)
     bands = {**QualityRules().language_bands, "xx": Band(0.1, 9, 0.0)}
     judged = judge_quality(docs, QualityRules(min_words=1, language_bands=bands)).collect()

@@ -24,13 +24,17 @@ def expected_ids():
     tokenizer = Tokenizer.from_buffer(read_vocabulary(WORD_TOKENIZER))
 
     def ids_of(text):
-        return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
+        return np.array(
+            [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4"
+        ).tobytes()
 
     return ids_of
 
 
 @settings(max_examples=200)
-@given(st.integers(0, 32), st.integers(0, 700), st.sampled_from([0, 50, 90, 100]), st.integers(0, 99))
+@given(
+    st.integers(0, 32), st.integers(0, 700), st.sampled_from([0, 50, 90, 100]), st.integers(0, 99)
+)
 def test_blocks_survive_the_round_trip(bits, count, percentile, seed):
     chance = np.random.default_rng(seed)
     limits = np.where(chance.random(count) < 0.05, 2**32, 2**bits)

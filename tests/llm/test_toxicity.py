@@ -14,7 +14,9 @@ from tests.llm import corpus
 def test_disguises_fold_to_the_plain_word():
     fold = Folder()
     disguises = {
-        "idiot": ["IDIOT!!", "1d10t", "id!ot", "\u0456d\u0456\u043et", "ｉｄｉｏｔ", "id\u200biot", "@idiot"],
+        "idiot": [
+            "IDIOT!!", "1d10t", "id!ot", "\u0456d\u0456\u043et", "ｉｄｉｏｔ", "id\u200biot", "@idiot"
+        ],
         "loser": ["l0s3r", "1oser", "lo$er", "|loser|", "l\u0336o\u0336ser", "loser$$$"],
         "stupid": ["$tupid", "57upid", "\U0001d42ctupid"],
     }
@@ -30,7 +32,9 @@ def test_matches_equal_brute_force():
 
     def places(words, phrase):
         size = len(phrase.split())
-        return [(at, at + size) for at in range(len(words)) if words[at : at + size] == phrase.split()]
+        return [
+            (at, at + size) for at in range(len(words)) if words[at : at + size] == phrase.split()
+        ]
 
     for _ in range(500):
         words = chance.choices(["a", "b", "c", "d", "ab"], k=chance.randrange(25))
@@ -47,7 +51,9 @@ def test_matches_equal_brute_force():
 
 def test_scores_follow_weight_length_and_exceptions(spark):
     insult = "you stup1d m0ron"
-    texts = [insult, f"{insult} {corpus.PROSE * 3000}", "pond scum in the trash can", *corpus.ODD_TEXTS]
+    texts = [
+        insult, f"{insult} {corpus.PROSE * 3000}", "pond scum in the trash can", *corpus.ODD_TEXTS
+    ]
     rows = [*enumerate(texts), (None, insult), (0, insult)]
     scored = score_toxicity(corpus.with_clashes(corpus.with_ids(spark, rows)))
     assert "Exchange" not in corpus.plan_of(scored)
@@ -62,13 +68,17 @@ def test_fitting_finds_new_terms_and_not_their_companions(spark):
         insults = ["grobnak"] * 3 + ["bystander"] * (i < 10) if i % 5 == 0 else []
         return " ".join([*corpus.words(i % 7, 40), *insults])
 
-    docs = corpus.with_clashes(corpus.with_ids(spark, [*((i, text(i)) for i in (0, *range(100))), (None, None)]))
+    docs = corpus.with_clashes(
+        corpus.with_ids(spark, [*((i, text(i)) for i in (0, *range(100))), (None, None)])
+    )
     marks = [*((i, int(i % 5 == 0)) for i in range(100)), (0, 0), (1, None), (None, 1), (999, 1)]
     labels = small_table(spark, marks, "doc_id bigint, toxic int")
     lexicon = fit_lexicon(docs, labels)
     assert lexicon.terms["grobnak"] > 3 and lexicon.terms.get("bystander", 0) < 0.5
     assert lexicon.terms["idiot"] == 5
-    assert fit_lexicon(docs, labels.where("toxic = 0")) == fit_lexicon(docs.limit(0), labels) == Lexicon()
+    assert fit_lexicon(
+        docs, labels.where("toxic = 0")
+    ) == fit_lexicon(docs.limit(0), labels) == Lexicon()
     assert score_toxicity(docs.limit(0), lexicon).collect() == []
 
 
