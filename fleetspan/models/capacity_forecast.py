@@ -62,7 +62,8 @@ def forecast_capacity(pieces: DataFrame, start: int, weeks: int = 2) -> Backtest
     slots = (hours["hour_epoch"].to_numpy() - start) // HOUR
     history_weeks = -(slots.min(initial=-1) // HOURS_PER_WEEK)
     capacity = np.zeros((history_weeks + weeks, HOURS_PER_WEEK))
-    capacity.flat[slots + history_weeks * HOURS_PER_WEEK] = hours["active_seconds"].to_numpy() / HOUR
+    slots = slots + history_weeks * HOURS_PER_WEEK
+    capacity.flat[slots] = hours["active_seconds"].to_numpy() / HOUR
 
     history, actual = capacity[:history_weeks], capacity[history_weeks:].ravel()
     baseline, forecast = np.tile([history[-1], _forecast_week(history, weeks)], weeks)

@@ -186,7 +186,9 @@ def _seats(kinds: DataFrame, crowded: DataFrame) -> DataFrame:
         stops.where(is_listed)
         .groupBy(facts)
         .agg(F.sort_array(F.collect_list(stop)).alias("listed"))
-        .select(*facts, F.col("listed.second").alias("stops"), F.posexplode(rare).alias("place", "stop"))
+        .select(
+            *facts, F.col("listed.second").alias("stops"), F.posexplode(rare).alias("place", "stop")
+        )
         .select(*facts, "stops", "place", "stop.*")
         .unionByName(stops.where(~is_listed), allowMissingColumns=True)
     )
@@ -250,7 +252,9 @@ def _compare_tile(tile: pa.Table) -> pa.Table:
 
     # A kind points into its own block where it can, so that its edges in other tiles are the same.
     roots = _least_connected(is_link, left, right)
-    _, firsts, group = np.unique(2 * roots + (block == high), return_index=True, return_inverse=True)
+    _, firsts, group = np.unique(
+        2 * roots + (block == high), return_index=True, return_inverse=True
+    )
     parents = firsts[group]
     parents[firsts] = roots[firsts]
     linked = pa.table({"a": ids, "b": ids[parents], "size": partners})
@@ -262,4 +266,6 @@ def _compare_tile(tile: pa.Table) -> pa.Table:
     could_link = differ & (np.minimum.outer(crowded[left], crowded[right]) >= enough)
     a, b = np.nonzero(could_link & (unlisted[left, None] | unlisted[right]))
     a, b = np.sort([ids[left][a], ids[right][b]], axis=0)
-    return pa.concat_tables([linked, pa.table([a, b, pa.nulls(len(a), pa.int64())], linked.column_names)])
+    return pa.concat_tables(
+        [linked, pa.table([a, b, pa.nulls(len(a), pa.int64())], linked.column_names)]
+    )

@@ -145,10 +145,14 @@ def _combinations(
     left, allowed, weakness = counts.copy(), 1 - policy.target_coverage, down.mean(axis=1)
     while left.any():
         members, gaps, spare = [], np.ones(HOURS_PER_WEEK), left.copy()
-        while not members or spare.any() and len(members) < policy.max_size and gaps.mean() > allowed:
+        while spare.any() and len(members) < policy.max_size:
             free, seats = np.flatnonzero(spare), policy.max_size - len(members)
-            choice = _next_member(gaps, down[free], seats, allowed) if members else weakness[free].argmin()
-            members.append(free[choice])
+            if not members:
+                members.append(free[weakness[free].argmin()])
+            elif gaps.mean() > allowed:
+                members.append(free[_next_member(gaps, down[free], seats, allowed)])
+            else:
+                break
             spare[members[-1]] -= 1
             gaps = gaps * down[members[-1]]
         copies = (left[members] // (left - spare)[members]).min()
@@ -164,7 +168,10 @@ def _plan_seats(machines: DataFrame, policy: GroupingPolicy) -> DataFrame:
     typical = (
         machines.select("habit", F.posexplode("down").alias("hour", "down"))
         .groupBy("habit", "hour")
-        .agg(F.avg(F.col("down").cast("decimal(7, 6)")).cast("double").alias("down"), F.count("*").alias("count"))
+        .agg(
+            F.avg(F.col("down").cast("decimal(7, 6)")).cast("double").alias("down"),
+            F.count("*").alias("count"),
+        )
         .toArrow()
         .sort_by([("habit", "ascending"), ("hour", "ascending")])
     )

@@ -40,7 +40,9 @@ def qualification_backtest(
             (F.max(known_end) - F.min(start)).alias("span_seconds"),
         )
     )
-    in_trials = active_ranges(intervals).where((end > min(cutoffs)) & (start < max(cutoffs) + trial))
+    in_trials = active_ranges(intervals).where(
+        (end > min(cutoffs)) & (start < max(cutoffs) + trial)
+    )
     deliveries = (
         pieces_of_ranges(in_trials)
         .withColumn("cutoff", each_cutoff)
@@ -51,10 +53,14 @@ def qualification_backtest(
     delivered = F.zeroifnull("delivered")
     return (
         past.join(deliveries, ["node_id", "cutoff"], "left")
-        .groupBy(date_of_day(period_of(cutoff, DAY)).alias("as_of"), rule.is_met().alias("qualified"))
+        .groupBy(
+            date_of_day(period_of(cutoff, DAY)).alias("as_of"), rule.is_met().alias("qualified")
+        )
         .agg(
             F.count("*").alias("machines"),
-            F.count_if(delivered >= trial_days * rule.min_seconds_per_day).alias("delivering_machines"),
+            F.count_if(
+                delivered >= trial_days * rule.min_seconds_per_day
+            ).alias("delivering_machines"),
             F.count_if(delivered == 0).alias("absent_machines"),
             F.sum(delivered).alias("delivered_seconds"),
         )

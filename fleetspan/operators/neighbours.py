@@ -1,8 +1,8 @@
 """Finding the machines that are up in most nearly the same hours.
 
 Similarity is the Jaccard index of two machines' up hours. The fleet is sorted several times by
-MinHash keys of those hours, which brings similar machines close together, and each order is cut into
-blocks of even size. Within a block similarities are exact, so the work per machine is constant.
+MinHash keys of those hours, which brings similar machines together, and each order is cut into
+blocks of even size. Only machines of one block are compared, so the work per machine is constant.
 """
 
 from __future__ import annotations
@@ -116,6 +116,8 @@ def similar_machines(
             "node_id bigint, neighbour_id bigint, similarity double",
         )
         .distinct()
-        .select("node_id", F.row_number().over(nearest).alias("place"), "neighbour_id", "similarity")
+        .select(
+            "node_id", F.row_number().over(nearest).alias("place"), "neighbour_id", "similarity"
+        )
         .where(F.col("place") <= neighbours)
     )

@@ -105,7 +105,7 @@ def _weekly_runs(intervals: DataFrame) -> DataFrame:
 
 
 def repaired_timeline(intervals: DataFrame) -> DataFrame:
-    """Each machine's maximal runs of ``up``, ``down`` or ``unknown``, numbered from 1, without gaps.
+    """Each machine's maximal runs of ``up``, ``down`` or ``unknown``, numbered from 1.
 
     ``disputed_seconds`` are those of a run that rows of both states cover.
     """
@@ -128,7 +128,9 @@ def repaired_timeline(intervals: DataFrame) -> DataFrame:
         F.min("start_epoch"), F.max("end_epoch"), F.sum("disputed_seconds")
     )
     holes = edges.where(after_hole).select(
-        "node_id", F.col("period_no") - 1, F.lit(UNKNOWN_STATE), "previous_end", "start_epoch", F.lit(0)
+        "node_id", F.col("period_no") - 1, F.lit(
+            UNKNOWN_STATE
+        ), "previous_end", "start_epoch", F.lit(0)
     )
     inner = (
         runs.where("NOT is_edge")

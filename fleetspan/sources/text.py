@@ -28,13 +28,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``read_lines`` with a ``line_id`` that counts from 1 through the files in order of path.
 
     Row ids run consecutively through each block of a file, so a line's number is its place in its
-    block plus the lines of the blocks before. Two scans could cut different blocks, so the lines are
-    stored as one scan saw them. They are not shuffled: the unpartitioned window has a row per block.
+    block plus the lines of the blocks before. Two scans could cut different blocks, so the lines
+    are stored as one scan saw them. The one unpartitioned window has a row per block.
     """
     block = ["file_path", "file_block_start"]
     text = spark.read.options(**TEXT_OPTIONS).text(str(path))
     row_id = F.monotonically_increasing_id().alias("row_id")
-    lines = materialize(text.select(*(f"_metadata.{name}" for name in block), row_id, *line_columns()))
+    places = (f"_metadata.{name}" for name in block)
+    lines = materialize(text.select(*places, row_id, *line_columns()))
     last_line_id = F.sum("lines").over(Window.orderBy(block))
     shifts = materialize(
         lines.groupBy(block)

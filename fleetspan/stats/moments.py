@@ -64,7 +64,7 @@ class Moments:
     covariance: np.ndarray
 
     def correlation(self, i: int, j: int) -> float | None:
-        """Pearson's correlation of two columns, however large their values; None unless both vary."""
+        """Pearson's correlation of two columns of any magnitude; None unless both vary."""
         spread = np.sqrt(self.covariance[i, i] * self.covariance[j, j])
         return float(self.covariance[i, j] / spread) if spread else None
 

@@ -82,7 +82,8 @@ class CorrectedTrace:
         """Some ranges as a batch left them. A winner replaces all stored rows with its ``seq``."""
         winners = self._winners.read_partitions(ranges, before=batch + 1)
         stored = with_replaced(self._stored.read_partitions(ranges), winners)
-        return stored.where("NOT is_replaced").select(_ROW_COLUMNS).union(winners.select(_ROW_COLUMNS))
+        untouched = stored.where("NOT is_replaced").select(_ROW_COLUMNS)
+        return untouched.union(winners.select(_ROW_COLUMNS))
 
     def signed_rows(self, ranges: list[int], batch: int) -> DataFrame:
         """The rows that an applied batch added, with ``sign`` 1, and removed, with ``sign`` -1."""
@@ -135,7 +136,9 @@ class ActivityLedger:
         with scratch_scope(self._spark):
             signed = materialize(self._trace.signed_rows(ranges, batch))
             touched = _range_bounds(signed).select(_RANGE_KEYS)
-            bounds = touched.join(_range_bounds(self._trace.rows(ranges, batch)), _RANGE_KEYS, "left")
+            bounds = touched.join(
+                _range_bounds(self._trace.rows(ranges, batch)), _RANGE_KEYS, "left"
+            )
             self._bounds.upsert(bounds, batch, remove=F.col("start_s").isNull())
 
             changes = activity_changes(signed)
@@ -146,7 +149,10 @@ class ActivityLedger:
                 .agg(F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"))
             )
             activity = adjusted.join(restored, "node_id", "left").withColumns(
-                {f"{side}_epoch": F.coalesce(f"{side}_s", f"{side}_epoch") for side in ("start", "end")}
+                {
+                    "start_epoch": F.coalesce("start_s", "start_epoch"),
+                    "end_epoch": F.coalesce("end_s", "end_epoch"),
+                }
             )
             return self._commit(activity, batch)
 

@@ -24,7 +24,9 @@ def test_contradictions_are_settled_and_a_rerun_replaces_the_output(spark, tmp_p
         (6, 1, "1", math.nan, 1),
         (7, 1, "0", 5.2, 5.9),
     ]
-    curating.repair_trace(small_table(spark, [(9, 9, "1", 0, 9), rows[-1]], INTERVAL_SCHEMA), tmp_path)
+    curating.repair_trace(
+        small_table(spark, [(9, 9, "1", 0, 9), rows[-1]], INTERVAL_SCHEMA), tmp_path
+    )
     timeline = curating.repair_trace(small_table(spark, rows, INTERVAL_SCHEMA), tmp_path)
     assert rows_of(timeline) == [
         (1, 1, "up", -10, 120, 20),
@@ -43,7 +45,9 @@ def test_contradictions_are_settled_and_a_rerun_replaces_the_output(spark, tmp_p
 def test_history_gives_the_trace_as_it_was_known(spark, tmp_path):
     first, second, third = (datetime(2023, 7, day, tzinfo=timezone.utc) for day in (1, 2, 3))
     stored = small_table(spark, [(1, 7, "1", 0, 10)], INTERVAL_SCHEMA)
-    messages = [(5, second, 1, 7, "1", 0, 11), (6, second, 1, 7, "1", 0, 12), (2, third, 2, 7, "0", 0, 13)]
+    messages = [
+        (5, second, 1, 7, "1", 0, 11), (6, second, 1, 7, "1", 0, 12), (2, third, 2, 7, "0", 0, 13)
+    ]
     feed = small_table(spark, messages * 2, FEED_SCHEMA)
     for _ in range(2):
         history = curating.write_history(stored, feed, str(tmp_path))

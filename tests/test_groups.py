@@ -143,7 +143,9 @@ def test_neighbours_are_near_the_true_ones_even_from_small_blocks(spark, data_ro
     exact = shared / (sizes[:, None] + sizes - shared) - 2 * np.eye(len(row))
 
     found = rows_of(similar_machines(session_pieces(trace), block_size=32))
-    assert [entry[:2] for entry in found] == [(node, place) for node in row for place in range(1, 6)]
+    assert [entry[:2] for entry in found] == [
+        (node, place) for node in row for place in range(1, 6)
+    ]
     assert all(value == exact[row[node], row[other]] for node, _, other, value in found)
     best = -np.sort(-exact)[:, :5].ravel()
     assert np.mean([entry[3] for entry in found] >= best - 0.05) >= 0.9

@@ -167,4 +167,6 @@ def test_rhythm_clusters_are_near_the_best(spark, data_root):
             seconds[node] += seconds_until(end) - seconds_until(start)
     shares = np.array([own / own.sum() for own in seconds.values()])
     members = [shares[np.array(list(labels.values())) == cluster] for cluster in range(3)]
-    assert sum(len(rows) * rows.var(axis=0).sum() for rows in members) <= 1.05 * best_cost(shares, 3)
+    assert sum(
+        len(rows) * rows.var(axis=0).sum() for rows in members
+    ) <= 1.05 * best_cost(shares, 3)

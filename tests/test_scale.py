@@ -67,7 +67,9 @@ def test_the_sessions_of_a_single_machine_spread_over_tasks(spark, cluster_like)
 
 
 def test_the_audit_of_a_single_machine_spreads_over_tasks(spark, awkward_dir, cluster_like):
-    rows = spark.range(0, 80 * WEEK, 1000).selectExpr("7L node_id", "id start_time", "id + 9 end_time")
+    rows = spark.range(0, 80 * WEEK, 1000).selectExpr(
+        "7L node_id", "id start_time", "id + 9 end_time"
+    )
     assert largest_task_share(interval_leads(rows).where("lead_seconds = 991")) < 0.3
     assert plan_of(machines.trace_continuity_audit(spark, awkward_dir)).count("FileScan") == 2
 
@@ -89,7 +91,7 @@ def test_a_key_with_half_the_rows_spreads_over_tasks(spark, cluster_like, operat
 @pytest.mark.parametrize("broadcast_rows", [0, 10**6])
 def test_the_rows_of_a_very_common_seq_are_split(spark, cluster_like, monkeypatch, broadcast_rows):
     monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", broadcast_rows)
-    stored = spark.range(20_000, numPartitions=4).selectExpr(
+    stored = spark.range(20_000, numPartitions=8).selectExpr(
         "greatest(id, 15000) seq", "id node_id", "'1' event_type", "0d start_time", "1d end_time"
     )
     replaced = ledger.with_replaced(stored, spark.range(15_002).toDF("seq")).where("is_replaced")

@@ -29,7 +29,9 @@ TRACE = [
     (8, 7, "0", 0, DAY),
     (9, 8, "1", 58 * DAY, 60 * DAY),
 ]
-SAVED = [(1, 20.0, 29.99, 0, 1), (2, math.nan, 1.0, 0, 1), (9, 24.0, 30.0, 0, 1), (10, 23.9, 59.0, 0, 1)]
+SAVED = [
+    (1, 20.0, 29.99, 0, 1), (2, math.nan, 1.0, 0, 1), (9, 24.0, 30.0, 0, 1), (10, 23.9, 59.0, 0, 1)
+]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,9 @@ def test_preview_has_the_five_lowest_ids(spark, folder):
 
 def test_drift(spark, folder):
     found = rows_of(machines.profile_drift(spark, folder))
-    assert found[:3] == [(1, "both", 20, 24, 4), (2, "both", None, 1, None), (3, "new", None, 1, None)]
+    assert found[:3] == [
+        (1, "both", 20, 24, 4), (2, "both", None, 1, None), (3, "new", None, 1, None)
+    ]
     assert found[6:] == [(9, "gone", 24, None, None), (10, "gone", 23.9, None, None)]
 
 
@@ -156,8 +160,12 @@ def test_an_outage_and_the_recovery_from_it(outage):
 def test_failures_and_repairs(spark, tmp_path):
     bounds = [(0, 10), (10, 30), (40, 50), (80, WEEK + 80), (WEEK + 190, WEEK + 230)]
     rows = [*((0, 1, "1", *pair) for pair in bounds), (0, 2, "1", 0, 5)]
-    found = rows_of(uptime.failure_repair_stats(spark, write_folder(tmp_path, {"state_intervals": rows})))
-    assert found[0] == approx((1, 3, (WEEK + 80) / 4, WEEK, 50, 30, 110, (WEEK + 80) / (WEEK + 230)))
+    found = rows_of(
+        uptime.failure_repair_stats(spark, write_folder(tmp_path, {"state_intervals": rows}))
+    )
+    assert found[0] == approx(
+        (1, 3, (WEEK + 80) / 4, WEEK, 50, 30, 110, (WEEK + 80) / (WEEK + 230))
+    )
     assert found[1] == (2, 0, 5, 5, None, None, None, 1)
 
 
@@ -180,7 +188,9 @@ def test_a_long_interval_reaches_into_later_weeks_of_the_audit(spark):
 def test_which_exported_lines_are_assigned(spark, tmp_path):
     # The damaged lines are made up for the test.
     kept = ["1,2.0,3.0,4,5", "1,2.0,3.0,4,5", " 2 , 2e0 ,3,4", "3,2,3,4,oops,more"]
-    skipped = ["node_id,a,b,c,d", "", ",2,3,4,5", "4,NaN,3,4,5", "5,2,3", "6,2,3,4.5,5", "7.0,2,3,4,5"]
+    skipped = [
+        "node_id,a,b,c,d", "", ",2,3,4,5", "4,NaN,3,4,5", "5,2,3", "6,2,3,4.5,5", "7.0,2,3,4,5"
+    ]
     lines = [(i, "a.csv", line) for i, line in enumerate(kept + skipped)]
     tables = {"saved_profiles": profile_rows(THREE_GROUPS), "profile_lines": lines}
     assigned = multivariate.assign_new_machines(spark, write_folder(tmp_path, tables))
