@@ -43,9 +43,8 @@ def test_sessions_do_not_depend_on_where_weeks_are_cut(spark, machines):
     assert found == [(node, *session) for node, sessions in expected for session in sessions]
 
 
-@pytest.mark.parametrize("busy_share", [0.1, 1.0])
-def test_continuity_does_not_depend_on_which_machines_are_split(spark, awkward_dir, busy_share):
-    audit = continuity_audit(read_table(spark, awkward_dir, "state_intervals"), busy_share)
+def test_continuity_is_unchanged_by_splitting_machines_into_weeks(spark, awkward_dir):
+    audit = continuity_audit(read_table(spark, awkward_dir, "state_intervals"))
     assert_same_rows(audit, run_sql(TRACE_CONTINUITY_AUDIT_SQL, awkward_dir))
 
 
