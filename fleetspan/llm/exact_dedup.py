@@ -80,8 +80,9 @@ def find_exact_copies(docs: DataFrame, salts: int = SALTS, digest: Digest = sha2
 def drop_exact_copies(docs: DataFrame, salts: int = SALTS, digest: Digest = sha256) -> DataFrame:
     """Exactly one unchanged row of each group of ``find_exact_copies``: one that is ``kept``.
 
+    If rows with that id differ in white space, a hash of the text decides and their order does not.
     The row travels with its content, so this takes one scan and no join.
     """
     rows = _with_content(docs, digest, F.struct("*").alias("row"))
-    nulls_last = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"))
-    return _combine(rows, salts, F.min_by("row", nulls_last).alias("row")).select("row.*")
+    rank = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64("row.text"))
+    return _combine(rows, salts, F.min_by("row", rank).alias("row")).select("row.*")

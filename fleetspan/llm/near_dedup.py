@@ -228,7 +228,11 @@ def find_near_copies(docs: DataFrame, settings: Similarity = Similarity()) -> Da
 
 
 def drop_near_copies(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each class of ``find_near_copies``, and the rows with a null id."""
+    """One unchanged row of each class of ``find_near_copies``, and the rows with a null id.
+
+    Of several rows with the id that stays, it is one whose text sorts last, so never an empty one
+    in place of a text.
+    """
     surplus = materialize(
         find_near_copies(docs, settings)
         .where(~F.col("kept") | (F.col("n_rows") > 1))
@@ -237,5 +241,6 @@ def drop_near_copies(docs: DataFrame, settings: Similarity = Similarity()) -> Da
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_small(surplus), "doc_id", "left_anti")
     if not (repeated := surplus.where("kept")).isEmpty():
-        kept = kept.union(rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        rivals = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+        kept = kept.union(rivals.agg(F.max_by("row", F.struct("row.text"))))
     return kept.select("row.*")

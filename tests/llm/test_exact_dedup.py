@@ -74,3 +74,11 @@ def test_empty_table(spark):
 def test_query_agrees_with_sql(spark, data_root):
     folder = str(data_root / "sf0.01")
     corpus.assert_matches_sql(queries.exact_copies(spark, folder), queries.EXACT_COPIES_SQL, folder)
+
+
+def test_a_repeated_id_keeps_the_same_spacing_in_any_order(spark):
+    rows = [(1, "a b"), (1, "a  b"), (1, "a\nb"), (2, "a\tb")]
+    forwards, backwards = (
+        drop_exact_copies(corpus.with_ids(spark, rows[::step])).collect() for step in (1, -1)
+    )
+    assert forwards == backwards and [row.doc_id for row in forwards] == [1]

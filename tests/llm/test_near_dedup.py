@@ -31,9 +31,8 @@ def similarity_by_hand(x, y):
 
 
 def classes_by_hand(texts):
-    weights, classes = {
-        i: weights_by_hand(text) for i, text in texts.items()
-    }, {i: i for i in texts}
+    weights = {i: weights_by_hand(text) for i, text in texts.items()}
+    classes = {i: i for i in texts}
     for a, b in combinations(texts, 2):
         low, high = sorted((classes[a], classes[b]))
         if low != high and not weights[a].keys().isdisjoint(weights[b]):
@@ -110,6 +109,12 @@ def test_one_row_of_each_class_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([4, 1, None, 7, 10])
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_repeated_id_keeps_the_same_text_in_any_order(spark, step):
+    rows = [(1, None), (1, "a b"), (1, "A b"), (1, "")]
+    assert drop_near_copies(corpus.with_ids(spark, rows[::step])).collect() == [(1, "a b")]
+
+
 def test_empty_table(spark):
     assert drop_near_copies(corpus.documents(spark, [])).collect() == []
 
