@@ -18,6 +18,7 @@ from os.path import commonprefix
 MAX_TRANSITIONS = 400_000
 
 _ID_BYTES = 4
+_START = b""
 
 
 def apply_merges(data: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
@@ -32,21 +33,12 @@ def apply_merges(data: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-class _State:
-    """The bytes read but not yet emitted, and the ``final`` ids if the input ends with them."""
-
-    __slots__ = ("final", "pending", "transitions")
-
-    def __init__(self, pending: bytes, final: bytes) -> None:
-        self.pending = pending
-        self.final = final
-        self.transitions: dict[int, tuple[_State, bytes]] = {}
-
-
 class Transducer:
     """Turns pieces of text into token ids, written as little-endian 32-bit integers.
 
-    It forgets its states between pieces once it has ``max_transitions``, which bounds its memory.
+    A state is named by the ids of the bytes read but not yet emitted, as they would be if the input
+    ended there. That name determines its guesses, so nothing but transitions is stored. These are
+    forgotten once there are ``max_transitions``, so memory is bounded even inside a huge piece.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS) -> None:
@@ -59,26 +51,37 @@ class Transducer:
         self._is_encoding = lru_cache(max_transitions // 4)(self._survives_merging)
         self._max_transitions = max_transitions
         self._transitions = 0
-        self._start = _State(b"", b"")
-        self._states = {b"": self._start}
+        # Per byte and state: the next state, and the ids emitted on the way.
+        self._moves: list[dict[bytes, tuple[bytes, bytes]]] = [{} for _ in range(256)]
+
+    @property
+    def n_transitions(self) -> int:
+        """How many transitions are held."""
+        return sum(map(len, self._moves))
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any state built so far has read without emitting them."""
-        return max(map(len, self._states))
+        states = {state for moves in self._moves for state, _ in moves.values()}
+        return max((sum(map(len, self._spelled(state))) for state in states), default=0)
 
     def encode(self, piece: bytes, ids: bytearray) -> None:
         """Append the ids of one piece. A piece that is itself a token is that token."""
         if piece in self._ids:
             ids += self._ids[piece]
             return
-        if self._transitions > self._max_transitions:
-            self._forget()
-        state = self._start
+        state, moves = _START, self._moves
         for byte in piece:
-            state, emitted = state.transitions.get(byte) or self._determinise(state, byte)
+            state, emitted = moves[byte].get(state) or self._new_move(state, byte)
             ids += emitted
-        ids += state.final
+        ids += state
+
+    def _new_move(self, state: bytes, byte: int) -> tuple[bytes, bytes]:
+        if self._transitions > self._max_transitions:
+            for moves in self._moves:
+                moves.clear()
+            self._transitions = 0
+        return self._determinise(state, byte)
 
     def _spelled(self, ids: bytes) -> list[bytes]:
         return [self._tokens[ids[at : at + _ID_BYTES]] for at in range(0, len(ids), _ID_BYTES)]
@@ -87,38 +90,28 @@ class Transducer:
         tokens = self._spelled(ids)
         return apply_merges(b"".join(tokens), self._ranks) == tokens
 
-    def _guesses(self, state: _State) -> list[bytes]:
-        """For each place in the pending bytes, the ids before it if a token begins there.
-
-        They follow from the pending bytes through shorter states, so no state has to store them.
-        """
-        guesses, shorter, ids = [b""], self._start, b""
-        for byte in state.pending:
-            shorter, emitted = shorter.transitions.get(byte) or self._determinise(shorter, byte)
+    def _guesses(self, pending: bytes) -> list[bytes]:
+        """For each place in a state's pending bytes, the ids before it if a token begins there."""
+        guesses, shorter, ids, moves = [b""], _START, b"", self._moves
+        for byte in pending:
+            shorter, emitted = moves[byte].get(shorter) or self._determinise(shorter, byte)
             ids += emitted
-            guesses.append(ids + shorter.final)
+            guesses.append(ids + shorter)
         return guesses
 
-    def _determinise(self, state: _State, byte: int) -> tuple[_State, bytes]:
-        data, alive, if_ended = state.pending + bytes([byte]), [], b""
-        for place, before in enumerate(self._guesses(state)):
+    def _determinise(self, state: bytes, byte: int) -> tuple[bytes, bytes]:
+        pending = b"".join(self._spelled(state))
+        data, alive, if_ended = pending + bytes([byte]), [], b""
+        for place, before in enumerate(self._guesses(pending)):
             if (since := data[place:]) in self._beginnings:
                 alive.append(before)
             if not if_ended and (token := self._ids.get(since)):
                 if self._is_encoding(before[-_ID_BYTES:] + token):
                     if_ended = before + token
         agreed = len(commonprefix([*alive, if_ended])) // _ID_BYTES * _ID_BYTES
-        emitted, final = if_ended[:agreed], if_ended[agreed:]
-        if final not in self._states:
-            self._states[final] = _State(b"".join(self._spelled(final)), final)
         self._transitions += 1
-        state.transitions[byte] = self._states[final], emitted
-        return state.transitions[byte]
-
-    def _forget(self) -> None:
-        for state in self._states.values():
-            state.transitions.clear()
-        self._states, self._transitions = {b"": self._start}, 0
+        move = self._moves[byte][state] = if_ended[agreed:], if_ended[:agreed]
+        return move
 
 
 def _bytes_due(due: int, byte: int) -> int:

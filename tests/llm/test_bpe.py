@@ -48,6 +48,14 @@ def test_lookahead_does_not_grow_with_the_input():
     assert transducer.lookahead < 100
 
 
+def test_memory_stays_bounded_inside_one_huge_piece():
+    piece = "".join(corpus.words(1, 3000))
+    transducer = Transducer(parse_ranks(read_vocabulary(BYTE_RANKS)), max_transitions=1000)
+    transducer.encode(piece.encode(), ids := bytearray())
+    assert ids == library_encoder()(piece)
+    assert transducer.n_transitions < 1100
+
+
 @pytest.mark.parametrize("name", [BYTE_RANKS, "byte_bpe_50k.tiktoken"])
 def test_random_texts_encode_as_in_the_library(name):
     chance = random.Random(name)
