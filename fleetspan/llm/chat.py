@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,12 +17,13 @@ from fleetspan.llm.batches import whole_text
 from fleetspan.llm.chat_grammar import ChatTemplate, Turn
 
 _ROWS_PER_BATCH = 256
-_FORMATTED = (
+_TEXT = (
     "part bigint, piece bigint, formatted string, "
-    "loss_spans array<struct<start: bigint, end: bigint>>, n_turns bigint, n_escaped bigint"
+    "loss_spans array<struct<start: bigint, end: bigint>>"
 )
+_FORMATTED = f"{_TEXT}, n_turns bigint, n_escaped bigint, is_whole boolean"
 _READ_BACK = (
-    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "n_turns bigint, turns_sha256 binary, loss_chars bigint, loss_sha256 binary, "
     "formatted_chars bigint"
 )
 
@@ -45,6 +46,13 @@ def _map_rows(rows: DataFrame, transform, columns: str) -> DataFrame:
     return rows.mapInArrow(apply, schema)
 
 
+def _single_row_conversations(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """``conv_id`` and ``part`` of the conversations that fit one row. No text is read for this."""
+    fits = (F.min("part") == F.max("part")) & (F.count("*") <= turns_per_row)
+    sized = turns.groupBy("conv_id").agg(fits.alias("is_whole"), F.min("part").alias("part"))
+    return sized.where("is_whole")
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -56,25 +64,28 @@ def format_conversations(
     A result row has the ``formatted`` text, the ``loss_spans`` that cover what ``trained_roles``
     said (in code points, end exclusive), ``n_turns`` and ``n_escaped``. It holds up to
     ``turns_per_row`` turns, so a huge conversation is formatted by many tasks. Its whole text is
-    that of its rows in the order of ``part`` and ``piece``.
+    that of its rows in the order of ``part`` and ``piece``. ``is_whole`` marks a row that is all of
+    a conversation with an id.
 
     Turns are ordered by number, with nulls last and ties by role and text. Repeated rows are
     repeated turns, a null role or text is empty, and rows without an id form one conversation.
     """
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
-        for (conv_id, part), group in groupby(rows, itemgetter("conv_id", "part")):
+        keys = itemgetter("conv_id", "part", "is_whole")
+        for (conv_id, part, is_whole), group in groupby(rows, keys):
             said = (Turn(row["role"], row["text"]) for row in group)
             for piece, chunk in enumerate(_chunks(said, turns_per_row)):
                 formatted, parsed, escaped = template.render(chunk)
                 spans = [span for turn, span, _ in parsed if turn.role in trained_roles]
-                yield conv_id, part, piece, formatted, spans, len(parsed), escaped
+                yield conv_id, part, piece, formatted, spans, len(parsed), escaped, bool(is_whole)
 
     part = F.coalesce(F.floor(F.col("turn") / turns_per_row), F.lit(2**63 - 1)).alias("part")
     contents = (whole_text(name).alias(name) for name in ("role", "text"))
+    parted = turns.select("conv_id", part, "turn", *contents)
     ordered = (
-        turns.select("conv_id", part, "turn", *contents)
-        .repartition("conv_id", "part")
+        parted.repartition("conv_id", "part")
+        .join(_single_row_conversations(parted, turns_per_row), ["conv_id", "part"], "left")
         .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
     )
     return _map_rows(ordered, render, _FORMATTED)
@@ -85,29 +96,46 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     From texts and masks alone come ``n_turns``; ``turns_sha256``, over each role and text with a
     line break after both; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask;
-    and ``formatted_chars``. A digest is serial, so a conversation's rows stream through one task.
+    and ``formatted_chars``.
+
+    A row that ``is_whole`` is digested where it is. Only longer conversations have their text
+    shuffled: a digest is serial, so their rows stream through one task, in constant memory.
     """
 
-    def digest(rows: Iterator[dict]) -> Iterator[tuple]:
+    def digests_of(rows: Iterable[dict]) -> tuple:
+        said, trained = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for row in rows:
+            text = row["formatted"]
+            formatted_chars += len(text)
+            for turn, _, _ in template.parse(text):
+                said.update(f"{turn.role}\n{turn.text}\n".encode())
+                n_turns += 1
+            for span in row["loss_spans"]:
+                masked = template.unescape(text[span["start"] : span["end"]])
+                trained.update(masked.encode())
+                loss_chars += len(masked)
+        return n_turns, said.digest(), loss_chars, trained.digest(), formatted_chars
+
+    def digest_whole(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            place = row["conv_id"], row["part"], row["piece"]
+            if row["is_whole"]:
+                yield *place, None, None, digests_of([row])
+            else:
+                yield *place, row["formatted"], row["loss_spans"], None
+
+    def digest_rest(rows: Iterator[dict]) -> Iterator[tuple]:
         for conv_id, group in groupby(rows, itemgetter("conv_id")):
-            said, trained = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for row in group:
-                text = row["formatted"]
-                formatted_chars += len(text)
-                for turn, _, _ in template.parse(text):
-                    said.update(f"{turn.role}\n{turn.text}\n".encode())
-                    n_turns += 1
-                for span in row["loss_spans"]:
-                    masked = template.unescape(text[span["start"] : span["end"]])
-                    trained.update(masked.encode())
-                    loss_chars += len(masked)
-            loss = loss_chars, trained.hexdigest()
-            yield conv_id, n_turns, said.hexdigest(), *loss, formatted_chars
+            first = next(group)
+            done = first["digests"]
+            yield conv_id, *(done.values() if done else digests_of(chain([first], group)))
 
+    texts = formatted.select("conv_id", "part", "piece", "formatted", "loss_spans", "is_whole")
     ordered = (
-        formatted.select("conv_id", "part", "piece", "formatted", "loss_spans")
+        _map_rows(texts, digest_whole, f"{_TEXT}, digests struct<{_READ_BACK}>")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part", "piece")
     )
-    return _map_rows(ordered, digest, _READ_BACK)
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return _map_rows(ordered, digest_rest, _READ_BACK).withColumns(in_hex)

@@ -73,6 +73,17 @@ def test_odd_rows(spark):
     assert read_back(format_conversations(turns.limit(0))).collect() == []
 
 
+def test_digests_do_not_depend_on_whether_a_conversation_fits_one_row(spark):
+    numbers = {1: (0, 1), 2: (1, 2), 3: (0, 0, 0), 4: (0, None), 5: (None,), None: (0,)}
+    rows = [(i, turn, "assistant", f"</s>{i}{turn}") for i in numbers for turn in numbers[i]]
+    formatted = format_conversations(small_table(spark, rows, TURNS), turns_per_row=2)
+    assert sorted(row.conv_id for row in formatted.where("is_whole").collect()) == [1, 5]
+    shuffled = read_back(formatted.withColumn("is_whole", F.lit(False)))
+    found = corpus.by_id(read_back(formatted))
+    assert found == corpus.by_id(shuffled)
+    assert {i: row.n_turns for i, row in found.items()} == {i: len(numbers[i]) for i in numbers}
+
+
 def test_a_huge_conversation_is_formatted_by_many_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
     turns = small_table(spark, [(1, i, "user", "hello") for i in range(3200)], TURNS)
