@@ -9,6 +9,8 @@ listed. Texts meet in *tiles* of bounded size, and a tile reports only which lab
    some fellow followers. That connects a family of near copies, however large, in linear work.
 3. Buckets that still hold several classes are compared in full, but for pairs within their largest
    class. No pair that shares a bucket is therefore left undecided.
+4. A passage that many different texts quote crowds them into the same buckets. These come last,
+   and first lose the texts that a count of shingles shows to have too much of their own for a link.
 """
 
 from __future__ import annotations
@@ -21,16 +23,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from fleetspan.functions.frames import all_rows
-from fleetspan.llm.batches import apply_sliced, whole_text
+from fleetspan.llm.batches import apply_sliced, offsets_of, whole_text
 from fleetspan.llm.joins import broadcast_if_small, in_groups, salted_lookup
-from fleetspan.llm.probminhash import band_keys, merge_similar, shingles_of, signatures
+from fleetspan.llm.probminhash import band_keys, could_reach, merge_similar, shingles_of, signatures
 from fleetspan.runtime import materialize, task_count
 from fleetspan.stats.components import connected_components
 
 # A text's load is its number of shingles plus this, which also bounds the texts in a tile.
 _LOAD_PER_TEXT = 500
 _TEXTS_PER_ROUND = 64
+# Tiles copy a text once per block of its bucket. Beyond this many, counting shingles is cheaper.
+_CROWDED_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -124,28 +127,63 @@ def _open_buckets(members: DataFrame, settings: Similarity) -> DataFrame:
 
     Each has its ``main`` label, the ``main_blocks`` that this fills, and the ``other_blocks``.
     """
-    heaviest_first = Window.partitionBy("bucket").orderBy(F.desc("load"), "label")
-    whole = all_rows(heaviest_first)
     return (
         members.groupBy("bucket", "label")
         .agg(F.sum("load").alias("load"), F.min("tile").alias("low"), F.max("tile").alias("high"))
-        .withColumns(
-            {
-                "rank": F.row_number().over(heaviest_first),
-                "others": F.sum("load").over(whole) - F.col("load"),
-                "have_met": F.min("low").over(whole) == F.max("high").over(whole),
-            }
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("load", "label")).alias("heaviest"),
+            (F.sum("load") - F.max("load")).alias("others"),
+            (F.min("low") == F.max("high")).alias("have_met"),
         )
-        .where((F.col("rank") == 1) & (F.col("others") > 0) & ~F.col("have_met"))
+        .where((F.col("others") > 0) & ~F.col("have_met"))
         .select(
             "bucket",
-            F.col("label").alias("main"),
-            F.ceil(F.col("load") / settings.block_load).alias("main_blocks"),
+            F.col("heaviest.label").alias("main"),
+            F.ceil(F.col("heaviest.load") / settings.block_load).alias("main_blocks"),
             F.ceil(F.col("others") / settings.block_load).alias("other_blocks"),
         )
     )
 
 
+def _shared_weights(texts: DataFrame, settings: Similarity) -> DataFrame:
+    """Per ``node``, the weight of its shingles that are ``shared`` with a text of another label."""
+
+    def weighted(values: pa.Array) -> pa.ListArray:
+        hashes, weights = zip(*shingles_of(values, settings.shingle_words))
+        columns = [np.concatenate(hashes).view(np.int64), np.concatenate(weights)]
+        entries = pa.StructArray.from_arrays(columns, ["shingle", "weight"])
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, hashes))), entries)
+
+    schema = "array<struct<shingle: bigint, weight: double>>"
+    listed = texts.withColumn("shingles", apply_sliced(lambda: weighted, F.col("text"), schema))
+    shingles = materialize(listed.select("node", "label", F.inline("shingles")))
+    is_shared = F.min("label") < F.max("label")
+    return (
+        in_groups(shingles, "shingle", "node", having=F.col("is_shared"), is_shared=is_shared)
+        .groupBy("node")
+        .agg(F.least(F.sum("weight"), F.lit(1.0)).alias("shared"))
+    )
+
+
+def _contenders(
+    members: DataFrame, buckets: DataFrame, texts: DataFrame, settings: Similarity
+) -> DataFrame:
+    """The members of ``buckets``, less those proven to have no link to another label there.
+
+    What two texts have in common is at most what each shares with any other label. A text is out
+    if that would not be enough even for the member of its bucket that shares the most.
+    """
+    crowd = materialize(salted_lookup(members, buckets.select("bucket"), ["bucket"], "node"))
+    labelled = texts.join(crowd.select("node", "label").distinct(), "node")
+    weighed = crowd.join(materialize(_shared_weights(labelled, settings)), "node")
+    return (
+        in_groups(weighed, "bucket", salt_by="node", most=F.max("shared"))
+        .where(could_reach(F.col("shared"), F.col("most"), settings.threshold))
+        .select(members.columns)
+    )
+
+
 def _bucket_seats(members: DataFrame, buckets: DataFrame) -> DataFrame:
     """A tile for every two blocks of an open bucket, unless both are of its main label."""
     others, is_main = F.col("other_blocks"), F.col("label") == F.col("main")
@@ -182,22 +220,35 @@ def _relabelled(rows: DataFrame, unions: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("united", "label")).drop("united")
 
 
+def _settled(labels: DataFrame, seats: DataFrame, settings: Similarity) -> DataFrame:
+    """The nodes' ``labels`` once the texts of ``seats`` have been compared in their tiles."""
+    unions = _verified(seats.select("tile", "label", "text"), settings)
+    moved = salted_lookup(labels, unions, ["label"], salt_by="node").select("node", "united")
+    joined = labels.join(moved, "node", "left")
+    return joined.withColumn("label", F.least("united", "label")).drop("united")
+
+
 def _node_labels(docs: DataFrame, nodes: DataFrame, settings: Similarity) -> DataFrame:
     """The least connected node, ``label``, of each ``node`` that shares a bucket."""
     members = materialize(_shared_buckets(nodes))
     tiles = materialize(_follower_tiles(members, settings))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
-    texts = materialize(texts.join(broadcast_if_small(tiles), "node"))
+    followers = materialize(texts.join(broadcast_if_small(tiles), "node"))
+    texts = followers.select("node", "text")
 
     alone = tiles.select("node", "tile", F.col("node").alias("label"))
-    labels = materialize(_relabelled(alone, _verified(_follower_seats(texts), settings)))
-    members = members.join(labels, "node")
-    buckets = materialize(_open_buckets(members, settings))
-    if not buckets.isEmpty():
-        seats = _bucket_seats(members, buckets).join(texts.select("node", "text"), "node")
-        unions = _verified(seats.drop("node"), settings)
-        moved = salted_lookup(labels, unions, ["label"], salt_by="node").select("node", "united")
-        labels = labels.join(moved, "node", "left").withColumn("label", F.least("united", "label"))
+    labels = materialize(_relabelled(alone, _verified(_follower_seats(followers), settings)))
+
+    labelled = members.join(labels, "node")
+    buckets = materialize(_open_buckets(labelled, settings))
+    is_crowded = F.col("other_blocks") > _CROWDED_BLOCKS
+    if not (plain := buckets.where(~is_crowded)).isEmpty():
+        labels = _settled(labels, _bucket_seats(labelled, plain).join(texts, "node"), settings)
+    if not (crowded := buckets.where(is_crowded)).isEmpty():
+        labels = materialize(labels)
+        left = materialize(_contenders(members.join(labels, "node"), crowded, texts, settings))
+        if not (buckets := materialize(_open_buckets(left, settings))).isEmpty():
+            labels = _settled(labels, _bucket_seats(left, buckets).join(texts, "node"), settings)
     return labels.select("node", "label")
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
 from fleetspan.llm.batches import offsets_of
@@ -22,6 +23,8 @@ from fleetspan.llm.words import split_words
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _TOLERANCE = 1e-9
 
+Weights = TypeVar("Weights", np.ndarray, Column)
+
 
 class Shingles(NamedTuple):
     """A text's distinct shingle hashes in ascending order, and their weights, which add up to 1."""
@@ -106,18 +109,26 @@ def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:
     return float(np.sum(1 / ((1 - x.cumsum()) / x + (1 - y.sum() + y.cumsum()) / y)))
 
 
+def could_reach(a: Weights, b: Weights, threshold: float) -> Weights:
+    """Whether texts whose common shingles weigh ``a`` in one and ``b`` in the other may be linked.
+
+    However that weight is arranged, their similarity is at most ``1 / (1 / a + 1 / b - 1)``.
+    """
+    return (a > 0) & (a * b >= (threshold - _TOLERANCE) * (a + b - a * b))
+
+
 def merge_similar(texts: Sequence[Shingles], labels: np.ndarray, threshold: float) -> np.ndarray:
     """The labels after uniting those of any two texts at least as similar as ``threshold``.
 
     United labels become their least. Pairs are skipped only if they are connected already, or if
     the weight of their common shingles is too small for any arrangement of it to be enough.
     """
-    labels, threshold = labels.copy(), threshold - _TOLERANCE
+    labels, least = labels.copy(), threshold - _TOLERANCE
     hashes, weights = (np.concatenate(part) for part in zip(*texts))
     owner = np.repeat(np.arange(len(texts)), [len(text.hashes) for text in texts])
     _, shingle, holders = np.unique(hashes, return_inverse=True, return_counts=True)
     is_shared = holders[shingle] > 1
-    keep = is_shared & (np.bincount(owner, weights * is_shared) >= threshold)[owner]
+    keep = is_shared & (np.bincount(owner, weights * is_shared) >= least)[owner]
     shingle, weights = shingle[keep], weights[keep]
     hopeful, lengths = np.unique(owner[keep], return_counts=True)
     bounds = offsets_of(lengths)
@@ -132,10 +143,9 @@ def merge_similar(texts: Sequence[Shingles], labels: np.ndarray, threshold: floa
         x, y = own[shingle[mine.stop :]], weights[mine.stop :]
         own[shingle[mine]] = 0
         a, b = (np.add.reduceat(common, later[:-1]) for common in (x, y * (x > 0)))
-        could_reach = (a > 0) & (a * b >= threshold * (a + b - a * b))
-        for j in np.flatnonzero(is_apart & could_reach):
+        for j in np.flatnonzero(is_apart & could_reach(a, b, threshold)):
             low, high = sorted(labels[[text, hopeful[i + 1 + j]]])
             common = later[j] + np.flatnonzero(x[later[j] : later[j + 1]])
-            if low != high and probability_jaccard(x[common], y[common]) >= threshold:
+            if low != high and probability_jaccard(x[common], y[common]) >= least:
                 labels[labels == high] = low
     return labels

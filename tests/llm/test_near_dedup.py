@@ -9,9 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetspan.llm import queries
+from fleetspan.llm import near_dedup, queries
 from fleetspan.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
-from fleetspan.llm.probminhash import merge_similar, probability_jaccard, shingles_of, signatures
+from fleetspan.llm.probminhash import (
+    could_reach,
+    merge_similar,
+    probability_jaccard,
+    shingles_of,
+    signatures,
+)
 from tests.llm import corpus
 
 
@@ -83,7 +89,16 @@ def test_the_threshold_itself_is_enough():
         assert merge_similar(shingles, np.arange(2), 0.8).tolist() == labels
 
 
-@pytest.mark.parametrize("block_load", [5_000, 60_000])
+def test_the_bound_from_common_weights_never_rules_out_a_pair():
+    chance, vocabulary = random.Random(3), corpus.words(1, 2)
+    for _ in range(200):
+        texts = (" ".join(chance.choices(vocabulary, k=chance.randint(30, 200))) for _ in "xy")
+        x, y = map(weights_by_hand, texts)
+        a, b = (sum(w[s] for s in x.keys() & y.keys()) / sum(w.values()) for w in (x, y))
+        assert could_reach(a, b, similarity_by_hand(x, y))
+
+
+@pytest.mark.parametrize("block_load", [700, 5_000, 60_000])
 def test_classes_equal_brute_force_however_small_the_tiles(spark, block_load):
     texts = tangled_corpus()
     found = find_near_copies(
@@ -92,6 +107,25 @@ def test_classes_equal_brute_force_however_small_the_tiles(spark, block_load):
     assert {i: row.class_id for i, row in corpus.by_id(found).items()} == classes_by_hand(texts)
 
 
+def test_texts_that_only_quote_one_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    passage, quoting = corpus.words(1, 150), 400
+    rows = [
+        (2 * i + twin, " ".join([*passage, *corpus.words(10 + i, 30), *["again"] * twin]))
+        for i in range(quoting)
+        for twin in (0, 1)
+    ]
+    seated, verified = [], near_dedup._verified
+
+    def counting(seats, settings):
+        seated.append(seats.count())
+        return verified(seats, settings)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    found = find_near_copies(corpus.with_ids(spark, rows), Similarity(block_load=5_000))
+    assert {row.doc_id: row.class_id for row in found.collect()} == {i: i - i % 2 for i, _ in rows}
+    assert sum(seated) < 5 * len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     long = corpus.words(1, 100_000)
     family = [(10 + i, " ".join([*long[:200], str(i)])) for i in range(600)]
