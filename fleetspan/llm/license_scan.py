@@ -7,8 +7,12 @@ Spark expressions, and only paragraphs that have one of the model's n-grams are
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from fleetspan.llm.batches import whole_text
 from fleetspan.llm.joins import per_document
@@ -20,7 +24,6 @@ from fleetspan.llm.license_model import (
     default_model,
     ngrams_of,
 )
-from fleetspan.runtime import small_table
 
 # A blank line, or a line break after the end of a sentence. Wrapped lines stay together.
 PARAGRAPH_BREAK = r"\n(?<=[.!?\n]\r?\n)"
@@ -42,9 +45,18 @@ def _ngram_keys(docs: DataFrame) -> DataFrame:
     )
 
 
+def _literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Part of a model as a constant of the plan. Its size does not depend on the corpus."""
+    struct = StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(records), ArrayType(struct)))
+    )
+
+
 def _feature_table(spark: SparkSession, model: LicenseModel) -> DataFrame:
     rows = zip(range(len(model.ngrams)), map(str.split, model.ngrams), model.weights.tolist())
-    table = small_table(spark, rows, "id int, words array<string>, weights array<double>")
+    table = _literal_table(spark, rows, "id int, words array<string>, weights array<double>")
     # The hash skips the null second word of a unigram.
     key = F.xxhash64(F.get("words", 0), F.get("words", 1))
     return table.select(key.alias("key"), F.struct("id", "weights").alias("feature"))
@@ -55,7 +67,7 @@ def _template_table(spark: SparkSession, model: LicenseModel) -> DataFrame:
     templates: dict[str, list[list[int]]] = {}
     for family, notice in model.templates:
         templates.setdefault(family, []).append(sorted(ids[ngram] for ngram in ngrams_of(notice)))
-    return small_table(spark, templates.items(), "family string, templates array<array<int>>")
+    return _literal_table(spark, templates.items(), "family string, templates array<array<int>>")
 
 
 def _share_found(template: Column) -> Column:
