@@ -50,7 +50,7 @@ def qualification_backtest(
         .groupBy("node_id", cutoff)
         .agg(F.sum(overlap(start, end, cutoff, cutoff + trial)).alias("delivered"))
     )
-    delivered = F.zeroifnull("delivered")
+    delivered, expected = F.zeroifnull("delivered"), trial_days * rule.min_seconds_per_day
     return (
         past.join(deliveries, ["node_id", "cutoff"], "left")
         .groupBy(
@@ -58,9 +58,7 @@ def qualification_backtest(
         )
         .agg(
             F.count("*").alias("machines"),
-            F.count_if(
-                delivered >= trial_days * rule.min_seconds_per_day
-            ).alias("delivering_machines"),
+            F.count_if(delivered >= expected).alias("delivering_machines"),
             F.count_if(delivered == 0).alias("absent_machines"),
             F.sum(delivered).alias("delivered_seconds"),
         )

@@ -127,11 +127,8 @@ def repaired_timeline(intervals: DataFrame) -> DataFrame:
     joined = edges.groupBy(TIMELINE_COLUMNS[:3]).agg(
         F.min("start_epoch"), F.max("end_epoch"), F.sum("disputed_seconds")
     )
-    holes = edges.where(after_hole).select(
-        "node_id", F.col("period_no") - 1, F.lit(
-            UNKNOWN_STATE
-        ), "previous_end", "start_epoch", F.lit(0)
-    )
+    hole = (F.col("period_no") - 1, F.lit(UNKNOWN_STATE), "previous_end", "start_epoch", F.lit(0))
+    holes = edges.where(after_hole).select("node_id", *hole)
     inner = (
         runs.where("NOT is_edge")
         .join(edges.where(ordinal == 0).select(*WEEK_KEYS, "period_no"), WEEK_KEYS)
