@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working memory is a small multiple of this, or of the longest text if that is longer.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
+# All that a Python worker remembers of the texts that it has seen.
+CACHE_BYTES = 32 << 20
 
 Built = TypeVar("Built")
 ArrayFunction = Callable[[pa.Array], pa.Array]
@@ -27,7 +29,9 @@ def whole_text(column: str = "text") -> Column:
 def per_worker(spark: SparkSession, build: Callable[..., Built], *parts) -> Callable[[], Built]:
     """A getter for ``build(*parts)``, which each Python worker builds once for all its tasks.
 
-    ``parts`` are broadcast, so they must be plain data of a fixed size, such as a vocabulary.
+    ``parts`` are broadcast, so they must be plain data of a bounded size, such as a vocabulary. A
+    worker lets go of the result at its first task that does not use it. That frees its memory at
+    once only if it has no reference cycles.
     """
     shared = spark.sparkContext.broadcast({"parts": parts})
 
@@ -52,14 +56,38 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string or binary starts and the last one ends, and a view of all their bytes."""
+    values = values.cast(pa.large_binary())
+    bounds = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, 8 * values.offset)
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)
+    return bounds - bounds[0], data[bounds[0] : bounds[-1]]
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, which turns distinct integers into independent-looking ones."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
 def apply_sliced(function: Callable[[], ArrayFunction], values: Column, schema: str) -> Column:
-    """``function()`` applied to the non-null ``values``, one slice at a time."""
+    """``function()`` applied to the non-null ``values``, one slice at a time.
+
+    The values are strings or binaries, or structs whose first field is one.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch.field(0) if pa.types.is_struct(batch.type) else batch):
                 yield function()(batch[part])
-                pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into filters and running it twice.
     return F.arrow_udf(apply, schema).asNondeterministic()(values)

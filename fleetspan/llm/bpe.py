@@ -2,48 +2,39 @@
 
 ``token_ids`` are little-endian unsigned 32-bit integers in a binary column, which a training
 loader reads with ``numpy.frombuffer(token_ids, "<u4")``. Each row is handled alone, so repeated
-rows and null ids are like any others.
+rows and null ids are like any others. A text of any length is processed whole, in linear time, and
+a worker's caches stay within ``CACHE_BYTES``. Added columns replace those of the same name.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspan.llm.batches import apply_sliced, per_worker, whole_text, with_fields
-from fleetspan.llm.transducer import Transducer, Utf8Stream
-from fleetspan.llm.vocabularies import BYTE_RANKS, SPLIT_PATTERN, parse_ranks, read_vocabulary
-from fleetspan.llm.words import WordEncoder, id_lists, packed
+from fleetspan.llm.batches import CACHE_BYTES, apply_sliced, per_worker, whole_text, with_fields
+from fleetspan.llm.transducer import Utf8Stream
+from fleetspan.llm.vocabularies import BYTE_RANKS, parse_ranks, read_vocabulary, transduced_words
+from fleetspan.llm.words import WordEncoder, packed
 
 _TOKENS_PER_FEED = 4096
 
 
 class Codec:
-    """The encoder and decoder of one file of ranks."""
+    """The encoder and decoder of one file of ranks. Words and transitions share ``cache_bytes``."""
 
-    def __init__(self, file: bytes) -> None:
+    def __init__(self, file: bytes, cache_bytes: int = CACHE_BYTES) -> None:
         ranks = parse_ranks(file)
-        self._transducer = Transducer(ranks)
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._by_word = WordEncoder(self._encode_words)
         tokens = {rank: token for token, rank in ranks.items()}
         unknown = "\N{REPLACEMENT CHARACTER}".encode()
         self._tokens = pa.array([tokens.get(rank, unknown) for rank in range(max(tokens) + 2)])
-
-    def _encode_words(self, words: list[str]) -> pa.LargeListArray:
-        ids, ends, encode = bytearray(), [0], self._transducer.encode
-        for word in words:
-            is_one_piece = word[0] == " " and word[1:].isalpha()
-            for piece in [word] if is_one_piece else self._pieces(word):
-                encode(piece.encode(), ids)
-            ends.append(len(ids))
-        return id_lists(np.array(ends) // 4, np.frombuffer(ids, "<u4"))
+        encode_words = transduced_words(ranks, cache_bytes // 2)
+        self._by_word = WordEncoder(encode_words, len(self._tokens), cache_bytes // 2)
 
     def stream(self, arrivals: Iterable[np.ndarray]) -> Iterator[str]:
         """The text that each arriving array of ids completes, and lastly what was left over."""
@@ -60,21 +51,27 @@ class Codec:
         columns = [packed(ids), pc.list_value_length(ids)]
         return pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens"])
 
-    def decode(self, token_ids: pa.Array) -> pa.Array:
-        """The text of each value of packed ids."""
+    def _parts(self, token_ids: bytes) -> Iterator[str]:
+        ids = np.frombuffer(token_ids, "<u4", len(token_ids) // 4)
+        firsts = range(0, len(ids), _TOKENS_PER_FEED)
+        return self.stream(ids[at : at + _TOKENS_PER_FEED] for at in firsts)
 
-        def text_of(data: bytes) -> str:
-            ids = np.frombuffer(data, "<u4", len(data) // 4)
-            firsts = range(0, len(ids), _TOKENS_PER_FEED)
-            return "".join(self.stream(ids[at : at + _TOKENS_PER_FEED] for at in firsts))
+    def _decoded_sha256(self, token_ids: bytes) -> str:
+        digest = hashlib.sha256()
+        for part in self._parts(token_ids):
+            digest.update(part.encode())
+        return digest.hexdigest()
 
-        return pa.array([text_of(data) for data in token_ids.to_pylist()], pa.string())
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The text of each value of packed ids."""
+        return pa.array(["".join(self._parts(ids)) for ids in token_ids.to_pylist()], pa.string())
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
-        """The fields of ``encode``, and the text ``decoded`` from them."""
+        """The fields of ``encode``, and the ``decoded_sha256`` of the text decoded from them."""
         token_ids, n_tokens = self.encode(texts).flatten()
-        columns = [token_ids, n_tokens, self.decode(token_ids)]
-        return pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens", "decoded"])
+        digests = pa.array(map(self._decoded_sha256, token_ids.to_pylist()), pa.string())
+        names = ["token_ids", "n_tokens", "decoded_sha256"]
+        return pa.StructArray.from_arrays([token_ids, n_tokens, digests], names)
 
 
 def _apply(docs: DataFrame, ranks: str, method, values: Column, schema: str) -> Column:
@@ -101,6 +98,9 @@ def decode_documents(docs: DataFrame, ranks: str = BYTE_RANKS) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, ranks: str = BYTE_RANKS) -> DataFrame:
-    """``encode_documents`` and then ``decode_documents``, in a single trip to Python."""
-    schema = "token_ids binary, n_tokens bigint, decoded string"
+    """``encode_documents``, and the hex ``decoded_sha256`` of what the ids decode to.
+
+    The decoded text is hashed as it streams, so it is never held whole or sent back to Spark.
+    """
+    schema = "token_ids binary, n_tokens bigint, decoded_sha256 string"
     return with_fields(docs, _apply(docs, ranks, Codec.round_trip, whole_text(), schema))

@@ -175,7 +175,7 @@ def encoded_with_digests(docs: DataFrame) -> DataFrame:
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
         "token_ids",
     )
 

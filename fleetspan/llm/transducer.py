@@ -11,108 +11,164 @@ input. There are far too many such states to list, so each is built when input f
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from functools import lru_cache
-from os.path import commonprefix
-
-MAX_TRANSITIONS = 400_000
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 _ID_BYTES = 4
-_START = b""
+_MAX_TOKEN_BYTES = 255
+# What Python needs for a transition, beside the bytes of its next state and of its output.
+_TRANSITION_OVERHEAD = 200
+
+# The input symbols are the 256 bytes and the end of a piece.
+_END = 256
+_START = b"\0"
+_BYTES = [bytes([byte]) for byte in range(256)]
+
+Move = tuple[bytes, bytes]
 
 
-def apply_merges(data: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """The tokens left after always merging the leftmost pair of the lowest rank."""
-    parts = [data[at : at + 1] for at in range(len(data))]
-    while len(parts) > 1:
+def merge_steps(data: bytes, ranks: Mapping[bytes, int]) -> Iterator[tuple[float, list[bytes]]]:
+    """Merges the leftmost pair of the lowest rank, and yields that rank with the parts before.
+
+    The last step has an infinite rank and the tokens that are left.
+    """
+    parts = [_BYTES[byte] for byte in data]
+    while True:
         merges = [ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])]
-        if (lowest := min(merges)) == math.inf:
-            break
+        yield (lowest := min(merges, default=math.inf)), parts
+        if lowest == math.inf:
+            return
         at = merges.index(lowest)
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return parts
+        parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
+
+
+class _History(NamedTuple):
+    """How a token forms: per step, the merge's rank and the sizes of the first and last part."""
+
+    ranks: tuple[float, ...]
+    firsts: bytes
+    lasts: bytes
 
 
 class Transducer:
     """Turns pieces of text into token ids, written as little-endian 32-bit integers.
 
-    A state is named by the ids of the bytes read but not yet emitted, as they would be if the input
-    ended there. That name determines its guesses, so nothing but transitions is stored. These are
-    forgotten once there are ``max_transitions``, so memory is bounded even inside a huge piece.
+    A state is a byte string. It holds the n bytes read but not yet emitted, and then for each of
+    the n + 1 places among them the size of the token that ends there if the next one begins there.
+    Following those sizes backwards from a place gives the tokens of its guess.
+
+    Transitions are kept in two generations that take ``cache_bytes`` together. One that is used
+    moves to the younger, and the older is dropped whenever the younger is full. Memory is thus
+    bounded even inside a huge piece, and frequent transitions are built only once.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS) -> None:
-        if any(bytes([byte]) not in ranks for byte in range(256)):
+    def __init__(self, ranks: Mapping[bytes, int], cache_bytes: int) -> None:
+        if any(byte not in ranks for byte in _BYTES):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if max(map(len, ranks)) > _MAX_TOKEN_BYTES:
+            raise ValueError(f"no token may be longer than {_MAX_TOKEN_BYTES} bytes")
         self._ranks = ranks
-        self._ids = {token: rank.to_bytes(_ID_BYTES, "little") for token, rank in ranks.items()}
-        self._tokens = {packed: token for token, packed in self._ids.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
-        self._is_encoding = lru_cache(max_transitions // 4)(self._survives_merging)
-        self._max_transitions = max_transitions
-        self._transitions = 0
-        # Per byte and state: the next state, and the ids emitted on the way.
-        self._moves: list[dict[bytes, tuple[bytes, bytes]]] = [{} for _ in range(256)]
+        self._histories: dict[bytes, _History] = {}
+        self._generation_bytes = self._room = cache_bytes // 2
+        # Per symbol and state: the next state, and the ids emitted on the way.
+        self._younger: list[dict[bytes, Move]] = [{} for _ in range(_END + 1)]
+        self._older: list[dict[bytes, Move]] = [{} for _ in range(_END + 1)]
 
     @property
     def n_transitions(self) -> int:
         """How many transitions are held."""
-        return sum(map(len, self._moves))
+        return sum(map(len, self._younger + self._older))
 
     @property
     def lookahead(self) -> int:
-        """The most bytes that any state built so far has read without emitting them."""
-        states = {state for moves in self._moves for state, _ in moves.values()}
-        return max((sum(map(len, self._spelled(state))) for state in states), default=0)
+        """The most bytes that any state now held has read without emitting them."""
+        states = (state for moves in self._younger + self._older for state, _ in moves.values())
+        return max(map(len, states), default=0) // 2
 
     def encode(self, piece: bytes, ids: bytearray) -> None:
         """Append the ids of one piece. A piece that is itself a token is that token."""
-        if piece in self._ids:
-            ids += self._ids[piece]
+        if piece in self._ranks:
+            ids += self._ranks[piece].to_bytes(_ID_BYTES, "little")
             return
-        state, moves = _START, self._moves
+        state, moves = _START, self._younger
         for byte in piece:
             state, emitted = moves[byte].get(state) or self._new_move(state, byte)
             ids += emitted
-        ids += state
-
-    def _new_move(self, state: bytes, byte: int) -> tuple[bytes, bytes]:
-        if self._transitions > self._max_transitions:
-            for moves in self._moves:
-                moves.clear()
-            self._transitions = 0
-        return self._determinise(state, byte)
-
-    def _spelled(self, ids: bytes) -> list[bytes]:
-        return [self._tokens[ids[at : at + _ID_BYTES]] for at in range(0, len(ids), _ID_BYTES)]
-
-    def _survives_merging(self, ids: bytes) -> bool:
-        tokens = self._spelled(ids)
-        return apply_merges(b"".join(tokens), self._ranks) == tokens
-
-    def _guesses(self, pending: bytes) -> list[bytes]:
-        """For each place in a state's pending bytes, the ids before it if a token begins there."""
-        guesses, shorter, ids, moves = [b""], _START, b"", self._moves
-        for byte in pending:
-            shorter, emitted = moves[byte].get(shorter) or self._determinise(shorter, byte)
-            ids += emitted
-            guesses.append(ids + shorter)
-        return guesses
-
-    def _determinise(self, state: bytes, byte: int) -> tuple[bytes, bytes]:
-        pending = b"".join(self._spelled(state))
-        data, alive, if_ended = pending + bytes([byte]), [], b""
-        for place, before in enumerate(self._guesses(pending)):
-            if (since := data[place:]) in self._beginnings:
-                alive.append(before)
-            if not if_ended and (token := self._ids.get(since)):
-                if self._is_encoding(before[-_ID_BYTES:] + token):
-                    if_ended = before + token
-        agreed = len(commonprefix([*alive, if_ended])) // _ID_BYTES * _ID_BYTES
-        self._transitions += 1
-        move = self._moves[byte][state] = if_ended[agreed:], if_ended[:agreed]
+        ids += (moves[_END].get(state) or self._new_move(state, _END))[1]
+
+    def _new_move(self, state: bytes, symbol: int) -> Move:
+        move = self._older[symbol].pop(state, None) or self._determinise(state, symbol)
+        if self._room < 0:
+            self._older, self._room = self._younger.copy(), self._generation_bytes
+            self._younger[:] = ({} for _ in self._older)
+        self._room -= _TRANSITION_OVERHEAD + len(move[0]) + len(move[1])
+        self._younger[symbol][state] = move
         return move
 
+    def _determinise(self, state: bytes, symbol: int) -> Move:
+        pending = len(state) // 2
+        data, sizes = state[:pending], state[pending:]
+        if symbol == _END:
+            return _START, self._ids_before(pending, data, sizes)
+
+        data += _BYTES[symbol]
+        ranks, beginnings, last_size, agreed = self._ranks, self._beginnings, 0, None
+        for place in range(pending + 1):
+            since = data[place:]
+            # Exactly one token can end the input, so the shortest needs no check.
+            if (
+                not last_size
+                and since in ranks
+                and (place == pending or self._may_begin(data, place, sizes[place]))
+            ):
+                last_size = len(since)
+            elif since not in beginnings:
+                continue
+            # Walk back to the latest boundary that this guess has in common with the earlier ones.
+            agreed = place if agreed is None else agreed
+            while place != agreed:
+                if place > agreed:
+                    place -= sizes[place]
+                else:
+                    agreed -= sizes[agreed]
+        following = b"".join((data[agreed:], _START, sizes[agreed + 1 :], _BYTES[last_size]))
+        return following, self._ids_before(agreed, data, sizes) if agreed else b""
+
+    def _ids_before(self, place: int, data: bytes, sizes: bytes) -> bytes:
+        ids = b""
+        while place:
+            end, place = place, place - sizes[place]
+            ids = self._ranks[data[place:end]].to_bytes(_ID_BYTES, "little") + ids
+        return ids
+
+    def _history(self, token: bytes) -> _History:
+        steps = merge_steps(token, self._ranks)
+        ranks, firsts, lasts = zip(*((rank, len(p[0]), len(p[-1])) for rank, p in steps))
+        history = self._histories[token] = _History(ranks, bytes(firsts), bytes(lasts))
+        return history
+
+    def _may_begin(self, data: bytes, place: int, size_before: int) -> bool:
+        """Whether merging leaves two tokens: the rest from ``place`` on, and the one before it.
+
+        Both tokens' merges are replayed in order of rank, until one across them would come first.
+        """
+        left, right = data[place - size_before : place], data[place:]
+        right_ranks, firsts, _ = self._histories.get(right) or self._history(right)
+        if firsts[-1] != len(right) or not left:
+            return firsts[-1] == len(right)
+        left_ranks, _, lasts = self._histories.get(left) or self._history(left)
+        i = j = 0
+        while True:
+            on_left, on_right = left_ranks[i], right_ranks[j]
+            across = self._ranks.get(data[place - lasts[i] : place + firsts[j]])
+            if across is not None and across < on_left and across <= on_right:
+                return False
+            if on_right < on_left:
+                j += 1
+            elif (i := i + 1) == len(lasts):
+                return True
+
 
 def _bytes_due(due: int, byte: int) -> int:
     """The UTF-8 state machine: how many continuation bytes are due after ``byte``."""

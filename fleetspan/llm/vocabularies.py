@@ -7,17 +7,28 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import cache
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from fleetspan.llm.batches import ArrayFunction, apply_sliced, per_worker, whole_text
-from fleetspan.llm.words import WORD_SEPARATOR, WordEncoder, split_at
+from fleetspan.llm.batches import CACHE_BYTES, ArrayFunction, apply_sliced, per_worker, whole_text
+from fleetspan.llm.transducer import Transducer
+from fleetspan.llm.words import (
+    WORD_SEPARATOR,
+    EncodeWords,
+    WordEncoder,
+    id_lists,
+    interleaved,
+    split_at,
+)
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -29,6 +40,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _WORDS_PER_CALL = 200
+# The pattern engine of tiktoken fails on about a million white-space characters in a row.
+_MAX_LIBRARY_CHARS = 100_000
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -42,8 +55,27 @@ def parse_ranks(file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def rank_encoder(file: bytes) -> WordEncoder:
-    """Encodes with the tiktoken library and a file of ranks, without special tokens."""
+def transduced_words(ranks: dict[bytes, int], cache_bytes: int) -> EncodeWords:
+    """Encodes each piece of each word with a ``Transducer``, in time linear in its length."""
+    encode, pieces = Transducer(ranks, cache_bytes).encode, regex.compile(SPLIT_PATTERN).findall
+
+    def encode_words(words: list[str]) -> pa.LargeListArray:
+        ids, ends = bytearray(), [0]
+        for word in words:
+            is_one_piece = word[0] == " " and word[1:].isalpha()
+            for piece in [word] if is_one_piece else pieces(word):
+                encode(piece.encode(), ids)
+            ends.append(len(ids))
+        return id_lists(np.array(ends) // 4, np.frombuffer(ids, "<u4"))
+
+    return encode_words
+
+
+def rank_encoder(file: bytes, cache_bytes: int = CACHE_BYTES // 2) -> WordEncoder:
+    """Encodes with the tiktoken library and a file of ranks, without special tokens.
+
+    Words too long for it, such as huge runs of white space, get the same ids from a transducer.
+    """
     ranks = parse_ranks(file)
     separator = max(ranks.values()) + 1
     encoding = tiktoken.Encoding(
@@ -52,15 +84,23 @@ def rank_encoder(file: bytes) -> WordEncoder:
         mergeable_ranks=ranks,
         special_tokens={WORD_SEPARATOR: separator},
     )
+    for_long_words = cache(lambda: transduced_words(ranks, cache_bytes // 8))
 
-    def encode_words(words: list[str]) -> pa.LargeListArray:
+    def by_library(words: list[str]) -> pa.LargeListArray:
         ids = encoding.encode_to_numpy(WORD_SEPARATOR.join([*words, ""]), allowed_special="all")
         return split_at(ids, separator)
 
-    return WordEncoder(encode_words)
+    def encode_words(words: list[str]) -> pa.LargeListArray:
+        fits = np.fromiter(map(len, words), np.int64, len(words)) <= _MAX_LIBRARY_CHARS
+        if fits.all():
+            return by_library(words)
+        short, long = list(compress(words, fits)), list(compress(words, ~fits))
+        return interleaved(fits, by_library(short), for_long_words()(long))
+
+    return WordEncoder(encode_words, separator, cache_bytes - cache_bytes // 8)
 
 
-def tokenizer_encoder(file: bytes) -> WordEncoder:
+def tokenizer_encoder(file: bytes, cache_bytes: int = CACHE_BYTES) -> WordEncoder:
     """Encodes with the tokenizers library and one of its JSON files, adding no special tokens."""
     tokenizer = Tokenizer.from_buffer(file)
     tokenizer.no_truncation()
@@ -74,7 +114,7 @@ def tokenizer_encoder(file: bytes) -> WordEncoder:
             ids += tokenizer.encode(joined, add_special_tokens=False).ids
         return split_at(np.array(ids, np.uint32), tokenizer.token_to_id(WORD_SEPARATOR))
 
-    return WordEncoder(encode_words)
+    return WordEncoder(encode_words, tokenizer.token_to_id(WORD_SEPARATOR), cache_bytes)
 
 
 def _token_counter(file: bytes) -> ArrayFunction:
@@ -83,6 +123,6 @@ def _token_counter(file: bytes) -> ArrayFunction:
 
 
 def token_count(spark: SparkSession, ranks: str = BYTE_RANKS) -> Column:
-    """The number of byte-level tokens in ``text``."""
+    """The number of byte-level tokens in the whole ``text``, which is 0 if that is null."""
     counter = per_worker(spark, _token_counter, read_vocabulary(ranks))
     return apply_sliced(counter, whole_text(), "bigint")

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fleetspan.llm.batches import offsets_of
+from fleetspan.llm.batches import CACHE_BYTES, bytes_of, offsets_of
+from fleetspan.llm.word_cache import WordCache, keys_of
 
-REMEMBERED_WORDS = 600_000
+EncodeWords = Callable[[list[str]], pa.LargeListArray]
 
 # Contains a cut, so no word that a ``WordEncoder`` passes on contains it.
 WORD_SEPARATOR = "<|end of word|>"
@@ -29,11 +30,7 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     The cuts are where ASCII white space follows something that is no white space of any script.
     """
-    texts = texts.cast(pa.large_string())
-    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-
+    bounds, data = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] - 0x09 <= 4)) & (data[:-1] > 0x20)
     # In UTF-8, all other white space has two bytes and starts with C2, or three and E1 to E3.
@@ -63,24 +60,33 @@ def packed(lists: pa.LargeListArray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
 
 
+def interleaved(is_first: np.ndarray, firsts: pa.Array, others: pa.Array) -> pa.Array:
+    """The next of ``firsts`` where ``is_first`` holds, and elsewhere the next of ``others``."""
+    places = np.where(is_first, is_first.cumsum(), len(firsts) + (~is_first).cumsum()) - 1
+    return pa.concat_arrays([firsts, others]).take(places)
+
+
 class WordEncoder:
-    """Encodes texts word by word, and remembers the ids of the first words that it meets.
+    """Encodes texts word by word, and keeps the ids of frequent words in ``cache_bytes``.
 
     The ids equal those of the whole text for any tokenizer that starts a new piece wherever white
-    space begins. ``encode_words`` gets distinct words and returns the ids of each.
+    space begins. ``encode_words`` gets distinct words and returns the ids of each. Long words, such
+    as the paragraphs of a script without spaces, are encoded and not remembered.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.LargeListArray]) -> None:
+    def __init__(
+        self, encode_words: EncodeWords, vocabulary_size: int, cache_bytes: int = CACHE_BYTES
+    ) -> None:
         self._encode_words = encode_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._cache = WordCache(cache_bytes, vocabulary_size)
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
         words, firsts = _cut_before_spaces(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = self._encode_words(coded.dictionary[known:].to_numpy(False).tolist())
-        table = pa.concat_arrays([self._ids, fresh])
-        self._words, self._ids = coded.dictionary[:REMEMBERED_WORDS], table[:REMEMBERED_WORDS]
-        by_word = table.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        keys, uses = keys_of(coded.dictionary), np.bincount(coded.indices.to_numpy())
+        is_known, lengths, ids = self._cache.look_up(keys, uses)
+        fresh = self._encode_words(coded.dictionary.filter(~is_known).to_numpy(False).tolist())
+        self._cache.offer(keys[~is_known], uses[~is_known], fresh)
+        table = interleaved(is_known, id_lists(offsets_of(lengths), ids), fresh)
+        by_word = table.take(coded.indices)
         return id_lists(by_word.offsets.to_numpy()[firsts], by_word.values)

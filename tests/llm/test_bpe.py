@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from fleetspan.llm import queries
 from fleetspan.llm.bpe import Codec, decode_documents, encode_documents
-from fleetspan.llm.transducer import Transducer, Utf8Stream, apply_merges
+from fleetspan.llm.transducer import Transducer, Utf8Stream, merge_steps
 from fleetspan.llm.vocabularies import BYTE_RANKS, SPLIT_PATTERN, parse_ranks, read_vocabulary
 from fleetspan.runtime import small_table
 from tests.llm import corpus
@@ -34,15 +34,15 @@ def test_transducer_equals_merging_on_every_short_input(seed):
         tokens = list(dict.fromkeys([*tokens, chance.choice(tokens) + chance.choice(tokens[:5])]))
     merged = tokens[2:] if seed % 2 else chance.sample(tokens[2:], 12)
     ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *merged])}
-    transducer = Transducer(ranks, max_transitions=40)
+    transducer = Transducer(ranks, cache_bytes=20_000)
     for piece in (bytes(piece) for size in range(11) for piece in product(b"ab", repeat=size)):
         transducer.encode(piece, ids := bytearray())
-        expected = [piece] if piece in ranks else apply_merges(piece, ranks)
+        expected = [piece] if piece in ranks else [*merge_steps(piece, ranks)][-1][1]
         assert np.frombuffer(ids, "<u4").tolist() == [ranks[token] for token in expected]
 
 
 def test_lookahead_does_not_grow_with_the_input():
-    transducer = Transducer(parse_ranks(read_vocabulary(BYTE_RANKS)))
+    transducer = Transducer(parse_ranks(read_vocabulary(BYTE_RANKS)), cache_bytes=1 << 24)
     for unit in (b"a", b"ha", b" ", b".", corpus.PROSE.replace(" ", "").encode()):
         transducer.encode(unit * 5000, bytearray())
     assert transducer.lookahead < 100
@@ -50,7 +50,7 @@ def test_lookahead_does_not_grow_with_the_input():
 
 def test_memory_stays_bounded_inside_one_huge_piece():
     piece = "".join(corpus.words(1, 3000))
-    transducer = Transducer(parse_ranks(read_vocabulary(BYTE_RANKS)), max_transitions=1000)
+    transducer = Transducer(parse_ranks(read_vocabulary(BYTE_RANKS)), cache_bytes=200_000)
     transducer.encode(piece.encode(), ids := bytearray())
     assert ids == library_encoder()(piece)
     assert transducer.n_transitions < 1100
@@ -65,8 +65,10 @@ def test_random_texts_encode_as_in_the_library(name):
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000)]
     codec, expected = Codec(read_vocabulary(name)), library_encoder(name)
     for part in (slice(0, 1500), slice(1500, None)):
-        for text, row in zip(texts[part], codec.round_trip(pa.array(texts)[part]).to_pylist()):
-            assert (row["token_ids"], row["decoded"]) == (expected(text), text)
+        token_ids, _, digests = codec.round_trip(pa.array(texts)[part]).flatten()
+        assert token_ids.to_pylist() == list(map(expected, texts[part]))
+        assert codec.decode(token_ids).to_pylist() == texts[part]
+        assert digests.to_pylist() == [hashlib.sha256(t.encode()).hexdigest() for t in texts[part]]
 
 
 @settings(max_examples=300)
