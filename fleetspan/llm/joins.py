@@ -15,15 +15,24 @@ def _salted(rows: DataFrame, salt_by: str, salts: int) -> DataFrame:
 
 
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner join in which the ``rows`` of one key are spread over all tasks.
+    """An inner or left join in which the ``rows`` of one key are spread over all tasks.
 
     A row of ``lookup`` is copied only to the salts that its key has. ``rows`` are read twice.
     """
     salted = _salted(rows, salt_by, task_count(rows.sparkSession))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """``salted_lookup`` in a stored table of short rows, or a broadcast if a count shows it fits."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_lookup(rows, stored, keys, salt_by, how)
 
 
 def in_groups(

@@ -8,14 +8,14 @@ listed. Texts meet in *tiles* of bounded size, and a tile reports only which lab
 2. Each text follows the most central one in its buckets, and is compared with that leader and
    some fellow followers. That connects a family of near copies, however large, in linear work.
 3. Buckets that still hold several classes are compared in full, but for pairs within their largest
-   class. No pair that shares a bucket is therefore left undecided.
-4. A passage that many different texts quote crowds them into the same buckets. These come last,
-   and first lose the texts that a count of shingles shows to have too much of their own for a link.
+   class, if that takes only a few copies of each text.
+4. The texts of all other buckets go through the exact search of ``crowds``. No pair that shares a
+   bucket is therefore left undecided.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,33 +23,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from fleetspan.llm.batches import apply_sliced, offsets_of, whole_text
-from fleetspan.llm.joins import broadcast_if_small, in_groups, salted_lookup
-from fleetspan.llm.probminhash import band_keys, could_reach, merge_similar, shingles_of, signatures
-from fleetspan.runtime import materialize, task_count
-from fleetspan.stats.components import connected_components
+from fleetspan.llm import tiles
+from fleetspan.llm.batches import apply_sliced, whole_text
+from fleetspan.llm.crowds import crowd_links
+from fleetspan.llm.joins import broadcast_if_small, in_groups, look_up, salted_lookup
+from fleetspan.llm.probminhash import Similarity, band_keys, shingles_of, signatures
+from fleetspan.runtime import materialize
 
-# A text's load is its number of shingles plus this, which also bounds the texts in a tile.
-_LOAD_PER_TEXT = 500
 _TEXTS_PER_ROUND = 64
-# Tiles copy a text once per block of its bucket. Beyond this many, counting shingles is cheaper.
-_CROWDED_BLOCKS = 8
 
-
-@dataclass(frozen=True)
-class Similarity:
-    """What makes two texts near duplicates, and how they are searched for.
-
-    A pair of similarity s shares no bucket with the chance ``(1 - s**band_size) ** bands``. By
-    default that is 6e-5 at the threshold and 3e-11 at 0.9. ``block_load`` is about how many
-    shingles a block of texts holds. It affects only speed and memory.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    band_size: int = 6
-    block_load: int = 60_000
+# Also links copies in which one word in ten was changed, which five-word shingles cannot.
+REWORDED = Similarity(threshold=0.5, shingle_words=3, bands=64, band_size=3)
 
 
 def _sketches(docs: DataFrame, settings: Similarity) -> DataFrame:
@@ -64,7 +48,7 @@ def _sketches(docs: DataFrame, settings: Similarity) -> DataFrame:
         keys = band_keys(np.concatenate(registers), settings.bands)
         columns = [
             pa.array([xxh3_128_digest(s.hashes.tobytes() + s.weights.tobytes()) for s in shingles]),
-            pa.array([len(s.hashes) + _LOAD_PER_TEXT for s in shingles]),
+            pa.array([len(s.hashes) for s in shingles]),
             pa.ListArray.from_arrays(np.arange(len(texts) + 1) * settings.bands, keys.ravel()),
         ]
         return pa.StructArray.from_arrays(columns, ["fingerprint", "load", "buckets"])
@@ -74,6 +58,7 @@ def _sketches(docs: DataFrame, settings: Similarity) -> DataFrame:
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", apply_sliced(lambda: sketch, whole_text(), schema).alias("sketch"))
         .select("doc_id", "sketch.*")
+        .withColumn("load", F.col("load") + tiles.LOAD_PER_TEXT)
     )
 
 
@@ -122,142 +107,58 @@ def _follower_seats(texts: DataFrame) -> DataFrame:
     return guests.union(texts.select(guests.columns)).withColumnRenamed("node", "label")
 
 
-def _open_buckets(members: DataFrame, settings: Similarity) -> DataFrame:
-    """The buckets with members of different labels that have not all been in one tile.
+def _text_links(seats: DataFrame, settings: Similarity) -> DataFrame:
+    read = partial(shingles_of, width=settings.shingle_words)
+    return tiles.links_in(seats.withColumnRenamed("text", "content"), read, settings.threshold)
 
-    Each has its ``main`` label, the ``main_blocks`` that this fills, and the ``other_blocks``.
-    """
-    return (
-        members.groupBy("bucket", "label")
-        .agg(F.sum("load").alias("load"), F.min("tile").alias("low"), F.max("tile").alias("high"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("load", "label")).alias("heaviest"),
-            (F.sum("load") - F.max("load")).alias("others"),
-            (F.min("low") == F.max("high")).alias("have_met"),
-        )
-        .where((F.col("others") > 0) & ~F.col("have_met"))
-        .select(
-            "bucket",
-            F.col("heaviest.label").alias("main"),
-            F.ceil(F.col("heaviest.load") / settings.block_load).alias("main_blocks"),
-            F.ceil(F.col("others") / settings.block_load).alias("other_blocks"),
-        )
-    )
 
-
-def _shared_weights(texts: DataFrame, settings: Similarity) -> DataFrame:
-    """Per ``node``, the weight of its shingles that are ``shared`` with a text of another label."""
-
-    def weighted(values: pa.Array) -> pa.ListArray:
-        hashes, weights = zip(*shingles_of(values, settings.shingle_words))
-        columns = [np.concatenate(hashes).view(np.int64), np.concatenate(weights)]
-        entries = pa.StructArray.from_arrays(columns, ["shingle", "weight"])
-        return pa.ListArray.from_arrays(offsets_of(list(map(len, hashes))), entries)
-
-    schema = "array<struct<shingle: bigint, weight: double>>"
-    listed = texts.withColumn("shingles", apply_sliced(lambda: weighted, F.col("text"), schema))
-    shingles = materialize(listed.select("node", "label", F.inline("shingles")))
-    is_shared = F.min("label") < F.max("label")
-    return (
-        in_groups(shingles, "shingle", "node", having=F.col("is_shared"), is_shared=is_shared)
-        .groupBy("node")
-        .agg(F.least(F.sum("weight"), F.lit(1.0)).alias("shared"))
+def _bucket_links(members: DataFrame, texts: DataFrame, settings: Similarity) -> DataFrame:
+    """Edges that connect the labels of all similar texts that share one of the arranged buckets."""
+    seats = F.sum(tiles.seats_needed()).over(Window.partitionBy("node"))
+    crowded = materialize(
+        members.select("group", (seats > tiles.MAX_SEATS).alias("is_crowded"))
+        .where("is_crowded")
+        .distinct()
     )
-
-
-def _contenders(
-    members: DataFrame, buckets: DataFrame, texts: DataFrame, settings: Similarity
+    marked = look_up(members, crowded, ["group"], salt_by="node", how="left")
+    plain = tiles.seats_of(marked.where("is_crowded IS NULL"))
+    edges = _text_links(plain.join(texts, "node"), settings)
+    if crowded.isEmpty():
+        return edges
+    crowd = marked.where("is_crowded").select("node", "label", "met").distinct().join(texts, "node")
+    # Different texts under one id stay apart.
+    named = materialize(crowd.withColumn("node", F.xxhash64("node", "text")))
+    return edges.union(crowd_links(named, settings))
+
+
+def _node_labels(
+    docs: DataFrame, nodes: DataFrame, settings: Similarity, ids_repeat: bool
 ) -> DataFrame:
-    """The members of ``buckets``, less those proven to have no link to another label there.
-
-    What two texts have in common is at most what each shares with any other label. A text is out
-    if that would not be enough even for the member of its bucket that shares the most.
-    """
-    crowd = materialize(salted_lookup(members, buckets.select("bucket"), ["bucket"], "node"))
-    labelled = texts.join(crowd.select("node", "label").distinct(), "node")
-    weighed = crowd.join(materialize(_shared_weights(labelled, settings)), "node")
-    return (
-        in_groups(weighed, "bucket", salt_by="node", most=F.max("shared"))
-        .where(could_reach(F.col("shared"), F.col("most"), settings.threshold))
-        .select(members.columns)
-    )
-
-
-def _bucket_seats(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """A tile for every two blocks of an open bucket, unless both are of its main label."""
-    others, is_main = F.col("other_blocks"), F.col("label") == F.col("main")
-    draw = F.xxhash64("bucket", "node")
-    block = F.when(is_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
-    partners = F.when(is_main, others).otherwise(others + F.col("main_blocks"))
-    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    return (
-        salted_lookup(members, buckets, ["bucket"], salt_by="node")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
-        .where(F.col("block") != F.col("partner"))
-        .select(tile.alias("tile"), "node", "label")
-    )
-
-
-def _verified(seats: DataFrame, settings: Similarity) -> DataFrame:
-    """Each ``label`` that tiles of ``(tile, label, text)`` connect, with the least, ``united``."""
-
-    def links(tile: pa.Table) -> pa.Table:
-        before = tile["label"].to_numpy()
-        texts = shingles_of(tile["text"].combine_chunks(), settings.shingle_words)
-        after = merge_similar(texts, before, settings.threshold)
-        return pa.table({"a": before[before != after], "b": after[before != after]})
-
-    tiles = seats.repartition(task_count(seats.sparkSession), "tile").groupBy("tile")
-    edges = materialize(tiles.applyInArrow(links, "a bigint, b bigint").distinct())
-    components = edges if edges.isEmpty() else connected_components(edges)
-    return components.toDF("label", "united")
-
-
-def _relabelled(rows: DataFrame, unions: DataFrame) -> DataFrame:
-    joined = rows.join(unions, "label", "left")
-    return joined.withColumn("label", F.coalesce("united", "label")).drop("united")
-
-
-def _settled(labels: DataFrame, seats: DataFrame, settings: Similarity) -> DataFrame:
-    """The nodes' ``labels`` once the texts of ``seats`` have been compared in their tiles."""
-    unions = _verified(seats.select("tile", "label", "text"), settings)
-    moved = salted_lookup(labels, unions, ["label"], salt_by="node").select("node", "united")
-    joined = labels.join(moved, "node", "left")
-    return joined.withColumn("label", F.least("united", "label")).drop("united")
-
-
-def _node_labels(docs: DataFrame, nodes: DataFrame, settings: Similarity) -> DataFrame:
     """The least connected node, ``label``, of each ``node`` that shares a bucket."""
     members = materialize(_shared_buckets(nodes))
-    tiles = materialize(_follower_tiles(members, settings))
+    led = materialize(_follower_tiles(members, settings))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
-    followers = materialize(texts.join(broadcast_if_small(tiles), "node"))
-    texts = followers.select("node", "text")
-
-    alone = tiles.select("node", "tile", F.col("node").alias("label"))
-    labels = materialize(_relabelled(alone, _verified(_follower_seats(followers), settings)))
-
-    labelled = members.join(labels, "node")
-    buckets = materialize(_open_buckets(labelled, settings))
-    is_crowded = F.col("other_blocks") > _CROWDED_BLOCKS
-    if not (plain := buckets.where(~is_crowded)).isEmpty():
-        labels = _settled(labels, _bucket_seats(labelled, plain).join(texts, "node"), settings)
-    if not (crowded := buckets.where(is_crowded)).isEmpty():
-        labels = materialize(labels)
-        left = materialize(_contenders(members.join(labels, "node"), crowded, texts, settings))
-        if not (buckets := materialize(_open_buckets(left, settings))).isEmpty():
-            labels = _settled(labels, _bucket_seats(left, buckets).join(texts, "node"), settings)
+    followers = texts.join(broadcast_if_small(led), "node")
+    followers = materialize(followers.distinct() if ids_repeat else followers)
+
+    alone = led.select("node", F.col("node").alias("label"), F.col("tile").alias("met"))
+    labels = materialize(tiles.relabelled(alone, _text_links(_follower_seats(followers), settings)))
+
+    buckets = materialize(members.withColumnRenamed("bucket", "group").join(labels, "node"))
+    undecided, cost = tiles.arranged(buckets, settings.block_load)
+    if cost:
+        edges = _bucket_links(undecided, followers.select("node", "text"), settings)
+        labels = tiles.relabelled(labels, edges)
     return labels.select("node", "label")
 
 
 def find_near_copies(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
     """Per integer ``doc_id``: ``class_id``, the least id of its class, ``kept`` and ``n_rows``.
 
-    A text of fewer words than a shingle is one shingle, and null and empty texts form one class.
-    Rows with a null id are left out. Rows that share an id are one document of ``n_rows`` rows,
-    which takes the least class of their texts.
+    Texts of any length are compared whole. One of fewer words than a shingle is one shingle, and
+    null and empty texts form one class. Rows with a null id are left out. Rows that share an id are
+    one document of ``n_rows`` rows, which takes the least class of their texts. Other columns are
+    ignored, whatever their names.
     """
     sketches = materialize(_sketches(docs, settings))
     nodes = materialize(
@@ -265,7 +166,8 @@ def find_near_copies(docs: DataFrame, settings: Similarity = Similarity()) -> Da
             F.min("doc_id").cast("long").alias("node")
         )
     )
-    classes = nodes.join(_node_labels(docs, nodes, settings), "node", "left").select(
+    ids_repeat = not sketches.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    classes = nodes.join(_node_labels(docs, nodes, settings, ids_repeat), "node", "left").select(
         "fingerprint", F.least("label", "node").alias("class_id")
     )
     return (

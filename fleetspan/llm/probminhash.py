@@ -8,6 +8,7 @@ index. It is also the chance that two ProbMinHash registers (Ertl, 2020) hold th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
-from fleetspan.llm.batches import offsets_of
-from fleetspan.llm.words import split_words
+from fleetspan.llm.batches import offsets_of, scramble
+from fleetspan.llm.terms import split_terms
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _TOLERANCE = 1e-9
@@ -26,37 +27,52 @@ _TOLERANCE = 1e-9
 Weights = TypeVar("Weights", np.ndarray, Column)
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """What makes two texts near duplicates, and how they are searched for.
+
+    A pair of similarity s shares no bucket with the chance ``(1 - s**band_size) ** bands``. By
+    default that is 6e-5 at the threshold and 3e-11 at 0.9. ``block_load`` is about how many
+    shingles a block of texts holds. It affects only speed and memory.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    bands: int = 32
+    band_size: int = 6
+    block_load: int = 150_000
+
+
 class Shingles(NamedTuple):
-    """A text's distinct shingle hashes in ascending order, and their weights, which add up to 1."""
+    """A text's distinct shingle hashes in ascending order, and their weights, which add up to 1.
+
+    For a comparison, shingles that no other text has may be left out.
+    """
 
     hashes: np.ndarray
     weights: np.ndarray
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The finaliser of SplitMix64, which turns distinct integers into independent-looking ones."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 def shingles_of(texts: pa.Array, width: int) -> list[Shingles]:
-    """Each text's runs of ``width`` lower-cased words. A shorter text is a single shingle.
+    """Each text's runs of ``width`` words, regardless of case and ASCII punctuation.
 
-    A shingle that occurs n times weighs ``1 + ln(n)``, so that a line repeated many times counts
-    for more without drowning out the rest.
+    A shorter text is a single shingle, and one without words is known by its punctuation. A shingle
+    that occurs n times weighs ``1 + ln(n)``, so that a line repeated many times counts for more
+    without drowning out the rest.
     """
-    words, bounds = split_words(pc.utf8_lower(texts))
-    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[words.indices.to_numpy()]
+    terms = split_terms(pc.utf8_lower(texts))
+    words = terms.values.cast(pa.large_binary()).dictionary_encode()
+    distinct = map(xxh3_64_intdigest, words.dictionary.to_numpy(False))
+    hashes = np.fromiter(distinct, np.uint64)[words.indices.to_numpy()]
     by_position = scramble(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
-    padding = np.zeros(width, np.uint64)
 
     result = []
-    for first, end in pairwise(bounds.tolist()):
+    for text, (first, end) in zip(texts, pairwise(terms.bounds.tolist())):
         own = hashes[first:end]
+        if first == end:
+            own = np.array([xxh3_64_intdigest("".join(text.as_py().split()).encode())], np.uint64)
         if len(own) < width:
-            own = np.concatenate([own, padding])[:width]
+            own = np.pad(own, (0, width - len(own)))
         shingles, counts = np.unique(np.correlate(own, by_position), return_counts=True)
         weights = 1 + np.log(counts)
         result.append(Shingles(shingles, weights / weights.sum()))

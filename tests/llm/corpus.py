@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetspan.runtime import small_table
 
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 PROSE = (
     "The harbour was quiet when the first boats came back, and the people who had waited through "
     "the night walked down to meet them. Nobody spoke about the storm. They counted crates, mended "

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetspan.llm import near_dedup, queries
-from fleetspan.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
+from fleetspan.llm import crowds, joins, queries, tiles
+from fleetspan.llm.near_dedup import REWORDED, Similarity, drop_near_copies, find_near_copies
 from fleetspan.llm.probminhash import (
     could_reach,
     merge_similar,
@@ -22,7 +23,8 @@ from tests.llm import corpus
 
 
 def weights_by_hand(text):
-    words = (text or "").lower().split()
+    text = (text or "").lower()
+    words = re.findall(corpus.TERM, text) or ["".join(text.split())]
     counts = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
     return {shingle: 1 + math.log(count) for shingle, count in counts.items()}
 
@@ -107,25 +109,74 @@ def test_classes_equal_brute_force_however_small_the_tiles(spark, block_load):
     assert {i: row.class_id for i, row in corpus.by_id(found).items()} == classes_by_hand(texts)
 
 
-def test_texts_that_only_quote_one_passage_are_not_compared_with_each_other(spark, monkeypatch):
+@pytest.fixture
+def seated(monkeypatch):
+    """The number of seats in each round of comparisons."""
+    counts, links_in = [], tiles.links_in
+
+    def counting(seats, *arguments):
+        counts.append(seats.count())
+        return links_in(seats, *arguments)
+
+    monkeypatch.setattr(tiles, "links_in", counting)
+    return counts
+
+
+def test_texts_that_only_quote_one_passage_are_not_compared_with_each_other(spark, seated):
     passage, quoting = corpus.words(1, 150), 400
     rows = [
         (2 * i + twin, " ".join([*passage, *corpus.words(10 + i, 30), *["again"] * twin]))
         for i in range(quoting)
         for twin in (0, 1)
     ]
-    seated, verified = [], near_dedup._verified
-
-    def counting(seats, settings):
-        seated.append(seats.count())
-        return verified(seats, settings)
-
-    monkeypatch.setattr(near_dedup, "_verified", counting)
     found = find_near_copies(corpus.with_ids(spark, rows), Similarity(block_load=5_000))
     assert {row.doc_id: row.class_id for row in found.collect()} == {i: i - i % 2 for i, _ in rows}
     assert sum(seated) < 5 * len(rows)
 
 
+def templated_pages(count, passage_words, blocks, blocks_per_page):
+    """Pages of one passage and a few common blocks, so that nothing in a page is its own."""
+    chance, passage = random.Random(5), " ".join(corpus.words(1, passage_words))
+    common = [" ".join(corpus.words(10 + i, 20)) for i in range(blocks)]
+    return [" ".join([passage, *chance.sample(common, blocks_per_page)]) for _ in range(count)]
+
+
+def test_seats_grow_about_in_proportion_to_templated_pages(spark, seated):
+    totals = []
+    for count in (1500, 3000, 6000):
+        seated.clear()
+        pages = corpus.documents(spark, templated_pages(count, 700, 300, 10)).repartition(8)
+        assert find_near_copies(pages).where("NOT kept").isEmpty()
+        totals.append(sum(seated))
+    assert totals[1] < 2.5 * totals[0] and totals[2] < 2.5 * totals[1]
+
+
+def test_crowds_that_are_split_again_and_again_equal_brute_force(spark, monkeypatch):
+    splits, prefix_groups = [], crowds._prefix_groups
+    monkeypatch.setattr(crowds, "_prefix_groups", lambda *a: splits.append(1) or prefix_groups(*a))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    pages = templated_pages(500, 120, 40, 4)
+    texts = dict(enumerate(page + page[-80:] * (i % 3) for i, page in enumerate(pages)))
+    rows = [*texts.items(), (7, texts[7])]
+    found = corpus.by_id(find_near_copies(corpus.with_ids(spark, rows), Similarity(block_load=300)))
+    expected = classes_by_hand(texts)
+    assert {i: row.class_id for i, row in found.items()} == expected
+    assert len(splits) > 1 and 100 < len(set(expected.values())) < 495
+
+
+@pytest.mark.parametrize(("settings", "share"), [(Similarity(), 0.015), (REWORDED, 0.1)])
+def test_edited_copies_are_found_and_other_texts_left_alone(spark, settings, share):
+    chance, texts = random.Random(4), []
+    for seed in range(100):
+        words = corpus.words(seed, chance.randint(150, 800))
+        copy = [*edited(words, chance, round(share * len(words))), "Share", "this", "page"]
+        restyled = (chance.choice((word, word, f"{word},", f'"{word.title()}".')) for word in copy)
+        texts += [" ".join(words), "\n".join(restyled)]
+    found = find_near_copies(corpus.documents(spark, texts), settings).collect()
+    assert all(row.class_id in (row.doc_id, row.doc_id - row.doc_id % 2) for row in found)
+    assert sum(not row.kept for row in found) >= 95
+
+
 def test_one_row_of_each_class_stays(spark):
     long = corpus.words(1, 100_000)
     family = [(10 + i, " ".join([*long[:200], str(i)])) for i in range(600)]
