@@ -68,7 +68,8 @@ def format_conversations(
     a conversation with an id.
 
     Turns are ordered by number, with nulls last and ties by role and text. Repeated rows are
-    repeated turns, a null role or text is empty, and rows without an id form one conversation.
+    repeated turns, a null role or text is empty, and rows without an id form one conversation. A
+    very long turn is never cut. Other columns are ignored, whatever their names.
     """
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:

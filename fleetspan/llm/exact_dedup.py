@@ -58,7 +58,8 @@ def find_exact_copies(docs: DataFrame, salts: int = SALTS, digest: Digest = sha2
 
     Texts are equal if they are identical once each run of ASCII white space is a single space.
     Null and empty texts form one group. ``keep_id`` is the group's smallest id, and null only if
-    it has no other. Repeated rows all count and all get a row, with the same values.
+    it has no other. Repeated rows all count and all get a row, with the same values. Very long
+    texts are compared whole. Other columns are ignored, whatever their names.
     """
     rows = _with_content(docs, digest, F.lit(1).alias("group_size"))
     groups = _combine(

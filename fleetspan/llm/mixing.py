@@ -150,7 +150,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) ->
     byte-level vocabulary.
 
     A null language or source is ``unknown``. Documents without tokens, as with a null text, are
-    never drawn. Rows of one leaf that share an id, or have none, count and are drawn together.
+    never drawn. Rows of one leaf that share an id, or have none, count and are drawn together. A
+    very long document is counted and drawn whole. Other columns are ignored, whatever their names.
     """
     tokens = token_count(docs.sparkSession) if tokens is None else tokens
     sized = materialize(

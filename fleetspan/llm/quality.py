@@ -220,7 +220,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Each row is judged alone, so repeated rows and null ids are like any others. An empty or null
     text measures zero and has too few words. A null or absent ``lang`` leaves the band to the
     script, a tie between scripts goes to the first in ``SCRIPTS``, and without any band only the
-    word rules apply.
+    word rules apply. A very long text is measured whole, in memory proportional to its length. The
+    added columns replace input columns of the same name.
     """
     files = read_vocabulary(rules.ranks), read_vocabulary(rules.piece_model)
     meter = per_worker(docs.sparkSession, _Meter, *files)
@@ -244,7 +245,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
+    """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
     inputs = [name for name in ("text", "lang") if name in docs.columns]
     judged = judge_quality(docs.select(*inputs, F.struct("*").alias("row")), rules)
     return judged.where("kept").select("row.*")

@@ -99,7 +99,8 @@ def find_secrets(
     are neither returned nor stored.
 
     Null and empty texts have no secrets. Repeated rows are reported once, and different texts
-    under one id, which may be null, are each reported under it.
+    under one id, which may be null, are each reported under it. Very long texts are scanned whole.
+    Other columns are ignored, whatever their names.
     """
     candidate = f"[A-Za-z0-9+/_-]{{{max(min_random_chars, 2)},}}={{0,2}}"
     value = F.regexp_extract("match", SHAPES["assign"], 2)

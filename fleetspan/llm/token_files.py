@@ -53,7 +53,8 @@ def write_token_files(
     inside a document.
 
     An empty or null text is just ``end_id``. Every row is written, repeated ones too. Null ids come
-    first, and rows that share an id are ordered by a hash of their text.
+    first, and rows that share an id are ordered by a hash of their text. A very long text is
+    encoded whole and stays in one file. Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     if exists(spark, folder):

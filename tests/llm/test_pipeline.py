@@ -3,7 +3,8 @@
 import hashlib
 
 import corpus_pipeline
-from fleetspan.runtime import small_table
+from fleetspan.runtime import shared_folder, small_table
+from fleetspan.sources.files import list_names
 from tests.llm import corpus
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -36,3 +37,12 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
 def test_an_empty_table_stays_empty(spark, tmp_path):
     small_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_leaves_only_its_last_result(spark, tmp_path):
+    rows = [(1, corpus.PROSE, "en", "src1", 0), (2, "x" + " " * 2_000_000 + "y", "en", "src1", 0)]
+    small_table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(list_names(spark, shared_folder(spark)))
+    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [1]
+    (left,) = set(list_names(spark, shared_folder(spark))) - before
+    assert "encode_tokens" in left
