@@ -1,8 +1,9 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes the session, its predecessor's documents and the data folder. All but the last
-return rows of their input with its columns as they are. Each stage's result is written as Parquet
-and read again, so a lost executor never costs more than one stage. An empty table stays empty.
+return rows of their input with its columns as they are, so no extra column can clash with anything.
+Texts are processed whole, however long, and an empty table stays empty. Each stage's result is
+written as Parquet and read again, so a lost executor never costs more than one stage.
 """
 
 from __future__ import annotations
@@ -14,31 +15,50 @@ from fleetspan.llm.mixing import mix
 from fleetspan.llm.near_dedup import drop_near_copies
 from fleetspan.llm.quality import drop_low_quality
 from fleetspan.llm.queries import TRAINING_MIX, encoded_with_digests, read_corpus_table
-from fleetspan.runtime import materialize
+from fleetspan.runtime import scratch_path, scratch_scope
+from fleetspan.sources.files import OwnFolders
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the word rules or the fertility bands reject, null and empty texts among it."""
+    """Drop what the word rules or the fertility bands reject, null and empty texts among it.
+
+    Each row is judged alone, so repeated rows share their verdict. A null language leaves the band
+    to the script.
+    """
     return drop_low_quality(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of all texts that differ only in white space."""
+    """Keep one row, with the smallest id, of all texts that differ only in white space.
+
+    Null and empty texts are equal, a null id loses to any other, and repeated rows become one.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each class of near copies. Rows without an id stay."""
+    """Keep one row, with the smallest id, of each class of near copies.
+
+    Null and empty texts are one class, rows without an id stay, and repeated rows become one.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix, in which a document appears once for each epoch that reaches it."""
+    """Draw the training mix, in which a document appears once for each epoch that reaches it.
+
+    A null language or source is ``unknown``, and a null or empty text is never drawn. Rows of one
+    source and language that share an id, or have none, are drawn together.
+    """
     return mix(docs, TRAINING_MIX)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row and decode it again: its token ids, and digests of both directions."""
+    """Encode every row and decode it again: its token ids, and digests of both directions.
+
+    A null or empty text has no tokens. Repeated rows and null ids each get their own row, and no
+    input column but ``doc_id`` is returned.
+    """
     return encoded_with_digests(docs)
 
 
@@ -52,8 +72,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's ``documents``.
+
+    Once a stage's result is written, its scratch tables and its predecessor's result are removed.
+    """
+    results, docs, previous = OwnFolders(spark), read_corpus_table(spark, sf_dir), None
+    for name, stage in STAGES:
+        path = results.claim(scratch_path(spark, name))
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        if previous:
+            results.discard(previous)
+        docs, previous = spark.read.schema(result.schema).parquet(path), path
     return docs
