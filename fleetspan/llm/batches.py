@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -11,12 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Working memory is a small multiple of this, or of the longest text if that is longer.
 SLICE_BYTES = 2 << 20
 # All that a Python worker remembers of the texts that it has seen.
 CACHE_BYTES = 32 << 20
 
+_ROWS_PER_BATCH = 1024
+
 Built = TypeVar("Built")
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -44,10 +48,10 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *parts) -> Call
     return get
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of strings or binaries that hold about ``SLICE_BYTES`` each."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of strings or binaries that hold about ``size`` bytes each."""
     starts = offsets_of(pc.binary_length(values).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
+    firsts = np.flatnonzero(np.diff(starts // size, prepend=-1))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(values)]))
 
 
@@ -93,6 +97,19 @@ def apply_sliced(function: Callable[[], ArrayFunction], values: Column, schema:
     return F.arrow_udf(apply, schema).asNondeterministic()(values)
 
 
+def map_rows(rows: DataFrame, expand: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that ``expand`` yields for each of ``rows``, which are unpacked one at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record.as_py() for batch in batches for record in batch.to_struct_array())
+        results = (result for record in records for result in expand(record))
+        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of the struct ``record`` as columns, replacing any of the same name."""
     name = "_" * (1 + max(map(len, rows.columns)))

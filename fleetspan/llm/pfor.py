@@ -113,3 +113,18 @@ def decode_blocks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     high[is_stored] = data[_places(place + 1, 4)[is_stored]]
     blocks[block, data[place]] |= high.view("<u4").ravel() << headers["width"][block]
     return (blocks + headers["base"][:, None]).ravel()
+
+
+def compress(values: np.ndarray, percentile: float = 90.0) -> bytes:
+    """The number of ``values``, the size of each of their blocks in two bytes, and the blocks."""
+    data, starts = encode_blocks(values, percentile)
+    sizes = np.diff(starts, append=len(data)).astype("<u2")
+    return len(values).to_bytes(8, "little") + sizes.tobytes() + data.tobytes()
+
+
+def decompress(compressed: bytes) -> np.ndarray:
+    """The inverse of ``compress``."""
+    count = int.from_bytes(compressed[:8], "little")
+    sizes = np.frombuffer(compressed, "<u2", math.ceil(count / BLOCK), offset=8)
+    data = np.frombuffer(compressed, np.uint8, offset=8 + sizes.nbytes)
+    return decode_blocks(data, offsets_of(sizes)[:-1])[:count]

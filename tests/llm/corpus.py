@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -38,7 +39,8 @@ ODD_TEXTS = [
 # Names that the operators use for results or along the way, and one that needs quoting.
 CLASHING = (
     "row key content digest salt _salt kept score reason script n_words n_tokens draws epoch "
-    "domain node label tile version kind start paragraph token_ids decoded part class_id a.b"
+    "domain node label tile version kind start paragraph token_ids decoded part class_id a.b "
+    "found spans pieces item_id item_ids rank terms leaf tree page position copy root group"
 ).split()
 
 
@@ -48,6 +50,11 @@ def words(seed: int, count: int) -> list[str]:
     return ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(count)]
 
 
+def terms(text: str | None) -> list[str]:
+    """The matches of ``TERM``, with only A to Z lowered."""
+    return re.findall(TERM, (text or "").encode().lower().decode())
+
+
 def with_ids(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Documents from ``(doc_id, text)`` pairs."""
     return small_table(spark, rows, "doc_id bigint, text string").coalesce(2)
@@ -77,10 +84,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, folder, table: str = "documents") -> None:
+def assert_matches_sql(rows: DataFrame, sql: str, folder) -> None:
     """The columns that the statement returns are the same in ``rows``."""
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{folder}/{table}.parquet')")
+        for table in ("documents", "benchmark", "conversations"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         expected = database.sql(sql)
         assert sorted(map(tuple, rows.select(expected.columns).collect())) == sorted(
             expected.fetchall()
