@@ -9,16 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspan.llm.bpe import round_trip
+from fleetspan.llm.chat import format_conversations, read_back
+from fleetspan.llm.decontamination import find_contamination
 from fleetspan.llm.exact_dedup import find_exact_copies
 from fleetspan.llm.joins import per_document
 from fleetspan.llm.license_scan import scan_licenses
+from fleetspan.llm.merkle import write_merkle_manifest
 from fleetspan.llm.mixing import Mixture, each_draw, plan_mix
 from fleetspan.llm.near_dedup import find_near_copies
 from fleetspan.llm.quality import judge_quality
+from fleetspan.llm.search import build_index, search
 from fleetspan.llm.secret_scan import KINDS, RANDOM, SHAPES, find_secrets
 from fleetspan.llm.token_files import read_token_files, write_token_files
 from fleetspan.llm.toxicity import fit_lexicon, score_toxicity
-from fleetspan.runtime import scratch_path
+from fleetspan.runtime import materialize, scratch_path
 
 TOXIC_FROM = 0.3
 END_OF_DOCUMENT = 1
@@ -37,7 +41,7 @@ TRAINING_MIX = Mixture(
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the folder's tables ``documents``, ``labels`` and ``conversations``."""
+    """One of the folder's tables ``documents``, ``labels``, ``benchmark`` and ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -188,9 +192,108 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 DECODED_DIGESTS_SQL = "SELECT doc_id, sha256(coalesce(text, '')) AS decoded_sha256 FROM documents"
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Each conversation of ``turns``, as it is read back from its formatted text and loss mask."""
+    return read_back(format_conversations(turns))
+
+
+CONVERSATION_DIGESTS_SQL = """
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars,
+       sha256(trained) AS loss_sha256
+FROM (SELECT conv_id, count(*) AS n_turns,
+             string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+             string_agg(CASE role WHEN 'assistant' THEN text ELSE '' END, ''
+                        ORDER BY turn, role, text) AS trained
+      FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+            FROM conversations)
+      GROUP BY conv_id)
+"""
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum in newly written token files."""
     folder = scratch_path(spark, "tokens")
     write_token_files(read_corpus_table(spark, data_dir), folder, END_OF_DOCUMENT)
     stored = read_token_files(spark, folder)
     return stored.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that match its words best, from a new index."""
+    index = materialize(build_index(read_corpus_table(spark, data_dir)))
+    return search(index, read_corpus_table(spark, data_dir, "benchmark"), k=20)
+
+
+_TERMS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+RANKED_DOCUMENTS_SQL = f"""
+WITH docs AS (SELECT doc_id, {_TERMS_SQL} AS terms FROM documents),
+corpus AS (SELECT count(*) AS size, sum(len(terms)) AS total FROM docs WHERE len(terms) > 0),
+postings AS (
+    SELECT doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           75 + 25 * n * (SELECT size FROM corpus) // (SELECT total FROM corpus) AS m
+    FROM (SELECT doc_id, len(terms) AS n, unnest(terms) AS term FROM docs)
+    GROUP BY doc_id, term, n),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * (SELECT size FROM corpus) + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_TERMS_SQL}) AS term FROM benchmark) JOIN postings USING (term)
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
+def manifest_audit(docs: DataFrame, later: DataFrame) -> DataFrame:
+    """Per document: its digests in a new manifest, and whether its ``later`` copy folds to the root."""
+    manifest = write_merkle_manifest(docs, scratch_path(docs.sparkSession, "manifest"))
+    siblings = F.array_join(F.zip_with("proof.left", "proof.right", lambda a, b: F.concat(a, b)), "")
+    proof_digest = F.sha2(siblings, 256).alias("proof_sha256")
+    return manifest.verify(later).select(
+        "doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified"
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that lie in a window of the benchmark, and the items behind them."""
+    found = find_contamination(
+        read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    )
+    names = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS (SELECT doc_id, {_TERMS_SQL} AS words FROM documents),
+items AS (SELECT item_id, {_TERMS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
+windows AS (
+    SELECT item_id, size, words[first : first + size - 1] AS run
+    FROM items, unnest(generate_series(1, len(words) - size + 1)) AS starts(first) WHERE size > 0),
+places AS (
+    SELECT doc_id, first, list(word) OVER (
+        PARTITION BY doc_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM docs)),
+runs AS (
+    SELECT doc_id, first, ahead[:size] AS run FROM places, (SELECT DISTINCT size FROM windows)),
+hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::TEXT)) AS names
+    FROM (SELECT doc_id, item_id, unnest(range(first, first + size)) AS place
+          FROM runs JOIN windows USING (run))
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(len(names), 0) AS n_items,
+       sha256(coalesce(array_to_string(names, ','), '')) AS items_sha256,
+       names IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""
