@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise, product
 
 import numpy as np
 
-from fleetspan.llm.license_templates import GRANTS, NAMES, notices
+from fleetspan.llm.license_examples import UNKNOWN, template_examples
+from fleetspan.llm.license_templates import CLAUSES, NAMES, SHORT_NAMES
 
-UNKNOWN = "unknown"
+Templates = Mapping[str, Sequence[str]]
 
 # Words are runs of these in the lower-cased text, with British spelling made American.
 WORD_CHARACTERS = "a-z0-9"
@@ -29,28 +31,9 @@ FUNCTION_WORDS = frozenset(
     "a an and any are as at be by for from in is it no of on or that the this to was with".split()
 )
 
-# Invented sentences that surround a notice, or that use its words without being one.
-_SURROUNDINGS = (
-    "Copyright 2021 The Example Authors",
-    "This work is",
-    "This program is free software, you can redistribute it and/or modify it",
-    "you may not use this file except in compliance with the License",
-    "See the LICENSE file for details",
-    "either version 3 of the License, or (at your option) any later version",
-)
-_LOOKALIKES = (
-    "She studied at MIT before she got a license to practise",
-    "The Apache web server, version 2.0, was released in spring",
-    "The library is open to the general public free of charge",
-    "All seats are reserved, and all rights of passengers are listed at the gate",
-    "A gnu is lesser known than other creative animals of the commons",
-    "Permission was granted to copy the files in binary form",
-    "The public domain name system is available under heavy load",
-    "Attribution of the international work is subject to dispute",
-)
-_NOT_LICENCES = ("state law", "a pseudonym", "pressure", "the agreement", "a new name", "a license")
-
 _PENALTY, _FIT_STEPS, _STEP_SIZE = 5e-5, 250, 8.0
+# Beside the templates' own n-grams, those in this share of the examples are features.
+_MIN_SHARE = 0.003
 
 
 @dataclass(frozen=True)
@@ -61,7 +44,9 @@ class LicenseModel:
     ngrams: list[str]
     weights: np.ndarray
     biases: np.ndarray
-    templates: list[tuple[str, str]]
+    names: Templates
+    short_names: Templates
+    clauses: Templates
 
 
 def words_of(paragraph: str) -> list[str]:
@@ -76,43 +61,6 @@ def ngrams_of(paragraph: str) -> set[str]:
     return {" ".join(ngram) for ngram in ngrams if not FUNCTION_WORDS.issuperset(ngram)}
 
 
-def template_examples(per_family: int = 150, seed: int = 0) -> list[tuple[str, str]]:
-    """Labelled paragraphs: notices with words lost and text around them, and near misses."""
-    chance = random.Random(seed)
-    by_family: dict[str, list[str]] = {}
-    for family, notice in notices():
-        by_family.setdefault(family, []).append(notice)
-    vocabulary = sorted({word for _, notice in notices() for word in words_of(notice)})
-    mentions = [word for names in NAMES.values() for name in names for word in words_of(name)]
-
-    def varied(sentence: str, surroundings: Sequence[str]) -> str:
-        words = sentence.split()
-        if len(words) > 5 and chance.random() < 0.3:
-            del words[chance.randrange(len(words))]
-        parts = [" ".join(words), *chance.sample(surroundings, chance.choice((0, 0, 1, 2)))]
-        parts += chance.sample(vocabulary, chance.choice((0, 0, 0, 1, 2)))
-        return ". ".join(chance.sample(parts, len(parts)))
-
-    def near_miss() -> str:
-        return chance.choice(
-            (
-                chance.choice(_LOOKALIKES + _SURROUNDINGS),
-                f"{chance.choice(GRANTS)} {chance.choice(_NOT_LICENCES)}",
-                chance.choice(mentions),
-                " then ".join(chance.sample(vocabulary, chance.choice((0, 1, 2, 4, 8, 16)))),
-            )
-        )
-
-    examples = [(UNKNOWN, varied(near_miss(), _SURROUNDINGS)) for _ in range(5 * per_family)]
-    for family, texts in by_family.items():
-        # A reservation of rights often stands beside a grant, which then prevails.
-        surroundings = (*_SURROUNDINGS, "All rights reserved")
-        examples += [
-            (family, varied(texts[i % len(texts)], surroundings)) for i in range(per_family)
-        ]
-    return examples
-
-
 def _softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
@@ -146,20 +94,29 @@ def _calibrated(weights: np.ndarray, features: np.ndarray, targets: np.ndarray)
     return min((adjusted(*setting) for setting in grid), key=log_loss)
 
 
+def _ngrams_in(*templates: Templates) -> set[str]:
+    texts = (text for by_family in templates for texts in by_family.values() for text in texts)
+    return set().union(*map(ngrams_of, texts))
+
+
 def train_license_model(
     examples: Sequence[tuple[str, str]],
-    templates: Sequence[tuple[str, str]],
+    names: Templates = NAMES,
+    short_names: Templates = SHORT_NAMES,
+    clauses: Templates = CLAUSES,
     max_examples: int = 20_000,
 ) -> LicenseModel:
-    """Fit ``(family, paragraph)`` examples on the n-grams of ``(family, notice)`` templates.
+    """Fit ``(family, paragraph)`` examples, for the families that have names or clauses.
 
-    At most ``max_examples`` are used, a quarter of them for calibration. An example of a family
-    without a template counts as unknown.
+    At most ``max_examples`` are used, a quarter of them for calibration. An example of any other
+    family counts as unknown.
     """
-    families = [UNKNOWN, *sorted({family for family, _ in templates})]
-    ngrams = sorted(set().union(*(ngrams_of(notice) for _, notice in templates)))
-    column = {ngram: index for index, ngram in enumerate(ngrams)}
+    families = [UNKNOWN, *sorted({*names, *clauses})]
     chosen = random.Random(0).sample(list(examples), min(len(examples), max_examples))
+    counts = Counter(ngram for _, paragraph in chosen for ngram in ngrams_of(paragraph))
+    frequent = {ngram for ngram, count in counts.items() if count >= _MIN_SHARE * len(chosen)}
+    ngrams = sorted(frequent | _ngrams_in(names, short_names, clauses))
+    column = {ngram: index for index, ngram in enumerate(ngrams)}
 
     features = np.zeros((len(chosen), len(ngrams) + 1), np.float32)
     targets = np.zeros((len(chosen), len(families)), np.float32)
@@ -169,10 +126,14 @@ def train_license_model(
     held_out = len(chosen) // 4
     weights = _fit(features[held_out:], targets[held_out:])
     weights = _calibrated(weights, features[:held_out], targets[:held_out]).round(3)
-    return LicenseModel(families, ngrams, weights[:-1], weights[-1], list(templates))
+    # Every paragraph that speaks of a licence needs a feature, or its title would not be seen.
+    needed = _ngrams_in(clauses) | {SPELLING[1]}
+    kept = [ngram for ngram in ngrams if weights[column[ngram]].any() or ngram in needed]
+    rows = weights[[column[ngram] for ngram in kept]]
+    return LicenseModel(families, kept, rows, weights[-1], names, short_names, clauses)
 
 
 @cache
 def default_model() -> LicenseModel:
     """The model of the built-in templates."""
-    return train_license_model(template_examples(), notices())
+    return train_license_model(template_examples())

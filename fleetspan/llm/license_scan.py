@@ -1,153 +1,258 @@
 """Finding licence notices with a trained paragraph classifier.
 
-Every paragraph's n-grams are joined with the model's weights, which gives each licence family a
-probability. A prediction is then confirmed against that family's templates. All of this is built-in
-Spark expressions, and only paragraphs that have one of the model's n-grams are shuffled.
+Every paragraph's n-grams are joined with the model's features, which gives each licence family a
+probability. A prediction counts only if the paragraph fits a template of that very family: its own
+name as a title, in a tag or after a grant that is not negated, or one of its standard clauses. The
+confirmed paragraphs of a document then add up their evidence. All of this is built-in Spark
+expressions, and only the feature numbers of paragraphs that have any are shuffled.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
+from fleetspan.functions.rows import computed_once
 from fleetspan.llm.batches import whole_text
 from fleetspan.llm.joins import per_document
+from fleetspan.llm.license_examples import UNKNOWN
 from fleetspan.llm.license_model import (
     SPELLING,
-    UNKNOWN,
     WORD_CHARACTERS,
     LicenseModel,
     default_model,
     ngrams_of,
+    words_of,
 )
+from fleetspan.llm.license_templates import (
+    CONNECTING_WORDS,
+    GRANTS,
+    NEGATION_ENDS,
+    NEGATIONS,
+    PROPRIETARY,
+    TAGS,
+)
+
+# Blank lines, or a line break after the end of a sentence. Wrapped lines stay together.
+PARAGRAPH_BREAK = r"\n(?<=[.!?\n]\r?\n)\s*"
+
+# What each kind of template says for the whole document. Licences often grant rights under other
+# licences in passing, so a grant says the least.
+STRENGTHS = {"title": 8.0, "clause": 4.0, "tag": 4.0, "grant": 1.0}
+# The title of a licence that the model does not know speaks for the unknown class. Without a
+# version it could be any heading, so it must then be among the first few paragraphs.
+FOREIGN_TITLE_STRENGTH, TITLE_PARAGRAPHS = 3.0, 3
+# A document's own notice comes first, so its first paragraph weighs this much more than a late one.
+OPENING_BONUS = 100.0
+
+# A few words that end in "license", and are neither an address nor a reference to one.
+_ANY_TITLE = (
+    r"^ (?:(?!(?:https?|www|see|this|that|is|under) )\w+ ){1,7}"
+    r"(?<! (?:a|and|of|the) )license (?:agreement )?"
+)
+
+
+def _constant(value, schema: str) -> Column:
+    """Part of a model as a constant of the plan. Its size does not depend on the corpus."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _any_of(phrases: Iterable[str]) -> str:
+    """A pattern for the longest of the phrases, in words with single spaces."""
+    spelled = {" ".join(words_of(phrase)) for phrase in phrases}
+    return f"(?:{'|'.join(sorted(spelled, key=lambda phrase: (-len(phrase), phrase))) or '(?!)'})"
+
+
+def _families(names: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    return {" ".join(words_of(name)): family for family in names for name in names[family]}
+
+
+def _spaced(text: Column, keep: str = "") -> Column:
+    """The text's words and ``keep`` characters, with single spaces around them."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return F.regexp_replace(padded, f"[^{WORD_CHARACTERS}{keep}]+", " ")
+
 
-# A blank line, or a line break after the end of a sentence. Wrapped lines stay together.
-PARAGRAPH_BREAK = r"\n(?<=[.!?\n]\r?\n)"
+def _affirmed_grants() -> Column:
+    """The words of a paragraph that has a grant, without those from a negation up to its grant."""
+    grant = _any_of(GRANTS).replace(" ", r"\W+")
+    scope = rf"(?:(?!\b{_any_of(NEGATION_ENDS)}\b)[^.,;:!?]){{0,80}}?"
+    negated = rf"(?:\b{_any_of(NEGATIONS)}|n['\u2019]t)\b{scope}\b{grant}\b"
+    affirmed = _spaced(F.regexp_replace("body", negated, " "))
+    return F.when(F.col("body").rlike(grant), affirmed).otherwise("")
 
 
-def _ngram_keys(docs: DataFrame) -> DataFrame:
-    """A hashed ``key`` for each unigram and bigram of each paragraph."""
+def _named_families(model: LicenseModel) -> Column:
+    """The families that a paragraph names in each kind of template, and if it is any licence's title."""
+    full, short = _families(model.names), _families(model.short_names)
+    family_of = _constant(short | full, "map<string, string>")
+    name, any_name = _any_of(full), _any_of(short | full)
+    between = f"(?: (?:{_any_of(CONNECTING_WORDS)}|v?[0-9]+)){{0,12}}?"
+    grant = f"(?:licensed under|{_any_of(GRANTS)}(?={between} {name} ))"
+    version = "v?[0-9]|v |version "
+    # The group is atomic, so that no shorter name is tried in place of the one that is there.
+    title = f"(?:the )?(?:gnu )??(?>({name}) )(?:$|{version}|(?:license|copyright|{any_name}) )"
+
+    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    tags = F.regexp_extract_all("body", F.lit(f"(?:{'|'.join(TAGS).lower()})(.{{0,80}})"), 1)
+    tagged = _spaced(F.concat_ws(" \n ", F.lit(""), tags), keep="\n")
+    is_heading = line.rlike(f"{_ANY_TITLE}$") & (F.col("paragraph") < TITLE_PARAGRAPHS)
+
+    def families(text: Column, pattern: str) -> Column:
+        found = F.regexp_extract_all(text, F.lit(pattern), 1)
+        return F.array_distinct(F.transform(found, lambda spelling: family_of[spelling]))
+
+    return F.struct(
+        families(line, f"^ {title}").alias("title"),
+        families(tagged, f"\n{between} ({any_name}) ").alias("tag"),
+        families(_affirmed_grants(), f" {grant}{between} ({any_name})(?= )").alias("grant"),
+        (is_heading | line.rlike(f"{_ANY_TITLE}(?:{version})")).alias("is_title"),
+    )
+
+
+def _ngram_keys(docs: DataFrame, model: LicenseModel) -> DataFrame:
+    """A hashed ``key`` for each unigram and bigram of each paragraph, and what that has ``named``."""
     text = F.replace(F.lower(whole_text()), *map(F.lit, SPELLING))
     words = F.regexp_extract_all("body", F.lit(f"[{WORD_CHARACTERS}]+"), 0)
     following = F.coalesce(F.get("words", F.col("at") + 1), F.lit(""))
     keys = F.stack(F.lit(2), F.xxhash64("word"), F.xxhash64("word", following))
-    place = ["doc_id", "paragraph", "version"]
+    place = ["doc_id", "paragraph", "version", "named"]
     paragraphs = F.posexplode(F.split(text, PARAGRAPH_BREAK))
     return (
         docs.select("doc_id", paragraphs.alias("paragraph", "body"))
-        .select("doc_id", "paragraph", F.xxhash64("body").alias("version"), words.alias("words"))
+        .withColumns({"version": F.xxhash64("body"), "words": words})
+        .withColumn("named", _named_families(model))
         .select(*place, "words", F.posexplode("words").alias("at", "word"))
         .select(*place, keys.alias("key"))
     )
 
 
-def _literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Part of a model as a constant of the plan. Its size does not depend on the corpus."""
-    struct = StructType.fromDDL(schema)
-    records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(records), ArrayType(struct)))
+def _clause_share(model: LicenseModel) -> Column:
+    """The largest share of the bigrams of one of its family's clauses that a paragraph has."""
+    ids = {ngram: index for index, ngram in enumerate(model.ngrams)}
+    bigrams = [
+        [sorted(ids[g] for g in ngrams_of(clause) if " " in g) for clause in model.clauses.get(f, ())]
+        for f in model.families
+    ]
+    shares = F.transform(
+        F.element_at(_constant(bigrams, "array<array<array<int>>>"), F.col("likeliest")),
+        lambda clause: F.try_divide(F.size(F.array_intersect(clause, "features")), F.size(clause)),
     )
+    return F.zeroifnull(F.array_max(shares))
 
 
-def _feature_table(spark: SparkSession, model: LicenseModel) -> DataFrame:
-    rows = zip(range(len(model.ngrams)), map(str.split, model.ngrams), model.weights.tolist())
-    table = _literal_table(spark, rows, "id int, words array<string>, weights array<double>")
+def _classified(
+    docs: DataFrame, model: LicenseModel, min_probability: float, min_clause_share: float
+) -> DataFrame:
+    features = docs.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(_constant([ngram.split() for ngram in model.ngrams], "array<array<string>>"))
+    )
     # The hash skips the null second word of a unigram.
-    key = F.xxhash64(F.get("words", 0), F.get("words", 1))
-    return table.select(key.alias("key"), F.struct("id", "weights").alias("feature"))
-
-
-def _template_table(spark: SparkSession, model: LicenseModel) -> DataFrame:
-    ids = {ngram: index for index, ngram in enumerate(model.ngrams)}
-    templates: dict[str, list[list[int]]] = {}
-    for family, notice in model.templates:
-        templates.setdefault(family, []).append(sorted(ids[ngram] for ngram in ngrams_of(notice)))
-    return _literal_table(spark, templates.items(), "family string, templates array<array<int>>")
+    features = features.select("pos", F.xxhash64(F.get("col", 0), F.get("col", 1)).alias("key"))
+    weights = _constant(model.weights.tolist(), "array<array<double>>")
+    logits = F.aggregate(
+        "features",
+        _constant(model.biases.tolist(), "array<double>"),
+        lambda sums, feature: F.zip_with(sums, weights[feature], lambda a, b: a + b),
+    )
+    odds = F.aggregate("logits", F.lit(0.0), lambda sum_, logit: sum_ + F.exp(logit - F.col("top")))
 
+    def names_family(kind: str) -> Column:
+        return F.array_contains(F.col("named")[kind], F.col("family"))
 
-def _share_found(template: Column) -> Column:
-    return F.try_divide(F.size(F.array_intersect(template, "features.id")), F.size(template))
+    template = (
+        F.when(names_family("title"), "title")
+        .when(_clause_share(model) >= min_clause_share, "clause")
+        .when(names_family("tag"), "tag")
+        .when(names_family("grant"), "grant")
+    )
+    names_none = F.size(F.concat("named.title", "named.tag", "named.grant")) == 0
+    return (
+        _ngram_keys(docs, model)
+        .join(F.broadcast(features), "key")
+        .groupBy("doc_id", "paragraph", "version", "named")
+        .agg(F.sort_array(F.collect_set("pos")).alias("features"))
+        .withColumn("logits", logits)
+        .withColumn("top", F.array_max("logits"))
+        .withColumn("likeliest", F.array_position("logits", F.col("top")).cast("int"))
+        .withColumn("family", F.element_at(F.lit(model.families), F.col("likeliest")))
+        .select(
+            "doc_id",
+            "paragraph",
+            computed_once(family=F.col("family"), probability=1 / odds, template=template),
+            (F.col("named.is_title") & names_none).alias("is_foreign_title"),
+        )
+        .withColumn(
+            "confirmed", (F.col("probability") >= min_probability) & F.col("template").isNotNull()
+        )
+    )
 
 
 def classify_paragraphs(
     docs: DataFrame,
     model: LicenseModel | None = None,
     min_probability: float = 0.5,
-    min_template_share: float = 0.7,
+    min_clause_share: float = 0.85,
 ) -> DataFrame:
     """The paragraphs whose likeliest class is a licence family and not the unknown one.
 
-    Each has its ``doc_id``, its index ``paragraph``, the ``family`` and its ``probability``, and
-    ``template_share``: the largest share of the n-grams of one of the family's templates that it
-    holds. It is ``confirmed`` if both reach their minimum. Equally likely classes go to the first.
+    Each has its ``doc_id``, its index ``paragraph``, the ``family`` and its ``probability``, and the
+    strongest kind of ``template`` of that family that it fits, if any. A clause fits if the
+    paragraph has ``min_clause_share`` of its bigrams. A paragraph is ``confirmed`` if it fits one
+    and reaches ``min_probability``. Equally likely classes go to the first.
 
-    Null and empty texts have no such paragraphs. Repeated rows are reported once, and different
-    texts under one id, which may be null, are each reported under it.
+    Null and empty texts have no such paragraphs, and very long ones are scanned whole. Repeated rows
+    are reported once, and different texts under one id, which may be null, are each reported under
+    it. Other columns are ignored, whatever their names.
     """
-    spark, model = docs.sparkSession, model or default_model()
-    logits = F.aggregate(
-        F.sort_array("features"),
-        F.lit(model.biases.tolist()).cast("array<double>"),
-        lambda sums, feature: F.zip_with(sums, feature["weights"], lambda a, b: a + b),
-    )
-    odds = F.aggregate(
-        "logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top"))
-    )
-    likeliest = F.array_position("logits", F.col("top")).cast("int")
-    confirmed = (F.col("probability") >= min_probability) & (
-        F.col("template_share") >= min_template_share
-    )
-    return (
-        _ngram_keys(docs)
-        .join(F.broadcast(_feature_table(spark, model)), "key")
-        .groupBy("doc_id", "paragraph", "version")
-        .agg(F.collect_set("feature").alias("features"))
-        .withColumn("logits", logits)
-        .withColumn("top", F.array_max("logits"))
-        .withColumn("family", F.element_at(F.lit(model.families), likeliest))
-        .join(F.broadcast(_template_table(spark, model)), "family")
-        .select(
-            "doc_id",
-            "paragraph",
-            "family",
-            (1 / odds).alias("probability"),
-            F.array_max(F.transform("templates", _share_found)).alias("template_share"),
-        )
-        .withColumn("confirmed", confirmed)
-    )
+    paragraphs = _classified(docs, model or default_model(), min_probability, min_clause_share)
+    return paragraphs.where(F.col("family") != UNKNOWN).drop("is_foreign_title")
 
 
-def scan_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame,
+    model: LicenseModel | None = None,
+    min_probability: float = 0.5,
+    min_clause_share: float = 0.85,
+) -> DataFrame:
     """One row per input row, summing up ``classify_paragraphs`` for its ``doc_id``.
 
-    ``licenses`` lists the confirmed families in order. ``license`` is that of the likeliest
-    confirmed paragraph (the first of equals), whose ``paragraph``, ``probability`` and
-    ``template_share`` follow; without one it is ``unknown`` and they are null. ``n_unconfirmed``
-    counts the predictions that no template bore out. Rows that share an id share their findings.
+    ``licenses`` lists all confirmed families in order, and ``n_unconfirmed`` counts the other
+    predictions. A confirmed paragraph's evidence is its probability, times the strength of its
+    template, times a bonus that fades over the first paragraphs. ``license`` is the family with the
+    most ``evidence`` in all (the first of equals), and ``paragraph``, ``probability`` and
+    ``template`` describe its first notice. A reservation of rights wins only if nothing else is
+    confirmed. Without evidence, or under the title of another licence, a document is ``unknown``.
+    Rows that share an id share their findings.
     """
-    confirmed = F.col("confirmed")
-    details = F.struct("family", "paragraph", "probability", "template_share")
-    likeliest_first = F.when(confirmed, F.struct(-F.col("probability"), "paragraph", "family"))
-    findings = (
-        classify_paragraphs(docs, model)
-        .groupBy("doc_id")
+    confirmed, is_foreign = F.col("confirmed"), F.col("is_foreign_title")
+    strength = _constant(STRENGTHS, "map<string, double>")[F.col("template")]
+    evidence = F.when(confirmed, F.col("probability") * strength).when(is_foreign, FOREIGN_TITLE_STRENGTH)
+    bonus = 1 + OPENING_BONUS / (1 + (F.col("paragraph") / 8) ** 4)
+    by_family = (
+        _classified(docs, model or default_model(), min_probability, min_clause_share)
+        .where((F.col("family") != UNKNOWN) | is_foreign)
+        .groupBy("doc_id", F.when(confirmed, F.col("family")).alias("license"))
         .agg(
-            F.min_by(details, likeliest_first).alias("best"),
-            F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("licenses"),
-            F.count_if(~confirmed).alias("n_unconfirmed"),
+            F.sum((evidence * bonus).cast("decimal(20, 6)")).cast("double").alias("evidence"),
+            F.min(F.when(confirmed, F.struct("paragraph", "probability", "template"))).alias("first"),
+            F.count_if(~confirmed & (F.col("family") != UNKNOWN)).alias("n_unconfirmed"),
         )
     )
+    rank = F.struct(F.col("license").eqNullSafe(PROPRIETARY), -F.col("evidence"), "license")
+    findings = by_family.groupBy("doc_id").agg(
+        F.min_by(F.struct("license", "evidence", "first"), F.when(F.col("evidence") > 0, rank)).alias("best"),
+        F.sort_array(F.collect_set("license")).alias("licenses"),
+        F.sum("n_unconfirmed").alias("n_unconfirmed"),
+    )
     return per_document(docs, findings).select(
         "doc_id",
-        F.coalesce("best.family", F.lit(UNKNOWN)).alias("license"),
+        F.coalesce("best.license", F.lit(UNKNOWN)).alias("license"),
         F.coalesce("licenses", F.array()).alias("licenses"),
-        "best.paragraph",
-        "best.probability",
-        "best.template_share",
+        F.zeroifnull("best.evidence").alias("evidence"),
+        "best.first.*",
         F.zeroifnull("n_unconfirmed").alias("n_unconfirmed"),
     )

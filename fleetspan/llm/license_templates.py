@@ -2,71 +2,74 @@
 
 from __future__ import annotations
 
-# What the licences of each family are called in a notice.
+PROPRIETARY = "proprietary"
+
+
+def _creative_commons(*conditions: str) -> tuple[str, ...]:
+    stems = ("CC BY", "Creative Commons BY", "Creative Commons Attribution")
+    return (
+        *(f"{stem} {condition}" for stem in stems for condition in conditions),
+        *(f"Attribution {condition} 4.0 International" for condition in conditions),
+    )
+
+
+def _gnu(letters: str, *titles: str) -> tuple[str, ...]:
+    return (*titles, letters, *(f"{letters}{v}{number}" for v in ("", "v") for number in "123"))
+
+
+# The names that mean a family wherever they stand. Where two overlap, the longer one counts.
 NAMES = {
-    "MIT": ("the MIT License", "the Expat License"),
-    "Apache": ("the Apache License", "the Apache License, Version 2.0", "Apache 2.0"),
-    "BSD": ("the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License"),
-    "ISC": ("the ISC License",),
-    "MPL": ("the Mozilla Public License", "the Mozilla Public License, v. 2.0", "MPL 2.0"),
-    "GPL": (
-        "the GNU General Public License",
-        "the GNU General Public License, version 2",
-        "the GNU General Public License, version 3",
-        "the GNU GPL",
-        "GPLv2",
-        "GPLv3",
-    ),
-    "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL", "LGPLv3"),
-    "AGPL": ("the GNU Affero General Public License", "the GNU AGPL", "AGPLv3"),
-    "CC-BY": ("a Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"),
-    "CC-BY-SA": (
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-        "CC BY-SA 4.0",
-        "CC BY-SA 3.0",
-    ),
-    "CC-BY-ND": (
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-        "CC BY-ND 4.0",
-    ),
-    "CC-BY-NC": (
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-        "CC BY-NC 4.0",
-        "CC BY-NC 3.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 4.0",
+    "MIT": ("MIT License", "MIT-style license", "MIT/X11 License", "Expat License"),
+    "Apache": ("Apache License", "Apache Software License", "Apache 2.0", "Apache v2"),
+    "BSD": (
+        "BSD License",
+        "BSD-style license",
+        *(name for n in "234" for name in (f"BSD {n}-Clause", f"{n}-Clause BSD")),
     ),
-    "public-domain": ("CC0 1.0", "the Unlicense"),
+    "ISC": ("ISC License",),
+    "MPL": ("Mozilla Public License", "MPL 1.1", "MPL 2.0", "MPLv2"),
+    "GPL": _gnu("GPL", "GNU General Public License", "GNU Public License"),
+    "LGPL": _gnu("LGPL", "Lesser General Public License", "Library General Public License"),
+    "AGPL": _gnu("AGPL", "Affero General Public License", "Affero GPL"),
+    "GFDL": ("GNU Free Documentation License", "GFDL", "GNU FDL"),
+    "CC-BY": _creative_commons(""),
+    "CC-BY-SA": _creative_commons("SA", "ShareAlike", "Share Alike"),
+    "CC-BY-ND": _creative_commons("ND", "NoDerivatives", "NoDerivs", "No Derivative", "No Derivatives"),
+    "CC-BY-NC": _creative_commons("NC", "NonCommercial", "Non Commercial"),
+    "public-domain": ("CC0", "Creative Commons Zero", "Unlicense"),
 }
+# Words that mean a family only in a tag, or where the word "licensed" leads up to them.
+SHORT_NAMES = {"MIT": ("MIT", "Expat"), "BSD": ("BSD",), "ISC": ("ISC",), "MPL": ("MPL",)}
 
-# The words that lead up to a name.
-GRANTS = (
-    "Licensed under",
-    "Released under",
-    "Distributed under",
-    "Published under",
-    "Available under",
-    "Subject to the terms of",
-    "under the terms of",
+# Licences outside these families, which the classifier learns not to take for their neighbours.
+OTHER_NAMES = (
+    "Academic Free License",
+    "Boost Software License",
+    "Business Source License",
+    "Common Development and Distribution License",
+    "Common Public License",
+    "LaTeX Project Public License",
+    "Microsoft Public License",
+    "Open Data Commons Attribution License",
+    "Open Government Licence",
+    "SIL Open Font License",
+    "zlib License",
+    "CDDL 1.1",
+    "OSL 3.0",
+    "PSF 2.0",
 )
 
-# SPDX identifiers by family.
-IDENTIFIERS = {
-    "MIT": ("MIT",),
-    "Apache": ("Apache-2.0",),
-    "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
-    "ISC": ("ISC",),
-    "MPL": ("MPL-2.0",),
-    "GPL": ("GPL-2.0", "GPL-3.0"),
-    "LGPL": ("LGPL-2.1", "LGPL-3.0"),
-    "AGPL": ("AGPL-3.0",),
-    "CC-BY": ("CC-BY-4.0",),
-    "CC-BY-SA": ("CC-BY-SA-4.0",),
-    "CC-BY-ND": ("CC-BY-ND-4.0",),
-    "CC-BY-NC": ("CC-BY-NC-4.0",),
-    "public-domain": ("CC0-1.0", "Unlicense"),
-}
+# The words that lead up to a name in a sentence, and in a tag.
+GRANTS = ("under", "subject to", "governed by", "covered by", "licensed as", "licensed with")
+TAGS = ("SPDX-License-Identifier:", "License:")
+# Words that may stand between a grant and the name, beside version numbers.
+CONNECTING_WORDS = (
+    "a an and any conditions either gnu later modified new of open or permissive provisions revised "
+    "simplified source standard terms the v version"
+).split()
+# Words that undo a grant later in their clause, and words at which they stop doing so.
+NEGATIONS = ("not", "never", "nor", "cannot", "no longer")
+NEGATION_ENDS = ("and", "but", "except", "than", "unless")
 
 # Sentences that identify a family without naming it.
 CLAUSES = {
@@ -78,7 +81,6 @@ CLAUSES = {
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
-        "Use of this source code is governed by a BSD-style license",
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -88,20 +90,12 @@ CLAUSES = {
         "This is free and unencumbered software released into the public domain",
         "This work is dedicated to the public domain",
         "This work is in the public domain",
+        "This file is in the public domain",
     ),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved",
         "Proprietary and confidential",
         "Unauthorized copying of this file is strictly prohibited",
         "No part of this publication may be reproduced without prior written permission",
     ),
 }
-
-
-def notices() -> list[tuple[str, str]]:
-    """Every template, with its family."""
-    return [
-        *((f, f"{grant} {name}") for f in NAMES for name in NAMES[f] for grant in GRANTS),
-        *((f, f"SPDX-License-Identifier: {name}") for f in IDENTIFIERS for name in IDENTIFIERS[f]),
-        *((f, clause) for f in CLAUSES for clause in CLAUSES[f]),
-    ]

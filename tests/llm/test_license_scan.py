@@ -1,15 +1,33 @@
 """Licence notices. The wordings here are made up for the test, and unknown to the training."""
 
 import math
+import random
+import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from fleetspan.llm import queries
-from fleetspan.llm.license_model import UNKNOWN, default_model, ngrams_of, template_examples
+from fleetspan.llm.license_examples import UNKNOWN, template_examples
+from fleetspan.llm.license_model import default_model, ngrams_of
 from fleetspan.llm.license_scan import classify_paragraphs, scan_licenses
+from fleetspan.llm.license_templates import CLAUSES
 from tests.llm import corpus
 
+# The full licence texts that Debian systems install.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_TEXTS = {
+    "Apache": ("Apache-2.0",),
+    "BSD": ("BSD",),
+    "GFDL": ("GFDL-1.2", "GFDL-1.3"),
+    "GPL": ("GPL-1", "GPL-2", "GPL-3"),
+    "LGPL": ("LGPL-2", "LGPL-2.1", "LGPL-3"),
+    "MPL": ("MPL-1.1", "MPL-2.0"),
+    "public-domain": ("CC0-1.0",),
+    UNKNOWN: ("Artistic",),
+}
+
 NOTICES = {
     "The code on this page is distributed under the MIT licence.": "MIT",
     " * 2019. All rights reserved. Licensed under the Apache\n * License, Version 2.0": "Apache",
@@ -21,6 +39,22 @@ NOTICES = {
     "Text is available under CC BY-SA 4.0; further terms may apply.": "CC-BY-SA",
     corpus.PROSE[:200] + " LICENSED UNDER CC BY-NC 4.0 " + corpus.PROSE[:100]: "CC-BY-NC",
     "© 2020 Example Press. All Rights Reserved.": "proprietary",
+    "License: MIT": "MIT",
+    "Do not edit. Licensed under MIT.": "MIT",
+    "Use of this source code is governed by a BSD-style\n// license.": "BSD",
+    "Licensed under a Creative Commons Attribution-Non Commercial 4.0 licence.": "CC-BY-NC",
+    "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL",
+    "This file is not licensed under the MIT License.": UNKNOWN,
+    "The icons aren't covered by the GNU General Public License.": UNKNOWN,
+    "That doesn't mean that we distribute it under the GPL.": UNKNOWN,
+    "You may not use this file except under the terms of the Apache License.": "Apache",
+    "Licensed under the Server Side Public License.": UNKNOWN,
+    "SPDX-License-Identifier: EPL-2.0": UNKNOWN,
+    "Made available under the terms of the Eclipse Public License v. 2.0.": UNKNOWN,
+    "Licensed under the European Union Public Licence, Version 1.2.": UNKNOWN,
+    "Licensed under the Educational Community License, Version 2.0.": UNKNOWN,
+    "Released under the Nethack General Public License.": UNKNOWN,
+    "The study was published under MIT supervision.": UNKNOWN,
     "He went to MIT and lost his driving license.": UNKNOWN,
     "The prisoner was released under the terms of an amnesty.": UNKNOWN,
     "Apache helicopters flew over the general public.": UNKNOWN,
@@ -46,6 +80,58 @@ def test_families_of_unseen_wordings(spark):
     assert {row.paragraph for row in rows.values()} == {2, None}
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="this system has no licence texts")
+def test_families_of_whole_licence_texts(spark):
+    files = {name: family for family, names in SYSTEM_TEXTS.items() for name in names}
+    texts = [(SYSTEM_FOLDER / name).read_text() for name in files]
+    rows = corpus.by_id(scan_licenses(corpus.documents(spark, texts)))
+    assert {name: rows[i].license for i, name in enumerate(files)} == files
+
+
+def test_evidence_adds_up_and_a_title_outweighs_passing_grants(spark):
+    mit, gpl = "Released under the MIT License.", "Parts are distributed under the GNU GPL."
+    body = "\n\n".join([corpus.PROSE] * 20)
+    expected = {
+        (body, mit, gpl, gpl): "GPL",
+        (mit, body, gpl, gpl): "MIT",
+        ("Apache License\nVersion 2.0", body, *[gpl] * 9): "Apache",
+        ("Eclipse Public License - v 2.0", body, gpl, gpl): UNKNOWN,
+        ("All rights reserved.", body, mit): "MIT",
+        ("Copyright and license", mit, "http://www.example.org/licenses/LICENSE-2.0"): "MIT",
+    }
+    rows = corpus.by_id(scan_licenses(corpus.documents(spark, map("\n\n".join, expected))))
+    assert [rows[i].license for i in range(len(expected))] == list(expected.values())
+
+
+def test_paragraphs_and_their_confirmation_equal_brute_force(spark):
+    chance, clause = random.Random(1), CLAUSES["BSD"][0].split()
+
+    def block():
+        damaged = [word if chance.random() < 0.93 else "zzz" for word in clause]
+        words = chance.choice((damaged, "plain words".split(), "Released under the GNU AGPL".split()))
+        wrapped = "".join(word + chance.choice("    \n") for word in words).strip()
+        return wrapped + chance.choice((".\n", "\n\n", "!\r\n", "\n\n\n \n"))
+
+    def bigrams(text):
+        return {ngram for ngram in ngrams_of(text) if " " in ngram}
+
+    texts, expected = ["".join(block() for _ in range(6)) for _ in range(40)], set()
+    for doc_id, text in enumerate(texts):
+        paragraphs = [""]
+        for line in map(str.strip, text.splitlines()):
+            paragraphs[-1] += f"{line} " if line else ""
+            if paragraphs[-1] and not re.search("[^.!]$", line):
+                paragraphs.append("")
+        wanted = bigrams(" ".join(clause))
+        for number, paragraph in enumerate(paragraphs):
+            if "AGPL" in paragraph:
+                expected.add((doc_id, number, "AGPL", "grant"))
+            elif len(wanted & bigrams(paragraph)) >= 0.85 * len(wanted):
+                expected.add((doc_id, number, "BSD", "clause"))
+    found = classify_paragraphs(corpus.documents(spark, texts)).where("confirmed")
+    assert set(found.select("doc_id", "paragraph", "family", "template").collect()) == expected
+
+
 def test_model_is_sparse_accurate_and_calibrated_on_held_out_examples():
     model, examples = default_model(), template_examples(per_family=60, seed=99)
     assert np.mean(model.weights == 0) > 0.8
