@@ -41,6 +41,15 @@ HOMOGLYPHS = {
 # Digits and signs that are written for letters.
 SUBSTITUTES = str.maketrans("01345789@$!|", "oieastbgasii")
 
+# Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han, which put no spaces between words.
+UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+# What a folded text has, as a word of its own, between two sentences.
+SENTENCE_MARK = "."
+
+_UNSPACED_RUN = re.compile(f"{UNSPACED}{UNSPACED}*")
+# A stop that is glued to the next word is a disguise, and ends nothing.
+_SENTENCE_END = re.compile(r"[.!?;\u061f\u0964\u3002](?![\w@$!|])|\n\s*\n")
+_PARAGRAPH_SEPARATOR = "\u2029"
 _SUBSTITUTED = re.compile("[0-9@$!|][0-9@$!|]*")
 _SPACE, _INVISIBLE = ord(" "), 0
 
@@ -54,11 +63,18 @@ def _spelled_out(run: re.Match) -> str:
     return found.rstrip("@$!|").translate(SUBSTITUTES) if follows_letter else found
 
 
+def length_in_words(text: str) -> int:
+    """The number of words, where two characters of a script without spaces count as one."""
+    return len(text.split()) + sum(map(len, _UNSPACED_RUN.findall(text))) // 2
+
+
 class Folder:
     """Reduces a text to its words in one spelling, with a space before and after each.
 
     Case, width, style, invisible characters, homoglyphs and substitutes are folded. Accents that
-    make a letter of their own are kept, since they tell words apart.
+    make a letter of their own are kept, since they tell words apart. ``SENTENCE_MARK`` keeps any
+    phrase from reaching into the next sentence. In scripts without spaces each character is a word,
+    so a term is found wherever it stands.
     """
 
     def __init__(self) -> None:
@@ -73,16 +89,19 @@ class Folder:
             self._table[ord(capital)] = ord(capital.lower()[0])
         for letter, lookalikes in HOMOGLYPHS.items():
             self._table[list(map(ord, lookalikes))] = ord(letter)
+        self._table[ord(_PARAGRAPH_SEPARATOR)] = ord(SENTENCE_MARK)
 
     def __call__(self, text: str) -> str:
-        text = _SUBSTITUTED.sub(_spelled_out, unicodedata.normalize("NFKC", f" {text} "))
+        text = unicodedata.normalize("NFKC", f" {text} ")
+        text = _UNSPACED_RUN.sub(lambda run: f" {' '.join(run[0])} ", text)
+        text = _SUBSTITUTED.sub(_spelled_out, _SENTENCE_END.sub(f" {_PARAGRAPH_SEPARATOR} ", text))
         points = self._table.take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
         if not points.all():
             points = points[points != _INVISIBLE]
         folded = points.tobytes().decode("utf-32-le")
         while "  " in folded:
             folded = folded.replace("  ", " ")
-        return folded
+        return folded.rstrip(f" {SENTENCE_MARK}") + " "
 
 
 class Matcher:

@@ -7,6 +7,7 @@ languages and communities.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspan.llm.batches import ArrayFunction, apply_sliced, per_worker, whole_text, with_fields
-from fleetspan.llm.lexicon import Folder, Matcher
+from fleetspan.llm.lexicon import SENTENCE_MARK, UNSPACED, Folder, Matcher, length_in_words
 from fleetspan.runtime import materialize
 
 # Insults and threats by weight. One term of weight 4 is enough to flag a short remark.
@@ -72,7 +73,7 @@ def _scorer(terms: dict[str, float], exceptions: list[str], bias: float) -> Arra
     match, weights = Matcher(list(terms), exceptions), np.array(list(terms.values()), float)
 
     def score(texts: pa.Array) -> pa.StructArray:
-        hits, lengths = zip(*((match(text), len(text.split())) for text in texts.to_pylist()))
+        hits, lengths = zip(*((match(text), length_in_words(text)) for text in texts.to_pylist()))
         per_word = 100 / (np.array(lengths) + SMOOTHING_WORDS)
         totals = np.array([weights[found].sum() if found else 0.0 for found in hits])
         scores = _sigmoid(bias + totals * per_word)
@@ -91,7 +92,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``n_terms``, the occurrences behind it. There is no shuffle.
 
     Only the text counts, so repeated rows and null ids are like any others. A text without terms,
-    such as an empty or null one, scores the lexicon's base rate.
+    such as an empty or null one, scores the lexicon's base rate. A very long text is matched whole,
+    and its length dilutes its terms. The added columns replace any of the same name.
     """
     record = F.transform(
         F.array(_findings(docs.sparkSession, lexicon)),
@@ -103,30 +105,29 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
 
 
 def _vocabulary_lister() -> ArrayFunction:
-    fold = Folder()
-    return lambda texts: pa.array(
-        [list(set(fold(text).split())) for text in texts.to_pylist()], pa.list_(pa.string())
-    )
+    """Lists a text's distinct words, and its pairs of characters in scripts without spaces."""
+    fold, pairs = Folder(), re.compile(f"(?=({UNSPACED} {UNSPACED}))").findall
+
+    def vocabulary(text: str) -> list[str]:
+        folded = fold(text)
+        return list({*folded.split(), *pairs(folded)} - {SENTENCE_MARK})
 
+    return lambda texts: pa.array(list(map(vocabulary, texts.to_pylist())), pa.list_(pa.string()))
 
-def _telling_words(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words found mostly in toxic examples, by falling likelihood ratio against chance."""
+
+def _telling_words(examples: DataFrame, toxic_share: float) -> list[str]:
+    """All words that several toxic examples have, and that are found mostly in toxic ones."""
     lister = per_worker(examples.sparkSession, _vocabulary_lister)
     words = apply_sliced(lister, whole_text(), "array<string>")
-    toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
-    evidence = toxic * F.log(toxic / F.col("n") / toxic_share) + F.zeroifnull(
-        clean * F.log(clean / F.col("n") / (1 - toxic_share))
-    )
-    best = (
+    toxic = F.col("toxic")
+    telling = (
         examples.select("toxic", words.alias("words"))
         .select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         .where((toxic >= 2) & (toxic / F.col("n") > (1 + toxic_share) / 2))
-        .orderBy(evidence.desc(), "word")
-        .limit(limit)
     )
-    return [row.word for row in best.collect()]
+    return sorted(word for (word,) in telling.select("word").collect())
 
 
 def _fit_weights(examples: pa.Table, start: Lexicon) -> Lexicon:
@@ -157,18 +158,14 @@ def _fit_weights(examples: pa.Table, start: Lexicon) -> Lexicon:
 
 
 def fit_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    start: Lexicon = Lexicon(),
-    max_examples: int = 30_000,
-    max_new_terms: int = 500,
+    docs: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_examples: int = 30_000
 ) -> Lexicon:
     """Extend and reweigh ``start`` to predict ``labels``, which have ``doc_id`` and ``toxic``.
 
-    The fit uses at most ``max_examples`` labelled documents, chosen by a hash of their id, and the
-    result has at most ``max_new_terms`` more terms, in their folded spelling. Labels with a null
-    are ignored, and a document labelled both ways is toxic. Unless there are examples of both
-    kinds, ``start`` is returned.
+    The fit uses at most ``max_examples`` labelled documents, chosen by a hash of their id. Every
+    telling word of theirs is a candidate term, in its folded spelling, and only the fit's penalty
+    decides which keep a weight. Labels with a null are ignored, and a document labelled both ways
+    is toxic. Unless there are examples of both kinds, ``start`` is returned.
     """
     chosen = materialize(
         labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
@@ -186,7 +183,7 @@ def fit_lexicon(
 
     fold = Folder()
     known = {fold(term).strip(): weight for term, weight in start.terms.items()}
-    new = dict.fromkeys(_telling_words(examples, toxic_share, max_new_terms), 0.0)
+    new = dict.fromkeys(_telling_words(examples, toxic_share), 0.0)
     extended = replace(start, terms=new | known)
     found = with_fields(examples, _findings(docs.sparkSession, extended))
     one_each = found.groupBy("doc_id").agg(

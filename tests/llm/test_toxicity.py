@@ -1,8 +1,11 @@
 """Folding, matching and scoring. The insults here are made up for the test."""
 
+import math
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetspan.llm import queries
 from fleetspan.llm.lexicon import Folder, Matcher
@@ -63,6 +66,60 @@ def test_scores_follow_weight_length_and_exceptions(spark):
     assert set(harmless) == {(harmless[0].score, 0)}
 
 
+def test_scores_equal_brute_force(spark):
+    lexicon, chance = Lexicon({"bad": 2.5, "very bad": 1.0, "go away": 4.0}, ["bad luck"], -3), random.Random(1)
+    words = ["bad", "very", "go", "away", "luck", "fine", "bad.", "go!", "very?", "badly"]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(40))) for _ in range(200)]
+    for row in score_toxicity(corpus.documents(spark, texts), lexicon).collect():
+        patterns = {r"bad\b(?! luck)": 2.5, r"very bad\b": 1.0, "go away": 4.0}
+        weights = [w for pattern, w in patterns.items() for _ in re.findall(pattern, row.text)]
+        log_odds = -3 + sum(weights) * 100 / (100 + len(row.text.split()))
+        assert (row.n_terms, row.score) == (len(weights), pytest.approx(1 / (1 + math.exp(-log_odds))))
+
+
+def test_phrases_stop_at_the_end_of_a_sentence(spark):
+    is_toxic = {
+        "Off you go. Die casting starts at noon.": False,
+        "Ready, go!\nDie Zeit läuft.": False,
+        "Where to go\n\nDie casting": False,
+        "You idiot. Proof is here.": True,
+        "It is idiot proof.": False,
+        "go\ndie": True,
+        "go.die": True,
+    }
+    scored = score_toxicity(corpus.documents(spark, is_toxic)).collect()
+    assert {row.text: row.score >= queries.TOXIC_FROM for row in scored} == is_toxic
+
+
+def test_scripts_without_spaces_are_matched_inside_sentences(spark):
+    lexicon = Lexicon({"白痴": 5.0, "idiot": 5.0, "โง่": 5.0}, ["白痴天才"])
+    n_terms = {"你这个白痴！": 1, "你是idiot吗": 1, "คุณโง่มาก": 1, "雪很白。痴心不改": 0, "他是白痴天才": 0}
+    texts = [*n_terms, "白痴" + "今天天气很好" * 500]
+    *short, long = score_toxicity(corpus.documents(spark, texts), lexicon).collect()
+    assert {row.text: row.n_terms for row in short} == n_terms
+    assert long.n_terms == 1 and long.score < 0.05 < short[0].score
+
+
+def test_fitting_keeps_however_many_terms_the_labels_need(spark):
+    insults = [*corpus.words(99, 700), "你这笨瓜"]
+    texts = [f"{insult} {insult}" for insult in insults for _ in range(3)]
+    docs = corpus.documents(spark, [*texts, *(f"你这人 笨重 西瓜 fine {i}" for i in range(6000))])
+    toxic = F.col("doc_id") < len(texts)
+    lexicon = fit_lexicon(docs, docs.select("doc_id", toxic.alias("toxic")))
+    assert score_toxicity(docs, lexicon).where((F.col("score") >= 0.3) != toxic).isEmpty()
+
+
+def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.01")
+    scores = queries.toxicity_scores(spark, folder).collect()
+    held_out = F.col("doc_id").isin([row.doc_id for row in scores if row.held_out])
+    flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = queries.read_corpus_table(spark, folder, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    queries.read_corpus_table(spark, folder).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == sorted(scores)
+
+
 def test_fitting_finds_new_terms_and_not_their_companions(spark):
     def text(i):
         insults = ["grobnak"] * 3 + ["bystander"] * (i < 10) if i % 5 == 0 else []
