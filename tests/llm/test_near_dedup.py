@@ -155,13 +155,14 @@ def test_crowds_that_are_split_again_and_again_equal_brute_force(spark, monkeypa
     splits, prefix_groups = [], crowds._prefix_groups
     monkeypatch.setattr(crowds, "_prefix_groups", lambda *a: splits.append(1) or prefix_groups(*a))
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    pages = templated_pages(500, 120, 40, 4)
-    texts = dict(enumerate(page + page[-80:] * (i % 3) for i, page in enumerate(pages)))
+    pages = [page.split() for page in templated_pages(400, 120, 40, 4)]
+    reordered = [[*page[:120], *page[160:], *page[120:160], *page[-6:] * 2] for page in pages[:100]]
+    texts = dict(enumerate(map(" ".join, pages + reordered)))
     rows = [*texts.items(), (7, texts[7])]
     found = corpus.by_id(find_near_copies(corpus.with_ids(spark, rows), Similarity(block_load=300)))
     expected = classes_by_hand(texts)
     assert {i: row.class_id for i, row in found.items()} == expected
-    assert len(splits) > 1 and 100 < len(set(expected.values())) < 495
+    assert len(splits) > 1 and 300 < len(set(expected.values())) < 450
 
 
 @pytest.mark.parametrize(("settings", "share"), [(Similarity(), 0.015), (REWORDED, 0.1)])
