@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspan.operators.intervals import active_durations
+from fleetspan.stats.groups import Measure
 
 ROW_CONTENT = ("node_id", "event_type", "start_time", "end_time")
 
@@ -38,24 +39,41 @@ def superseding_messages(messages: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
-def activity_changes(signed_rows: DataFrame) -> DataFrame:
-    """What the rows that enter (``sign`` 1) and leave (``sign`` -1) a trace do to each machine."""
-    sign = F.col("sign")
+def _change_measures() -> dict[str, Measure]:
+    sign, start, end = F.col("sign"), F.col("start_s"), F.col("end_s")
+    return {
+        "count_change": (F.sum, sign),
+        "total_change": (F.sum, sign * F.col("signed_seconds")),
+        "active_change": (F.sum, sign * F.col("active_seconds")),
+        "added_start": (F.min, F.when(sign > 0, start)),
+        "added_end": (F.max, F.when(sign > 0, end)),
+        "removed_start": (F.min, F.when(sign < 0, start)),
+        "removed_end": (F.max, F.when(sign < 0, end)),
+        "remaining_start": (F.min, F.when(sign >= 0, start)),
+        "remaining_end": (F.max, F.when(sign >= 0, end)),
+    }
+
+
+def activity_changes(signed_rows: DataFrame, *parts: Column) -> DataFrame:
+    """What the rows that enter (``sign`` 1) and leave (``sign`` -1) a trace do to each machine.
+
+    There is a row per machine and value of ``parts`` that has such rows. Rows that stay (``sign``
+    0) count only for the ``remaining`` bounds.
+    """
     return (
         active_durations(signed_rows)
-        .groupBy("node_id")
-        .agg(
-            F.sum(sign).alias("count_change"),
-            F.sum(sign * F.col("signed_seconds")).alias("total_change"),
-            F.sum(sign * F.col("active_seconds")).alias("active_change"),
-            F.min(F.when(sign > 0, F.col("start_s"))).alias("added_start"),
-            F.max(F.when(sign > 0, F.col("end_s"))).alias("added_end"),
-            F.min(F.when(sign < 0, F.col("start_s"))).alias("removed_start"),
-            F.max(F.when(sign < 0, F.col("end_s"))).alias("removed_end"),
-        )
+        .groupBy("node_id", *parts)
+        .agg(*(merge(value).alias(name) for name, (merge, value) in _change_measures().items()))
+        .where(F.coalesce("added_start", "removed_start").isNotNull())
     )
 
 
+def merged_changes(changes: DataFrame) -> DataFrame:
+    """The ``activity_changes`` of each machine's parts as one row."""
+    measures = (merge(name).alias(name) for name, (merge, _) in _change_measures().items())
+    return changes.groupBy("node_id").agg(*measures)
+
+
 def adjust_activity(previous: DataFrame, changes: DataFrame) -> DataFrame:
     """The new sums and bounds of the machines in ``changes``.
 

@@ -90,9 +90,9 @@ class CorrectedTotals(UpsertView):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            ranges = self._trace.apply(rows, batch)
+            self._trace.apply(rows, batch)
         with scratch_scope(self.spark):
-            changes = materialize(activity_changes(self._trace.signed_rows(ranges, batch)))
+            changes = materialize(activity_changes(self._trace.signed_messages(batch)))
             previous = self._totals.read(before=batch, keys=changes)
             totals = changes.join(previous, "node_id", "left").withColumns(
                 {

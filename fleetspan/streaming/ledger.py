@@ -1,7 +1,7 @@
 """A stored trace and its per-machine activity, kept current under batches of feed messages.
 
 Both the streaming views and the scheduled merge jobs build on these. The trace is kept in ranges of
-``seq``. A batch reads only the ranges that it touches, and writes in proportion to its own size.
+``seq``. A batch scans the ranges that it touches, once, and writes in proportion to its own size.
 """
 
 from __future__ import annotations
@@ -14,22 +14,23 @@ from fleetspan.operators.corrections import (
     ROW_CONTENT,
     activity_changes,
     adjust_activity,
+    merged_changes,
     superseding_messages,
 )
 from fleetspan.operators.intervals import active_durations
 from fleetspan.runtime import MAX_BROADCAST_ROWS, materialize, scratch_scope
 from fleetspan.sources.batch_table import BatchTable, by_hash, by_range
 from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
-from fleetspan.stats.groups import with_group_values
 
 # Part of the layout of every stored trace, which a change would make unreadable.
 SEQS_PER_RANGE = 1 << 20
 
+_SALTS = 32
 _ROW_COLUMNS = ["seq", *ROW_CONTENT]
 _ACTIVITY_COLUMNS = ["node_id", "interval_count", "active_seconds", "start_epoch", "end_epoch"]
 _RANGE_KEYS = ["node_id", "seq_range"]
 _WINNER_SCHEMA = (
-    f"{FEED_SCHEMA}, "
+    f"{FEED_SCHEMA}, won_in bigint, "
     "replaces struct<node_id bigint, event_type string, start_time double, end_time double>"
 )
 
@@ -39,19 +40,16 @@ def seq_range() -> Column:
     return by_range("seq", SEQS_PER_RANGE)
 
 
-def with_replaced(rows: DataFrame, winners: DataFrame) -> DataFrame:
-    """Add ``is_replaced``: whether one of ``winners``, which differ in ``seq``, has the row's.
+def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add the columns of ``marks``, which differ in ``seq``, or nulls. ``rows`` are read once.
 
-    However many rows share a ``seq``, they are either not shuffled or spread over all tasks.
+    The rows are not shuffled if the marks are few. Otherwise those of one ``seq`` are salted.
     """
-    seqs = winners.select("seq", F.lit(True).alias("wins"))
-    if seqs.count() <= MAX_BROADCAST_ROWS:
-        marked = rows.join(F.broadcast(seqs.toDF("seq", "has_winner")), "seq", "left")
-    else:
-        both = rows.withColumn("content", F.xxhash64(*ROW_CONTENT)).unionByName(seqs, True)
-        marked = with_group_values(both, ["seq"], "content", has_winner=(F.max, F.col("wins")))
-        marked = marked.where(F.col("wins").isNull())
-    return marked.select(*rows.columns, F.col("has_winner").isNotNull().alias("is_replaced"))
+    if marks.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(marks), "seq", "left")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*ROW_CONTENT), F.lit(_SALTS)))
+    copies = marks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, ["seq", "_salt"], "left").drop("_salt")
 
 
 class CorrectedTrace:
@@ -75,25 +73,31 @@ class CorrectedTrace:
         """
         ranges = self._winners.partitions_of(messages)
         held = self._winners.read_partitions(ranges, batch, messages.select("seq").distinct())
-        self._winners.upsert(superseding_messages(messages, held), batch)
+        winners = superseding_messages(messages, held).withColumn("won_in", F.lit(batch))
+        self._winners.upsert(winners, batch)
         return ranges
 
-    def rows(self, ranges: list[int], batch: int) -> DataFrame:
-        """Some ranges as a batch left them. A winner replaces all stored rows with its ``seq``."""
-        winners = self._winners.read_partitions(ranges, before=batch + 1)
-        stored = with_replaced(self._stored.read_partitions(ranges), winners)
-        untouched = stored.where("NOT is_replaced").select(_ROW_COLUMNS)
-        return untouched.union(winners.select(_ROW_COLUMNS))
+    def signed_messages(self, batch: int) -> DataFrame:
+        """The winners that an applied batch added, with ``sign`` 1, and replaced, with -1."""
+        winners = self._winners.written_in(batch)
+        removed = winners.where("replaces IS NOT NULL").select("seq", "replaces.*", F.lit(-1))
+        return winners.select(*_ROW_COLUMNS, F.lit(1).alias("sign")).union(removed)
 
     def signed_rows(self, ranges: list[int], batch: int) -> DataFrame:
-        """The rows that an applied batch added, with ``sign`` 1, and removed, with ``sign`` -1."""
-        winners, is_first = self._winners.written_in(batch), F.col("replaces").isNull()
-        removed = winners.where(~is_first).select("seq", "replaces.*")
-        if self._stored.next_batch():
-            stored = with_replaced(self._stored.read_partitions(ranges), winners.where(is_first))
-            removed = removed.union(stored.where("is_replaced").select(_ROW_COLUMNS))
-        added = winners.select(_ROW_COLUMNS).withColumn("sign", F.lit(1))
-        return added.union(removed.withColumn("sign", F.lit(-1)))
+        """``signed_messages``, the stored rows replaced with them, and with ``sign`` 0 the rest.
+
+        The first winner of a ``seq`` replaces all stored rows that have it.
+        """
+        winners = self._winners.read_partitions(ranges, before=batch + 1)
+        is_new = F.col("won_in").eqNullSafe(batch)
+        marks = winners.select("seq", (is_new & F.col("replaces").isNull()).alias("leaves_now"))
+        sign = F.when(F.col("leaves_now").isNull(), 0).when(F.col("leaves_now"), -1)
+        stored = with_marks(self._stored.read_partitions(ranges), marks).where(sign.isNotNull())
+        return (
+            self.signed_messages(batch)
+            .union(stored.select(*_ROW_COLUMNS, sign))
+            .union(winners.where(~is_new).select(*_ROW_COLUMNS, F.lit(0)))
+        )
 
 
 def _range_bounds(rows: DataFrame) -> DataFrame:
@@ -107,8 +111,9 @@ def _range_bounds(rows: DataFrame) -> DataFrame:
 class ActivityLedger:
     """Each machine's sums and bounds over a ``CorrectedTrace``. Batch 0 is the stored trace.
 
-    Bounds are also kept per machine and range. When a correction takes a machine's first or last
-    row away, the next one is found among those, without reading the rest of the trace.
+    Added rows extend a machine's bounds. Only if a correction takes its first or last row away is
+    the next one looked up, among bounds that are kept per machine and range. The one scan that finds
+    the replaced rows also renews those, for the machines and ranges that changed.
     """
 
     def __init__(self, stored: DataFrame, folder: str) -> None:
@@ -134,15 +139,13 @@ class ActivityLedger:
         """
         ranges = self._trace.apply(messages, batch)
         with scratch_scope(self._spark):
-            signed = materialize(self._trace.signed_rows(ranges, batch))
-            touched = _range_bounds(signed).select(_RANGE_KEYS)
-            bounds = touched.join(
-                _range_bounds(self._trace.rows(ranges, batch)), _RANGE_KEYS, "left"
-            )
-            self._bounds.upsert(bounds, batch, remove=F.col("start_s").isNull())
+            signed = self._trace.signed_rows(ranges, batch)
+            changes = materialize(activity_changes(signed, seq_range().alias("seq_range")))
+            bounds = {"start_s": F.col("remaining_start"), "end_s": F.col("remaining_end")}
+            self._bounds.upsert(changes.withColumns(bounds), batch, F.col("start_s").isNull())
 
-            changes = activity_changes(signed)
-            adjusted = materialize(adjust_activity(self._table.read(batch, changes), changes))
+            previous = self._table.read(batch, keys=changes)
+            adjusted = materialize(adjust_activity(previous, merged_changes(changes)))
             restored = (
                 self._bounds.read(batch + 1, keys=adjusted.where("lost_bound"))
                 .groupBy("node_id")

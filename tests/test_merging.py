@@ -152,6 +152,36 @@ def test_refresh_tells_feeds_of_equal_size_apart_and_reads_only_their_ranges(spa
     assert bounds == [(1, 100, 210), (2, 0, 50), (3, 0, 60)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [ledger.MAX_BROADCAST_ROWS, 0])
+def test_scattered_corrections_scan_the_stored_trace_once(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", broadcast_rows)
+    step, logged_at = ledger.SEQS_PER_RANGE // 10, datetime(2023, 7, 9, tzinfo=timezone.utc)
+    rows = [(n * step, n % 2, "1", 100.0 * n, 100.0 * n + 10) for n in range(40)]
+    profiles = IncrementalProfiles(small_table(spark, rows, INTERVAL_SCHEMA), str(tmp_path))
+    profiles.refresh(small_table(spark, [], FEED_SCHEMA))
+
+    rows_read, read_partitions = spark.sparkContext.accumulator(0), BatchTable.read_partitions
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def reading(table, *arguments, **named):
+        found = read_partitions(table, *arguments, **named)
+        return found.mapInArrow(counted, found.schema) if table.path.endswith("stored") else found
+
+    monkeypatch.setattr(BatchTable, "read_partitions", reading)
+    for batch, ends in enumerate(((0, 39), (2, 37)), 1):
+        withdrawn = [(100 * batch + n, logged_at, n * step, 0, "0", 0, 1) for n in (*ends, 15, 25)]
+        profiles.apply(small_table(spark, withdrawn, FEED_SCHEMA))
+        assert rows_read.value == batch * len(rows)
+    bounds = rows_of(profiles.read(), "node_id", "start_epoch", "end_epoch")
+    assert bounds == [(0, 400, 3810), (1, 100, 3510)]
+
+
 def test_a_trace_merge_rewrites_one_range_and_is_read_by_a_plain_scan(spark, tmp_path):
     store = TraceStore.create(three_ranges(spark), str(tmp_path))
     store.merge(one_message(spark, 7, ledger.SEQS_PER_RANGE, 2, 0, 50))

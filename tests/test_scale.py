@@ -94,7 +94,8 @@ def test_the_rows_of_a_very_common_seq_are_split(spark, cluster_like, monkeypatc
     stored = spark.range(20_000, numPartitions=8).selectExpr(
         "greatest(id, 15000) seq", "id node_id", "'1' event_type", "0d start_time", "1d end_time"
     )
-    replaced = ledger.with_replaced(stored, spark.range(15_002).toDF("seq")).where("is_replaced")
+    marks = spark.range(15_002).toDF("seq").withColumn("is_replaced", F.col("seq") >= 0)
+    replaced = ledger.with_marks(stored, marks).where("is_replaced")
     assert replaced.count() == 15_002 and largest_task_share(replaced) < 0.3
 
 
