@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspan.functions.numbers import clamp
-from fleetspan.runtime import small_table, spread
+from fleetspan.runtime import materialize, small_table, spread
 from fleetspan.stats.moments import safe_unit
-from fleetspan.stats.running import cumulative_counts
+from fleetspan.stats.running import with_cumulative_counts
 
 DENSITY_POINTS = 200
 
@@ -108,5 +108,9 @@ def kernel_density(
 
 def cumulative_distribution(rows: DataFrame, column: str) -> DataFrame:
     """Per distinct value: its ``count``, and the number and ``proportion`` at or below it."""
-    total = rows.agg(F.count(column)).scalar()
-    return cumulative_counts(rows, column).withColumn("proportion", F.col("cumulative") / total)
+    counts = materialize(rows.select(column).dropna().groupBy(column).count())
+    counts, totals = with_cumulative_counts(counts, column)
+    cumulative = F.col("cumulative_count")
+    return counts.select(
+        column, "count", cumulative.alias("cumulative"), (cumulative / totals["count"]).alias("proportion")
+    )

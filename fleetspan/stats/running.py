@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,16 +25,6 @@ def _slice_totals(sliced: DataFrame, order: str, weight: Column, by: Sequence[st
     )
 
 
-def _accumulate(
-    sliced: DataFrame, name: str, order: str, weight: Column, by: Sequence[str]
-) -> DataFrame:
-    keys = [*by, "_slice"]
-    total = F.col("_offset") + F.sum(weight).over(Window.partitionBy(keys).orderBy(order))
-    return sliced.join(_slice_totals(sliced, order, weight, by), keys).select(
-        *sliced.drop("_slice").columns, total.alias(name)
-    )
-
-
 def with_running_total(
     rows: DataFrame, name: str, order: str, weight: Column | int = 1, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -43,14 +34,33 @@ def with_running_total(
     and neither it nor the ``by`` columns may be null.
     """
     sliced = with_slice(rows, order, *find_splits(rows, [order]))
-    return _accumulate(sliced, name, order, F.lit(weight), by)
+    keys, weight = [*by, "_slice"], F.lit(weight)
+    total = F.col("_offset") + F.sum(weight).over(Window.partitionBy(keys).orderBy(order))
+    return sliced.join(_slice_totals(sliced, order, weight, by), keys).select(
+        *rows.columns, total.alias(name)
+    )
 
 
-def cumulative_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Per distinct non-null value: ``count``, and ``cumulative``, the rows at or below it."""
-    values = with_slice(rows.select(column).dropna(), column, *find_splits(rows, [column]))
-    counts = values.groupBy(column, "_slice").count()
-    return _accumulate(counts, "cumulative", column, F.col("count"), by=())
+def with_cumulative_counts(counts: DataFrame, order: str) -> tuple[DataFrame, dict[str, int]]:
+    """Add ``cumulative_<name>`` for each other column of a table of counts, and total them.
+
+    ``counts`` has a row per distinct non-null ``order``. It is read three times, so it should be
+    stored. The slices' totals are collected, and ``slices.MAX_CUTS`` bounds their number.
+    """
+    names, (splits,) = counts.drop(order).columns, find_splits(counts, [order])
+    sliced = with_slice(counts, order, splits)
+    offsets = np.zeros((len(splits) + 1, len(names)), np.int64)
+    for number, *totals in sliced.groupBy("_slice").sum(*names).collect():
+        offsets[number + 1] = totals
+    offsets = dict(zip(names, offsets.cumsum(axis=0).T.tolist()))
+
+    def cumulative(name: str) -> Column:
+        earlier = F.from_json(F.lit(str(offsets[name])), "array<bigint>")[F.col("_slice")]
+        in_slice = F.sum(name).over(Window.partitionBy("_slice").orderBy(order))
+        return (earlier + in_slice).alias(f"cumulative_{name}")
+
+    totals = {name: offsets[name][-1] for name in names}
+    return sliced.select(*counts.columns, *map(cumulative, names)), totals
 
 
 def with_mean_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
