@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspan.functions.epochs import HOUR, period_of
+from fleetspan.functions.epochs import (
+    DAY,
+    HOUR,
+    date_of_day,
+    period_of,
+    periods_of,
+    seconds_in_period,
+)
 from fleetspan.functions.frames import earlier_rows
+from fleetspan.functions.rows import emit
 from fleetspan.operators.corrections import ROW_CONTENT
+from fleetspan.operators.intervals import active_durations
 from fleetspan.stats.groups import with_group_values
 
 HISTORY_COLUMNS = ["seq", "version_no", "message_id", "valid_from", "valid_to", *ROW_CONTENT]
+WAIT_HOURS = (0, 1, 6, 24, 168, 720)
 
 
 def _message_versions(feed: DataFrame) -> DataFrame:
@@ -52,3 +63,46 @@ def trace_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
     is_current = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
     return history.where(has_begun & is_current).select("seq", *ROW_CONTENT)
+
+
+def settling_of_days(history: DataFrame, wait_hours: Sequence[int] = WAIT_HOURS) -> DataFrame:
+    """How far a date's active seconds could be trusted, for each wait after the date's end.
+
+    ``known_seconds`` were current then, and ``replaced_seconds`` of them came from rows that were
+    replaced afterwards, even if by the same content. ``late_seconds`` of the ``final_seconds`` had
+    not been logged yet. Repeats and overlaps count again, and a date is listed if any version of
+    any row was active on it. Each task adds up its own rows, so only a row per date is shuffled.
+    """
+    start, end, day = F.col("start_s"), F.col("end_s"), F.col("day")
+    is_final = F.col("valid_to").isNull()
+
+    def seconds_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("seconds")).otherwise(0))
+
+    def after(hours: int) -> dict:
+        moment = F.timestamp_seconds((day + 1) * DAY + hours * HOUR)
+        is_late = F.coalesce(F.col("valid_from") > moment, F.lit(False))
+        return {
+            "wait_hours": hours,
+            "replaced_seconds": seconds_where(~is_late & (F.col("valid_to") > moment)),
+            "late_seconds": seconds_where(is_late & is_final),
+            "final_seconds": seconds_where(is_final),
+        }
+
+    known = F.col("final_seconds") - F.col("late_seconds") + F.col("replaced_seconds")
+    return (
+        active_durations(history)
+        .where(end > start)
+        .withColumn("day", F.explode(periods_of(start, end, DAY)))
+        .withColumn("seconds", seconds_in_period(start, end, day, DAY))
+        .groupBy("day")
+        .agg(emit(map(after, wait_hours)))
+        .select(
+            date_of_day(day).alias("activity_date"),
+            "wait_hours",
+            known.alias("known_seconds"),
+            "replaced_seconds",
+            "late_seconds",
+            "final_seconds",
+        )
+    )

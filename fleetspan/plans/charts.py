@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspan.operators import distributions, enrichment, ranking, trend
+from fleetspan.operators import distributions, enrichment, group_tests, ranking, trend
 from fleetspan.plans.sql_parts import ENRICHED, FLEET
 from fleetspan.runtime import small_table
 from fleetspan.sources.tables import read_table
@@ -218,6 +218,42 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.scatter_sample(_profiles(spark, data_dir))
 
 
+def lifespan_group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each two lifespan quartiles really differ in utilization, and by how much."""
+    return group_tests.compare_lifespan_quartiles(_profiles(spark, data_dir))
+
+
+LIFESPAN_GROUP_TESTS_SQL = f"""WITH {ENRICHED},
+machines AS (
+    SELECT lifespan_quartile AS quartile, avg_hours_per_day AS v
+    FROM enriched JOIN saved_profiles USING (node_id) WHERE quartile LIKE 'Q%' AND isfinite(v)
+),
+quartiles AS (SELECT DISTINCT quartile FROM machines),
+counts AS (
+    SELECT x.quartile AS quartile_a, y.quartile AS quartile_b, v,
+           count(*) FILTER (m.quartile = x.quartile) AS a,
+           count(*) FILTER (m.quartile = y.quartile) AS b
+    FROM quartiles x JOIN quartiles y ON x.quartile < y.quartile
+    JOIN machines m ON m.quartile IN (x.quartile, y.quartile) GROUP BY ALL
+),
+steps AS (
+    SELECT *, sum(a) OVER pair AS na, sum(b) OVER pair AS nb,
+           sum(a) OVER (pair ORDER BY v) AS upto_a, sum(b) OVER (pair ORDER BY v) AS upto_b
+    FROM counts WINDOW pair AS (PARTITION BY quartile_a, quartile_b)
+),
+tested AS (
+    SELECT quartile_a, quartile_b, na, nb, na + nb AS n, sum(b * (upto_a - a / 2)) AS u,
+           sum(pow(a + b, 3) - (a + b)) AS ties, count(*) > 1 AS varies,
+           max(abs(upto_a / na - upto_b / nb)) AS ks_distance
+    FROM steps GROUP BY ALL
+)
+SELECT quartile_a, quartile_b, na::BIGINT AS machines_a, nb::BIGINT AS machines_b,
+       u / (na * nb) AS superiority,
+       if(varies, (u - na * nb / 2) / sqrt(na * nb / 12 * (n + 1 - ties / (n * (n - 1)))), NULL) AS z,
+       ks_distance
+FROM tested"""
+
+
 def ols_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares trend of utilization on lifespan, with their correlation."""
     return trend.lifespan_trend(_profiles(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspan.jobs.curating import repair_trace, write_history
 from fleetspan.jobs.loading import TRACE_SHARDS, shard_inventory, write_trace_shards
 from fleetspan.jobs.merging import IncrementalProfiles, ProfileStore, TraceStore
+from fleetspan.operators.history import row_versions, settling_of_days
 from fleetspan.plans import machines
 from fleetspan.plans.sql_parts import PROFILES_OF_TRACE, STORED_ACTIVITY, USABLE_ROWS
 from fleetspan.runtime import scratch_path
@@ -149,3 +150,26 @@ UNION ALL
 SELECT seq, 0, NULL, NULL, replaced_at, node_id, event_type, start_time, end_time
 FROM state_intervals
 LEFT JOIN (SELECT seq, min(logged_at) AS replaced_at FROM interval_feed GROUP BY seq) USING (seq)"""
+
+
+def late_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each date's active time after each wait, and what changed later."""
+    tables = (read_table(spark, data_dir, name) for name in ("state_intervals", "interval_feed"))
+    return settling_of_days(row_versions(*tables))
+
+
+LATE_DATA_REPORT_SQL = f"""WITH trace AS ({TRACE_HISTORY_JOB_SQL}), {USABLE_ROWS},
+days AS (
+    SELECT *, least(e, 86400 * (day + 1)) - greatest(s, 86400 * day) AS seconds,
+           epoch_us(valid_from) AS begun, epoch_us(valid_to) AS ended,
+           1000000 * (86400 * (day + 1) + 3600 * wait_hours) AS moment
+    FROM (SELECT *, unnest(range(floor(s / 86400)::BIGINT, ceil(e / 86400)::BIGINT)) AS day
+          FROM active WHERE e > s),
+         unnest([0, 1, 6, 24, 168, 720]) AS waits(wait_hours)
+)
+SELECT DATE '1970-01-01' + day::INT AS activity_date, wait_hours,
+       sum(if(begun > moment OR ended <= moment, 0, seconds))::BIGINT AS known_seconds,
+       sum(if(begun > moment, 0, if(ended > moment, seconds, 0)))::BIGINT AS replaced_seconds,
+       sum(if(ended IS NULL AND begun > moment, seconds, 0))::BIGINT AS late_seconds,
+       sum(if(ended IS NULL, seconds, 0))::BIGINT AS final_seconds
+FROM days GROUP BY ALL"""

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspan.jobs.loading import write_daily_activity
-from fleetspan.operators import daily, hindsight, neighbours, reliability, sessions
+from fleetspan.operators import daily, deadlines, hindsight, neighbours, reliability, sessions
 from fleetspan.plans.dates import BACKTEST_DATES, TRACE_CLOSE
 from fleetspan.plans.sql_parts import SESSION_DAYS, SESSIONS
 from fleetspan.runtime import scratch_path
@@ -205,3 +205,29 @@ QUALIFY row_number() OVER (PARTITION BY node_id ORDER BY own.saves * own.m DESC,
 def similar_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each machine with a week of up hours, five others that are up in nearly the same ones."""
     return neighbours.similar_machines(_pieces(spark, data_dir))
+
+
+def task_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deadlines that half and nine tenths of each month's tasks would have met, by their size."""
+    return deadlines.monthly_deadlines(deadlines.task_turnarounds(_pieces(spark, data_dir)))
+
+
+TASK_DEADLINES_SQL = f"""WITH {SESSION_DAYS},
+progress AS (SELECT *, sum(e - s) OVER (PARTITION BY node_id ORDER BY s) AS done FROM sessions),
+tasks AS (
+    SELECT node_id, date_trunc('month', activity_date)::DATE AS month_start, work_hours, started,
+           done_before + 3600 * work_hours AS needed
+    FROM (SELECT *, greatest(s, 86400 * day) AS started, sum(active_seconds)
+              OVER (PARTITION BY node_id ORDER BY day) - active_seconds AS done_before FROM days),
+         unnest([1, 8, 24, 168]) AS sizes(work_hours)
+),
+ranked AS (
+    SELECT month_start, work_hours, (e - (done - needed) - started)::BIGINT AS turnaround,
+           count(*) OVER (PARTITION BY month_start, work_hours) AS n,
+           count(*) OVER (PARTITION BY month_start, work_hours ORDER BY turnaround NULLS LAST) AS met
+    FROM tasks ASOF LEFT JOIN progress ON tasks.node_id = progress.node_id AND needed <= done
+)
+SELECT month_start, work_hours, count(*) AS tasks, count(turnaround) AS finished_tasks,
+       min(turnaround) FILTER (2 * met >= n) AS deadline_50_seconds,
+       min(turnaround) FILTER (10 * met >= 9 * n) AS deadline_90_seconds
+FROM ranked GROUP BY ALL"""

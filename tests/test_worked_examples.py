@@ -1,18 +1,22 @@
 """Analyses of tiny fleets, against values worked out by hand."""
 
 import math
-from datetime import date
+from datetime import date, datetime, timezone
+from itertools import combinations
 
 import pytest
 from pytest import approx
 
 from fleetspan.functions.epochs import DAY, HOUR, WEEK
-from fleetspan.operators import capacity, hindsight, reliability, sessions
+from fleetspan.operators import capacity, deadlines, hindsight, history, reliability, sessions
 from fleetspan.operators.continuity import continuity_audit
+from fleetspan.operators.group_tests import compare_lifespan_quartiles
 from fleetspan.plans import charts, fleet, machines, multivariate, uptime
-from fleetspan.runtime import materialize
+from fleetspan.runtime import materialize, small_table
+from fleetspan.sources.tables import FEED_SCHEMA
+from fleetspan.stats import blocks
 from tests.awkward import write_folder
-from tests.building import THREE_GROUPS, profile_rows, rows_of, trace_of
+from tests.building import THREE_GROUPS, profile_rows, profiles_of, rows_of, trace_of
 
 # Machine 1 is always up. Machine 2 sits on both thresholds, and 3 and 4 are a second short of one.
 # Machine 5 reports its only day twice, 6 has only a reversed row, and 7 is never up.
@@ -195,3 +199,59 @@ def test_which_exported_lines_are_assigned(spark, tmp_path):
     tables = {"saved_profiles": profile_rows(THREE_GROUPS), "profile_lines": lines}
     assigned = multivariate.assign_new_machines(spark, write_folder(tmp_path, tables))
     assert rows_of(assigned, "line_id", "node_id") == [(0, 1), (1, 1), (2, 2), (3, 3)]
+
+
+def test_tasks_pause_between_sessions_and_may_end_exactly_with_one(spark):
+    up = {1: [(23 * HOUR, 25 * HOUR), (30 * HOUR, 31 * HOUR), (8 * DAY, 8 * DAY + HOUR)]}
+    tasks = deadlines.task_turnarounds(sessions.session_pieces(trace_of(spark, up)), (2, 4))
+    in_hours = [(s // HOUR, size, t and t / HOUR) for _, s, size, t in rows_of(tasks)]
+    assert in_hours == [
+        (23, 2, 2),
+        (23, 4, 170),
+        (24, 2, 7),
+        (24, 4, None),
+        (192, 2, None),
+        (192, 4, None),
+    ]
+    assert rows_of(deadlines.monthly_deadlines(tasks, (33, 50, 90))) == [
+        (date(1970, 1, 1), 2, 3, 2, 2 * HOUR, 7 * HOUR, None),
+        (date(1970, 1, 1), 4, 3, 1, 170 * HOUR, None, None),
+    ]
+
+
+def test_a_message_logged_at_the_end_of_a_wait_is_known_by_then(spark):
+    def logged(seconds):
+        return datetime.fromtimestamp(DAY + seconds, timezone.utc)
+
+    feed = [(1, logged(HOUR), 0, 1, "1", 0, 70), (2, logged(HOUR + 1e-6), 1, 2, "1", 0, 5)]
+    versions = history.row_versions(
+        trace_of(spark, {1: [(0, 100)] * 2}), small_table(spark, feed * 2, FEED_SCHEMA)
+    )
+    assert rows_of(history.settling_of_days(versions, (0, 1, 2)).drop("activity_date")) == [
+        (0, 200, 200, 75, 75),
+        (1, 70, 0, 5, 75),
+        (2, 75, 0, 0, 75),
+    ]
+
+
+def test_quartile_comparisons_equal_a_count_over_all_pairs(spark):
+    hours = [[1, 2, 2], [2, 3, math.inf], [5, 5, 5], [5, math.nan, 5]]
+    machines = [(value, span, 0) for span, value in enumerate(sum(hours, []))]
+    found = rows_of(compare_lifespan_quartiles(profiles_of(spark, machines)))
+    groups = [list(filter(math.isfinite, group)) for group in hours]
+    for row, (a, b) in zip(found, combinations(groups, 2), strict=True):
+        wins = sum((y > x) + (y == x) / 2 for x in a for y in b)
+        gaps = (sum(x <= v for x in a) / len(a) - sum(y <= v for y in b) / len(b) for v in a + b)
+        assert row[2:5] == (len(a), len(b), approx(wins / len(a) / len(b)))
+        assert row[6] == approx(max(map(abs, gaps)))
+    assert (found[0][5], found[-1][5]) == (approx(2 / math.sqrt(2.4)), None)
+    assert compare_lifespan_quartiles(profiles_of(spark, machines[:3])).isEmpty()
+    with pytest.raises(ValueError, match="edges"):
+        compare_lifespan_quartiles(profiles_of(spark, [(1, 1, 0)] * 4))
+
+
+@pytest.mark.parametrize("collected_tasks", [0, 64])
+def test_block_sums_are_the_same_with_and_without_a_shuffle(spark, monkeypatch, collected_tasks):
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_TASKS", collected_tasks)
+    rows = spark.range(100, numPartitions=7).selectExpr("id", "1")
+    assert blocks.sum_over_blocks(rows, lambda block: block.sum(axis=1)).tolist() == [4950, 100]
