@@ -22,7 +22,7 @@ from fleetspan.llm.search import build_index, search
 from fleetspan.llm.secret_scan import KINDS, RANDOM, SHAPES, find_secrets
 from fleetspan.llm.token_files import read_token_files, write_token_files
 from fleetspan.llm.toxicity import fit_lexicon, score_toxicity
-from fleetspan.runtime import materialize, scratch_path
+from fleetspan.runtime import scratch_path
 
 TOXIC_FROM = 0.3
 END_OF_DOCUMENT = 1
@@ -220,7 +220,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each benchmark item, the 20 documents that match its words best, from a new index."""
-    index = materialize(build_index(read_corpus_table(spark, data_dir)))
+    shards = build_index(read_corpus_table(spark, data_dir))
+    index = store_index(shards, scratch_path(spark, "index"))
     return search(index, read_corpus_table(spark, data_dir, "benchmark"), k=20)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetspan.llm.batches import apply_sliced, slices, whole_text
+from fleetspan.llm.batches import SLICE_BYTES, apply_sliced, slices, whole_text
 from fleetspan.llm.item_blocks import item_blocks
 from fleetspan.llm.k2_treap import Leaders, Treap
 from fleetspan.llm.pfor import compress, decompress
@@ -47,6 +47,14 @@ _SHARD = pa.schema(
 # Queries descend together while their rows times a shard's columns stay below this.
 _GRID_PER_DESCENT = 1 << 21
 _MERGE_GROUPS = 256
+# Shards are large rows. By default a writer would buffer a hundred of them, and copies of some.
+_LARGE_ROWS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 16 << 20,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
 
 
 @dataclass(frozen=True)
@@ -82,9 +90,9 @@ def _corpus_size(texts: DataFrame) -> tuple[int, int]:
 
 
 def build_index(
-    docs: DataFrame, saturation: Saturation = Saturation(), shard_bytes: int = 4 << 20
+    docs: DataFrame, saturation: Saturation = Saturation(), shard_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """The shards that index every term of every text. Store them, then pass them to ``search``.
+    """The shards that index every term of every text, for ``store_index``.
 
     Terms are those of ``split_terms``. Null and empty texts have none and are left out, and a very
     long text is indexed whole. Repeated rows are separate documents. Rows without an id count in
@@ -122,6 +130,12 @@ def build_index(
     return texts.mapInArrow(shards, from_arrow_schema(_SHARD))
 
 
+def store_index(shards: DataFrame, folder: str) -> DataFrame:
+    """Write ``shards`` to a new Parquet ``folder``, and return the table that ``search`` reads."""
+    shards.write.options(**_LARGE_ROWS).parquet(folder)
+    return shards.sparkSession.read.schema(shards.schema).parquet(folder)
+
+
 def _each_shard(batches: Iterator[pa.RecordBatch], terms: pa.Array) -> Iterator[tuple]:
     """Each shard, with the row that it has for each of ``terms``, or -1."""
     for batch in batches:

@@ -10,8 +10,8 @@ import pytest
 from fleetspan.llm import queries
 from fleetspan.llm.item_blocks import item_blocks
 from fleetspan.llm.k2_treap import Leaders, Treap
-from fleetspan.llm.search import build_index, search
-from fleetspan.runtime import materialize, small_table
+from fleetspan.llm.search import build_index, search, store_index
+from fleetspan.runtime import scratch_path, small_table
 from tests.llm import corpus
 
 ITEMS = "item_id string, text string"
@@ -87,7 +87,8 @@ def test_odd_rows_rank_as_by_brute_force_in_shards_and_blocks(spark, shard_bytes
 
     index = build_index(corpus.with_clashes(corpus.with_ids(spark, docs)), shard_bytes=shard_bytes)
     assert "Exchange" not in corpus.plan_of(index)
-    found = search(materialize(index), small_table(spark, items, ITEMS), 7, block_bytes)
+    stored = store_index(index, scratch_path(spark, "index"))
+    found = search(stored, small_table(spark, items, ITEMS), 7, block_bytes)
     assert Counter(map(tuple, found.collect())) == Counter(ranking_by_hand(docs, items, 7))
 
 
