@@ -20,7 +20,7 @@ from fleetspan.functions.frames import all_rows, earlier_rows
 from fleetspan.llm.batches import map_rows
 from fleetspan.llm.joins import salted_lookup
 from fleetspan.llm.midstates import ARITY, Parent, Step, Subtree, fold
-from fleetspan.runtime import materialize, small_table, task_count
+from fleetspan.runtime import materialize, small_table, spread, task_count
 from fleetspan.sources.files import exists
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -28,8 +28,8 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _TREE_OF_SUBROOTS = "*"
 _PATHS = "page string, subroot string, above array<struct<children: string, slot: int>>"
 _PROOFS = (
-    "doc_id bigint, leaf string, subroot string, "
-    "proof array<struct<left: string, right: string>>, folded_root string"
+    "doc_id bigint, leaf string, subroot string, siblings string, slots array<tinyint>, "
+    "run_sizes array<tinyint>, folded_root string"
 )
 _SUMMARY = "root string, fields array<string>, tiers int"
 
@@ -162,9 +162,10 @@ def _child_paths(page: dict) -> Iterator[tuple]:
 
 def _proofs(page: dict) -> Iterator[tuple]:
     for node, path in _node_paths(page):
-        proof = [parent.siblings[slot] for parent, slot in path]
+        siblings = b"".join(part for parent, slot in path for part in parent.siblings[slot])
+        slots, run_sizes = [slot for _, slot in path], [len(parent.siblings) for parent, _ in path]
         folded = node["found"] and fold(path, node["found"].encode())
-        yield node["doc_id"], node["node"], page["subroot"], proof, folded
+        yield node["doc_id"], node["node"], page["subroot"], siblings, slots, run_sizes, folded
 
 
 class MerkleManifest:
@@ -187,10 +188,10 @@ class MerkleManifest:
     def verify(self, docs: DataFrame) -> DataFrame:
         """Check ``docs``, a later copy of the corpus, with a row for each row of the manifest.
 
-        ``doc_id``, ``leaf``, ``subroot`` and ``root`` are as recorded. ``proof`` has the ``left``
-        and ``right`` siblings on each level, and is all that anyone needs to get from the leaf to
-        the root. ``folded_root`` is where the row's leaf in ``docs`` leads instead, and
-        ``verified`` says whether that is the root.
+        ``doc_id``, ``leaf``, ``subroot`` and ``root`` are as recorded. The proof that leads from
+        the leaf to the root is its ``siblings``, level by level and from left to right, with its
+        own ``slots`` and the ``run_sizes`` on each level. ``folded_root`` is where the row's leaf
+        in ``docs`` leads instead, and ``verified`` says whether that is the root.
 
         A row that ``docs`` lacks has no ``folded_root`` and is not verified. Of several rows with
         its id, which may be null, an unchanged one is folded, or else that with the least leaf.
@@ -206,7 +207,7 @@ class MerkleManifest:
         )
         pages = _pages(entries, "doc_id", "found").join(self._page_paths(), "page")
         root = F.lit(self.root).cast("string")
-        return map_rows(pages, _proofs, _PROOFS).withColumns(
+        return map_rows(spread(pages, "page"), _proofs, _PROOFS).withColumns(
             {"root": root, "verified": F.col("folded_root").eqNullSafe(root)}
         )
 

@@ -252,8 +252,7 @@ FROM scores WHERE score > 0 QUALIFY rank <= 20
 def manifest_audit(docs: DataFrame, later: DataFrame) -> DataFrame:
     """Per document: its digests in a new manifest, and whether its ``later`` copy folds to the root."""
     manifest = write_merkle_manifest(docs, scratch_path(docs.sparkSession, "manifest"))
-    siblings = F.array_join(F.zip_with("proof.left", "proof.right", lambda a, b: F.concat(a, b)), "")
-    proof_digest = F.sha2(siblings, 256).alias("proof_sha256")
+    proof_digest = F.sha2("siblings", 256).alias("proof_sha256")
     return manifest.verify(later).select(
         "doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified"
     )

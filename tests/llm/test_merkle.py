@@ -1,5 +1,6 @@
 """Manifests, proofs and tampering. The changes to the texts are made up for the test."""
 
+import io
 from collections import Counter
 
 import pytest
@@ -18,6 +19,12 @@ def table(spark, rows):
     return corpus.with_clashes(small_table(spark, rows, ROWS).coalesce(2))
 
 
+def proof_of(row):
+    siblings = io.StringIO(row.siblings)
+    for slot, size in zip(row.slots, row.run_sizes):
+        yield siblings.read(64 * slot), siblings.read(64 * (size - slot - 1))
+
+
 def test_folding_resumes_a_state_and_never_reads_the_left_siblings_again():
     a, b, c, new = (by_hand.sha256(name).encode() for name in "abcd")
     parent = Parent(a + b + c)
@@ -49,9 +56,9 @@ def test_odd_rows_in_pages_of_many_tiers_equal_brute_force(spark, tmp_path):
     write_merkle_manifest(table(spark, rows), str(tmp_path / "manifest"), page_levels=1)
     manifest = MerkleManifest(spark, str(tmp_path / "manifest"))
     found = manifest.verify(table(spark, map(tampered, reversed(rows)))).collect()
-    assert all(by_hand.folded(row.leaf, row.proof) == manifest.root for row in found)
+    assert all(by_hand.folded(row.leaf, proof_of(row)) == manifest.root for row in found)
     assert Counter(
-        (*row[:3], row.root, by_hand.sha256(*sum(row.proof, ())), row.folded_root, row.verified)
+        (*row[:3], row.root, by_hand.sha256(row.siblings), row.folded_root, row.verified)
         for row in found
     ) == Counter(by_hand.manifest_audit(rows, tampered))
 
