@@ -136,8 +136,8 @@ def find_contamination(
     alone, so repeated rows and null ids are like any others. Rows of the benchmark that share an
     ``item_id``, or have none, are one item. Other columns are ignored, whatever their names.
 
-    A benchmark of up to ``block_bytes`` takes one pass and no shuffle. A larger one takes a pass per
-    block, and one join. A block's hash set is about ten times its size.
+    A benchmark of up to ``block_bytes`` takes one pass and no shuffle. A larger one takes a pass
+    per block, and one join. A block's hash set is about ten times its size.
     """
     found = _scanned(docs.select("doc_id", "text"), benchmark, width, block_bytes)
     return found.select("row.doc_id", "found.*").drop("pieces")

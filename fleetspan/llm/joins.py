@@ -29,7 +29,7 @@ def salted_lookup(
 def look_up(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
-    """``salted_lookup`` in a stored table of short rows, or a broadcast if a count shows it fits."""
+    """``salted_lookup`` in a stored table of short rows, or a broadcast if they are few."""
     if stored.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_lookup(rows, stored, keys, salt_by, how)

@@ -2,8 +2,8 @@
 
 Each cell of the quadtree keeps its greatest point and hands the others down to its four quadrants.
 A cell's value therefore bounds everything below it, and there are exactly as many cells as points.
-Cells are stored level by level without pointers: four bits for the quadrants that exist, the point's
-place inside the cell, and how far its value drops from the parent's.
+Cells are stored level by level without pointers: four bits for the quadrants that exist, the
+point's place inside the cell, and how far its value drops from the parent's.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class Hits(NamedTuple):
 
 
 class Leaders:
-    """Per query, the ``k`` best positive ``hits`` so far. Of equal scores the lesser id is better."""
+    """Per query, the ``k`` best positive ``hits`` so far. Of equal scores the lesser id wins."""
 
     def __init__(self, n_queries: int, k: int) -> None:
         self.k = k
@@ -69,7 +69,7 @@ class Leaders:
 
 
 class _Ranges(NamedTuple):
-    """Ranges of ``side`` columns from ``first`` on, in which no score for ``query`` tops ``bound``."""
+    """Ranges of ``side`` columns from ``first`` on, where no score of ``query`` tops ``bound``."""
 
     query: np.ndarray
     first: np.ndarray

@@ -22,7 +22,15 @@ UNKNOWN = "unknown"
 _VERBS = ("licensed", "released", "distributed", "published", "available", "provided", "used")
 _LEADS = ("under", "under the", "under the terms of the", "subject to the", "and governed by a")
 _NEGATED = ("is not", "isn't", "was never", "is no longer", "may not be", "cannot be")
-_VERSIONS = ("", "", "1.0", "v. 2.0", "Version 2.1", "version 3 or later", "4.0 International License")
+_VERSIONS = (
+    "",
+    "",
+    "1.0",
+    "v. 2.0",
+    "Version 2.1",
+    "version 3 or later",
+    "4.0 International License",
+)
 
 # Invented sentences that surround a notice, or that use its words without being one.
 _SURROUNDINGS = (
@@ -73,7 +81,7 @@ def _notice(chance: random.Random, family: str) -> str:
 
 def _near_miss(chance: random.Random) -> str:
     name = chance.choice(chance.choice([*NAMES.values(), *SHORT_NAMES.values()]))
-    negated = f"{chance.choice(_NEGATED)} {chance.choice(_VERBS)} {chance.choice(_LEADS[:3])} {name}"
+    negated = " ".join([*map(chance.choice, (_NEGATED, _VERBS, _LEADS[:3])), name])
     other = _statement(chance, chance.choice(OTHER_NAMES))
     return chance.choice((negated, other, other, chance.choice(_LOOKALIKES + _SURROUNDINGS), ""))
 

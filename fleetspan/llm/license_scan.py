@@ -86,7 +86,7 @@ def _affirmed_grants() -> Column:
 
 
 def _named_families(model: LicenseModel) -> Column:
-    """The families that a paragraph names in each kind of template, and if it is any licence's title."""
+    """The families that a paragraph names in each kind of template, and whether it is a title."""
     full, short = _families(model.names), _families(model.short_names)
     family_of = _constant(short | full, "map<string, string>")
     name, any_name = _any_of(full), _any_of(short | full)
@@ -114,7 +114,7 @@ def _named_families(model: LicenseModel) -> Column:
 
 
 def _ngram_keys(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """A hashed ``key`` for each unigram and bigram of each paragraph, and what that has ``named``."""
+    """A hashed ``key`` for each unigram and bigram of a paragraph, and what it has ``named``."""
     text = F.replace(F.lower(whole_text()), *map(F.lit, SPELLING))
     words = F.regexp_extract_all("body", F.lit(f"[{WORD_CHARACTERS}]+"), 0)
     following = F.coalesce(F.get("words", F.col("at") + 1), F.lit(""))
@@ -133,10 +133,11 @@ def _ngram_keys(docs: DataFrame, model: LicenseModel) -> DataFrame:
 def _clause_share(model: LicenseModel) -> Column:
     """The largest share of the bigrams of one of its family's clauses that a paragraph has."""
     ids = {ngram: index for index, ngram in enumerate(model.ngrams)}
-    bigrams = [
-        [sorted(ids[g] for g in ngrams_of(clause) if " " in g) for clause in model.clauses.get(f, ())]
-        for f in model.families
-    ]
+
+    def numbered(clause: str) -> list[int]:
+        return sorted(ids[ngram] for ngram in ngrams_of(clause) if " " in ngram)
+
+    bigrams = [list(map(numbered, model.clauses.get(family, ()))) for family in model.families]
     shares = F.transform(
         F.element_at(_constant(bigrams, "array<array<array<int>>>"), F.col("likeliest")),
         lambda clause: F.try_divide(F.size(F.array_intersect(clause, "features")), F.size(clause)),
@@ -199,14 +200,14 @@ def classify_paragraphs(
 ) -> DataFrame:
     """The paragraphs whose likeliest class is a licence family and not the unknown one.
 
-    Each has its ``doc_id``, its index ``paragraph``, the ``family`` and its ``probability``, and the
-    strongest kind of ``template`` of that family that it fits, if any. A clause fits if the
+    Each has its ``doc_id``, its index ``paragraph``, the ``family`` and its ``probability``, and
+    the strongest kind of ``template`` of that family that it fits, if any. A clause fits if the
     paragraph has ``min_clause_share`` of its bigrams. A paragraph is ``confirmed`` if it fits one
     and reaches ``min_probability``. Equally likely classes go to the first.
 
-    Null and empty texts have no such paragraphs, and very long ones are scanned whole. Repeated rows
-    are reported once, and different texts under one id, which may be null, are each reported under
-    it. Other columns are ignored, whatever their names.
+    Null and empty texts have no such paragraphs, and very long ones are scanned whole. Repeated
+    rows are reported once, and different texts under one id, which may be null, are each reported
+    under it. Other columns are ignored, whatever their names.
     """
     paragraphs = _classified(docs, model or default_model(), min_probability, min_clause_share)
     return paragraphs.where(F.col("family") != UNKNOWN).drop("is_foreign_title")
@@ -230,7 +231,9 @@ def scan_licenses(
     """
     confirmed, is_foreign = F.col("confirmed"), F.col("is_foreign_title")
     strength = _constant(STRENGTHS, "map<string, double>")[F.col("template")]
-    evidence = F.when(confirmed, F.col("probability") * strength).when(is_foreign, FOREIGN_TITLE_STRENGTH)
+    evidence = F.when(confirmed, F.col("probability") * strength)
+    evidence = evidence.when(is_foreign, FOREIGN_TITLE_STRENGTH)
+    notice = F.when(confirmed, F.struct("paragraph", "probability", "template"))
     bonus = 1 + OPENING_BONUS / (1 + (F.col("paragraph") / 8) ** 4)
     by_family = (
         _classified(docs, model or default_model(), min_probability, min_clause_share)
@@ -238,13 +241,14 @@ def scan_licenses(
         .groupBy("doc_id", F.when(confirmed, F.col("family")).alias("license"))
         .agg(
             F.sum((evidence * bonus).cast("decimal(20, 6)")).cast("double").alias("evidence"),
-            F.min(F.when(confirmed, F.struct("paragraph", "probability", "template"))).alias("first"),
+            F.min(notice).alias("first"),
             F.count_if(~confirmed & (F.col("family") != UNKNOWN)).alias("n_unconfirmed"),
         )
     )
     rank = F.struct(F.col("license").eqNullSafe(PROPRIETARY), -F.col("evidence"), "license")
+    best = F.min_by(F.struct("license", "evidence", "first"), F.when(F.col("evidence") > 0, rank))
     findings = by_family.groupBy("doc_id").agg(
-        F.min_by(F.struct("license", "evidence", "first"), F.when(F.col("evidence") > 0, rank)).alias("best"),
+        best.alias("best"),
         F.sort_array(F.collect_set("license")).alias("licenses"),
         F.sum("n_unconfirmed").alias("n_unconfirmed"),
     )

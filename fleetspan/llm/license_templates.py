@@ -34,7 +34,9 @@ NAMES = {
     "GFDL": ("GNU Free Documentation License", "GFDL", "GNU FDL"),
     "CC-BY": _creative_commons(""),
     "CC-BY-SA": _creative_commons("SA", "ShareAlike", "Share Alike"),
-    "CC-BY-ND": _creative_commons("ND", "NoDerivatives", "NoDerivs", "No Derivative", "No Derivatives"),
+    "CC-BY-ND": _creative_commons(
+        "ND", "NoDerivatives", "NoDerivs", "No Derivative", "No Derivatives"
+    ),
     "CC-BY-NC": _creative_commons("NC", "NonCommercial", "Non Commercial"),
     "public-domain": ("CC0", "Creative Commons Zero", "Unlicense"),
 }
@@ -64,8 +66,8 @@ GRANTS = ("under", "subject to", "governed by", "covered by", "licensed as", "li
 TAGS = ("SPDX-License-Identifier:", "License:")
 # Words that may stand between a grant and the name, beside version numbers.
 CONNECTING_WORDS = (
-    "a an and any conditions either gnu later modified new of open or permissive provisions revised "
-    "simplified source standard terms the v version"
+    "a an and any conditions either gnu later modified new of open or permissive provisions "
+    "revised simplified source standard terms the v version"
 ).split()
 # Words that undo a grant later in their clause, and words at which they stop doing so.
 NEGATIONS = ("not", "never", "nor", "cannot", "no longer")

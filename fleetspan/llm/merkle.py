@@ -1,6 +1,6 @@
 """A Merkle manifest of a corpus: one digest that commits to every row, and a short proof for each.
 
-Every row is a *leaf*. Each source's leaves ascend by id and are hashed in runs of three, level after
+Every row is a *leaf*. Each source's leaves ascend by id and are hashed in runs of three, level by
 level, up to its *subroot*. The subroots, in the order of their sources, likewise give the *root*.
 
 No task holds a whole tree. A level is cut into *pages* of consecutive nodes, a task hashes a page
@@ -64,7 +64,7 @@ def _numbered(nodes: DataFrame, *order: str) -> DataFrame:
 
 
 def _paged(nodes: DataFrame, tier: int, levels: int) -> DataFrame:
-    """Add the ``page`` of numbered nodes, and the ``height`` that it must have: 0 for a tree's top."""
+    """Add the ``page`` of numbered nodes, and its least ``height``, which is 0 at a tree's top."""
     number = F.floor(F.col("position") / ARITY**levels)
     return nodes.withColumns(
         {
@@ -97,7 +97,7 @@ def _digests(pages: DataFrame, levels: int) -> DataFrame:
 
 
 def _tops(nodes: DataFrame, levels: int, tiers: list[DataFrame]) -> DataFrame:
-    """The one node that each tree of ``nodes`` ends in. The pages on the way are added to ``tiers``."""
+    """The one node that each tree of ``nodes`` ends in. The pages on the way join ``tiers``."""
     tops = nodes.where("width = 1")
     while not (wide := nodes.where("width > 1")).isEmpty():
         tier = len(tiers) + 1

@@ -1,8 +1,8 @@
 """Merkle subtrees whose parents keep the states of SHA-256 between their children.
 
-Digests are lower-case hex text, so each is exactly one 64-byte block of its parent's input. The state
-before a child has absorbed all siblings to its left. Folding a replacement resumes that state, and
-hashes only the replacement and the siblings to its right.
+Digests are lower-case hex text, so each is exactly one 64-byte block of its parent's input. The
+state before a child has absorbed all siblings to its left. Folding a replacement resumes that
+state, and hashes only the replacement and the siblings to its right.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ Step = tuple[Parent, int]
 
 
 class Subtree:
-    """The parents over concatenated ``nodes``, up to one ``digest`` and for at least ``height`` levels.
+    """The parents over concatenated ``nodes``, up to one ``digest``, in ``height`` levels or more.
 
     The last subtree of a larger tree may be down to one node early, which is then hashed alone.
     """

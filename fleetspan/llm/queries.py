@@ -18,7 +18,7 @@ from fleetspan.llm.merkle import write_merkle_manifest
 from fleetspan.llm.mixing import Mixture, each_draw, plan_mix
 from fleetspan.llm.near_dedup import find_near_copies
 from fleetspan.llm.quality import judge_quality
-from fleetspan.llm.search import build_index, search
+from fleetspan.llm.search import build_index, search, store_index
 from fleetspan.llm.secret_scan import KINDS, RANDOM, SHAPES, find_secrets
 from fleetspan.llm.token_files import read_token_files, write_token_files
 from fleetspan.llm.toxicity import fit_lexicon, score_toxicity
@@ -250,7 +250,7 @@ FROM scores WHERE score > 0 QUALIFY rank <= 20
 
 
 def manifest_audit(docs: DataFrame, later: DataFrame) -> DataFrame:
-    """Per document: its digests in a new manifest, and whether its ``later`` copy folds to the root."""
+    """Each document's digests in a new manifest, and whether its ``later`` copy is verified."""
     manifest = write_merkle_manifest(docs, scratch_path(docs.sparkSession, "manifest"))
     proof_digest = F.sha2("siblings", 256).alias("proof_sha256")
     return manifest.verify(later).select(

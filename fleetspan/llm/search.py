@@ -107,7 +107,7 @@ def build_index(
         if not len(terms):
             return
         lengths, holders = np.bincount(column, counts).astype(np.int64), np.bincount(term)
-        # A cell bounds neighbouring rows at once, so the rare terms must not lie beside common ones.
+        # A cell bounds neighbouring rows at once, so rare terms must not lie beside common ones.
         by_row = np.argsort(-holders, kind="stable")
         shard = {
             "n_documents": np.count_nonzero(lengths),
@@ -195,8 +195,10 @@ def _top(found: DataFrame, k: int, *groups: Column) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
-def search(index: DataFrame, items: DataFrame, k: int = 20, block_bytes: int = 1 << 20) -> DataFrame:
-    """Per ``item_id``, the exact ``k`` best documents for its ``text``: ``rank``, ``doc_id``, ``score``.
+def search(
+    index: DataFrame, items: DataFrame, k: int = 20, block_bytes: int = 1 << 20
+) -> DataFrame:
+    """``item_id``, ``rank``, ``doc_id`` and ``score`` of the exact ``k`` best for each ``text``.
 
     Only positive scores count, so an item with a null or empty text has no rows. Equal scores rank
     by ascending id. Repeated rows of ``items`` count once, and different texts under one id, which

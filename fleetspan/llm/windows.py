@@ -59,7 +59,8 @@ class WindowSet(NamedTuple):
         sizes = np.minimum(lengths, width).astype(np.int32)[item]
 
         rows = _rows(words, starts, sizes, width)
-        multipliers = scramble(np.arange(1, width + 1, dtype=np.uint64)) << np.uint64(64 - hash_bits)
+        multipliers = scramble(np.arange(1, width + 1, dtype=np.uint64))
+        multipliers <<= np.uint64(64 - hash_bits)
         hashes = sum(rows[:, at].astype(np.uint64) * multipliers[at] for at in range(width))
         order = hashes.argsort(kind="stable")
         firsts = np.flatnonzero(np.diff(rows[order], axis=0, prepend=-1).any(axis=1))

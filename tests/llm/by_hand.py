@@ -52,7 +52,8 @@ def manifest_audit(rows, tampered=lambda row: row) -> list[tuple]:
 
     def order(row):
         doc_id, source = row[:2]
-        return source is not None, (source or "").encode(), doc_id is not None, doc_id or 0, leaf(row)
+        by_source = source is not None, (source or "").encode()
+        return *by_source, doc_id is not None, doc_id or 0, leaf(row)
 
     sources = [list(group) for _, group in groupby(sorted(rows, key=order), lambda row: row[1])]
     trees = [_tree(list(map(leaf, source))) for source in sources]

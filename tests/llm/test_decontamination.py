@@ -42,7 +42,8 @@ def test_terms_and_their_places_equal_the_pattern():
     terms = split_terms(pa.array(["skipped", *texts])[1:])
     for number, text in enumerate(texts):
         own = slice(*terms.bounds[number : number + 2])
-        cut = (text.encode()[a:b].lower().decode() for a, b in zip(terms.starts[own], terms.ends[own]))
+        places = zip(terms.starts[own], terms.ends[own])
+        cut = (text.encode()[start:end].lower().decode() for start, end in places)
         assert terms.values[own].to_pylist() == list(cut) == corpus.terms(text)
 
 

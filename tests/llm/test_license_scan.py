@@ -108,7 +108,7 @@ def test_paragraphs_and_their_confirmation_equal_brute_force(spark):
 
     def block():
         damaged = [word if chance.random() < 0.93 else "zzz" for word in clause]
-        words = chance.choice((damaged, "plain words".split(), "Released under the GNU AGPL".split()))
+        words = chance.choice((damaged, "plain words".split(), "Released under the AGPL".split()))
         wrapped = "".join(word + chance.choice("    \n") for word in words).strip()
         return wrapped + chance.choice((".\n", "\n\n", "!\r\n", "\n\n\n \n"))
 

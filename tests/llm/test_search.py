@@ -83,7 +83,8 @@ def test_odd_rows_rank_as_by_brute_force_in_shards_and_blocks(spark, shard_bytes
     docs = [*zip(chance.sample(range(-99, 999), len(texts)), texts), (None, "x x"), (None, "lone")]
     docs += [*((5000 - i, "a tie") for i in range(30)), (2**63 - 1, "twice"), (2**63 - 1, "twice")]
     items = [(str(i), text) for i, text in enumerate([*corpus.ODD_TEXTS, *map(text, range(12))])]
-    items += [("tie", "TIE"), ("tie", "TIE"), (None, "twice"), (None, "lone x"), ("long", text(2000))]
+    items += [("tie", "TIE"), ("tie", "TIE"), (None, "twice"), (None, "lone x")]
+    items.append(("long", text(2000)))
 
     index = build_index(corpus.with_clashes(corpus.with_ids(spark, docs)), shard_bytes=shard_bytes)
     assert "Exchange" not in corpus.plan_of(index)

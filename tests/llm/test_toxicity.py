@@ -67,14 +67,16 @@ def test_scores_follow_weight_length_and_exceptions(spark):
 
 
 def test_scores_equal_brute_force(spark):
-    lexicon, chance = Lexicon({"bad": 2.5, "very bad": 1.0, "go away": 4.0}, ["bad luck"], -3), random.Random(1)
+    lexicon = Lexicon({"bad": 2.5, "very bad": 1.0, "go away": 4.0}, ["bad luck"], -3)
+    chance = random.Random(1)
     words = ["bad", "very", "go", "away", "luck", "fine", "bad.", "go!", "very?", "badly"]
     texts = [" ".join(chance.choices(words, k=chance.randrange(40))) for _ in range(200)]
     for row in score_toxicity(corpus.documents(spark, texts), lexicon).collect():
         patterns = {r"bad\b(?! luck)": 2.5, r"very bad\b": 1.0, "go away": 4.0}
         weights = [w for pattern, w in patterns.items() for _ in re.findall(pattern, row.text)]
         log_odds = -3 + sum(weights) * 100 / (100 + len(row.text.split()))
-        assert (row.n_terms, row.score) == (len(weights), pytest.approx(1 / (1 + math.exp(-log_odds))))
+        assert row.n_terms == len(weights)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
 
 
 def test_phrases_stop_at_the_end_of_a_sentence(spark):

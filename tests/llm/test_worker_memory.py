@@ -58,15 +58,16 @@ def test_a_full_cache_keeps_frequent_words_and_follows_a_change_of_language():
         frequent = [f" {word}" for word in corpus.words(language, 100)]
         for number in range(60):
             asked.clear()
-            text = "".join(frequent * 3) + " " + " ".join(corpus.words(100 * language + number, 900))
+            text = " ".join(["".join(frequent * 3), *corpus.words(100 * language + number, 900)])
             assert encode(pa.array([text])).to_pylist() == [list(text.encode())]
         assert len(set(frequent) & set(asked)) <= 3
 
 
 def test_words_that_differ_only_in_length_or_far_from_their_start_are_told_apart():
-    encode = WordEncoder(
-        lambda words: pa.array([[hash(w) % 60_000] for w in words], pa.large_list(pa.uint32())), 60_000
-    )
+    def hashed(words):
+        return pa.array([[hash(word) % 60_000] for word in words], pa.large_list(pa.uint32()))
+
+    encode = WordEncoder(hashed, 60_000)
     words = [stem * size + end for stem in "\0x" for size in range(1, 30) for end in ("", "y")]
     for _ in range(3):
         assert encode(pa.array(words)).to_pylist() == [[hash(word) % 60_000] for word in words]
