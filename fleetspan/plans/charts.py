@@ -249,7 +249,8 @@ tested AS (
 )
 SELECT quartile_a, quartile_b, na::BIGINT AS machines_a, nb::BIGINT AS machines_b,
        u / (na * nb) AS superiority,
-       if(varies, (u - na * nb / 2) / sqrt(na * nb / 12 * (n + 1 - ties / (n * (n - 1)))), NULL) AS z,
+       if(varies, (u - na * nb / 2) / sqrt(na * nb / 12 * (n + 1 - ties / (n * (n - 1)))), NULL)
+           AS z,
        ks_distance
 FROM tested"""
 

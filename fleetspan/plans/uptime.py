@@ -208,7 +208,7 @@ def similar_machines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deadlines that half and nine tenths of each month's tasks would have met, by their size."""
+    """The deadlines that half and nine tenths of each month's tasks would have met, by size."""
     return deadlines.monthly_deadlines(deadlines.task_turnarounds(_pieces(spark, data_dir)))
 
 
@@ -224,7 +224,8 @@ tasks AS (
 ranked AS (
     SELECT month_start, work_hours, (e - (done - needed) - started)::BIGINT AS turnaround,
            count(*) OVER (PARTITION BY month_start, work_hours) AS n,
-           count(*) OVER (PARTITION BY month_start, work_hours ORDER BY turnaround NULLS LAST) AS met
+           count(*) OVER (PARTITION BY month_start, work_hours ORDER BY turnaround NULLS LAST)
+               AS met
     FROM tasks ASOF LEFT JOIN progress ON tasks.node_id = progress.node_id AND needed <= done
 )
 SELECT month_start, work_hours, count(*) AS tasks, count(turnaround) AS finished_tasks,

@@ -110,7 +110,5 @@ def cumulative_distribution(rows: DataFrame, column: str) -> DataFrame:
     """Per distinct value: its ``count``, and the number and ``proportion`` at or below it."""
     counts = materialize(rows.select(column).dropna().groupBy(column).count())
     counts, totals = with_cumulative_counts(counts, column)
-    cumulative = F.col("cumulative_count")
-    return counts.select(
-        column, "count", cumulative.alias("cumulative"), (cumulative / totals["count"]).alias("proportion")
-    )
+    counts = counts.withColumnRenamed("cumulative_count", "cumulative")
+    return counts.withColumn("proportion", F.col("cumulative") / totals["count"])

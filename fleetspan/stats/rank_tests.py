@@ -38,7 +38,7 @@ class Comparison(NamedTuple):
 
 
 def _sums(a: str, b: str, sizes: dict[str, int]) -> Column:
-    """Twice U and the cubes of the ties, in decimals that neither overflow nor round, and the gap."""
+    """Twice U and the cubes of the ties, both as exact decimals, and the greatest gap."""
     at_a, at_b = (F.col(name).cast("decimal(38, 0)") for name in (a, b))
     up_to_a, up_to_b = F.col(f"cumulative_{a}"), F.col(f"cumulative_{b}")
     tied = at_a + at_b

@@ -112,8 +112,8 @@ class ActivityLedger:
     """Each machine's sums and bounds over a ``CorrectedTrace``. Batch 0 is the stored trace.
 
     Added rows extend a machine's bounds. Only if a correction takes its first or last row away is
-    the next one looked up, among bounds that are kept per machine and range. The one scan that finds
-    the replaced rows also renews those, for the machines and ranges that changed.
+    the next one looked up, among bounds that are kept per machine and range. The one scan that
+    finds the replaced rows also renews those, for the machines and ranges that changed.
     """
 
     def __init__(self, stored: DataFrame, folder: str) -> None:
