@@ -18,10 +18,10 @@ def stop_at_upsert(table_name: str, batch: int, after_writing: bool = False) ->
     """Raise ``Stopped`` just before, or just after, one table receives one batch."""
     upsert, fatal_batch = BatchTable.upsert, batch
 
-    def interrupted(table, rows, batch, **options):
+    def interrupted(table, rows, batch, *more, **options):
         is_fatal = batch == fatal_batch and table.path.endswith(f"/{table_name}")
         if after_writing or not is_fatal:
-            upsert(table, rows, batch, **options)
+            upsert(table, rows, batch, *more, **options)
         if is_fatal:
             raise Stopped
 
