@@ -19,6 +19,8 @@ SLICE_BYTES = 2 << 20
 # All that a Python worker remembers of the texts that it has seen.
 CACHE_BYTES = 32 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ROWS_PER_BATCH = 1024
 
 Built = TypeVar("Built")
@@ -84,8 +86,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def apply_sliced(function: Callable[[], ArrayFunction], values: Column, schema: str) -> Column:
     """``function()`` applied to the non-null ``values``, one slice at a time.
 
-    The values are strings or binaries, or structs whose first field is one.
+    The values are strings or binaries, or structs whose first field is one. Spark and the worker
+    hold several copies of each batch, so a session that has not chosen ``BATCH_BYTES_SETTING`` is
+    set to batches of one slice.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -7,8 +7,11 @@ import weakref
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
+from fleetspan.llm.batches import BATCH_BYTES_SETTING, SLICE_BYTES, apply_sliced
 from fleetspan.llm.bpe import Codec, encode_documents
 from fleetspan.llm.mixing import Mixture, plan_mix
 from fleetspan.llm.quality import judge_quality
@@ -98,3 +101,19 @@ def test_millions_of_white_space_characters_are_counted_like_any_text(spark):
     )
     assert encoded == judged == planned
     assert len(encoded) == 3 and all(row.n_tokens > 10_000 for row in encoded)
+
+
+@pytest.mark.parametrize("chosen", [None, 3 * SLICE_BYTES])
+def test_workers_get_batches_of_one_slice_unless_the_session_chose_a_size(spark, set_conf, chosen):
+    set_conf(BATCH_BYTES_SETTING, chosen or 1)
+    if not chosen:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    texts = spark.range(0, 100, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    lengths = apply_sliced(lambda: pc.binary_length, F.col("text"), "int")
+    assert texts.select(lengths).collect() == [(100_000,)] * 100
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    largest = texts.mapInArrow(sizes, "size bigint").agg(F.max("size")).first()[0]
+    assert largest == pytest.approx(chosen or SLICE_BYTES, rel=0.1)
