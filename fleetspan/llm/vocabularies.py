@@ -20,6 +20,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from fleetspan.llm.batches import CACHE_BYTES, ArrayFunction, apply_sliced, per_worker, whole_text
+from fleetspan.llm.plain_words import with_plain_words
 from fleetspan.llm.transducer import Transducer
 from fleetspan.llm.words import (
     WORD_SEPARATOR,
@@ -106,15 +107,18 @@ def tokenizer_encoder(file: bytes, cache_bytes: int = CACHE_BYTES) -> WordEncode
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.add_special_tokens([WORD_SEPARATOR])
+    separator = tokenizer.token_to_id(WORD_SEPARATOR)
 
     def encode_words(words: list[str]) -> pa.LargeListArray:
         ids = []
         for first in range(0, len(words), _WORDS_PER_CALL):
             joined = WORD_SEPARATOR.join([*words[first : first + _WORDS_PER_CALL], ""])
             ids += tokenizer.encode(joined, add_special_tokens=False).ids
-        return split_at(np.array(ids, np.uint32), tokenizer.token_to_id(WORD_SEPARATOR))
+        return split_at(np.array(ids, np.uint32), separator)
 
-    return WordEncoder(encode_words, tokenizer.token_to_id(WORD_SEPARATOR), cache_bytes)
+    if quicker := with_plain_words(tokenizer, encode_words, cache_bytes // 2):
+        return WordEncoder(quicker, separator, cache_bytes // 2)
+    return WordEncoder(encode_words, separator, cache_bytes)
 
 
 def _token_counter(file: bytes) -> ArrayFunction:
