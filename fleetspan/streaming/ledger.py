@@ -25,7 +25,11 @@ from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
 # Part of the layout of every stored trace, which a change would make unreadable.
 SEQS_PER_RANGE = 1 << 20
 
-_SALTS = 32
+# These shape only the plan of a join, never its rows.
+_ROWS_PER_SALT = 500
+_MAX_SALTS = 4096
+_MAX_CROWDED_SEQS = 10_000
+
 _ROW_COLUMNS = ["seq", *ROW_CONTENT]
 _ACTIVITY_COLUMNS = ["node_id", "interval_count", "active_seconds", "start_epoch", "end_epoch"]
 _RANGE_KEYS = ["node_id", "seq_range"]
@@ -40,16 +44,42 @@ def seq_range() -> Column:
     return by_range("seq", SEQS_PER_RANGE)
 
 
-def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
+def crowded_seqs(rows: DataFrame) -> DataFrame:
+    """The most repeated values of ``seq``, and the number of ``salts`` to spread each over.
+
+    There are at most ``_MAX_CROWDED_SEQS``. Any other value has few rows, or no more than that
+    fraction of all.
+    """
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
+    return (
+        rows.groupBy("seq")
+        .count()
+        .where(salts > 1)
+        .orderBy(F.desc("count"), "seq")
+        .limit(_MAX_CROWDED_SEQS)
+        .select("seq", salts.alias("salts"))
+    )
+
+
+def with_marks(rows: DataFrame, marks: DataFrame, crowded: DataFrame) -> DataFrame:
     """Add the columns of ``marks``, which differ in ``seq``, or nulls. ``rows`` are read once.
 
-    The rows are not shuffled if the marks are few. Otherwise those of one ``seq`` are salted.
+    The rows are not shuffled if the marks are few. Otherwise those of the ``crowded_seqs`` are
+    salted, and only their marks are copied. ``rows`` must be a scan of stored files: equal rows
+    are told apart by their split, which a retried task then reads again as it was.
     """
     if marks.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(marks), "seq", "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*ROW_CONTENT), F.lit(_SALTS)))
-    copies = marks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, ["seq", "_salt"], "left").drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(F.broadcast(crowded), "seq", "left")
+        return sized.withColumn("_salt", salt).drop("salts")
+
+    salts = F.coalesce("salts", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*ROW_CONTENT, F.spark_partition_id()), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = salted(marks, every_salt)
+    return salted(rows, one_salt).join(copies, ["seq", "_salt"], "left").drop("_salt")
 
 
 class CorrectedTrace:
@@ -60,11 +90,17 @@ class CorrectedTrace:
             BatchTable(spark, f"{folder}/{name}", schema, ["seq"], seq_range())
             for name, schema in (("stored", INTERVAL_SCHEMA), ("corrections", _WINNER_SCHEMA))
         )
+        self._crowded = BatchTable(spark, f"{folder}/crowded", "seq bigint, salts bigint", ["seq"])
 
     def load(self, intervals: DataFrame) -> DataFrame:
-        """Store a copy of ``intervals`` in ranges, and return it."""
+        """Store a copy of ``intervals`` in ranges, and return it.
+
+        The copy never changes, so its crowded values of ``seq`` are counted once for all batches.
+        """
         self._stored.replace(intervals, batch=0)
-        return self._stored.read()
+        rows = self._stored.read()
+        self._crowded.replace(crowded_seqs(rows), batch=0)
+        return rows
 
     def apply(self, messages: DataFrame, batch: int) -> list[int]:
         """Record the messages that win, and return the ranges that the batch touches.
@@ -92,10 +128,10 @@ class CorrectedTrace:
         is_new = F.col("won_in").eqNullSafe(batch)
         marks = winners.select("seq", (is_new & F.col("replaces").isNull()).alias("leaves_now"))
         sign = F.when(F.col("leaves_now").isNull(), 0).when(F.col("leaves_now"), -1)
-        stored = with_marks(self._stored.read_partitions(ranges), marks).where(sign.isNotNull())
+        stored = with_marks(self._stored.read_partitions(ranges), marks, self._crowded.read())
         return (
             self.signed_messages(batch)
-            .union(stored.select(*_ROW_COLUMNS, sign))
+            .union(stored.where(sign.isNotNull()).select(*_ROW_COLUMNS, sign))
             .union(winners.where(~is_new).select(*_ROW_COLUMNS, F.lit(0)))
         )
 

@@ -92,6 +92,17 @@ def test_trace_store_ends_the_same_whatever_the_batches(spark, stored, feed, awk
         TraceStore.create(stored, str(tmp_path))
 
 
+def test_a_trace_merge_too_large_to_broadcast_replaces_all_rows_of_a_crowded_seq(
+    stored, feed, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ledger, "_ROWS_PER_SALT", 1)
+    assert not ledger.crowded_seqs(stored).join(feed, "seq").isEmpty()
+    store = TraceStore.create(stored, str(tmp_path))
+    store.merge(feed)
+    assert_same_rows(store.read(), run_sql(storage.UPSERT_INTERVAL_FEED_SQL, awkward_dir))
+
+
 def test_profile_store_is_unchanged_by_a_repeated_or_stopped_merge(spark, tmp_path):
     saved = profiles_of(spark, THREE_GROUPS[:2])
     new = profiles_of(spark, THREE_GROUPS[5:8]).where("node_id > 1")
@@ -121,6 +132,7 @@ def test_refresh_picks_up_a_month_that_grew_even_if_too_large_to_broadcast(
     stored, feed, awkward_dir, tmp_path, monkeypatch, set_conf
 ):
     monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ledger, "_ROWS_PER_SALT", 1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     profiles = IncrementalProfiles(stored, str(tmp_path))
     profiles.refresh(feed.where("logged_at < '2023-07-15'"))

@@ -88,15 +88,29 @@ def test_a_key_with_half_the_rows_spreads_over_tasks(spark, cluster_like, operat
     assert largest_task_share(operator(rows).where("result > 0")) < 0.3
 
 
+@pytest.mark.parametrize("machine", ["id", "7L"], ids=["different rows", "equal rows"])
 @pytest.mark.parametrize("broadcast_rows", [0, 10**6])
-def test_the_rows_of_a_very_common_seq_are_split(spark, cluster_like, monkeypatch, broadcast_rows):
+def test_the_rows_of_a_very_common_seq_are_split(
+    spark, cluster_like, monkeypatch, broadcast_rows, machine
+):
     monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", broadcast_rows)
-    stored = spark.range(20_000, numPartitions=8).selectExpr(
-        "greatest(id, 15000) seq", "id node_id", "'1' event_type", "0d start_time", "1d end_time"
-    )
-    marks = spark.range(15_002).toDF("seq").withColumn("is_replaced", F.col("seq") >= 0)
-    replaced = ledger.with_marks(stored, marks).where("is_replaced")
-    assert replaced.count() == 15_002 and largest_task_share(replaced) < 0.3
+    content = f"{machine} node_id", "'1' event_type", "0d start_time", "1d end_time"
+    stored = spark.range(200_000, numPartitions=64).selectExpr("greatest(id, 150000) seq", *content)
+    marks = spark.range(150_002).toDF("seq").withColumn("is_replaced", F.col("seq") >= 0)
+    replaced = ledger.with_marks(stored, marks, ledger.crowded_seqs(stored)).where("is_replaced")
+    assert replaced.count() == 150_002 and largest_task_share(replaced) < 0.3
+
+
+def test_only_the_most_common_seqs_are_salted_and_no_row_depends_on_it(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ledger, "_MAX_CROWDED_SEQS", 2)
+    content = "id node_id", "'1' event_type", "0d start_time", "1d end_time"
+    stored = spark.range(1, 2**13).selectExpr("bigint(length(bin(id)) - 1) seq", *content)
+    crowded = ledger.crowded_seqs(stored)
+    assert crowded.collect() == [(12, 9), (11, 5)]
+    marks = spark.range(0, 20, 2).selectExpr("id seq", "-id mark")
+    counts = ledger.with_marks(stored, marks, crowded).groupBy("seq", "mark").count()
+    assert sorted(counts.collect()) == [(n, None if n % 2 else -n, 2**n) for n in range(13)]
 
 
 def test_scratch_tables_go_to_the_named_folder_and_end_with_their_scope(spark):
