@@ -15,7 +15,8 @@ from fleetspan.runtime import materialize, scratch_scope
 from fleetspan.sources import files
 from fleetspan.sources.batch_table import BatchTable, RewrittenTable, by_hash
 from fleetspan.sources.tables import INTERVAL_SCHEMA, PROFILE_COLUMNS, PROFILE_SCHEMA
-from fleetspan.streaming.ledger import ActivityLedger, crowded_seqs, seq_range, with_marks
+from fleetspan.stats.salting import crowded_keys
+from fleetspan.streaming.ledger import ActivityLedger, seq_range, with_marks
 
 
 def _start_table(table: BatchTable, rows: DataFrame, *empty_columns: str) -> None:
@@ -46,7 +47,7 @@ class TraceStore:
             winners = materialize(superseding_messages(messages, held).select(held.columns))
             marks = winners.select("seq", F.lit(True).alias("is_replaced"))
             touched = table.read_partitions(table.partitions_of(winners))
-            rows = with_marks(touched, marks, crowded_seqs(touched))
+            rows = with_marks(touched, marks, crowded_keys(touched, "seq"))
             merged = rows.where("is_replaced IS NULL").select(held.columns).union(winners)
             table.upsert(merged, table.next_batch())
 

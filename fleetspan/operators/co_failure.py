@@ -25,6 +25,7 @@ from fleetspan.functions.rows import emit
 from fleetspan.runtime import materialize, task_count
 from fleetspan.stats.components import connected_components
 from fleetspan.stats.groups import ROW_COUNT, with_group_values
+from fleetspan.stats.salting import crowded_keys, salted_join
 
 _KINDS_PER_TILE = 1024
 _STOPS_PER_PRODUCT = 4096
@@ -88,11 +89,17 @@ def _linkable_machines(
     )
 
 
-def _linked_pairs(pairs: DataFrame, crowded: DataFrame, machines: DataFrame) -> DataFrame:
-    """Of pairs that share ``quiet`` seconds, the linked ones, with their crowded ``overlap``."""
+def _with_facts(pairs: DataFrame, machines: DataFrame, busiest: DataFrame) -> DataFrame:
+    """Add ``needed`` and ``crowded`` of both ends. The pairs of the ``busiest`` are spread."""
     facts = machines.select("node_id", "needed", "crowded")
-    for end in ("a", "b"):
-        pairs = pairs.join(facts.toDF(end, f"needed_{end}", f"crowded_{end}"), end)
+    for end, partner in ("ab", "ba"):
+        named = facts.toDF(end, f"needed_{end}", f"crowded_{end}")
+        pairs = salted_join(pairs, named, busiest.toDF(end, "salts"), F.xxhash64(partner))
+    return pairs
+
+
+def _linked_pairs(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Of pairs that share ``quiet`` seconds, the linked ones, with their crowded ``overlap``."""
     a_has_fewer = F.col("crowded_a") <= F.col("crowded_b")
     possible = pairs.select(
         F.when(a_has_fewer, F.col("a")).otherwise(F.col("b")).alias("a"),
@@ -126,7 +133,8 @@ def _quiet_links(quiet: DataFrame, crowded: DataFrame, machines: DataFrame) -> D
         .groupBy("a", "b")
         .agg(F.count("*").alias("quiet"))
     )
-    links = _linked_pairs(pairs, crowded, machines)
+    busiest = materialize(crowded_keys(quiet, "node_id", weight=F.col("crowd") - 1))
+    links = _linked_pairs(_with_facts(pairs, machines, busiest), crowded)
     return links.where(F.col("overlap") < F.col("needed")).select("a", "b")
 
 
@@ -165,10 +173,14 @@ def _links_between_kinds(kinds: DataFrame, crowded: DataFrame) -> tuple[DataFram
     )
     found, unchecked = met.where("is_checked").drop("is_checked"), met.where("NOT is_checked")
     if not unchecked.isEmpty():
-        links = _linked_pairs(unchecked.withColumn("quiet", F.lit(0)), crowded, kinds)
+        ends = unchecked.select(emit({"b": F.col(end)} for end in ("a", "b")))
+        busiest = materialize(crowded_keys(ends, "b"))
+        pairs = _with_facts(unchecked.withColumn("quiet", F.lit(0)), kinds, busiest)
+        links = _linked_pairs(pairs, crowded)
         both_ways = links.select(emit({"a": F.col(a), "b": F.col(b)} for a, b in ("ab", "ba")))
         sizes = kinds.select(F.col("kind").alias("b"), "size")
-        found = found.unionByName(materialize(both_ways.join(sizes, "b")))
+        sized = salted_join(both_ways, sizes, busiest, F.xxhash64("a"))
+        found = found.unionByName(materialize(sized))
     return found.select("a", "b"), found.select(F.col("a").alias("kind"), "size")
 
 

@@ -21,15 +21,11 @@ from fleetspan.operators.intervals import active_durations
 from fleetspan.runtime import MAX_BROADCAST_ROWS, materialize, scratch_scope
 from fleetspan.sources.batch_table import BatchTable, by_hash, by_range
 from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
+from fleetspan.stats.salting import crowded_keys, salted_join
 
 # Part of the layout of every stored trace, which a change would make unreadable.
 SEQS_PER_RANGE = 1 << 20
 
-# These shape only the plan of a join, never its rows.
-_ROWS_PER_SALT = 500
-_MAX_SALTS = 4096
-_MAX_CROWDED_SEQS = 10_000
-
 _ROW_COLUMNS = ["seq", *ROW_CONTENT]
 _ACTIVITY_COLUMNS = ["node_id", "interval_count", "active_seconds", "start_epoch", "end_epoch"]
 _RANGE_KEYS = ["node_id", "seq_range"]
@@ -44,42 +40,17 @@ def seq_range() -> Column:
     return by_range("seq", SEQS_PER_RANGE)
 
 
-def crowded_seqs(rows: DataFrame) -> DataFrame:
-    """The most repeated values of ``seq``, and the number of ``salts`` to spread each over.
-
-    There are at most ``_MAX_CROWDED_SEQS``. Any other value has few rows, or no more than that
-    fraction of all.
-    """
-    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
-    return (
-        rows.groupBy("seq")
-        .count()
-        .where(salts > 1)
-        .orderBy(F.desc("count"), "seq")
-        .limit(_MAX_CROWDED_SEQS)
-        .select("seq", salts.alias("salts"))
-    )
-
-
 def with_marks(rows: DataFrame, marks: DataFrame, crowded: DataFrame) -> DataFrame:
     """Add the columns of ``marks``, which differ in ``seq``, or nulls. ``rows`` are read once.
 
-    The rows are not shuffled if the marks are few. Otherwise those of the ``crowded_seqs`` are
-    salted, and only their marks are copied. ``rows`` must be a scan of stored files: equal rows
-    are told apart by their split, which a retried task then reads again as it was.
+    The rows are not shuffled if the marks are few. Otherwise their ``crowded_keys`` are salted.
+    ``rows`` must be a scan of stored files: equal rows are told apart by their split, which a
+    retried task then reads again as it was.
     """
     if marks.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(marks), "seq", "left")
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.join(F.broadcast(crowded), "seq", "left")
-        return sized.withColumn("_salt", salt).drop("salts")
-
-    salts = F.coalesce("salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*ROW_CONTENT, F.spark_partition_id()), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copies = salted(marks, every_salt)
-    return salted(rows, one_salt).join(copies, ["seq", "_salt"], "left").drop("_salt")
+    draw = F.xxhash64(*ROW_CONTENT, F.spark_partition_id())
+    return salted_join(rows, marks, crowded, draw, "left")
 
 
 class CorrectedTrace:
@@ -99,7 +70,7 @@ class CorrectedTrace:
         """
         self._stored.replace(intervals, batch=0)
         rows = self._stored.read()
-        self._crowded.replace(crowded_seqs(rows), batch=0)
+        self._crowded.replace(crowded_keys(rows, "seq"), batch=0)
         return rows
 
     def apply(self, messages: DataFrame, batch: int) -> list[int]:

@@ -16,6 +16,7 @@ from fleetspan.operators.sessions import active_sessions, session_pieces
 from fleetspan.plans.dates import LAST_FORTNIGHT
 from fleetspan.runtime import materialize, small_table
 from fleetspan.sources.tables import read_table
+from fleetspan.stats import salting
 from fleetspan.stats.components import connected_components
 from tests.building import rows_of, trace_of
 
@@ -48,6 +49,7 @@ def test_components_follow_long_chains(spark):
 def test_links_are_exact_however_they_are_found(spark, monkeypatch, quiet_crowd, listed_stops):
     monkeypatch.setattr(co_failure, "_MAX_LISTED_STOPS", listed_stops)
     monkeypatch.setattr(co_failure, "_KINDS_PER_TILE", 3)
+    monkeypatch.setattr(salting, "_ROWS_PER_SALT", 5)
     random = Random(0)
     stops = {}
     for node in range(120):

@@ -12,6 +12,7 @@ from fleetspan.plans import storage
 from fleetspan.runtime import small_table
 from fleetspan.sources.batch_table import BatchTable
 from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA, read_table
+from fleetspan.stats import salting
 from fleetspan.streaming import ledger
 from tests.building import THREE_GROUPS, profiles_of, rows_of
 from tests.comparing import assert_same_rows, run_sql
@@ -96,8 +97,8 @@ def test_a_trace_merge_too_large_to_broadcast_replaces_all_rows_of_a_crowded_seq
     stored, feed, awkward_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ledger, "_ROWS_PER_SALT", 1)
-    assert not ledger.crowded_seqs(stored).join(feed, "seq").isEmpty()
+    monkeypatch.setattr(salting, "_ROWS_PER_SALT", 1)
+    assert not salting.crowded_keys(stored, "seq").join(feed, "seq").isEmpty()
     store = TraceStore.create(stored, str(tmp_path))
     store.merge(feed)
     assert_same_rows(store.read(), run_sql(storage.UPSERT_INTERVAL_FEED_SQL, awkward_dir))
@@ -132,7 +133,7 @@ def test_refresh_picks_up_a_month_that_grew_even_if_too_large_to_broadcast(
     stored, feed, awkward_dir, tmp_path, monkeypatch, set_conf
 ):
     monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ledger, "_ROWS_PER_SALT", 1)
+    monkeypatch.setattr(salting, "_ROWS_PER_SALT", 1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     profiles = IncrementalProfiles(stored, str(tmp_path))
     profiles.refresh(feed.where("logged_at < '2023-07-15'"))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from fleetspan import runtime
 from fleetspan.functions.epochs import WEEK
-from fleetspan.operators import daily, sessions
+from fleetspan.operators import co_failure, daily, sessions
 from fleetspan.operators.activity import availability_profile
 from fleetspan.operators.continuity import interval_leads
 from fleetspan.operators.trace_lines import parse_lenient
 from fleetspan.plans import charts, fleet, machines
 from fleetspan.sources.shards import by_machine
 from fleetspan.sources.tables import read_table
+from fleetspan.stats import salting
 from fleetspan.stats.groups import ROW_COUNT, with_group_values
 from fleetspan.stats.running import with_mean_ranks, with_running_total
 from fleetspan.streaming import ledger
@@ -97,22 +98,31 @@ def test_the_rows_of_a_very_common_seq_are_split(
     content = f"{machine} node_id", "'1' event_type", "0d start_time", "1d end_time"
     stored = spark.range(200_000, numPartitions=64).selectExpr("greatest(id, 150000) seq", *content)
     marks = spark.range(150_002).toDF("seq").withColumn("is_replaced", F.col("seq") >= 0)
-    replaced = ledger.with_marks(stored, marks, ledger.crowded_seqs(stored)).where("is_replaced")
+    crowded = salting.crowded_keys(stored, "seq")
+    replaced = ledger.with_marks(stored, marks, crowded).where("is_replaced")
     assert replaced.count() == 150_002 and largest_task_share(replaced) < 0.3
 
 
 def test_only_the_most_common_seqs_are_salted_and_no_row_depends_on_it(spark, monkeypatch):
     monkeypatch.setattr(ledger, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ledger, "_MAX_CROWDED_SEQS", 2)
+    monkeypatch.setattr(salting, "_MAX_CROWDED_KEYS", 2)
     content = "id node_id", "'1' event_type", "0d start_time", "1d end_time"
     stored = spark.range(1, 2**13).selectExpr("bigint(length(bin(id)) - 1) seq", *content)
-    crowded = ledger.crowded_seqs(stored)
+    crowded = salting.crowded_keys(stored, "seq")
     assert crowded.collect() == [(12, 9), (11, 5)]
     marks = spark.range(0, 20, 2).selectExpr("id seq", "-id mark")
     counts = ledger.with_marks(stored, marks, crowded).groupBy("seq", "mark").count()
     assert sorted(counts.collect()) == [(n, None if n % 2 else -n, 2**n) for n in range(13)]
 
 
+def test_the_pairs_of_a_machine_that_stops_with_all_others_spread_over_tasks(spark, cluster_like):
+    machines = spark.range(40_000).selectExpr("id node_id", "id % 7 needed", "id % 3 crowded")
+    pairs = spark.range(39_999).selectExpr("id a", "greatest(id, 39999) b")
+    busiest = salting.crowded_keys(pairs, "b")
+    joined = co_failure._with_facts(pairs, machines, busiest).where("needed_a = a % 7")
+    assert joined.where("needed_b = b % 7").count() == 39_999 and largest_task_share(joined) < 0.3
+
+
 def test_scratch_tables_go_to_the_named_folder_and_end_with_their_scope(spark):
     shared = Path(spark.conf.get(runtime.CHECKPOINT_SETTING))
     kept = runtime.materialize(spark.range(3))
