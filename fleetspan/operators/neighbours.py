@@ -3,6 +3,9 @@
 Similarity is the Jaccard index of two machines' up hours. The fleet is sorted several times by
 MinHash keys of those hours, which brings similar machines together, and each order is cut into
 blocks of even size. Only machines of one block are compared, so the work per machine is constant.
+
+The larger the fleet, the more close pairs those orders keep apart. The result is therefore refined
+by neighbour descent (Dong et al., 2011): machines that have a neighbour in common are compared too.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +27,22 @@ from fleetspan.functions.epochs import (
     periods_of,
     seconds_in_period,
 )
+from fleetspan.functions.rows import emit
 from fleetspan.operators.sessions import WEEK_KEYS
 from fleetspan.runtime import materialize, spread, task_count
+from fleetspan.stats.groups import with_group_values
 from fleetspan.stats.running import with_running_total
+from fleetspan.stats.salting import crowded_keys, salted_join
 
 # A key is eight MinHash values of six bits, and then bits of the machine's id that break ties.
 _KEY_SHIFTS = np.arange(57, 14, -6)
 _KEY_VALUES = 64
 _TIE_VALUES = 1 << 15
 
+# Runners-up lead to good neighbours too, so the search keeps more than it returns.
+_KEPT_PER_NEIGHBOUR = 2
+_FOLLOWERS_PER_BLOCK = 64
+
 
 def up_hours(pieces: DataFrame, min_seconds: int = HOUR // 2) -> DataFrame:
     """Per machine, the number of its up ``hours``, and their bit ``masks`` by ``spans`` of 64."""
@@ -55,19 +67,70 @@ def _sort_keys(spans: np.ndarray, masks: np.ndarray, multipliers: np.ndarray) ->
     return (hashes.min(axis=0).astype(np.int64) % _KEY_VALUES << _KEY_SHIFTS).sum(axis=1)
 
 
-def _best_in_block(block: pd.DataFrame, count: int) -> pd.DataFrame:
-    block = block.sort_values("node_id")
+def _ordered_blocks(
+    machines: DataFrame, total: int, orders: int, block_size: int, seed: int
+) -> DataFrame:
+    """Each machine's ``block`` in each of several MinHash orders of all ``total`` machines."""
+    shape = (orders, len(_KEY_SHIFTS))
+    multipliers = np.random.default_rng(seed).integers(2**32, size=shape, dtype=np.uint32) | 1
+
+    @F.pandas_udf("array<bigint>")
+    def sort_keys(spans: pd.Series, masks: pd.Series) -> pd.Series:
+        return pd.Series([_sort_keys(*hours, multipliers) for hours in zip(spans, masks)])
+
+    keys = materialize(
+        spread(machines, "node_id")
+        .select("node_id", F.posexplode(sort_keys("spans", "masks")).alias("order", "key"))
+        .withColumn("key", F.col("key") + F.pmod(F.xxhash64("node_id", "order"), _TIE_VALUES))
+    )
+    number = F.floor((F.col("rank") - 1) / total * math.ceil(total / block_size))
+    return (
+        with_running_total(keys, "rank", order="key", by=["order"])
+        .select("node_id", F.xxhash64("order", number).alias("block"))
+        .join(machines, "node_id")
+    )
+
+
+def _circles(machines: DataFrame, found: DataFrame) -> DataFrame:
+    """A ``block`` around each machine, of its neighbours so far and of those that chose it.
+
+    The followers of a popular machine are split over several blocks, and its neighbours sit in all.
+    """
+    ends = (("node_id", "neighbour_id", 0), ("neighbour_id", "node_id", 1))
+    members = found.select(
+        emit({"centre": F.col(a), "node_id": F.col(b), "follows": n} for a, b, n in ends)
+    )
+    counted = with_group_values(
+        members, ["centre"], split_by="node_id", followers=(F.sum, F.col("follows"))
+    )
+    parts = F.greatest(F.ceil(F.col("followers") / _FOLLOWERS_PER_BLOCK), F.lit(1))
+    own_part = F.array(F.pmod(F.xxhash64("centre", "node_id"), parts))
+    its_parts = F.when(F.col("follows") == 1, own_part).otherwise(F.sequence(F.lit(0), parts - 1))
+    seats = (
+        counted.withColumn("part", F.explode(its_parts))
+        .select("node_id", F.xxhash64("centre", "part").alias("block"))
+        .distinct()
+    )
+    popular = crowded_keys(found.select(F.col("neighbour_id").alias("node_id")), "node_id")
+    return salted_join(seats, machines, materialize(popular), F.col("block"))
+
+
+def _best_in_block(block: pa.Table, count: int) -> pa.Table:
+    block = block.sort_by("node_id")
     ids, hours = block["node_id"].to_numpy(), block["hours"].to_numpy()
-    spans, column = np.unique(np.concatenate(block["spans"].tolist()), return_inverse=True)
+    spans, column = np.unique(pc.list_flatten(block["spans"]).to_numpy(), return_inverse=True)
     masks = np.zeros((len(ids), len(spans)), np.uint64)
-    row = np.repeat(np.arange(len(ids)), block["spans"].map(len))
-    masks[row, column] = np.concatenate(block["masks"].tolist()).view(np.uint64)
+    row = pc.list_parent_indices(block["spans"]).to_numpy()
+    masks[row, column] = pc.list_flatten(block["masks"]).to_numpy().view(np.uint64)
 
-    shared = np.array([np.bitwise_count(masks & own).sum(axis=1, dtype=np.int64) for own in masks])
+    shared = np.zeros((len(ids), len(ids)), np.int64)
+    for at, own in enumerate(masks):
+        shared[at, :at] = np.bitwise_count(masks[:at] & own).sum(axis=1, dtype=np.uint32)
+    shared = shared + shared.T
     similarity = shared / (hours[:, None] + hours - shared)
     np.fill_diagonal(similarity, -1)
     best = np.argsort(-similarity, axis=1, kind="stable")[:, : min(count, len(ids) - 1)]
-    return pd.DataFrame(
+    return pa.table(
         {
             "node_id": np.repeat(ids, best.shape[1]),
             "neighbour_id": ids[best].ravel(),
@@ -76,48 +139,49 @@ def _best_in_block(block: pd.DataFrame, count: int) -> pd.DataFrame:
     )
 
 
-def similar_machines(
-    pieces: DataFrame,
+def _compared(seats: DataFrame, count: int) -> DataFrame:
+    """For each machine of each ``block``, the ``count`` most similar others in that block."""
+    blocks = seats.repartition(task_count(seats.sparkSession), "block").groupBy("block")
+    return blocks.applyInArrow(
+        lambda block: _best_in_block(block, count),
+        "node_id bigint, neighbour_id bigint, similarity double",
+    )
+
+
+def _nearest(pairs: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("node_id").orderBy(F.desc("similarity"), "neighbour_id")
+    place = F.row_number().over(best_first).alias("place")
+    ranked = pairs.distinct().select("node_id", place, "neighbour_id", "similarity")
+    return ranked.where(F.col("place") <= count)
+
+
+def nearest_by_hours(
+    machines: DataFrame,
     neighbours: int = 5,
-    min_hours: int = HOURS_PER_WEEK,
     orders: int = 12,
     block_size: int = 256,
+    refinements: int = 2,
     seed: int = 42,
 ) -> DataFrame:
-    """The most similar others found for each machine with ``min_hours``, by ``place`` from 1.
+    """The most similar others found for each row of stored ``up_hours``, by ``place`` from 1.
 
-    The search is approximate, and better with more ``orders`` or larger blocks. Each similarity is
-    exact, and ties go to the lower id.
+    Each similarity is exact, and ties go to the lower id. A fleet that fits one block is searched
+    exactly. Beyond that, more ``orders``, larger blocks and more ``refinements`` miss less.
     """
-    machines = materialize(up_hours(pieces).where(F.col("hours") >= min_hours))
-    total = max(machines.count(), 1)
-    shape = (orders, len(_KEY_SHIFTS))
-    multipliers = np.random.default_rng(seed).integers(2**32, size=shape, dtype=np.uint32) | 1
+    total = machines.count()
+    if total <= block_size:
+        return _nearest(_compared(machines.withColumn("block", F.lit(0)), neighbours), neighbours)
+    kept = _KEPT_PER_NEIGHBOUR * neighbours
+    pairs = _compared(_ordered_blocks(machines, total, orders, block_size, seed), kept)
+    for _ in range(refinements):
+        found = materialize(_nearest(pairs, kept).drop("place"))
+        pairs = found.union(_compared(_circles(machines, found), kept))
+    return _nearest(pairs, neighbours)
 
-    @F.pandas_udf("array<bigint>")
-    def sort_keys(spans: pd.Series, masks: pd.Series) -> pd.Series:
-        return pd.Series([_sort_keys(*hours, multipliers) for hours in zip(spans, masks)])
 
-    keys = materialize(
-        spread(machines, "node_id")
-        .select("node_id", F.posexplode(sort_keys("spans", "masks")).alias("order", "key"))
-        .withColumn("key", F.col("key") + F.pmod(F.xxhash64("node_id", "order"), _TIE_VALUES))
-    )
-    block = F.floor((F.col("rank") - 1) / total * math.ceil(total / block_size))
-    nearest = Window.partitionBy("node_id").orderBy(F.desc("similarity"), "neighbour_id")
-    return (
-        with_running_total(keys, "rank", order="key", by=["order"])
-        .select("node_id", "order", block.alias("block"))
-        .join(machines, "node_id")
-        .repartition(task_count(pieces.sparkSession), "order", "block")
-        .groupBy("order", "block")
-        .applyInPandas(
-            lambda rows: _best_in_block(rows, neighbours),
-            "node_id bigint, neighbour_id bigint, similarity double",
-        )
-        .distinct()
-        .select(
-            "node_id", F.row_number().over(nearest).alias("place"), "neighbour_id", "similarity"
-        )
-        .where(F.col("place") <= neighbours)
-    )
+def similar_machines(
+    pieces: DataFrame, neighbours: int = 5, min_hours: int = HOURS_PER_WEEK, **effort: int
+) -> DataFrame:
+    """``nearest_by_hours``, which takes ``effort``, among the machines with ``min_hours``."""
+    machines = materialize(up_hours(pieces).where(F.col("hours") >= min_hours))
+    return nearest_by_hours(machines, neighbours, **effort)
