@@ -18,11 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
-from fleetspan.llm.batches import offsets_of, scramble
+from fleetspan.llm.batches import offsets_of, scramble, slices
 from fleetspan.llm.terms import split_terms
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _TOLERANCE = 1e-9
+# Cutting texts into words takes over ten times their size, so only this much is cut at a time.
+_SPLIT_BYTES = 256 << 10
 
 Weights = TypeVar("Weights", np.ndarray, Column)
 
@@ -60,6 +62,10 @@ def shingles_of(texts: pa.Array, width: int) -> list[Shingles]:
     that occurs n times weighs ``1 + ln(n)``, so that a line repeated many times counts for more
     without drowning out the rest.
     """
+    return [text for part in slices(texts, _SPLIT_BYTES) for text in _shingled(texts[part], width)]
+
+
+def _shingled(texts: pa.Array, width: int) -> list[Shingles]:
     terms = split_terms(pc.utf8_lower(texts))
     words = terms.values.cast(pa.large_binary()).dictionary_encode()
     distinct = map(xxh3_64_intdigest, words.dictionary.to_numpy(False))

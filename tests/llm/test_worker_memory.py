@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetspan.llm.batches import BATCH_BYTES_SETTING, SLICE_BYTES, apply_sliced
 from fleetspan.llm.bpe import Codec, encode_documents
 from fleetspan.llm.mixing import Mixture, plan_mix
+from fleetspan.llm.probminhash import shingles_of
 from fleetspan.llm.quality import judge_quality
 from fleetspan.llm.vocabularies import (
     BYTE_RANKS,
@@ -54,6 +55,21 @@ def test_memory_is_flat_on_text_without_spaces(name):
     assert max(held) - held[0] < BUDGET
 
 
+def test_shingling_takes_little_memory_beyond_its_result():
+    chance, words = random.Random(1), [f"word{number}" for number in range(500)]
+    texts = pa.array([" ".join(chance.choices(words, k=250)) for _ in range(2000)])
+    tracemalloc.start()
+    try:
+        shingles = shingles_of(texts, 5)
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak - held < texts.nbytes
+
+    alone = [shingles_of(texts[at : at + 1], 5)[0] for at in range(len(texts))]
+    np.testing.assert_equal(shingles, alone)
+
+
 def test_a_full_cache_keeps_frequent_words_and_follows_a_change_of_language():
     asked = []
     encode = WordEncoder(lambda words: asked.extend(words) or spelled_in_bytes(words), 256, 40_000)
