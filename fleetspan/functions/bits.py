@@ -25,6 +25,11 @@ def single_bit(position: Column) -> Column:
     return shift_left(F.lit(1), position)
 
 
+def bit_run(first: Column, last: Column) -> Column:
+    """The set of the positions from ``first`` to ``last``, which must not be empty."""
+    return shift_left(shift_right(F.lit(-1).cast("bigint"), MASK_BITS - 1 - last + first), first)
+
+
 def only_bits(mask: Column, positions: Iterable[int]) -> Column:
     """The members of the set that are among ``positions``."""
     return mask.bitwiseAND(sum(1 << position for position in positions))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspan.functions.bits import MASK_BITS, single_bit
+from fleetspan.functions.bits import MASK_BITS, bit_run
 from fleetspan.functions.epochs import (
     HOUR,
     HOURS_PER_WEEK,
@@ -29,7 +29,7 @@ from fleetspan.functions.epochs import (
 )
 from fleetspan.functions.rows import emit
 from fleetspan.operators.sessions import WEEK_KEYS
-from fleetspan.runtime import materialize, spread, task_count
+from fleetspan.runtime import in_small_tasks, materialize, spread
 from fleetspan.stats.groups import with_group_values
 from fleetspan.stats.running import with_running_total
 from fleetspan.stats.salting import crowded_keys, salted_join
@@ -43,17 +43,40 @@ _TIE_VALUES = 1 << 15
 _KEPT_PER_NEIGHBOUR = 2
 _FOLLOWERS_PER_BLOCK = 64
 
+# A machine sits in many blocks, each with a copy of its hours and its own list of candidates.
+_BLOCK_WEIGHT = 8
+
+
+def _hour_runs(pieces: DataFrame) -> DataFrame:
+    """Runs of hours from ``first`` to ``last``, with a piece's ``seconds`` in each of those hours.
+
+    A piece gives three at most: its two outer hours, which others may share, and all between.
+    """
+    start, end = F.col("start_s"), F.col("end_s")
+    first, last = period_of(start, HOUR), period_of(end - 1, HOUR)
+    bounds = ((first, first), (first + 1, last - 1), (F.greatest(last, first + 1), last))
+    runs = emit(
+        {"first": a, "last": b, "seconds": seconds_in_period(start, end, a, HOUR)}
+        for a, b in bounds
+    )
+    return pieces.select(*WEEK_KEYS, runs).where(F.col("first") <= F.col("last"))
+
 
 def up_hours(pieces: DataFrame, min_seconds: int = HOUR // 2) -> DataFrame:
     """Per machine, the number of its up ``hours``, and their bit ``masks`` by ``spans`` of 64."""
-    start, end, hour = F.col("start_s"), F.col("end_s"), F.col("hour")
-    return (
-        pieces.withColumn("hour", F.explode(periods_of(start, end, HOUR)))
-        .groupBy(*WEEK_KEYS, hour)
-        .agg(F.sum(seconds_in_period(start, end, hour, HOUR)).alias("seconds"))
+    runs = (
+        _hour_runs(pieces)
+        .groupBy(*WEEK_KEYS, "first", "last")
+        .agg(F.sum("seconds").alias("seconds"))
         .where(F.col("seconds") >= min_seconds)
-        .groupBy("node_id", period_of(hour, MASK_BITS).alias("spans"))
-        .agg(F.bit_or(single_bit(F.pmod(hour, MASK_BITS))).alias("masks"), F.count("*").alias("n"))
+    )
+    first, last, origin = F.col("first"), F.col("last"), F.col("spans") * MASK_BITS
+    low, high = F.greatest(first - origin, F.lit(0)), F.least(last - origin, F.lit(MASK_BITS - 1))
+    return (
+        in_small_tasks(runs, "node_id")
+        .withColumn("spans", F.explode(periods_of(first, last + 1, MASK_BITS)))
+        .groupBy("node_id", "spans")
+        .agg(F.bit_or(bit_run(low, high)).alias("masks"), F.sum(high - low + 1).alias("n"))
         .groupBy("node_id")
         .agg(F.sum("n").alias("hours"), F.collect_list(F.struct("spans", "masks")).alias("up"))
         .select("node_id", "hours", "up.spans", "up.masks")
@@ -141,7 +164,7 @@ def _best_in_block(block: pa.Table, count: int) -> pa.Table:
 
 def _compared(seats: DataFrame, count: int) -> DataFrame:
     """For each machine of each ``block``, the ``count`` most similar others in that block."""
-    blocks = seats.repartition(task_count(seats.sparkSession), "block").groupBy("block")
+    blocks = in_small_tasks(seats, "block", weight=_BLOCK_WEIGHT).groupBy("block")
     return blocks.applyInArrow(
         lambda block: _best_in_block(block, count),
         "node_id bigint, neighbour_id bigint, similarity double",
@@ -151,7 +174,8 @@ def _compared(seats: DataFrame, count: int) -> DataFrame:
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("node_id").orderBy(F.desc("similarity"), "neighbour_id")
     place = F.row_number().over(best_first).alias("place")
-    ranked = pairs.distinct().select("node_id", place, "neighbour_id", "similarity")
+    distinct = in_small_tasks(pairs, "node_id", "neighbour_id", weight=_BLOCK_WEIGHT).distinct()
+    ranked = distinct.select("node_id", place, "neighbour_id", "similarity")
     return ranked.where(F.col("place") <= count)
 
 
