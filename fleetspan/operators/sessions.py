@@ -2,7 +2,8 @@
 
 Merging needs ranges in time order, and sorting by machine would hand a flapping machine to one
 task. So the work is split by machine *and week*, and ranges that start in the same second are
-combined before the shuffle. No sorted group then has more rows than a week has seconds.
+combined before the shuffle. No sorted group then has more rows than a week has seconds. The same
+tasks go on to expand and group the result, so their number follows the size of the trace.
 
 The result is *pieces*: sessions cut at week boundaries, each knowing whether it holds its session's
 true start and end. Weeks count from 1970-01-01, so hours and days never straddle them, and most
@@ -19,6 +20,7 @@ from fleetspan.functions.frames import earlier_rows, rows_so_far
 from fleetspan.operators.activity import with_span
 from fleetspan.operators.intervals import active_ranges
 from fleetspan.operators.qualification import STANDARD_RULE, Rule
+from fleetspan.runtime import in_small_tasks
 
 WEEK_KEYS = ["node_id", "week"]
 
@@ -60,9 +62,9 @@ def merge_within_weeks(cuts: DataFrame) -> DataFrame:
     ]
     in_order = Window.partitionBy(WEEK_KEYS).orderBy(start)
     opens = start > F.coalesce("reach", week_start - 1)
+    by_start = cuts.groupBy(*WEEK_KEYS, start).agg(*measures)
     return (
-        cuts.groupBy(*WEEK_KEYS, start)
-        .agg(*measures)
+        in_small_tasks(by_start, *WEEK_KEYS)
         .withColumn("reach", F.max("end_s").over(earlier_rows(in_order)))
         .withColumn("ordinal", F.count_if(opens).over(rows_so_far(in_order)))
         .groupBy(*WEEK_KEYS, "ordinal")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetspan import runtime
 from fleetspan.functions.epochs import DAY, HOUR
-from fleetspan.operators import neighbours, sessions
+from fleetspan.operators import daily, neighbours, sessions
 from tests.building import rows_of, trace_of
 
 
@@ -61,3 +61,7 @@ def test_long_sessions_give_their_up_hours_without_a_row_for_each(spark):
         up = [64 * span + i for span, mask in zip(spans, masks) for i in range(64) if mask >> i & 1]
         assert sorted(up) == list(expected.pop(node)) and count == len(up)
     assert not expected
+
+
+def test_a_larger_trace_gets_more_tasks_for_its_sessions_and_days(growth):
+    assert growth(daily.machine_days) < 2
