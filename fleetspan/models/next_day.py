@@ -13,7 +13,7 @@ from fleetspan.functions.epochs import DAY, HOUR, date_of_day, weekday_of_day
 from fleetspan.models.backtest import SQUARED_ERROR, Backtest, backtest
 from fleetspan.models.logistic import fit_probability
 from fleetspan.operators.sessions import WEEK_KEYS
-from fleetspan.runtime import materialize
+from fleetspan.runtime import in_small_tasks, materialize
 
 _HISTORY_WEEKS = 4
 _HISTORY_DAYS = 7 * _HISTORY_WEEKS
@@ -35,9 +35,7 @@ def _weekly_masks(days: DataFrame, min_seconds: int) -> DataFrame:
     offset = 7 * (_HISTORY_WEEKS - F.col("ahead"))
     masks = (F.bit_or(F.when(test, bit).otherwise(0)).alias(name) for name, test in tests.items())
     return (
-        days.groupBy(WEEK_KEYS)
-        .agg(*masks)
-        .repartition("node_id")
+        in_small_tasks(days.groupBy(WEEK_KEYS).agg(*masks), "node_id")
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(_HISTORY_WEEKS))))
         .groupBy("node_id", (F.col("week") + F.col("ahead")).alias("week"))
         .agg(*(F.bit_or(shift_left(F.col(name), offset)).alias(name) for name in tests))

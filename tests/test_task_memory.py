@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetspan import runtime
 from fleetspan.functions.epochs import DAY, HOUR
+from fleetspan.models import next_day
 from fleetspan.operators import daily, neighbours, sessions
 from tests.building import rows_of, trace_of
 
@@ -65,3 +66,7 @@ def test_long_sessions_give_their_up_hours_without_a_row_for_each(spark):
 
 def test_a_larger_trace_gets_more_tasks_for_its_sessions_and_days(growth):
     assert growth(daily.machine_days) < 2
+
+
+def test_a_larger_fleet_gets_more_tasks_for_its_histories(growth):
+    assert growth(lambda pieces: next_day._weekly_masks(daily.machine_days(pieces), HOUR)) < 2
