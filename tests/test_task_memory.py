@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetspan import runtime
 from fleetspan.functions.epochs import DAY, HOUR
+from fleetspan.jobs.loading import write_daily_activity
 from fleetspan.models import next_day
 from fleetspan.operators import daily, neighbours, sessions
 from tests.building import rows_of, trace_of
@@ -70,3 +71,15 @@ def test_a_larger_trace_gets_more_tasks_for_its_sessions_and_days(growth):
 
 def test_a_larger_fleet_gets_more_tasks_for_its_histories(growth):
     assert growth(lambda pieces: next_day._weekly_masks(daily.machine_days(pieces), HOUR)) < 2
+
+
+def test_a_larger_daily_table_is_written_by_more_tasks(spark, traces, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "_STORED_BYTES_PER_TASK", 16_000)
+    output, largest = str(tmp_path / "daily"), []
+    for ranges in traces:
+        columns = "node_id", "'1' event_type", "1d * start_s start_time", "1d * end_s end_time"
+        write_daily_activity(ranges.selectExpr(*columns), output)
+        sizes = dict(spark.read.parquet(output).groupBy("_metadata.file_name").count().collect())
+        assert sum(sizes.values()) == ranges.count()
+        largest.append(max(sizes.values()))
+    assert largest[1] < 2 * largest[0]
