@@ -13,6 +13,7 @@ from fleetspan.functions.epochs import DAY, HOUR, date_of_day, periods_of
 from fleetspan.functions.frames import all_rows, earlier_rows
 from fleetspan.operators.qualification import STANDARD_RULE, Rule
 from fleetspan.operators.sessions import WEEK_KEYS
+from fleetspan.runtime import in_small_tasks
 
 
 def _in_day_order() -> WindowSpec:
@@ -72,7 +73,7 @@ def best_window(days: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     to_end = _in_day_order().rangeBetween(Window.unboundedPreceding, rule.min_days - 1)
     before = earlier_rows(_in_day_order())
     seconds, count = F.sum("active_seconds"), F.count("*")
-    windows = days.select(
+    windows = in_small_tasks(days, "node_id").select(
         "node_id",
         "day",
         (seconds.over(to_end) - F.zeroifnull(seconds.over(before))).alias("active_seconds"),
