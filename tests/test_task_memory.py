@@ -1,5 +1,8 @@
 """A task's memory must not follow the size of the input."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from fleetspan.functions.epochs import DAY, HOUR
 from fleetspan.jobs.loading import write_daily_activity
 from fleetspan.models import next_day
 from fleetspan.operators import daily, neighbours, sessions
+from fleetspan.stats import kmeans
 from tests.building import rows_of, trace_of
 
 
@@ -87,3 +91,19 @@ def test_a_larger_daily_table_is_written_by_more_tasks(spark, traces, tmp_path,
 
 def test_a_larger_fleet_gets_more_tasks_for_its_best_windows(growth):
     assert growth(lambda pieces: daily.best_window(daily.machine_days(pieces))) < 2
+
+
+def with_peak_bytes(compute, *arguments):
+    tracemalloc.start()
+    try:
+        return compute(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_batch_is_summed_by_its_candidate_centers_in_little_memory():
+    centers = np.random.default_rng(0).random((800, 3))
+    block = np.vstack([np.tile(centers, (13, 1)).T, np.full(10_400, 2.0)])
+    sums, peak = with_peak_bytes(kmeans._cluster_sums, block, [centers])
+    assert sums[:, :2].tolist() == [[26, 0]] * 800 and np.allclose(sums[:, 2:], 26 * centers)
+    assert peak < 8e6
