@@ -122,7 +122,7 @@ def availability_shift(
     """
     whole = all_rows(_in_day_order())
     first_day = F.min("day").over(whole)
-    series = days.select(
+    series = in_small_tasks(days, "node_id").select(
         "node_id",
         first_day.alias("first_day"),
         (F.max("day").over(whole) - first_day + 1).alias("length"),

@@ -89,6 +89,10 @@ def test_a_larger_daily_table_is_written_by_more_tasks(spark, traces, tmp_path,
     assert largest[1] < 2 * largest[0]
 
 
+def test_a_larger_fleet_gets_more_tasks_for_its_shifts(growth):
+    assert growth(lambda pieces: daily.availability_shift(daily.machine_days(pieces))) < 2
+
+
 def test_a_larger_fleet_gets_more_tasks_for_its_best_windows(growth):
     assert growth(lambda pieces: daily.best_window(daily.machine_days(pieces))) < 2
 
