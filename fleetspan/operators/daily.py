@@ -97,7 +97,7 @@ def longest_streak(days: DataFrame, min_seconds: int = HOUR) -> DataFrame:
         date_of_day(F.col("start") + F.col("length") - 1).alias("last_day"),
     )
     return (
-        days.where(F.col("active_seconds") >= min_seconds)
+        in_small_tasks(days.where(F.col("active_seconds") >= min_seconds), "node_id")
         .withColumn("streak", F.col("day") - F.row_number().over(_in_day_order()))
         .groupBy("node_id", "streak")
         .agg(F.count("*").alias("length"), F.min("day").alias("start"))

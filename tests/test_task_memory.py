@@ -97,6 +97,10 @@ def test_a_larger_fleet_gets_more_tasks_for_its_best_windows(growth):
     assert growth(lambda pieces: daily.best_window(daily.machine_days(pieces))) < 2
 
 
+def test_a_larger_fleet_gets_more_tasks_for_its_streaks(growth):
+    assert growth(lambda pieces: daily.longest_streak(daily.machine_days(pieces))) < 2
+
+
 def with_peak_bytes(compute, *arguments):
     tracemalloc.start()
     try:
