@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +116,19 @@ def test_a_full_batch_is_summed_by_its_candidate_centers_in_little_memory():
     sums, peak = with_peak_bytes(kmeans._cluster_sums, block, [centers])
     assert sums[:, :2].tolist() == [[26, 0]] * 800 and np.allclose(sums[:, 2:], 26 * centers)
     assert peak < 8e6
+
+
+def test_candidate_centers_are_drawn_from_a_full_batch_in_little_memory(spark, monkeypatch):
+    batch = np.random.default_rng(0).random((3, 10_000))
+    chosen, runs, arrow_udf = batch.T[:400], [], F.arrow_udf
+
+    def tried_on_the_batch(function, kind):
+        runs.append(with_peak_bytes(function, *map(pa.array, batch)))
+        return arrow_udf(function, kind)
+
+    monkeypatch.setattr(F, "arrow_udf", tried_on_the_batch)
+    points = spark.range(5).selectExpr("1d * id a", "0d b", "0d c", "1 count")
+    assert len(kmeans._draw_far_from(points, chosen, seed=0)) == 5
+    ((distances, peak),) = runs
+    expected = [((chosen - point) ** 2).sum(axis=1).min() for point in batch.T]
+    assert np.allclose(distances, expected) and peak < 8e6
