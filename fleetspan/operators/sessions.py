@@ -2,8 +2,8 @@
 
 Merging needs ranges in time order, and sorting by machine would hand a flapping machine to one
 task. So the work is split by machine *and week*, and ranges that start in the same second are
-combined before the shuffle. No sorted group then has more rows than a week has seconds. The same
-tasks go on to expand and group the result, so their number follows the size of the trace.
+combined before the sort. No sorted group then has more rows than a week has seconds. Combining and
+merging both hold a task's rows in memory, so each gets more tasks the larger the trace.
 
 The result is *pieces*: sessions cut at week boundaries, each knowing whether it holds its session's
 true start and end. Weeks count from 1970-01-01, so hours and days never straddle them, and most
@@ -24,6 +24,11 @@ from fleetspan.runtime import in_small_tasks
 
 WEEK_KEYS = ["node_id", "week"]
 
+# Ranges with the same start are shared among up to this many tasks.
+_START_SALTS = 32
+# Combining neither sorts nor expands, so a task can take four times the rows of one that merges.
+_COMBINING_WEIGHT = 0.25
+
 
 def _week_bounds() -> tuple[Column, Column]:
     return F.col("week") * WEEK, (F.col("week") + 1) * WEEK
@@ -47,6 +52,25 @@ def cut_by_week(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _measures() -> list[Column]:
+    return [
+        F.max("end_s").alias("end_s"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("reported_seconds").alias("reported_seconds"),
+    ]
+
+
+def _thin_out(cuts: DataFrame) -> DataFrame:
+    """Combine the cuts of each machine, week and start into at most ``_START_SALTS`` rows.
+
+    A plain aggregate would have the session's number of tasks however large the trace. Here the
+    shuffle comes first, so a salt keeps the copies of one range from all meeting in one task.
+    """
+    keys = [*WEEK_KEYS, "start_s", "salt"]
+    salted = cuts.withColumn("salt", F.spark_partition_id() % _START_SALTS)
+    return in_small_tasks(salted, *keys, weight=_COMBINING_WEIGHT).groupBy(keys).agg(*_measures())
+
+
 def merge_within_weeks(cuts: DataFrame) -> DataFrame:
     """Merge the overlapping and touching rows of ``cut_by_week``.
 
@@ -55,23 +79,19 @@ def merge_within_weeks(cuts: DataFrame) -> DataFrame:
     a stream keeps them current.
     """
     start, (week_start, _) = F.col("start_s"), _week_bounds()
-    measures = [
-        F.max("end_s").alias("end_s"),
-        F.sum("row_count").alias("row_count"),
-        F.sum("reported_seconds").alias("reported_seconds"),
-    ]
     in_order = Window.partitionBy(WEEK_KEYS).orderBy(start)
     opens = start > F.coalesce("reach", week_start - 1)
-    by_start = cuts.groupBy(*WEEK_KEYS, start).agg(*measures)
     return (
-        in_small_tasks(by_start, *WEEK_KEYS)
+        in_small_tasks(_thin_out(cuts), *WEEK_KEYS)
+        .groupBy(*WEEK_KEYS, start)
+        .agg(*_measures())
         .withColumn("reach", F.max("end_s").over(earlier_rows(in_order)))
         .withColumn("ordinal", F.count_if(opens).over(rows_so_far(in_order)))
         .groupBy(*WEEK_KEYS, "ordinal")
         .agg(
             F.max(F.when(opens, F.col("reach"))).alias("previous_end"),
             F.min(start).alias("start_s"),
-            *measures,
+            *_measures(),
         )
     )
 

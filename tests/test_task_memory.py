@@ -1,5 +1,6 @@
 """A task's memory must not follow the size of the input."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -94,6 +95,32 @@ def test_a_larger_fleet_gets_more_tasks_for_its_shifts(growth):
     assert growth(lambda pieces: daily.availability_shift(daily.machine_days(pieces))) < 2
 
 
+def test_a_larger_trace_gets_more_tasks_after_every_shuffle(traces, monkeypatch):
+    monkeypatch.setattr(runtime, "_STORED_BYTES_PER_TASK", 2_000)
+
+    def task_counts(ranges):
+        days = daily.machine_days(sessions.pieces_of_ranges(ranges))
+        plan = days._jdf.queryExecution().executedPlan().toString()
+        return [int(count) for count in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)]
+
+    small, large = map(task_counts, traces)
+    assert len(small) == len(large) == 2
+    assert all(more > 3 * fewer for fewer, more in zip(small, large))
+
+
+def test_copies_of_one_range_spread_over_tasks_and_make_one_piece(spark, set_conf, monkeypatch):
+    # As in a large trace, each file is read by a task of its own, and more tasks combine than read.
+    set_conf("spark.sql.files.openCostInBytes", "1g")
+    monkeypatch.setattr(runtime, "_STORED_BYTES_PER_TASK", 250)
+    same = spark.range(6400, numPartitions=64).selectExpr("7L node_id", "5L start_s", "9L end_s")
+    copies = runtime.materialize(same)
+    thinned = sessions._thin_out(sessions.cut_by_week(copies))
+    loads = thinned.groupBy(F.spark_partition_id()).sum("row_count").collect()
+    assert max(load for _, load in loads) < 0.3 * 6400
+    columns = "start_s", "end_s", "ordinal", "row_count", "reported_seconds"
+    assert rows_of(sessions.pieces_of_ranges(copies), *columns) == [(5, 9, 1, 6400, 4 * 6400)]
+
+
 def test_a_larger_fleet_gets_more_tasks_for_its_best_windows(growth):
     assert growth(lambda pieces: daily.best_window(daily.machine_days(pieces))) < 2
 
