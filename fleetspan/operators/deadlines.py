task_deadlines: shuffle session pieces instead of tasks

Symptom: task_deadlines wrote and read 834 MB of shuffle for 0.06 GB of intervals.
Evidence: Sessions were cut into days and expanded into four tasks a day before the search. One shuffle carried 21.3 million rows (319 MB), and the daily totals were built and shuffled twice.
Fix: The 2.1 million session pieces go to even stretches of their machine's up time, and tasks are made there, after the shuffle. A flapping machine still spreads over tasks, whose number follows the data. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1771 -> 892 s, shuffle 9.14 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 1.51 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 587 MB; at 6 GB of input CPU 7146 -> 3149 s, shuffle 53.59 -> 15.89 GB, spill 2.68 -> 0.00 GB, read 13.78 -> 8.26 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1340 -> 792 s, shuffle 7.89 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 1.41 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 520 MB.

@@ -1,8 +1,9 @@
 """How long work takes on machines that come and go, if it pauses while its machine is down.
 
 On a clock that runs only while a machine is up, a task simply ends its size later than it began.
-Finding the real time of that is a search among the machine's sessions. It is done first among the
-machine's days and then within one day, so a flapping machine is never sorted in one task.
+Finding the real time of that is a search among the machine's sessions. The clock is cut into
+*stretches* that are searched separately, so a flapping machine is never sorted in one task. Tasks
+far outnumber the pieces of sessions, so pieces are shuffled, and tasks are made where they end.
 """
 
 from __future__ import annotations
@@ -12,25 +13,75 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspan.functions.epochs import DAY, HOUR, month_of, periods_of
-from fleetspan.functions.frames import rows_so_far
-from fleetspan.runtime import materialize
+from fleetspan.functions.epochs import DAY, HOUR, month_of, period_of, periods_of
+from fleetspan.functions.frames import all_rows, earlier_rows, rows_so_far
+from fleetspan.operators.sessions import WEEK_KEYS
+from fleetspan.runtime import in_small_tasks, materialize
 from fleetspan.stats.running import with_running_total
 
 WORK_HOURS = (1, 8, 24, 168)
 PERCENTS = (50, 90)
 
 _NEVER = 2**53
+# A stretch lasts as long as this many of its machine's average pieces. However uneven those are, it
+# holds no more of them than about the square root of this number times the machine's up seconds.
+_PIECES_PER_STRETCH = 500
+_STRETCH_KEYS = ["node_id", "stretch"]
 
 
-def _with_next_mark(tasks: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``mark`` with the least ``clock`` that is not before the task's own, if any."""
-    latest_first = Window.partitionBy(*keys).orderBy(F.desc("clock"), F.col("mark").isNull())
+def _on_up_clock(pieces: DataFrame) -> DataFrame:
+    """Each piece with the ``clock`` at its end, and its machine's ``stretch_seconds``.
+
+    ``opens_day`` marks the first piece of a day. The windows that span a whole machine see only one
+    row for each of its weeks.
+    """
+    start, end = F.col("start_s"), F.col("end_s")
+    stored = materialize(pieces.select(*WEEK_KEYS, start, end))
+    by_week = Window.partitionBy("node_id").orderBy("week")
+    average = F.sum("seconds").over(all_rows(by_week)) / F.sum("pieces").over(all_rows(by_week))
+    weeks = (
+        stored.groupBy(WEEK_KEYS)
+        .agg(F.sum(end - start).alias("seconds"), F.count("*").alias("pieces"))
+        .select(
+            *WEEK_KEYS,
+            F.zeroifnull(F.sum("seconds").over(earlier_rows(by_week))).alias("week_clock"),
+            F.ceil(_PIECES_PER_STRETCH * average).alias("stretch_seconds"),
+        )
+    )
+    in_week = Window.partitionBy(WEEK_KEYS).orderBy(start)
+    previous_day = period_of(F.lag(end).over(in_week) - 1, DAY)
+    return stored.join(weeks, WEEK_KEYS).select(
+        "node_id",
+        start,
+        end,
+        (F.col("week_clock") + F.sum(end - start).over(rows_so_far(in_week))).alias("clock"),
+        (~previous_day.eqNullSafe(period_of(start, DAY))).alias("opens_day"),
+        "stretch_seconds",
+    )
+
+
+def _by_stretch(clocked: DataFrame, work_hours: Sequence[int]) -> DataFrame:
+    """A copy of each piece in every ``stretch`` that it lies in, or that its tasks may end in."""
+    start, end, clock = F.col("start_s"), F.col("end_s"), F.col("clock")
+
+    def reached_after(hours: int) -> Column:
+        last = clock + hours * HOUR
+        return periods_of(last - (end - start), last + 1, F.col("stretch_seconds"))
+
+    starts_tasks = F.col("opens_day") | (period_of(end - 1, DAY) > period_of(start, DAY))
+    reached = F.array_distinct(F.concat(*map(reached_after, (0, *work_hours))))
+    stretches = F.when(starts_tasks, reached).otherwise(reached_after(0))
+    copies = clocked.withColumn("stretch", F.explode(stretches))
+    return in_small_tasks(copies, *_STRETCH_KEYS, weight=1 + len(work_hours))
+
+
+def _with_next_mark(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the rows without a ``mark`` the one with the least ``clock`` not before their own."""
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("clock"), F.desc_nulls_last("mark"))
     return (
-        tasks.unionByName(marks, allowMissingColumns=True)
-        .withColumn("next", F.last("mark", ignorenulls=True).over(rows_so_far(latest_first)))
+        rows.withColumn("next", F.last("mark", ignorenulls=True).over(rows_so_far(latest_first)))
         .where(F.col("mark").isNull())
-        .select(*tasks.columns, F.col("next").alias("mark"))
+        .select(*rows.drop("mark").columns, F.col("next").alias("mark"))
     )
 
 
@@ -40,35 +91,24 @@ def task_turnarounds(pieces: DataFrame, work_hours: Sequence[int] = WORK_HOURS)
     ``turnaround_seconds`` pass from ``start_epoch`` until the machine has been up for
     ``work_hours``, and are null if its sessions run out first. Tasks do not compete.
     """
-    start, end, day = F.col("start_s"), F.col("end_s"), F.col("day")
-    parts = materialize(
-        pieces.select("node_id", start, end, F.explode(periods_of(start, end, DAY)).alias("day"))
-        .withColumn("start_s", F.greatest(start, day * DAY))
-        .withColumn("end_s", F.least(end, (day + 1) * DAY))
-    )
-    by_day = rows_so_far(Window.partitionBy("node_id").orderBy("day"))
-    days = (
-        parts.groupBy("node_id", "day")
-        .agg(F.min(start).alias("start_epoch"), F.sum(end - start).alias("seconds"))
-        .withColumn("clock", F.sum("seconds").over(by_day))
-        .withColumn("clock_before", F.col("clock") - F.col("seconds"))
-    )
-    task = ["node_id", "start_epoch", "work_hours"]
-    tasks = days.withColumn("work_hours", F.explode(F.lit(list(work_hours)))).select(
-        *task, (F.col("clock_before") + F.col("work_hours") * HOUR).alias("clock")
-    )
-    day_ends = days.select("node_id", "clock", F.struct("day", "clock_before").alias("mark"))
-    # From here on the clock starts anew each day. Unfinished tasks have no day, and find no mark.
-    on_last_day = _with_next_mark(tasks, day_ends, ["node_id"]).select(
-        *task, "mark.day", (F.col("clock") - F.col("mark.clock_before")).alias("clock")
+    start, end, day, clock = map(F.col, ("start_s", "end_s", "day", "clock"))
+    # A piece gives its days' tasks and, without a day, a mark: how far real time leads the clock.
+    is_mark, lead = day.isNull(), end - clock
+    done_at = F.col("start_epoch") - lead + F.col("work_hours") * HOUR
+    ends_here = period_of(done_at, F.col("stretch_seconds")) == F.col("stretch")
+    tasks_and_marks = (
+        _by_stretch(_on_up_clock(pieces), work_hours)
+        .withColumn("day", F.explode(F.array_append(periods_of(start, end, DAY), None)))
+        .where(is_mark | F.col("opens_day") | (day * DAY > start))
+        .withColumn("work_hours", F.explode_outer(F.when(~is_mark, F.lit(list(work_hours)))))
+        .withColumn("start_epoch", F.greatest(start, day * DAY))
+        .where(is_mark | ends_here)
+        .withColumns({"clock": F.coalesce(done_at, clock), "mark": F.when(is_mark, lead)})
     )
-    in_day = rows_so_far(Window.partitionBy("node_id", "day").orderBy(start))
-    part_ends = parts.withColumn("clock", F.sum(end - start).over(in_day)).select(
-        "node_id", "day", "clock", (end - F.col("clock")).alias("mark")
+    turnaround = F.col("mark") + clock - F.col("start_epoch")
+    return _with_next_mark(tasks_and_marks, _STRETCH_KEYS).select(
+        "node_id", "start_epoch", "work_hours", turnaround.alias("turnaround_seconds")
     )
-    turnaround = F.col("mark") + F.col("clock") - F.col("start_epoch")
-    finished = _with_next_mark(on_last_day, part_ends, ["node_id", "day"])
-    return finished.select(*task, turnaround.alias("turnaround_seconds"))
 
 
 def monthly_deadlines(tasks: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
