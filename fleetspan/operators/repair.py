@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspan.functions.epochs import WEEK, periods_of
+from fleetspan.functions.rows import emit
 from fleetspan.operators.intervals import (
     ACTIVE,
     DOWN,
@@ -26,11 +27,13 @@ from fleetspan.operators.intervals import (
     with_durations,
 )
 from fleetspan.operators.sessions import WEEK_KEYS
-from fleetspan.runtime import materialize
+from fleetspan.runtime import in_small_tasks, materialize
 
 UP_STATE, DOWN_STATE, UNKNOWN_STATE = "up", "down", "unknown"
 TIMELINE_COLUMNS = ["node_id", "period_no", "state", "start_epoch", "end_epoch", "disputed_seconds"]
 
+# A sweeping task holds rows of both states, and sorts both its claims and its runs.
+_SWEEP_WEIGHT = 3
 _RUNS_PER_BATCH = 10_000
 _RUN_SCHEMA = (
     "node_id bigint, week bigint, ordinal bigint, is_edge boolean, "
@@ -92,24 +95,25 @@ def _settle_weeks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _weekly_runs(intervals: DataFrame) -> DataFrame:
     start, end, week = F.col("start_s"), F.col("end_s"), F.col("week")
     state = F.when(is_active(), UP_STATE).otherwise(DOWN_STATE)
-    return (
+    claims = (
         with_durations(intervals.where(_fault().isNull()))
         .withColumn("week", F.explode(periods_of(start, end, WEEK)))
         .groupBy(*WEEK_KEYS, start, end, "event_type")
         .agg(F.max("seq").alias("seq"))
-        .repartition(*WEEK_KEYS)
+    )
+    return (
+        in_small_tasks(claims, *WEEK_KEYS, weight=_SWEEP_WEIGHT)
         .sortWithinPartitions(*WEEK_KEYS, start, "seq", is_active())
         .select(*WEEK_KEYS, F.greatest(start, week * WEEK), F.least(end, (week + 1) * WEEK), state)
         .mapInArrow(_settle_weeks, _RUN_SCHEMA)
     )
 
 
-def repaired_timeline(intervals: DataFrame) -> DataFrame:
-    """Each machine's maximal runs of ``up``, ``down`` or ``unknown``, numbered from 1.
+def _joined_edges(edges: DataFrame) -> DataFrame:
+    """The weeks' first and last runs, joined where a state carries on, and the holes between them.
 
-    ``disputed_seconds`` are those of a run that rows of both states cover.
+    Each belongs to one ``week``, and comes ``ordinal`` periods after that week's ``first_no``.
     """
-    runs = materialize(_weekly_runs(intervals))
     in_order, ordinal = Window.partitionBy("node_id").orderBy("start_epoch"), F.col("ordinal")
     after_hole = (ordinal == 0) & (F.col("start_epoch") > F.col("previous_end"))
     step = (
@@ -118,23 +122,48 @@ def repaired_timeline(intervals: DataFrame) -> DataFrame:
         .when(F.col("state") == F.lag("state").over(in_order), 0)
         .otherwise(1)
     )
-    edges = (
-        runs.where("is_edge")
+    hole = {
+        "ordinal": ordinal - 1,
+        "state": UNKNOWN_STATE,
+        "start_epoch": F.col("hole_start"),
+        "end_epoch": F.col("start_epoch"),
+        "disputed_seconds": 0,
+    }
+    run = {name: F.col(name) for name in hole}
+    return (
+        in_small_tasks(edges, "node_id")
         .withColumn("previous_end", F.lag("end_epoch").over(in_order))
         .withColumn("step", step)
         .withColumn("period_no", F.sum("step").over(in_order))
+        .groupBy("node_id", "period_no", "state")
+        .agg(
+            F.min("week").alias("week"),
+            F.max(ordinal).alias("ordinal"),
+            F.min("start_epoch").alias("start_epoch"),
+            F.max("end_epoch").alias("end_epoch"),
+            F.sum("disputed_seconds").alias("disputed_seconds"),
+            F.min(F.when(after_hole, F.col("previous_end"))).alias("hole_start"),
+        )
+        .select(*WEEK_KEYS, (F.col("period_no") - ordinal).alias("first_no"), emit([hole, run]))
+        .dropna(subset="start_epoch")
     )
-    joined = edges.groupBy(TIMELINE_COLUMNS[:3]).agg(
-        F.min("start_epoch"), F.max("end_epoch"), F.sum("disputed_seconds")
-    )
-    hole = (F.col("period_no") - 1, F.lit(UNKNOWN_STATE), "previous_end", "start_epoch", F.lit(0))
-    holes = edges.where(after_hole).select("node_id", *hole)
-    inner = (
-        runs.where("NOT is_edge")
-        .join(edges.where(ordinal == 0).select(*WEEK_KEYS, "period_no"), WEEK_KEYS)
-        .withColumn("period_no", F.col("period_no") + ordinal)
+
+
+def repaired_timeline(intervals: DataFrame) -> DataFrame:
+    """Each machine's maximal runs of ``up``, ``down`` or ``unknown``, numbered from 1.
+
+    ``disputed_seconds`` are those of a run that rows of both states cover.
+    """
+    # In this order, each of the two scans skips the Parquet pages that hold the other's runs.
+    runs = materialize(_weekly_runs(intervals).sortWithinPartitions("is_edge"))
+    inner = runs.where("NOT is_edge").drop("is_edge")
+    periods = _joined_edges(runs.where("is_edge")).unionByName(inner, allowMissingColumns=True)
+    first_no = F.max("first_no").over(Window.partitionBy(WEEK_KEYS))
+    return (
+        in_small_tasks(periods, *WEEK_KEYS)
+        .withColumn("period_no", first_no + F.col("ordinal"))
+        .select(TIMELINE_COLUMNS)
     )
-    return inner.select(TIMELINE_COLUMNS).union(joined).union(holes)
 
 
 def as_trace_lines(timeline: DataFrame) -> DataFrame:

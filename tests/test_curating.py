@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from fleetspan.functions.epochs import WEEK
 from fleetspan.jobs import curating
 from fleetspan.operators.activity import total_active_time
+from fleetspan.operators.repair import repaired_timeline
 from fleetspan.operators.trace_lines import parse_strict
 from fleetspan.runtime import small_table
 from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
@@ -42,6 +43,40 @@ def test_contradictions_are_settled_and_a_rerun_replaces_the_output(spark, tmp_p
     assert rows_of(totals) == [(1, 2 * WEEK + 10 - 80)]
 
 
+def test_runs_are_numbered_across_weeks_and_holes_despite_repeats_and_nulls(spark):
+    rows = [
+        (1, 1, "1", 0, 2 * WEEK + 50),
+        (1, 1, "0", 10, 20),
+        (2, 1, "0", 2 * WEEK + 10, 2 * WEEK + 20),
+        (3, 1, "1", 4 * WEEK + 1, 4 * WEEK + 5),
+        (4, 1, "0", 4 * WEEK + 9, 5 * WEEK),
+        (5, 1, "1", 5 * WEEK, 5 * WEEK + 1),
+        (5, 2, "0", -5, 5),
+    ]
+    unusable = [(6, None, "1", 0, 9), (7, 1, None, 0, 9), (8, 1, "0", None, 9)]
+    timeline = repaired_timeline(small_table(spark, 2 * (rows + unusable), INTERVAL_SCHEMA))
+    assert rows_of(timeline) == [
+        (1, 1, "up", 0, 10, 0),
+        (1, 2, "down", 10, 20, 10),
+        (1, 3, "up", 20, 2 * WEEK + 10, 0),
+        (1, 4, "down", 2 * WEEK + 10, 2 * WEEK + 20, 10),
+        (1, 5, "up", 2 * WEEK + 20, 2 * WEEK + 50, 0),
+        (1, 6, "unknown", 2 * WEEK + 50, 4 * WEEK + 1, 0),
+        (1, 7, "up", 4 * WEEK + 1, 4 * WEEK + 5, 0),
+        (1, 8, "unknown", 4 * WEEK + 5, 4 * WEEK + 9, 0),
+        (1, 9, "down", 4 * WEEK + 9, 5 * WEEK, 0),
+        (1, 10, "up", 5 * WEEK, 5 * WEEK + 1, 0),
+        (2, 1, "down", -5, 5, 0),
+    ]
+    assert repaired_timeline(small_table(spark, unusable, INTERVAL_SCHEMA)).isEmpty()
+
+
+def test_the_edges_of_weeks_are_read_and_numbered_once(spark):
+    timeline = repaired_timeline(small_table(spark, [(1, 1, "1", 0, 9)], INTERVAL_SCHEMA))
+    plan = timeline._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and plan.count("sum(step") == 1 and "Join" not in plan
+
+
 def test_history_gives_the_trace_as_it_was_known(spark, tmp_path):
     first, second, third = (datetime(2023, 7, day, tzinfo=timezone.utc) for day in (1, 2, 3))
     stored = small_table(spark, [(1, 7, "1", 0, 10)], INTERVAL_SCHEMA)
