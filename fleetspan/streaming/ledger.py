stream_qualification_changes: copy only the rows that count

Symptom: stream_qualification_changes read 30.5 million rows for 3.5 million stored intervals and 0.5 million messages.
Evidence: Its working copy of the trace is scanned three times on loading and once in each batch. Half of the copy was inactive or unusable rows, which never affect a machine's activity.
Fix: Leave those rows out when the copy is made. Messages that correct them still apply. incremental_profile_refresh makes its copy the same way; its cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 894 s, shuffle 3.52 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.93 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 273 MB; at 6 GB of input CPU 3249 -> 2290 s, shuffle 23.37 -> 20.50 GB, spill 1.48 -> 0.00 GB, read 33.14 -> 22.96 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 1107 -> 671 MB; with hot keys, at 1 GB of input CPU 1020 -> 883 s, shuffle 3.52 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.86 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 273 MB.

@@ -134,8 +134,12 @@ class ActivityLedger:
         self._table = table("activity", _ACTIVITY_COLUMNS, ["node_id"])
 
     def load(self) -> DataFrame:
-        """Copy and measure the stored trace, and return the activity of all its machines."""
-        rows = self._trace.load(self._stored)
+        """Copy and measure the stored trace, and return the activity of all its machines.
+
+        Every batch scans the copy, so it holds only the usable active rows. The others count for
+        nothing, whether they stay or are replaced.
+        """
+        rows = self._trace.load(active_durations(self._stored))
         self._bounds.replace(_range_bounds(rows), batch=0)
         return self._commit(machine_activity(rows), batch=0)
 

@@ -115,6 +115,32 @@ def test_qualification_is_gained_lost_and_restored(two_batches):
     )
 
 
+def test_batches_scan_only_stored_rows_that_count_and_can_still_correct_the_others(spark, tmp_path):
+    # The faulty rows are made up for the test.
+    year = 365 * DAY
+    counted = [(1, 1, "1", 0, year)] * 2 + [(2, 2, "1", 0, year), (3, 3, "1", year + 9, year)]
+    ignored = [
+        (1, 1, "0", 0, year),
+        (4, 3, "0", 0, 30 * DAY),
+        (5, None, "1", 0, year),
+        (6, 2, None, 0, year),
+        (7, 2, "1", math.nan, year),
+        (8, 2, "1", 0, None),
+    ]
+    stored = small_table(spark, counted + ignored, INTERVAL_SCHEMA)
+    arrivals = Arrivals(spark, tmp_path / "in", inputs.stream_feed)
+    changes = [(1, 1, 0, 7), (4, 3, 0, 30 * DAY), (5, 5, 0, year), (6, None, 0, 1), (7, 2, 0, 1)]
+    arrivals.add([message(number, *change) for number, change in enumerate(changes)])
+    view = feed_views.QualificationChanges(stored, str(tmp_path / "view"))
+    assert rows_of(view.catch_up(arrivals.stream())) == [
+        (1, "lost", 7, 7),
+        (3, "gained", 30 * DAY, year),
+        (5, "gained", year, year),
+    ]
+    copy = spark.read.parquet(str(tmp_path / "view" / "stored"), recursiveFileLookup=True)
+    assert rows_of(copy, *stored.columns) == counted
+
+
 def test_the_fourth_distinct_start_raises_an_alert(two_batches):
     first = [message(i, i, 1, start, 0) for i, start in enumerate([-900, -900.5, 100, 2699])]
     second = [message(8, 8, 1, 200, 0), first[0]]
