task_deadlines: rank turnarounds by the hour first

Symptom: task_deadlines still shuffled 288 MB, of which 53 MB served only to pick two deadlines per month and size.
Evidence: All 3.3 million distinct turnarounds were scanned four times and shuffled for a running total.
Fix: Take the running total over whole hours, and rank seconds only inside the hours that hold a deadline. Those hours are broadcast: by default at most three per month and size, whatever the size of the fleet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1771 -> 892 s, shuffle 9.14 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 1.51 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 587 MB; at 6 GB of input CPU 7146 -> 3149 s, shuffle 53.59 -> 15.89 GB, spill 2.68 -> 0.00 GB, read 13.78 -> 8.26 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1340 -> 792 s, shuffle 7.89 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 1.41 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 520 MB.

@@ -9,6 +9,8 @@ far outnumber the pieces of sessions, so pieces are shuffled, and tasks are made
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,26 +117,44 @@ def monthly_deadlines(tasks: DataFrame, percents: Sequence[int] = PERCENTS) -> D
     """Per UTC month of their start and size: the tasks, and the deadlines that some percent met.
 
     Deadlines are exact. Unfinished tasks count, so a deadline is null if too few tasks finished.
+    Turnarounds are ranked by whole hours first, and by seconds only in the hour of a deadline.
     """
     keys, seconds = ["month_start", "work_hours"], F.col("seconds")
     counts = materialize(
         tasks.withColumn("month_start", month_of(F.col("start_epoch")))
         .groupBy(*keys, F.coalesce("turnaround_seconds", F.lit(_NEVER)).alias("seconds"))
         .count()
+    ).withColumn("hour", period_of(seconds, HOUR))
+    hours = materialize(
+        counts.groupBy(*keys, "hour").agg(
+            F.sum("count").alias("in_hour"),
+            F.sum(F.when(seconds < _NEVER, F.col("count")).otherwise(0)).alias("finished"),
+        )
+    )
+    totals = hours.groupBy(keys).agg(
+        F.sum("in_hour").alias("tasks"), F.sum("finished").alias("finished_tasks")
     )
-    totals = counts.groupBy(keys).agg(F.sum("count").alias("tasks"))
+
+    def is_enough(count: str, percent: int) -> Column:
+        return 100 * F.col(count) >= percent * F.col("tasks")
 
     def deadline(percent: int) -> Column:
-        is_enough = (seconds < _NEVER) & (100 * F.col("within") >= percent * F.col("tasks"))
-        return F.min(F.when(is_enough, seconds)).alias(f"deadline_{percent}_seconds")
+        is_met = (seconds < _NEVER) & is_enough("within", percent)
+        return F.min(F.when(is_met, seconds)).alias(f"deadline_{percent}_seconds")
 
-    # Usable times span under 8,000 months, which bounds the broadcast.
-    return (
-        with_running_total(counts, "within", "seconds", F.col("count"), keys)
+    # The first hour is always kept, so that every month and size has a row whatever the percents.
+    crossings = (is_enough("within", p) & ~is_enough("before", p) for p in percents)
+    deciding = (
+        with_running_total(hours, "within", "hour", F.col("in_hour"), keys)
         .join(F.broadcast(totals), keys)
+        .withColumn("before", F.col("within") - F.col("in_hour"))
+        .where(reduce(or_, crossings, F.col("before") == 0))
+    )
+    in_hour = Window.partitionBy(*keys, "hour").orderBy(seconds)
+    # Usable times span under 8,000 months, which bounds both broadcasts.
+    return (
+        counts.join(F.broadcast(deciding), [*keys, "hour"])
+        .withColumn("within", F.col("before") + F.sum("count").over(in_hour))
         .groupBy(*keys, "tasks")
-        .agg(
-            F.sum(F.when(seconds < _NEVER, F.col("count")).otherwise(0)).alias("finished_tasks"),
-            *map(deadline, percents),
-        )
+        .agg(F.max("finished_tasks").alias("finished_tasks"), *map(deadline, percents))
     )

@@ -76,3 +76,28 @@ def test_the_search_of_a_flapping_machine_spreads_over_tasks(spark):
     copies = deadlines._by_stretch(clocked, deadlines.WORK_HOURS)
     sizes = [size for _, size in copies.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.3 * sum(sizes) and sum(sizes) < 1.05 * ranges.count()
+
+
+def test_deadlines_are_exact_although_only_hours_are_ranked(spark, monkeypatch):
+    ranked_rows, with_running_total = [], deadlines.with_running_total
+
+    def counting(rows, *arguments):
+        ranked_rows.append(rows.count())
+        return with_running_total(rows, *arguments)
+
+    monkeypatch.setattr(deadlines, "with_running_total", counting)
+    turnarounds = {
+        1: list(range(HOUR, 3 * HOUR)),
+        8: sorted(2 * list(range(8 * HOUR, 11 * HOUR, 7))) + [None] * 900,
+        24: [None] * 3,
+    }
+    rows = [(0, size, seconds) for size, values in turnarounds.items() for seconds in values]
+    schema = "start_epoch bigint, work_hours int, turnaround_seconds bigint"
+    percents = (0, 50, 51, 90, 100)
+    found = deadlines.monthly_deadlines(small_table(spark, rows, schema), percents)
+    assert rows_of(found.drop("month_start")) == [
+        (size, len(values), len(values) - values.count(None))
+        + tuple(values[max(math.ceil(p * len(values) / 100), 1) - 1] for p in percents)
+        for size, values in turnarounds.items()
+    ]
+    assert ranked_rows == [7]
