stream_qualification_changes: read a batch's corrections once

Symptom: stream_qualification_changes made 70 Parquet scans to load a trace and apply three batches.
Evidence: Each batch scanned the corrections it had just stored twice, once for the rows they add and once for the rows they replace.
Fix: One scan gives both rows of a correction. incremental_profile_refresh and stream_corrected_totals share this step; their cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 894 s, shuffle 3.52 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.93 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 273 MB; at 6 GB of input CPU 3249 -> 2290 s, shuffle 23.37 -> 20.50 GB, spill 1.48 -> 0.00 GB, read 33.14 -> 22.96 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 1107 -> 671 MB; with hot keys, at 1 GB of input CPU 1020 -> 883 s, shuffle 3.52 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.86 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 273 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspan.functions.rows import emit
 from fleetspan.operators.activity import machine_activity, with_span
 from fleetspan.operators.corrections import (
     ROW_CONTENT,
@@ -86,9 +87,11 @@ class CorrectedTrace:
 
     def signed_messages(self, batch: int) -> DataFrame:
         """The winners that an applied batch added, with ``sign`` 1, and replaced, with -1."""
-        winners = self._winners.written_in(batch)
-        removed = winners.where("replaces IS NOT NULL").select("seq", "replaces.*", F.lit(-1))
-        return winners.select(*_ROW_COLUMNS, F.lit(1).alias("sign")).union(removed)
+        replaces = F.col("replaces")
+        added = {name: F.col(name) for name in ROW_CONTENT}
+        removed = {name: replaces[name] for name in ROW_CONTENT}
+        signed = [{**added, "sign": 1}, {**removed, "sign": F.when(replaces.isNotNull(), -1)}]
+        return self._winners.written_in(batch).select("seq", emit(signed)).dropna(subset="sign")
 
     def signed_rows(self, ranges: list[int], batch: int) -> DataFrame:
         """``signed_messages``, the stored rows replaced with them, and with ``sign`` 0 the rest.

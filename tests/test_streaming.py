@@ -11,6 +11,7 @@ from fleetspan.functions.epochs import DAY, HOUR, WEEK
 from fleetspan.runtime import small_table
 from fleetspan.sources.tables import FEED_SCHEMA, INTERVAL_SCHEMA
 from fleetspan.streaming import feed_views, inputs, trace_views
+from fleetspan.streaming.ledger import CorrectedTrace
 from tests.awkward import write_rows
 from tests.building import rows_of
 from tests.stopping import stop_at_upsert
@@ -141,6 +142,27 @@ def test_batches_scan_only_stored_rows_that_count_and_can_still_correct_the_othe
     assert rows_of(copy, *stored.columns) == counted
 
 
+def test_one_scan_gives_the_messages_that_a_batch_added_and_replaced(spark, tmp_path):
+    # The faulty messages are made up for the test.
+    empty = {"node": None, "start": None, "end": None, "state": None}
+    first = [message(1, 1, 7, 0, 10), message(2, 2, **empty), message(3, 3, 7, 0, 30)]
+    second = [message(4, 1, **empty), message(5, 2, 8, 0, 20), message(6, None, 9, 0, 5), first[2]]
+    trace = CorrectedTrace(spark, str(tmp_path))
+    for batch, messages in enumerate((first, second), start=1):
+        trace.apply(small_table(spark, 2 * messages, FEED_SCHEMA), batch)
+    signed = trace.signed_messages(2)
+    assert rows_of(signed) == [
+        (None, 9, "1", 0, 5, 1),
+        (1, None, None, None, None, 1),
+        (1, 7, "1", 0, 10, -1),
+        (2, None, None, None, None, -1),
+        (2, 8, "1", 0, 20, 1),
+    ]
+    trace.apply(small_table(spark, first, FEED_SCHEMA), 3)
+    assert trace.signed_messages(3).isEmpty()
+    assert signed._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_the_fourth_distinct_start_raises_an_alert(two_batches):
     first = [message(i, i, 1, start, 0) for i, start in enumerate([-900, -900.5, 100, 2699])]
     second = [message(8, 8, 1, 200, 0), first[0]]
